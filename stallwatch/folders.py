@@ -18,6 +18,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def absolute_path(self) -> str:
+        """The folder's path from the root of its file system, without scheme or host."""
+        return self._file_system.makeQualified(self._entry("")).toUri().getPath().rstrip("/")
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._entry(name))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -13,13 +12,15 @@ from stallwatch.functions.tiers import DEFAULT_THRESHOLDS, Thresholds
 from stallwatch.operators import attribution, facts, marts, sellers, staging
 from stallwatch.operators.skew import is_evenly_spread, lookup
 from stallwatch.scratch import materialize
-from stallwatch.sources.tables import TableFolder
+from stallwatch.sources.tables import LazyTables, read_tables
 
 STAGING = ("stg_reviews", "stg_orders", "stg_order_items", "stg_products", "stg_sellers")
 INTERMEDIATE = ("int_order_facts", "int_seller_metrics")
 MARTS = ("mart_seller_risk", "mart_revenue_concentration", "mart_category_risk", "mart_seller_correlation")
 RELATIONS = (*STAGING, *INTERMEDIATE, *MARTS)
 
+_LINKS_TO_ORDERS = {"order_items": "order_id", "order_reviews": "order_id", "customers": "customer_id"}
+
 
 class Marketplace:
     """Every relation of the model as an attribute, planned on first use.
@@ -46,7 +47,7 @@ class Marketplace:
     def open(
         cls, spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, file_format: str = "parquet"
     ) -> Marketplace:
-        return cls(TableFolder(spark, folder, file_format), thresholds)
+        return cls(read_tables(spark, folder, file_format), thresholds)
 
     def relation(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -63,19 +64,17 @@ class Marketplace:
     def for_orders(self, orders: DataFrame) -> Marketplace:
         """The marketplace of just these orders, for incremental work.
 
-        The other tables are cut down to the rows that the orders refer to. Spark broadcasts the ids if it finds
+        Lines, reviews and customers are cut down to those of the orders. Spark broadcasts the ids if it finds
         ``orders`` small, so the large tables are scanned but not shuffled; otherwise it joins as usual.
         """
 
-        def referred_to(table: str, key: str) -> DataFrame:
-            return lookup(self.raw[table], orders.select(key), key, "left_semi")
+        def narrowed(table: str) -> DataFrame:
+            if table == "market_orders":
+                return orders
+            key = _LINKS_TO_ORDERS.get(table)
+            return lookup(self.raw[table], orders.select(key), key, "left_semi") if key else self.raw[table]
 
-        narrowed = {
-            "market_orders": orders,
-            "order_items": referred_to("order_items", "order_id"),
-            "order_reviews": referred_to("order_reviews", "order_id"),
-        }
-        return Marketplace(ChainMap(narrowed, self.raw), self.thresholds, orders_are_small=self.orders_are_small)
+        return Marketplace(LazyTables(self.raw, narrowed), self.thresholds, orders_are_small=self.orders_are_small)
 
     def register_views(self) -> None:
         """Make the eleven relations queryable by name from SQL, replacing earlier views of the same names.

@@ -8,32 +8,32 @@ from pyspark.sql import functions as F
 from stallwatch.operators.combine import side_by_side, stack
 from stallwatch.plans.marketplace import INTERMEDIATE, STAGING, Marketplace
 from stallwatch.quality import audits, checks, validation
-from stallwatch.sources.tables import TableFolder
+from stallwatch.sources.tables import read_tables
 
 
 def audit_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the keys of the raw tables are complete and unique."""
-    return audits.key_profile(TableFolder(spark, data_dir))
+    return audits.key_profile(read_tables(spark, data_dir))
 
 
 def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key audit without a large shuffle, with distinct keys estimated to about 1%."""
-    return audits.approx_key_profile(TableFolder(spark, data_dir))
+    return audits.approx_key_profile(read_tables(spark, data_dir))
 
 
 def audit_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the delivery time, the approval time and the product category are missing."""
-    return audits.null_profile(TableFolder(spark, data_dir))
+    return audits.null_profile(read_tables(spark, data_dir))
 
 
 def audit_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broken links between raw tables, which lose lines or leave nulls in the order facts."""
-    return audits.orphan_keys(TableFolder(spark, data_dir))
+    return audits.orphan_keys(read_tables(spark, data_dir))
 
 
 def audit_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose timestamps are out of sequence or at odds with their status."""
-    return audits.order_timeline(TableFolder(spark, data_dir)["market_orders"])
+    return audits.order_timeline(read_tables(spark, data_dir)["market_orders"])
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ per branch, survives the loss of executors, and gives the optimizer a measured s
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,22 +31,27 @@ def scratch_folder(spark: SparkSession, label: str) -> DisposableFolder:
     return DisposableFolder(spark, shared_root(spark), label)
 
 
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """The caller's folder for a job's tables or, if it named none, a scratch folder."""
+    return chosen or scratch_folder(spark, "output").path
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now. The result stays readable until the application ends."""
     return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
 
 
 @contextmanager
-def temporary(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def temporary(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but frees the space on leaving the block, as long-running jobs must."""
     folder = scratch_folder(rows.sparkSession, label)
     try:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder, partition_by)
     finally:
         folder.discard()
 
 
-def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     path = folder.path_of("rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

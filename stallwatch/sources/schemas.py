@@ -44,6 +44,11 @@ CATEGORY_TRANSLATIONS = _schema(product_category_name=TEXT, product_category_nam
 ORDER_UPDATES = StructType(_schema(update_id=LongType(), updated_at=TIME).fields + MARKET_ORDERS.fields)
 LANDING_FILES = _schema(file_name=TEXT, target_table=TEXT, file_text=TEXT)
 
+# What identifies an unreadable record of an export, says what is wrong with it, and keeps it for repair.
+REJECTED_RECORDS = _schema(
+    file_name=TEXT, target_table=TEXT, record_number=INTEGER, reject_reason=TEXT, record_text=TEXT
+)
+
 CATEGORY_LOOKUP = "product_category_translation"
 
 # What the shop records as it trades, then the same with the category lookup, then all that a data folder may hold.

@@ -10,6 +10,7 @@ scheme that rewrote the touched files would rewrite all of them for every batch.
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -88,6 +89,12 @@ class Store(Mapping[str, DataFrame]):
         untouched = lookup(rows, changes.select(*table.key), table.key, "left_anti")
         return untouched.unionByName(current.select(*rows.columns))
 
+    def as_it_stands(self) -> Store:
+        """A view of the tables as they are now, which later writes through this object leave alone."""
+        view = copy.copy(self)
+        view._tables = copy.deepcopy(self._tables)
+        return view
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table anew and return it as stored."""
         folder = self._new_folder(name)
@@ -101,15 +108,14 @@ class Store(Mapping[str, DataFrame]):
         """:meth:`replace` several independent tables at the same time."""
         return for_each_name(self.spark, tables, lambda name: self.replace(name, tables[name]))
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], deleted: Column | None = None) -> None:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], deleted: Column | None = None) -> DataFrame:
         """Insert or replace ``rows``, one per key; those that meet ``deleted`` remove their key instead.
 
-        A null is a key like any other. The first upsert creates the table.
+        A null is a key like any other. The first upsert creates the table. Returns the written rows as stored.
         """
         deleted = F.lit(False) if deleted is None else deleted
         if name not in self:
-            self.replace(name, rows.where(~deleted))
-            return
+            return self.replace(name, rows.where(~deleted))
         table, folder = self._tables[name], self._new_folder(name)
         columns = [F.col(column.name).cast(column.dataType) for column in StructType.fromJson(table.schema)]
         marked = rows.select(*columns, F.lit(len(table.upserts)).alias("_upsert"), deleted.alias("_deleted"))
@@ -118,6 +124,8 @@ class Store(Mapping[str, DataFrame]):
         table.upserts.append(folder)
         if len(table.upserts) >= MAX_PENDING_UPSERTS:
             self.replace(name, self.read(name))
+        written = self.spark.read.schema(marked.schema).parquet(self.folder.path_of(folder))
+        return written.where(~F.col("_deleted")).drop("_upsert", "_deleted")
 
     def publish(self, **notes: object) -> None:
         """Make all writes since the last version visible in one step, together with these notes."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,27 +18,36 @@ _READ_OPTIONS = {
 FILE_FORMATS = tuple(_READ_OPTIONS)
 
 
-class TableFolder(Mapping[str, DataFrame]):
-    """The input tables at ``<folder>/<table>.<format>``, each a file or a folder of files.
-
-    A table is opened on first use, under its fixed schema, so no job is spent on inference. Its list of files is
-    fixed from then on, which lets everything derived from one ``TableFolder`` see one state of that table.
-    """
+class LazyTables(Mapping[str, DataFrame]):
+    """Named tables that are opened on first use, so that a job needs only those it reads."""
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
-        if file_format not in FILE_FORMATS:
-            raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(FILE_FORMATS)}")
-        self._spark, self._folder, self._format = spark, folder, file_format
+    def __init__(self, names: Collection[str], open_table: Callable[[str], DataFrame]):
+        self._names, self._open_table = names, open_table
         self._opened: dict[str, DataFrame] = {}
 
-    def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._opened:
-            reader = self._spark.read.schema(INPUT_TABLES[table]).options(**_READ_OPTIONS[self._format])
-            self._opened.setdefault(table, reader.load(f"{self._folder}/{table}.{self._format}", self._format))
-        return self._opened[table]
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened.setdefault(name, self._open_table(name))
+        return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
-        return iter(INPUT_TABLES)
+        return iter(self._names)
 
     def __len__(self) -> int:
-        return len(INPUT_TABLES)
+        return len(self._names)
+
+
+def read_tables(spark: SparkSession, folder: str, file_format: str = "parquet") -> LazyTables:
+    """The input tables at ``<folder>/<table>.<format>``, each a file or a folder of files.
+
+    Schemas are fixed, so no job is spent on inference. A table's list of files is fixed once it has been opened,
+    which lets everything derived from it see the same state.
+    """
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(FILE_FORMATS)}")
+
+    def open_table(name: str) -> DataFrame:
+        reader = spark.read.schema(INPUT_TABLES[name]).options(**_READ_OPTIONS[file_format])
+        return reader.load(f"{folder}/{name}.{file_format}", file_format)
+
+    return LazyTables(INPUT_TABLES, open_table)

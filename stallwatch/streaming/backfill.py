@@ -1,0 +1,45 @@
+"""Feeding stored tables to a streaming job, to build its results from history."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from stallwatch.folders import Folder
+from stallwatch.sources.store import Store
+
+WAVES = 3
+
+
+def backfill(job: Callable[..., DataStreamWriter], folder: str, waves: int = WAVES, **tables: DataFrame) -> None:
+    """Run ``job(**streams, folder=folder)`` over these tables, in waves, each from the checkpoint of the one before.
+
+    The tables are split once, by a hash of each row, and kept under ``folder``. Waves are then moved one by one into
+    the folders that the job watches. An interrupted backfill goes on with the waves that are left.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    feed = Store(spark, f"{folder}/backfill")
+    if not feed.version:
+        for name, rows in tables.items():
+            wave = F.pmod(F.xxhash64(*rows.columns), F.lit(waves))
+            feed.replace(name, rows.withColumn("wave", wave), partition_by=["wave"])
+        feed.publish(waves=waves)
+
+    inboxes = {name: Folder(spark, feed.locations(name)[0]) for name in tables}
+    streams = {name: _watch(inboxes[name], rows) for name, rows in tables.items()}
+    writer = job(**streams, folder=folder).trigger(availableNow=True)
+    for wave in range(feed.notes["waves"]):
+        for inbox in inboxes.values():
+            if inbox.has(f"wave={wave}"):
+                inbox.move(f"wave={wave}", f"arrived/{wave}")
+        writer.start().awaitTermination()
+
+
+def _watch(inbox: Folder, rows: DataFrame) -> DataFrame:
+    """The stream of arrived waves. It opens with a file of no rows, so that even an empty table starts the job."""
+    rows.limit(0).write.mode("ignore").parquet(inbox.path_of("arrived/start"))
+    reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+    return reader.parquet(inbox.path_of("arrived"))
