@@ -25,11 +25,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The entries directly inside the folder, sorted."""
-        if not self.has(""):
+    def names(self, subfolder: str = "") -> list[str]:
+        """The entries directly inside the folder or one of its subfolders, sorted."""
+        if not self.has(subfolder):
             return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._entry("")))
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._entry(subfolder)))
 
     def create(self) -> None:
         self._file_system.mkdirs(self._entry(""))

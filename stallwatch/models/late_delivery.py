@@ -58,13 +58,14 @@ def predict_lateness(
     for key, prior_orders in RECORD_PRIORS.items():
         record = _record(cases, key, prior_orders, usual_rate=(late + 1) / (trained_on + 2))
         encoded = lookup(encoded, record, [key, "fold"])
-    encoded = materialize(encoded.drop(*RECORD_PRIORS), "lateness-inputs")
+    own_fraction = F.when(F.col("seller_id").isNotNull(), F.col("seller_id_late_fraction"))
+    baseline = F.coalesce(own_fraction, F.lit(late / trained_on if trained_on else 0.5))
+    encoded = materialize(encoded.withColumn("baseline_probability", baseline).drop(*RECORD_PRIORS), "lateness-inputs")
 
     inputs = [*(f"{key}_log_odds" for key in RECORD_PRIORS), "same_state", "promised_days"]
     model = LogisticModel.fit(encoded.where(training), "is_late", inputs, _PENALTY)
-    baseline = F.coalesce("seller_id_late_fraction", F.lit(late / trained_on if trained_on else 0.5))
     predictions = encoded.where(~training).select(
-        "order_id", "is_late", model.probability().alias("late_probability"), baseline.alias("baseline_probability")
+        "order_id", "is_late", model.probability().alias("late_probability"), "baseline_probability"
     )
     return predictions, model
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stallwatch.folders import Folder
-from stallwatch.sources.store import Store
 
 WAVES = 3
 
@@ -17,29 +17,36 @@ WAVES = 3
 def backfill(job: Callable[..., DataStreamWriter], folder: str, waves: int = WAVES, **tables: DataFrame) -> None:
     """Run ``job(**streams, folder=folder)`` over these tables, in waves, each from the checkpoint of the one before.
 
-    The tables are split once, by a hash of each row, and kept under ``folder``. Waves are then moved one by one into
-    the folders that the job watches. An interrupted backfill goes on with the waves that are left.
+    A wave bounds the size of a micro-batch, and so the work that a failure loses. An interrupted backfill goes on
+    with the waves that are left.
     """
-    spark = next(iter(tables.values())).sparkSession
-    feed = Store(spark, f"{folder}/backfill")
-    if not feed.version:
-        for name, rows in tables.items():
-            wave = F.pmod(F.xxhash64(*rows.columns), F.lit(waves))
-            feed.replace(name, rows.withColumn("wave", wave), partition_by=["wave"])
-        feed.publish(waves=waves)
-
-    inboxes = {name: Folder(spark, feed.locations(name)[0]) for name in tables}
-    streams = {name: _watch(inboxes[name], rows) for name, rows in tables.items()}
-    writer = job(**streams, folder=folder).trigger(availableNow=True)
-    for wave in range(feed.notes["waves"]):
-        for inbox in inboxes.values():
-            if inbox.has(f"wave={wave}"):
-                inbox.move(f"wave={wave}", f"arrived/{wave}")
+    feeds = {name: _Feed(rows, f"{folder}/_backfill/{name}", waves) for name, rows in tables.items()}
+    writer = job(**{name: feed.stream for name, feed in feeds.items()}, folder=folder).trigger(availableNow=True)
+    while True:
+        waves_left = [feed.release_wave() for feed in feeds.values()]
         writer.start().awaitTermination()
-
-
-def _watch(inbox: Folder, rows: DataFrame) -> DataFrame:
-    """The stream of arrived waves. It opens with a file of no rows, so that even an empty table starts the job."""
-    rows.limit(0).write.mode("ignore").parquet(inbox.path_of("arrived/start"))
-    reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
-    return reader.parquet(inbox.path_of("arrived"))
+        if not any(waves_left):
+            return
+
+
+class _Feed:
+    """A table split into waves by a hash of each row, and the stream of the waves released so far."""
+
+    def __init__(self, rows: DataFrame, path: str, waves: int):
+        self._folder = Folder(rows.sparkSession, path)
+        if not self._folder.has("waiting"):
+            draft = f"draft-{uuid.uuid4().hex}"
+            split = rows.withColumn("wave", F.pmod(F.xxhash64(*rows.columns), F.lit(waves)))
+            split.write.parquet(self._folder.path_of(draft), partitionBy="wave")
+            # A file of no rows gives the job a first batch, in which to create its tables, even if there is no wave.
+            rows.limit(0).write.parquet(self._folder.path_of("released"), mode="append")
+            self._folder.move(draft, "waiting")
+        reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+        self.stream = reader.parquet(self._folder.path_of("released"))
+
+    def release_wave(self) -> int:
+        """Move the next wave, if any, into the stream, and tell how many are still waiting."""
+        waiting = [name for name in self._folder.names("waiting") if name.startswith("wave=")]
+        if waiting:
+            self._folder.move(f"waiting/{waiting[0]}", f"released/{waiting[0]}")
+        return len(waiting[1:])

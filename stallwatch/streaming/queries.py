@@ -31,7 +31,8 @@ def stream_order_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 def stream_review_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each order's mean score, review count and latest review time, kept from a stream of reviews."""
     folder = output_folder(spark, output_dir)
-    backfill(reviews.keep_review_scores, folder, reviews=read_tables(spark, data_dir)["order_reviews"])
+    given = read_tables(spark, data_dir)["order_reviews"].drop("review_comment_message")
+    backfill(reviews.keep_review_scores, folder, reviews=given)
     return Store(spark, folder)[reviews.REVIEW_SCORES]
 
 
@@ -59,5 +60,6 @@ def stream_seller_cancellations(spark: SparkSession, data_dir: str, output_dir:
 def stream_late_order_complaints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One alert per low review of a late order, from a stream of orders joined with a stream of reviews."""
     raw, folder = read_tables(spark, data_dir), output_folder(spark, output_dir)
-    backfill(orders.alert_on_complaints, folder, orders=raw["market_orders"], reviews=raw["order_reviews"])
+    given = raw["order_reviews"].drop("review_comment_message")
+    backfill(orders.alert_on_complaints, folder, orders=raw["market_orders"], reviews=given)
     return orders.raised_alerts(spark, folder)
