@@ -106,6 +106,18 @@ def medium_seller_escalation(spark: SparkSession, data_dir: str, months: int = t
     return trends.escalations(trends.seller_months(market.deliveries, market.thresholds), market.thresholds, months)
 
 
+def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stable the tiers are: where sellers go from each tier, month over month."""
+    market = Marketplace.open(spark, data_dir)
+    return trends.tier_transitions(trends.seller_months(market.deliveries, market.thresholds), market.thresholds)
+
+
+def seller_recovery_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many good orders each flagged seller is away from LOW, which tells coaching cases from hopeless ones."""
+    market = Marketplace.open(spark, data_dir)
+    return trends.recovery_targets(market.seller_tallies, market.thresholds)
+
+
 def repeat_purchase_by_tier(spark: SparkSession, data_dir: str, days: int = customers.RETURN_DAYS) -> DataFrame:
     """How often new customers come back, by the tier and the punctuality of their first delivery."""
     market = Marketplace.open(spark, data_dir)

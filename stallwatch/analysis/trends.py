@@ -1,22 +1,26 @@
 """How sellers' performance moves over time.
 
-Every window here runs over one seller's daily or monthly tallies, so its length is bounded by the calendar and not by
-the number of orders.
+Windows over a seller run on its daily or monthly tallies, so their length is bounded by the calendar and not by the
+number of orders.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwatch.functions.delivery import DELIVERED_AT
+from stallwatch.functions.exact import RATE, SCORE, percent
 from stallwatch.functions.performance import Performance
-from stallwatch.functions.tiers import MEDIUM, Thresholds, tier_of_metrics
+from stallwatch.functions.tiers import HIGH, MEDIUM, Thresholds, tier_of_metrics
 from stallwatch.operators.sellers import sold, tally_facts, with_overall_tier
 
 MONTH = "order_year_month"
 TRAILING_DAYS = 90
 SUSTAINED_MONTHS = 3
+BEST_SCORE = 5
 
 
 def seller_months(facts: DataFrame, thresholds: Thresholds) -> DataFrame:
@@ -84,3 +88,30 @@ def tier_periods(monthly: DataFrame, thresholds: Thresholds) -> DataFrame:
         "previous_tier",
         "delivered_orders",
     )
+
+
+def tier_transitions(monthly: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """How often a tier is followed by each tier in a seller's next active month, also as a share of the former."""
+    steps = cumulative_tiers(monthly, thresholds).where(F.col("previous_tier").isNotNull())
+    counts = steps.groupBy("previous_tier", "risk_tier").agg(F.count("*").alias("seller_months"))
+    from_this_tier = F.sum("seller_months").over(Window.partitionBy("previous_tier"))
+    return counts.withColumn("pct_of_previous_tier", percent(F.col("seller_months"), from_this_tier))
+
+
+def recovery_targets(seller_tallies: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """For each HIGH or MEDIUM seller, the further on-time orders and five-star orders that would make it LOW.
+
+    Tiers go by rounded figures, so a limit is met once the exact figure is within half a unit of its last decimal.
+    """
+    late_limit = thresholds.medium_late + Decimal("0.5").scaleb(-RATE.scale)
+    score_limit = thresholds.medium_score - Decimal("0.5").scaleb(-SCORE.scale)
+    now = Performance.of_row()
+    on_time = F.floor(now.late_delivery_count / late_limit) + 1 - now.delivered_orders
+    five_star = F.ceil((now.reviewed_orders * score_limit - now.score_total) / (BEST_SCORE - score_limit))
+    return seller_tallies.select(
+        "seller_id",
+        now.tier(thresholds).alias("risk_tier"),
+        *now.columns("delivered_orders", "late_delivery_rate", "avg_review_score"),
+        F.greatest(on_time, F.lit(0)).cast("bigint").alias("on_time_orders_needed"),
+        F.greatest(five_star, F.lit(0)).cast("bigint").alias("five_star_orders_needed"),
+    ).where(F.col("risk_tier").isin(HIGH, MEDIUM))

@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stallwatch.functions.exact import or_zero
 from stallwatch.operators.combine import stack
 from stallwatch.operators.skew import lookup
 from stallwatch.scratch import temporary
-from stallwatch.sources.csv_exports import is_loaded, is_rejected, parse_exports
-from stallwatch.sources.schemas import KEYED_TABLES, REJECTED_RECORDS, key_of
+from stallwatch.sources.csv_records import check_records, is_header, is_loaded, is_rejected, typed_columns
+from stallwatch.sources.schemas import KEYED_TABLES, RAW_TABLES, REJECTED_RECORDS, key_of
 from stallwatch.sources.store import Store
 
 QUARANTINE = "quarantine"
 LOAD_REPORT = "load_report"
 
 
-def load_exports(files: DataFrame, schemas: Mapping[str, StructType], store: Store) -> None:
-    """Replace these tables, the :data:`QUARANTINE` and the :data:`LOAD_REPORT`, reading and parsing each file once."""
-    with temporary(parse_exports(files, schemas), "records", partition_by=["target_table"]) as records:
-        tables = {
-            name: records.where((F.col("target_table") == name) & is_loaded()).select(*schema.names)
-            for name, schema in schemas.items()
-        }
-        rejected = records.where(is_rejected()).select(*REJECTED_RECORDS.names)
-        store.replace_all({**tables, QUARANTINE: rejected, LOAD_REPORT: _account_for_files(records, schemas)})
+def load_exports(records: DataFrame, tables: Collection[str], store: Store) -> None:
+    """Replace these raw tables, the :data:`QUARANTINE` and the :data:`LOAD_REPORT`, parsing each record once.
+
+    Exports of the other raw tables are passed over. A file that belongs to no table at all is quarantined.
+    """
+    table = F.col("target_table")
+    wanted = records.where(~table.isin([name for name in RAW_TABLES if name not in tables]))
+    with temporary(check_records(wanted), "records", partition_by=["target_table"]) as checked:
+        typed = {name: checked.where((table == name) & is_loaded()).select(*typed_columns(name)) for name in tables}
+        rejected = checked.where(is_rejected()).select(*REJECTED_RECORDS.names)
+        store.replace_all({**typed, QUARANTINE: rejected, LOAD_REPORT: _account_for_files(checked)})
 
 
 def enforce_keys(loaded: Mapping[str, DataFrame], store: Store) -> None:
@@ -50,17 +51,11 @@ def enforce_keys(loaded: Mapping[str, DataFrame], store: Store) -> None:
     store.replace(QUARANTINE, stack(set_aside))
 
 
-def _account_for_files(records: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
-    nulls = F.coalesce(
-        *(
-            F.when(F.col("target_table") == name, sum(F.isnull(column).cast("int") for column in schema.names))
-            for name, schema in schemas.items()
-        )
-    )
-    return records.groupBy("file_name", "target_table").agg(
+def _account_for_files(checked: DataFrame) -> DataFrame:
+    return checked.groupBy("file_name", "target_table").agg(
         F.count_if(is_loaded()).alias("loaded_rows"),
-        F.count_if(is_rejected() & (F.col("record_number") > 0)).alias("rejected_rows"),
-        or_zero(F.sum(F.when(is_loaded(), nulls))).alias("null_values"),
+        F.count_if(is_rejected() & ~is_header()).alias("rejected_rows"),
+        or_zero(F.sum(F.array_size(F.filter("values", F.isnull)))).alias("null_values"),
     )
 
 

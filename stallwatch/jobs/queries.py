@@ -18,8 +18,8 @@ from stallwatch.jobs import loading, order_updates, refresh, scoring, snapshot,
 from stallwatch.operators.combine import stack
 from stallwatch.plans.marketplace import Marketplace
 from stallwatch.scratch import output_folder, temporary
-from stallwatch.sources.csv_exports import read_exports
-from stallwatch.sources.schemas import CATEGORY_LOOKUP, CATEGORY_TRANSLATIONS, SHOP_TABLES
+from stallwatch.sources.csv_exports import read_export_records
+from stallwatch.sources.schemas import CATEGORY_LOOKUP, SHOP_TABLES
 from stallwatch.sources.store import Store
 from stallwatch.sources.tables import read_tables
 
@@ -29,7 +29,7 @@ LAST_FULL_BUILD = date(2018, 8, 1)
 def load_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the CSV exports into the seven raw tables, and return each file's loaded rows, rejected rows and nulls."""
     store = Store(spark, output_folder(spark, output_dir))
-    loading.load_exports(read_exports(spark, data_dir), SHOP_TABLES, store)
+    loading.load_exports(read_export_records(spark, data_dir), SHOP_TABLES, store)
     store.publish()
     return store[loading.LOAD_REPORT]
 
@@ -37,7 +37,7 @@ def load_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
 def load_category_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load and return the category translations, quarantining files with a wrong header and malformed records."""
     store = Store(spark, output_folder(spark, output_dir))
-    loading.load_exports(read_exports(spark, data_dir), {CATEGORY_LOOKUP: CATEGORY_TRANSLATIONS}, store)
+    loading.load_exports(read_export_records(spark, data_dir), [CATEGORY_LOOKUP], store)
     store.publish()
     return store[CATEGORY_LOOKUP]
 

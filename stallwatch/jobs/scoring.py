@@ -26,7 +26,7 @@ from stallwatch.jobs.loading import enforce_keys, load_exports
 from stallwatch.jobs.snapshot import store_relations
 from stallwatch.plans.marketplace import INTERMEDIATE, MARTS, STAGING, Marketplace
 from stallwatch.quality import audits, validation
-from stallwatch.sources.csv_exports import read_exports
+from stallwatch.sources.csv_exports import read_export_records
 from stallwatch.sources.schemas import RAW_TABLES
 from stallwatch.sources.store import Store
 
@@ -63,7 +63,7 @@ def score_exports(
             store.publish(inputs=inputs)
         return store
 
-    loaded = layer("loaded", load_exports, read_exports(spark, input_dir), RAW_TABLES)
+    loaded = layer("loaded", _load, input_dir)
     layer("audit", _audit, loaded)
     market = Marketplace(ChainMap(layer("keyed", enforce_keys, loaded), loaded), thresholds)
     for name, (relations, validations) in MODEL_LAYERS.items():
@@ -72,6 +72,10 @@ def score_exports(
     return store
 
 
+def _load(input_dir: str, store: Store) -> None:
+    load_exports(read_export_records(store.spark, input_dir), RAW_TABLES, store)
+
+
 def _audit(loaded: Store, store: Store) -> None:
     store.replace_all({"key_profile": audits.key_profile(loaded), "null_profile": audits.null_profile(loaded)})
 

@@ -1,20 +1,6 @@
-WITH standings AS (
-    SELECT seller_id, valid_from,
-           count(*) AS delivered_orders,
-           (count(*) FILTER (is_late) / count(*))::DECIMAL(28, 12)::DECIMAL(5, 4) AS late,
-           avg(avg_review_score)::DECIMAL(28, 12)::DECIMAL(3, 2) AS score,
-           CASE
-               WHEN delivered_orders < 10 THEN 'WATCH'
-               WHEN score < if(late > 0.30, 3.5, 3.0) THEN 'HIGH'
-               ELSE if(score < 3.8 OR late > 0.10, 'MEDIUM', 'LOW')
-           END AS tier
-    FROM (SELECT DISTINCT seller_id, order_year_month AS valid_from FROM int_order_facts)
-    JOIN int_order_facts USING (seller_id)
-    WHERE order_year_month <= valid_from
-    GROUP BY seller_id, valid_from
-)
-SELECT seller_id, valid_from,
-       lead(valid_from) OVER (PARTITION BY seller_id ORDER BY valid_from) AS valid_to,
-       tier AS risk_tier, previous_tier, delivered_orders
-FROM (SELECT *, lag(tier) OVER (PARTITION BY seller_id ORDER BY valid_from) AS previous_tier FROM standings)
-WHERE tier IS DISTINCT FROM previous_tier
+SELECT seller_id,
+       month AS valid_from,
+       lead(month) OVER (PARTITION BY seller_id ORDER BY month) AS valid_to,
+       risk_tier, previous_tier, delivered_orders
+FROM cumulative_tiers
+WHERE risk_tier IS DISTINCT FROM previous_tier

@@ -18,10 +18,14 @@ def stage_orders(orders: DataFrame) -> DataFrame:
     return orders.where(delivery.is_delivered()).select(*kept, delivery.purchase_month().alias("order_year_month"))
 
 
+def line_value() -> Column:
+    """The merchandise value of a raw line: price plus freight, a missing one counting as 0."""
+    return (or_zero("price") + or_zero("freight_value")).cast(MONEY)
+
+
 def stage_order_items(items: DataFrame) -> DataFrame:
-    """Every line with its merchandise value: price plus freight, a missing one counting as 0."""
-    value = or_zero("price") + or_zero("freight_value")
-    return items.select(*schemas.ORDER_ITEMS.names, value.cast(MONEY).alias("total_item_revenue"))
+    """Every line, repeated or not, with its value."""
+    return items.select(*schemas.ORDER_ITEMS.names, line_value().alias("total_item_revenue"))
 
 
 def stage_reviews(reviews: DataFrame, *extra_aggregates: Column) -> DataFrame:

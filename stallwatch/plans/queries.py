@@ -12,6 +12,21 @@ from stallwatch.operators import attribution, facts, marts, sellers
 from stallwatch.operators.combine import stack
 from stallwatch.plans.marketplace import RELATIONS, Marketplace
 from stallwatch.scratch import materialize
+from stallwatch.sources.schemas import RAW_TABLES
+from stallwatch.sources.tables import read_tables
+
+
+def source_raw_tables(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
+    """The eight raw tables as the model finds them under their fixed schemas: rows and columns."""
+    raw = read_tables(spark, data_dir, file_format)
+    return stack(
+        raw[name].agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(",".join(raw[name].columns)).alias("column_names"),
+        )
+        for name in RAW_TABLES
+    )
 
 
 def stg_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,23 @@ def audit_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.order_timeline(read_tables(spark, data_dir)["market_orders"])
 
 
+def audit_status_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelt order statuses, and how many orders and how much value they keep out of the model."""
+    market = Marketplace.open(spark, data_dir)
+    return audits.status_spellings(market.raw["market_orders"], market.stg_order_items)
+
+
+def audit_untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category names that the lookup does not translate, with a suggestion where it nearly does."""
+    raw = read_tables(spark, data_dir)
+    return audits.untranslated_categories(raw["products"], raw["product_category_translation"])
+
+
+def audit_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines, payments and reviews are exact copies of another, and what they are worth."""
+    return audits.repeated_rows(read_tables(spark, data_dir))
+
+
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders for which buyers paid something other than the merchandise value."""
     market = Marketplace.open(spark, data_dir)

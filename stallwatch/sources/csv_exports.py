@@ -1,128 +1,69 @@
-"""CSV exports of the raw tables, as they land: each with its own header, and some records unreadable.
+"""Finding the CSV exports in a folder.
 
-Spark's CSV source applies one schema by position to all files, and cannot tell a short record from one that ends in
-empty fields. Exports differ in column order, and a record of the wrong length has to be caught. So files are read as
-text and taken apart by built-in expressions, without a shuffle, in batch and in streaming alike.
-
-The format: comma-separated, header first, LF or CRLF, with an optional byte-order mark and final newline. Quoted fields
-may hold commas, line breaks and doubled quotes. Empty lines are skipped, an empty field is null, nothing is trimmed.
+The folder holds either an archive, ``landing_files.parquet``, or CSV files whose path below it starts with their
+table's name, such as ``sellers.csv``, ``order_items_0042.csv.gz`` or ``order_items/2018-03.csv``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
 from stallwatch.folders import Folder
-from stallwatch.functions.exact import MONEY
-from stallwatch.sources.schemas import CATEGORY_LOOKUP, INTEGER, RAW_TABLES, TEXT, TIME
+from stallwatch.sources.csv_records import records_of_files, records_of_lines
+from stallwatch.sources.schemas import RAW_TABLES
 from stallwatch.sources.tables import read_tables
 
-# Possessive quantifiers never backtrack, so these run in linear time and constant stack on fields of any length.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = f"(?:{_QUOTED})?+{_BARE}"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-
-# How values must be written. A cast alone would also take padding, exponents, partial dates and fractions of a cent.
-_SPELLINGS = {
-    INTEGER: r"[+-]?\d+",
-    MONEY: r"[+-]?(?=\.?\d)\d*(?:\.\d{0,2}0*)?",
-    TIME: r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
-}
+# A file up to this size is read whole by one task. A larger one is split over many, at the price of shuffling it.
+LARGE_FILE_BYTES = 64 << 20
 
-_FILE_OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz}"}
+_ARCHIVE = "landing_files"
+_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz}"}
 
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The exports in a folder, one row of ``file_name``, ``target_table`` and ``file_text`` each.
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """One row of ``file_name``, ``target_table`` and ``file_text`` per export."""
+    folder = Folder(spark, path)
+    if folder.has(f"{_ARCHIVE}.parquet"):
+        return read_tables(spark, path)[_ARCHIVE]
+    return _as_exports(spark.read.text(path, wholetext=True, **_CSV_FILES), folder)
 
-    The folder holds either an archive, ``landing_files.parquet``, or CSV files whose path below it starts with their
-    table's name, such as ``sellers.csv``, ``order_items_0042.csv`` or ``order_items/2018-03.csv``.
-    """
-    if Folder(spark, folder).has("landing_files.parquet"):
-        return read_tables(spark, folder)["landing_files"]
-    return _as_exports(spark.read.options(**_FILE_OPTIONS).load(folder, "text"), Folder(spark, folder))
 
-
-def watch_exports(spark: SparkSession, folder: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
+def watch_exports(spark: SparkSession, path: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
     """:func:`read_exports` as a stream of the CSV files that arrive in a folder."""
     # By default Spark ignores a file whose timestamp is a week older than the newest, as a copied export's can be.
-    reader = spark.readStream.options(**_FILE_OPTIONS, maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
-    return _as_exports(reader.load(folder, "text"), Folder(spark, folder))
-
-
-def parse_exports(files: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
-    """One row per record of the files for these tables, with the columns of ``REJECTED_RECORDS`` and of the tables.
-
-    A file's header is its record 0, so every file has a row. Columns are matched by name: extra ones are ignored and
-    absent ones null. Only the category lookup must have exactly its own header. ``reject_reason`` and ``record_text``
-    are null in a sound record.
-    """
-    types = {column.name: column.dataType for schema in schemas.values() for column in schema}
-    table, header = F.col("target_table"), F.col("header")
-
-    def position(column: str) -> Column:
-        owners = [name for name, schema in schemas.items() if column in schema.names]
-        return F.when(table.isin(owners), F.array_position(header, column).cast("int") - 1)
-
-    text = F.regexp_replace("file_text", r"\A\uFEFF", "")
-    wrong_header = (table == CATEGORY_LOOKUP) & ~header.eqNullSafe(F.lit(RAW_TABLES[CATEGORY_LOOKUP].names))
-    per_file = (
-        files.where(table.isin(list(schemas)))
-        .withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
-        .withColumn("header", _split_fields(F.get("records", 0)))
-        .withColumns({"width": F.size(header), "wrong_header": wrong_header, "at": F.array(*map(position, types))})
-    )
-    written = (
-        per_file.select("*", F.posexplode_outer("records").alias("record_number", "record_text"))
-        .withColumn("fields", F.when(F.col("record_number") > 0, _split_fields(F.col("record_text"))))
-        .withColumns({name: F.nullif(F.get("fields", F.col("at")[i]), F.lit("")) for i, name in enumerate(types)})
+    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
+    return _as_exports(reader.text(path, wholetext=True, **_CSV_FILES), Folder(spark, path))
+
+
+def read_export_records(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """The records of all exports in a folder, whatever the size of its files."""
+    folder = Folder(spark, path)
+    if folder.has(f"{_ARCHIVE}.parquet"):
+        return records_of_files(read_exports(spark, path))
+
+    is_large = F.col("_metadata.file_size") > large_file_bytes
+    small_files = spark.read.text(path, wholetext=True, **_CSV_FILES).where(~is_large)
+    records = records_of_files(_as_exports(small_files, folder))
+    large_files = spark.read.text(path, lineSep="\n", **_CSV_FILES).where(is_large)
+    if large_files.isEmpty():
+        return records
+    lines = large_files.select(
+        *_origin(folder),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line"),
     )
-
-    converted = [name for name, data_type in types.items() if data_type != TEXT]
-    typed = written.withColumns({f"typed_{name}": _convert(F.col(name), types[name]) for name in converted})
-    reason = F.coalesce(
-        F.when(F.col("wrong_header"), "wrong header"),
-        F.when(F.array_size("fields") != F.col("width"), "wrong number of fields"),
-        *(F.when(F.col(name).isNotNull() & F.isnull(f"typed_{name}"), f"unreadable {name}") for name in converted),
-    )
-    return typed.withColumn("reject_reason", reason).select(
-        "file_name",
-        "target_table",
-        F.coalesce("record_number", F.lit(0)).alias("record_number"),
-        "reject_reason",
-        F.when(is_rejected(), F.col("record_text")).alias("record_text"),
-        *(F.col(f"typed_{name}" if name in converted else name).alias(name) for name in types),
-    )
-
-
-def is_rejected() -> Column:
-    return F.col("reject_reason").isNotNull()
-
-
-def is_loaded() -> Column:
-    return (F.col("record_number") > 0) & ~is_rejected()
+    return records.unionByName(records_of_lines(lines))
 
 
 def _as_exports(texts: DataFrame, folder: Folder) -> DataFrame:
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    name = F.substr(path, F.instr(path, f"{folder.absolute_path()}/") + len(folder.absolute_path()) + 1)
-    table = F.regexp_extract(name, f"^({'|'.join(RAW_TABLES)})", 1)
-    return texts.select(name.alias("file_name"), table.alias("target_table"), F.col("value").alias("file_text"))
+    return texts.select(*_origin(folder), F.col("value").alias("file_text"))
 
 
-def _split_fields(record: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
-
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(quoted_fields, unquote)).otherwise(F.split(record, ","))
-
-
-def _convert(text: Column, data_type: DataType) -> Column:
-    return F.when(text.rlike(rf"\A{_SPELLINGS[data_type]}\z"), text.try_cast(data_type))
+def _origin(folder: Folder) -> list[Column]:
+    """The path of a row's file below the folder, and the table it names, or '' for none."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    prefix = f"{folder.absolute_path()}/"
+    name = F.substr(path, F.instr(path, prefix) + len(prefix))
+    return [name.alias("file_name"), F.regexp_extract(name, f"^({'|'.join(RAW_TABLES)})", 1).alias("target_table")]

@@ -46,7 +46,7 @@ LANDING_FILES = _schema(file_name=TEXT, target_table=TEXT, file_text=TEXT)
 
 # What identifies an unreadable record of an export, says what is wrong with it, and keeps it for repair.
 REJECTED_RECORDS = _schema(
-    file_name=TEXT, target_table=TEXT, record_number=INTEGER, reject_reason=TEXT, record_text=TEXT
+    file_name=TEXT, target_table=TEXT, record_number=LongType(), reject_reason=TEXT, record_text=TEXT
 )
 
 CATEGORY_LOOKUP = "product_category_translation"

@@ -19,7 +19,7 @@ from stallwatch.operators.facts import with_customer_state
 from stallwatch.operators.sellers import add_up
 from stallwatch.operators.staging import stage_orders
 from stallwatch.scratch import temporary
-from stallwatch.sources.csv_exports import is_rejected, parse_exports
+from stallwatch.sources.csv_records import check_records, is_header, is_rejected, records_of_files, typed_columns
 from stallwatch.sources.schemas import MARKET_ORDERS, REJECTED_RECORDS, TEXT
 from stallwatch.sources.store import Store
 from stallwatch.streaming.sinks import into_files, into_store
@@ -42,9 +42,10 @@ def ingest_order_files(files: DataFrame, folder: str) -> DataStreamWriter:
 
     The two are partitions of one sink, so a file is parsed once and shows in both at the same moment.
     """
-    records = parse_exports(files, {"market_orders": MARKET_ORDERS}).where(F.col("record_number") > 0)
-    outcome = F.when(is_rejected(), "quarantined").otherwise("loaded")
-    return into_files(records.withColumn("outcome", outcome), folder, RECORDS, partition_by=["outcome"])
+    records = records_of_files(files.where(F.col("target_table") == "market_orders")).where(~is_header())
+    outcome = F.when(is_rejected(), "quarantined").otherwise("loaded").alias("outcome")
+    rows = check_records(records).select(*REJECTED_RECORDS.names, *typed_columns("market_orders"), outcome)
+    return into_files(rows, folder, RECORDS, partition_by=["outcome"])
 
 
 def ingested_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,7 +76,7 @@ def load_with_python(table: str, text: str) -> tuple[list[tuple], int]:
             raise ValueError(value)
         return int(value) if kind == "int" else Decimal(value)
 
-    header, *records = filter(None, csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")))
+    header, *records = filter(None, csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")))
     loaded = []
     for record in records:
         try:

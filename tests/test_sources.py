@@ -14,8 +14,9 @@ import pytest
 from stallwatch import Store
 from stallwatch.jobs import queries
 from stallwatch.jobs.loading import LOAD_REPORT, QUARANTINE
-from stallwatch.sources.csv_exports import is_loaded, is_rejected, parse_exports
-from stallwatch.sources.schemas import CATEGORY_LOOKUP, LANDING_FILES, RAW_TABLES, SHOP_TABLES
+from stallwatch.sources.csv_exports import read_export_records
+from stallwatch.sources.csv_records import check_records, is_loaded, is_rejected, records_of_files, typed_columns
+from stallwatch.sources.schemas import CATEGORY_LOOKUP, LANDING_FILES, SHOP_TABLES
 from stallwatch.sources.tables import FILE_FORMATS, read_tables
 from tests.shops import write_tables
 from tests.support import assert_same_rows, load_with_python, sql_rows
@@ -26,9 +27,9 @@ LOOKUP_HEADER = "product_category_name,product_category_name_english"
 def parse(spark, table: str, *texts: str):
     """The loaded rows, and the rejected records as (number, reason, text)."""
     files = spark.createDataFrame([(f"{n}.csv", table, text) for n, text in enumerate(texts)], LANDING_FILES)
-    records = parse_exports(files, {table: RAW_TABLES[table]})
+    records = check_records(records_of_files(files))
     return (
-        records.where(is_loaded()).select(*RAW_TABLES[table].names).collect(),
+        records.where(is_loaded()).select(*typed_columns(table)).collect(),
         records.where(is_rejected()).select("record_number", "reject_reason", "record_text").collect(),
     )
 
@@ -47,22 +48,41 @@ def test_an_unknown_format_is_refused(spark):
         read_tables(spark, "anywhere", "xlsx")
 
 
-def test_any_text_survives_being_exported_and_loaded(spark):
+def random_exports(files: int, most_rows: int) -> tuple[list[str], list[tuple]]:
+    """Customer exports in every dialect, made of the characters that trip CSV readers, and the rows they hold."""
     rng = random.Random(1)
-    pieces = ["a", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", '\\"', "#", "\t", "é", "\U0001f600", "﻿", "\0"]
-    texts, expected = [], []
-    for _ in range(60):
-        rows = [["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(2)] for _ in range(rng.randrange(20))]
+    pieces = ["a", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", '\\"', "#", "\t", "é", "\U0001f600", "\ufeff", "\0"]
+    texts, held = [], []
+    for _ in range(files):
+        rows = [["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in "ab"] for _ in range(rng.randrange(most_rows))]
         ending, quoting = rng.choice(["\n", "\r\n"]), rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         buffer = io.StringIO(newline="")
-        csv.writer(buffer, lineterminator=ending, quoting=quoting).writerows([["customer_id", "customer_state"], *rows])
-        texts.append(rng.choice(["", "﻿"]) + buffer.getvalue().removesuffix(rng.choice(["", ending])))
-        expected += [tuple(field or None for field in row) for row in rows]
+        writer = csv.writer(buffer, lineterminator=ending * rng.choice([1, 2]), quoting=quoting)
+        writer.writerows([["customer_id", "customer_state"], *rows])
+        texts.append(rng.choice(["", "\ufeff", ending]) + buffer.getvalue().removesuffix(rng.choice(["", ending])))
+        held += [tuple(field or None for field in row) for row in rows]
+    return texts, held
+
+
+def test_any_text_survives_being_exported_and_loaded(spark):
+    texts, expected = random_exports(files=60, most_rows=20)
     loaded, rejected = parse(spark, "customers", *texts)
     assert rejected == []
     assert_same_rows(loaded, expected)
 
 
+def test_a_file_split_over_many_tasks_gives_the_same_records(spark, tmp_path, configure):
+    texts, _ = random_exports(files=12, most_rows=100)
+    longer_than_a_block = "line\n" * 500
+    texts.append(f'customer_id,customer_state\n5" nails,AA\n"{longer_than_a_block}",BB\nshort\n')
+    for number, text in enumerate(texts):
+        (tmp_path / f"customers_{number}.csv").write_bytes(text.encode())
+    read_whole = read_export_records(spark, str(tmp_path)).collect()
+
+    configure({"spark.sql.files.maxPartitionBytes": 256})
+    assert_same_rows(read_export_records(spark, str(tmp_path), large_file_bytes=300), read_whole)
+
+
 def test_a_huge_field_full_of_quotes_is_read_whole(spark):
     comment = 'so "late",\n' * 100_000
     escaped = comment.replace('"', '""')
@@ -140,7 +160,7 @@ def test_loading_agrees_with_pythons_csv_reader_and_a_rerun_doubles_nothing(spar
 
 
 def test_files_without_records_are_accounted_for(spark, tmp_path):
-    files = [("blank.csv", "sellers", ""), ("mark.csv", "sellers", "﻿\n"), ("head.csv", "sellers", "seller_id\n")]
+    files = [("blank.csv", "sellers", ""), ("mark.csv", "sellers", "\ufeff\n"), ("head.csv", "sellers", "seller_id\n")]
     report = queries.load_raw_tables(spark, write_tables(tmp_path, landing_files=files))
     assert_same_rows(report, [(name, "sellers", 0, 0, 0) for name, _, _ in files])
 
@@ -148,19 +168,23 @@ def test_files_without_records_are_accounted_for(spark, tmp_path):
 def test_files_in_a_folder_go_to_the_table_their_path_starts_with(spark, tmp_path):
     inbox = tmp_path / "in box+1"
     (inbox / "customers").mkdir(parents=True)
-    (inbox / "customers" / "são paulo.csv").write_text("﻿customer_id,customer_state\r\nc1,AA", encoding="utf-8")
+    (inbox / "customers" / "são paulo.csv").write_text("\ufeffcustomer_id,customer_state\r\nc1,AA", encoding="utf-8")
     (inbox / "customers_2.csv.gz").write_bytes(gzip.compress(b"customer_state,customer_id\nBB,c2\n"))
     (inbox / "readme.txt").write_text("not an export")
+    (inbox / "weather.csv").write_text("day\nmonday\n")
 
     queries.load_raw_tables(spark, str(inbox), str(tmp_path / "out"))
     store = Store(spark, tmp_path / "out")
     assert_same_rows(store["customers"], [("c1", "AA"), ("c2", "BB")])
-    assert_same_rows(store[LOAD_REPORT].select("file_name"), [("customers/são paulo.csv",), ("customers_2.csv.gz",)])
+    assert_same_rows(
+        store[LOAD_REPORT].select("file_name", "loaded_rows", "rejected_rows"),
+        [("customers/são paulo.csv", 1, 0), ("customers_2.csv.gz", 1, 0), ("weather.csv", 0, 1)],
+    )
 
 
 def test_the_lookup_needs_exactly_its_header(spark, tmp_path):
     texts = {
-        "good.csv": f"﻿{LOOKUP_HEADER}\r\n Casa ,home\r\nsem_nome,\r\nshort\r\nlivros,books\r\nlivros,books",
+        "good.csv": f"\ufeff{LOOKUP_HEADER}\r\n Casa ,home\r\nsem_nome,\r\nshort\r\nlivros,books\r\nlivros,books",
         "swapped.csv": "product_category_name_english,product_category_name\ngames,jogos\n",
         "wide.csv": f"{LOOKUP_HEADER},extra\n",
     }
