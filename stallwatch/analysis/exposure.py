@@ -10,6 +10,7 @@ from stallwatch.functions.exact import money_sum
 from stallwatch.functions.tiers import is_high_risk, revenue_at_risk
 from stallwatch.operators.attribution import CATEGORY
 from stallwatch.operators.components import connected_components
+from stallwatch.operators.sellers import sold
 from stallwatch.operators.skew import lookup
 from stallwatch.scratch import materialize
 
@@ -18,7 +19,8 @@ def attribution_gap(shares: DataFrame) -> DataFrame:
     """What each seller sold itself in delivered orders, beside what giving whole orders to one seller credits it."""
     primary, own, whole = F.col("is_primary"), F.col("seller_revenue"), F.col("total_revenue")
     return (
-        shares.where(is_delivered())
+        sold(shares)
+        .where(is_delivered())
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("order_count"),

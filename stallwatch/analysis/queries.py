@@ -61,7 +61,7 @@ def late_delivery_responsibility(spark: SparkSession, data_dir: str) -> DataFram
 def delivery_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lateness, delivery time, scores and value at risk on each route between states."""
     market = Marketplace.open(spark, data_dir)
-    located = with_customer_state(market.deliveries, market.raw["customers"])
+    located = with_customer_state(market.deliveries, market.customers)
     return lateness.lane_performance(located, market.stg_sellers, market.thresholds)
 
 
@@ -91,7 +91,7 @@ def category_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def slicer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order figures for every setting of the month, category and tier slicers, ready to be looked up."""
     market = Marketplace.open(spark, data_dir)
-    return categories.slicer_totals(market.categorised_facts, market.thresholds)
+    return categories.slicer_totals(market.categorised_deliveries, market.thresholds)
 
 
 def rolling_seller_performance(spark: SparkSession, data_dir: str, days: int = trends.TRAILING_DAYS) -> DataFrame:

@@ -31,6 +31,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._entry(subfolder)))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file or in all files below a subfolder."""
+        return self._file_system.getContentSummary(self._entry(name)).getLength()
+
     def create(self) -> None:
         self._file_system.mkdirs(self._entry(""))
 

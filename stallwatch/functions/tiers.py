@@ -13,7 +13,7 @@ MEDIUM = "MEDIUM"
 WATCH = "WATCH"
 LOW = "LOW"
 
-# Most urgent first: a seller too new to judge needs attention before one that is known to be fine.
+# Most urgent first: a seller too new to rate needs attention before one that is known to be fine.
 TIERS = (HIGH, MEDIUM, WATCH, LOW)
 
 

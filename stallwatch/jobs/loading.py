@@ -62,10 +62,14 @@ def _account_for_files(checked: DataFrame) -> DataFrame:
 def _unambiguous(records: DataFrame, key: str) -> DataFrame:
     """A key's records all agree if the least equals the greatest, which takes one shuffle and combines before it."""
     record = F.struct(*(name for name in records.columns if name != key))
-    extremes = records.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(record).alias("a"), F.max(record).alias("z"))
-    return extremes.where(F.col("a") == F.col("z")).select(key, "a.*")
+    keyed = records.where(F.col(key).isNotNull())
+    extremes = keyed.groupBy(key).agg(F.min(record).alias("least"), F.max(record).alias("greatest"))
+    return extremes.where(F.col("least") == F.col("greatest")).select(key, "least.*")
 
 
 def _quarantined(records: DataFrame, table: str, reason: Column) -> DataFrame:
-    as_json = F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"})
-    return records.select(F.lit(table).alias("target_table"), reason.alias("reject_reason"), as_json.alias("record_text"))
+    return records.select(
+        F.lit(table).alias("target_table"),
+        reason.alias("reject_reason"),
+        F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}).alias("record_text"),
+    )

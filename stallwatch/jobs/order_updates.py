@@ -16,7 +16,8 @@ BATCHES = 3
 
 def start_orders(store: Store, orders: DataFrame) -> None:
     """Write the orders as the table's first state, which any update supersedes."""
-    store.replace(ORDERS, orders.withColumns({name: F.lit(None).cast(ORDER_UPDATES[name].dataType) for name in VERSION}))
+    no_version = {name: F.lit(None).cast(ORDER_UPDATES[name].dataType) for name in VERSION}
+    store.replace(ORDERS, orders.withColumns(no_version))
 
 
 def apply_updates(store: Store, updates: DataFrame) -> tuple[DataFrame, DataFrame]:

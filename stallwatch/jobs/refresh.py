@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stallwatch.jobs.order_updates import ORDERS, apply_updates, start_orders
 from stallwatch.operators.changes import UNCHANGED, is_deletion, net_change, row_changes, signed_versions
 from stallwatch.operators.combine import stack
-from stallwatch.operators.sellers import SELLER_TALLIES, add_up, tally_shares
+from stallwatch.operators.sellers import SELLER_TALLIES, add_up, sold, tally_shares
 from stallwatch.plans.marketplace import Marketplace
 from stallwatch.scratch import temporary
 from stallwatch.sources.store import Store
@@ -63,7 +63,7 @@ def refresh_scorecard(store: Store, market: Marketplace, updates: DataFrame) ->
         return
     with temporary(signed_versions(before, after), "orders") as orders:
         changed = market.for_orders(orders)
-        by_version = tally_shares(changed.shares_of(changed.subtotals), market.thresholds, by=["sign"])
+        by_version = tally_shares(sold(changed.shares_of(changed.subtotals)), market.thresholds, by=["sign"])
         accumulate(store, TALLIES, net_change(by_version, ["seller_id"], SELLER_TALLIES), ["seller_id"])
 
     previous = store[SCORECARD].select("seller_id", F.col("risk_tier").alias("previous_tier"))

@@ -16,60 +16,48 @@ from __future__ import annotations
 
 import logging
 from collections import ChainMap
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stallwatch.functions.tiers import DEFAULT_THRESHOLDS, Thresholds
 from stallwatch.jobs.loading import enforce_keys, load_exports
 from stallwatch.jobs.snapshot import store_relations
-from stallwatch.plans.marketplace import INTERMEDIATE, MARTS, STAGING, Marketplace
+from stallwatch.plans.marketplace import INTERMEDIATE, MARTS, RELATIONS, STAGING, Marketplace
 from stallwatch.quality import audits, validation
-from stallwatch.sources.csv_exports import read_export_records
+from stallwatch.sources.csv_exports import fingerprint_exports, read_export_records
 from stallwatch.sources.schemas import RAW_TABLES
 from stallwatch.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-Validation = Callable[[Marketplace], DataFrame]
-
-MODEL_LAYERS: dict[str, tuple[Sequence[str], Sequence[Validation]]] = {
-    "staging": (STAGING, [validation.validate_staging]),
-    "intermediate": (INTERMEDIATE, [validation.validate_order_facts, validation.validate_seller_metrics]),
-    "marts": (
-        MARTS,
-        [validation.validate_seller_risk, validation.validate_revenue_concentration, validation.validate_category_risk],
-    ),
-}
-
 
 def score_exports(
     spark: SparkSession, input_dir: str, output_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> Store:
     """Build every layer that is missing or out of date, and return the store of the marts.
 
-    A layer is up to date if it was published from the same input files and thresholds.
+    A layer is up to date if it was published from the same input files and, where they matter, the same thresholds.
     """
-    inputs = f"{_fingerprint(spark, input_dir)} {thresholds}"
+    inputs = {"exports": fingerprint_exports(spark, input_dir)}
 
     def layer(name: str, build: Callable[..., None], *arguments: object) -> Store:
         store = Store(spark, f"{output_dir}/{name}")
-        if store.notes.get("inputs") == inputs:
+        if store.notes == inputs:
             log.info("layer %s is up to date", name)
         else:
             log.info("building layer %s", name)
             build(*arguments, store)
-            store.publish(inputs=inputs)
+            store.publish(**inputs)
         return store
 
     loaded = layer("loaded", _load, input_dir)
     layer("audit", _audit, loaded)
     market = Marketplace(ChainMap(layer("keyed", enforce_keys, loaded), loaded), thresholds)
-    for name, (relations, validations) in MODEL_LAYERS.items():
-        store = layer(name, _build_and_validate, market, relations, validations)
-        market = market.using(**{relation: store[relation] for relation in relations})
-    return store
+    market = _building_on(layer("staging", _stage, market), market)
+    inputs["thresholds"] = repr(thresholds)
+    market = _building_on(layer("intermediate", _roll_up, market), market)
+    return layer("marts", _score, market)
 
 
 def _load(input_dir: str, store: Store) -> None:
@@ -80,15 +68,28 @@ def _audit(loaded: Store, store: Store) -> None:
     store.replace_all({"key_profile": audits.key_profile(loaded), "null_profile": audits.null_profile(loaded)})
 
 
-def _build_and_validate(
-    market: Marketplace, relations: Sequence[str], validations: Sequence[Validation], store: Store
-) -> None:
-    built = store_relations(market, relations, store)
+def _stage(market: Marketplace, store: Store) -> None:
+    _validate(store_relations(market, STAGING, store), store, validation.validate_staging)
+
+
+def _roll_up(market: Marketplace, store: Store) -> None:
+    built = store_relations(market.sharing_attribution(), INTERMEDIATE, store)
+    _validate(built, store, validation.validate_order_facts, validation.validate_seller_metrics)
+
+
+def _score(market: Marketplace, store: Store) -> None:
+    _validate(
+        store_relations(market, MARTS, store),
+        store,
+        validation.validate_seller_risk,
+        validation.validate_revenue_concentration,
+        validation.validate_category_risk,
+    )
+
+
+def _validate(built: Marketplace, store: Store, *validations: Callable[[Marketplace], DataFrame]) -> None:
     store.replace_all({validate.__name__: validate(built) for validate in validations})
 
 
-def _fingerprint(spark: SparkSession, folder: str) -> str:
-    """Changes when a file is added, removed or rewritten. It takes only the listing, not the files' content."""
-    listing = spark.read.option("recursiveFileLookup", "true").load(folder, "binaryFile")
-    files, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{files} files, digest {digest}"
+def _building_on(store: Store, market: Marketplace) -> Marketplace:
+    return market.using(**{name: store[name] for name in RELATIONS if name in store})

@@ -33,7 +33,7 @@ def store_relations(market: Marketplace, names: Sequence[str], store: Store) ->
 
 def export_snapshot(market: Marketplace, store: Store) -> None:
     """Publish the order facts and the four marts together. Until then, readers keep the previous snapshot."""
-    market = store_relations(market, ["int_order_facts"], store)
+    market = store_relations(market.sharing_attribution(), ["int_order_facts"], store)
     store_relations(market.sharing("int_seller_metrics"), MARTS, store)
     store.publish()
 

@@ -16,9 +16,12 @@ from stallwatch.scratch import materialize
 
 TRAINING_CUTOFF = date(2018, 5, 1)
 
-# Whose record of lateness is an input, and how many average orders that record is blended with. Sellers differ
-# widely, so a few orders say much; states differ little, so it takes many to tell one from the average.
-RECORD_PRIORS = {"seller_id": 10, "customer_state": 150}
+INPUTS = ("seller_log_odds", "state_log_odds", "same_state", "promised_days")
+
+# How many average orders a record of lateness is blended with. Sellers differ widely, so a few orders say much; states
+# differ little, so it takes many to tell one from the average.
+SELLER_PRIOR_ORDERS = 10
+STATE_PRIOR_ORDERS = 150
 
 # Promises further off than this are taken for data errors, and must not dominate the fit.
 MAX_PROMISED_DAYS = 90
@@ -36,34 +39,28 @@ def predict_lateness(
     the parcel stays within one state, and the days promised. The result also has a ``baseline_probability`` to beat:
     the seller's plain late fraction in training.
     """
-    moment = start_of(cutoff)
-    is_training = (F.col(PURCHASED_AT) < moment) & (F.col(DELIVERED_AT) < moment)
-    is_scored = F.col(PURCHASED_AT) >= moment
-    promised_days = F.greatest(F.lit(0), F.least(days_between(PURCHASED_AT, PROMISED_AT), F.lit(MAX_PROMISED_DAYS)))
-    cases = lookup(orders, sellers.select("seller_id", "seller_state"), "seller_id", "left").where(
-        F.col("is_late").isNotNull() & (is_training | is_scored)
-    )
-    cases = cases.select(
-        "order_id",
-        "is_late",
-        *RECORD_PRIORS,
-        F.when(is_training, F.pmod(F.xxhash64("order_id"), F.lit(_FOLDS))).alias("fold"),
-        F.when(F.col("seller_state") == F.col("customer_state"), 1.0).otherwise(0.0).alias("same_state"),
-        promised_days.cast("double").alias("promised_days"),
+    cases = materialize(_cases(orders, cutoff), "lateness-cases")
+    training = F.col("fold").isNotNull()
+    trained_on, late = cases.where(training).agg(F.count("*"), F.count_if("is_late")).first()
+
+    usual_rate = (late + 1) / (trained_on + 2)
+    by_seller = _record(cases, "seller_id", SELLER_PRIOR_ORDERS, usual_rate).join(sellers, "seller_id", "left")
+    own_fraction = F.when(F.col("seller_id").isNotNull(), F.col("late_fraction"))
+    by_seller = by_seller.select(
+        "seller_id",
+        "fold",
+        "seller_state",
+        F.col("log_odds").alias("seller_log_odds"),
+        F.coalesce(own_fraction, F.lit(late / trained_on if trained_on else usual_rate)).alias("baseline_probability"),
     )
-    encoded = cases = materialize(cases, "lateness-cases")
+    by_state = _record(cases, "customer_state", STATE_PRIOR_ORDERS, usual_rate).drop("late_fraction")
+    by_state = materialize(by_state.withColumnRenamed("log_odds", "state_log_odds"), "state-records")
 
-    training = F.col("fold").isNotNull()
-    [(trained_on, late)] = cases.where(training).agg(F.count("*"), F.count_if("is_late")).collect()
-    for key, prior_orders in RECORD_PRIORS.items():
-        record = _record(cases, key, prior_orders, usual_rate=(late + 1) / (trained_on + 2))
-        encoded = lookup(encoded, record, [key, "fold"])
-    own_fraction = F.when(F.col("seller_id").isNotNull(), F.col("seller_id_late_fraction"))
-    baseline = F.coalesce(own_fraction, F.lit(late / trained_on if trained_on else 0.5))
-    encoded = materialize(encoded.withColumn("baseline_probability", baseline).drop(*RECORD_PRIORS), "lateness-inputs")
-
-    inputs = [*(f"{key}_log_odds" for key in RECORD_PRIORS), "same_state", "promised_days"]
-    model = LogisticModel.fit(encoded.where(training), "is_late", inputs, _PENALTY)
+    same_state = F.when(F.col("seller_state") == F.col("customer_state"), 1.0).otherwise(0.0)
+    encoded = lookup(lookup(cases, by_seller, ["seller_id", "fold"]), by_state, ["customer_state", "fold"])
+    encoded = materialize(encoded.withColumn("same_state", same_state).drop("seller_id"), "lateness-inputs")
+
+    model = LogisticModel.fit(encoded.where(training), "is_late", INPUTS, _PENALTY)
     predictions = encoded.where(~training).select(
         "order_id", "is_late", model.probability().alias("late_probability"), "baseline_probability"
     )
@@ -91,6 +88,21 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
     return summary_rows(labelled, [quality("model", "late_probability"), quality("baseline", "baseline_probability")])
 
 
+def _cases(orders: DataFrame, cutoff: date) -> DataFrame:
+    """The orders to learn from, each in one of the folds, and those to score, with a null ``fold``."""
+    moment = start_of(cutoff)
+    is_training = (F.col(PURCHASED_AT) < moment) & (F.col(DELIVERED_AT) < moment)
+    promised_days = F.greatest(F.lit(0), F.least(days_between(PURCHASED_AT, PROMISED_AT), F.lit(MAX_PROMISED_DAYS)))
+    return orders.where(F.col("is_late").isNotNull() & (is_training | (F.col(PURCHASED_AT) >= moment))).select(
+        "order_id",
+        "is_late",
+        "seller_id",
+        "customer_state",
+        promised_days.cast("double").alias("promised_days"),
+        F.when(is_training, F.pmod(F.xxhash64("order_id"), F.lit(_FOLDS))).alias("fold"),
+    )
+
+
 def _record(cases: DataFrame, key: str, prior_orders: int, usual_rate: float) -> DataFrame:
     """For each value of ``key`` and each fold: how late its training orders in the *other* folds were.
 
@@ -102,6 +114,4 @@ def _record(cases: DataFrame, key: str, prior_orders: int, usual_rate: float) ->
     )
     orders, late = (F.sum(name).over(Window.partitionBy(key)) - F.col(name) for name in ("orders", "late"))
     odds = (late + prior_orders * usual_rate) / (orders - late + prior_orders * (1 - usual_rate))
-    return counts.select(
-        key, "fold", F.log(odds).alias(f"{key}_log_odds"), F.try_divide(late, orders).alias(f"{key}_late_fraction")
-    )
+    return counts.select(key, "fold", F.log(odds).alias("log_odds"), F.try_divide(late, orders).alias("late_fraction"))

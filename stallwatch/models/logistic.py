@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Tasks finish in any order, which moves the last bits of a sum. Rounding keeps refits on the same rows identical.
-_COEFFICIENT_DECIMALS = 10
+_SIGNIFICANT_DIGITS = 9
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class LogisticModel:
             return cls(0.0, dict.fromkeys(inputs, 0.0))
         vectors = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(labelled)
         fitted = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-8).fit(vectors)
-        intercept, *weights = (round(float(c), _COEFFICIENT_DECIMALS) for c in (fitted.intercept, *fitted.coefficients))
+        intercept, *weights = (float(f"{c:.{_SIGNIFICANT_DIGITS}g}") for c in (fitted.intercept, *fitted.coefficients))
         return cls(intercept, dict(zip(inputs, weights, strict=True)))
 
     def probability(self) -> Column:

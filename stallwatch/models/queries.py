@@ -29,7 +29,7 @@ def predict_late_delivery(
 ) -> DataFrame:
     """The chance of arriving late for orders bought from ``cutoff`` on. Writes ``coefficients`` and ``quality``."""
     market = Marketplace.open(spark, data_dir)
-    orders = with_customer_state(market.deliveries, market.raw["customers"])
+    orders = with_customer_state(market.deliveries, market.customers)
     predictions, model = late_delivery.predict_lateness(orders, market.stg_sellers, cutoff)
     store = Store(spark, output_folder(spark, output_dir))
     store.replace_all(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stallwatch.operators.attribution import CATEGORY
 from stallwatch.operators.sellers import sold
 from stallwatch.operators.skew import lookup
-from stallwatch.scratch import materialize
+from stallwatch.scratch import Successive, materialize
 
 # Every effect is pulled towards 0 as if it had this many extra orders of average score.
 PENALTY = 10.0
@@ -30,7 +30,9 @@ _FACTORS = ("seller_id", *_CONTEXT)
 _TOLERANCE = 1e-8
 
 
-def adjusted_scores(facts: DataFrame, penalty: float = PENALTY, max_direct_levels: int = MAX_DIRECT_LEVELS) -> DataFrame:
+def adjusted_scores(
+    facts: DataFrame, penalty: float = PENALTY, max_direct_levels: int = MAX_DIRECT_LEVELS
+) -> DataFrame:
     """Each reviewed seller's plain mean score, and the score it would have with average goods and customers."""
     reviewed = sold(facts).where(F.col("avg_review_score").isNotNull())
     cells = reviewed.groupBy(*_FACTORS).agg(
@@ -127,7 +129,8 @@ def _with_context_solved_iteratively(cells: DataFrame, penalty: float) -> DataFr
 
     effect, residual, direction, image = map(F.col, ("effect", "residual", "direction", "image"))
     scaled_residual = residual / (F.col("weight") + penalty)
-    unknowns = materialize(per_level(cells, weight=F.col("orders"), residual=F.col("excess")), "effects")
+    states = Successive("effects")
+    unknowns = states.advance(per_level(cells, weight=F.col("orders"), residual=F.col("excess")))
     unknowns = unknowns.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
     previous_energy = np.inf
     while True:
@@ -138,7 +141,7 @@ def _with_context_solved_iteratively(cells: DataFrame, penalty: float) -> DataFr
         moved = summed_per_cell(unknowns, "direction", _FACTORS, "move")
         pulls = per_level(moved, image=F.col("orders") * F.col("move"))
         unknowns = lookup(unknowns, pulls, "level").withColumn("image", image + direction * penalty)
-        unknowns = materialize(unknowns, "effects")
+        unknowns = states.advance(unknowns)
         step = energy / unknowns.agg(F.sum(direction * image)).first()[0]
         unknowns = unknowns.withColumns({"effect": effect + direction * step, "residual": residual - image * step})
         unknowns, previous_energy = unknowns.drop("image"), energy

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwatch.functions.exact import MONEY
+from stallwatch.operators.combine import stack
 from stallwatch.operators.skew import lookup
 
 CATEGORY = "product_category_en"
@@ -67,7 +68,7 @@ def attribute_orders(subtotals: DataFrame) -> DataFrame:
 
 
 def seller_shares(subtotals: DataFrame, orders: DataFrame, orders_are_small: bool = False) -> DataFrame:
-    """Each seller's part in each of ``orders``, beside that order's columns.
+    """Each of ``orders`` once per seller with that seller's subtotal, or once with a null seller if it has no lines.
 
     Adds ``is_primary``, the order's ``total_revenue`` and its number of ``order_sellers``. If ``orders_are_small`` has
     been checked, a window finds them on the partitioning that the join needs anyway. Otherwise they are aggregated
@@ -80,12 +81,16 @@ def seller_shares(subtotals: DataFrame, orders: DataFrame, orders_are_small: boo
     }
     if orders_are_small:
         in_order = Window.partitionBy("order_id")
-        shares = subtotals.withColumns({name: value.over(in_order) for name, value in per_order.items()})
-        shares = shares.join(orders, "order_id")
+        totalled = subtotals.withColumns({name: value.over(in_order) for name, value in per_order.items()})
+        shares = orders.join(totalled, "order_id", "left")
     else:
         totals = subtotals.groupBy("order_id").agg(*(value.alias(name) for name, value in per_order.items()))
-        shares = lookup(subtotals, totals.join(orders, "order_id"), "order_id")
-    return shares.withColumn("is_primary", F.col("seller_id") == F.col("_winner.seller_id")).drop("_winner")
+        # Spark cannot split the inner side of an outer join, so orders without lines are added separately.
+        with_lines = lookup(subtotals, totals.join(orders, "order_id"), "order_id")
+        shares = stack([with_lines, orders.join(totals, "order_id", "left_anti")])
+    is_primary = F.col("seller_id").eqNullSafe(F.col("_winner.seller_id"))
+    order_value = F.col("total_revenue").cast(MONEY)
+    return shares.withColumns({"is_primary": is_primary, "total_revenue": order_value}).drop("_winner")
 
 
 def _seller_precedence(carried: Sequence[str] = ()) -> Column:

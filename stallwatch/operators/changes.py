@@ -44,7 +44,7 @@ def net_change(by_sign: DataFrame, key: Sequence[str], tallies: Sequence[str]) -
 
 
 def row_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``after`` that differ from ``before``, plus the non-null keys that vanished, with a ``change_type``."""
+    """The rows that are new or differ, and the keys that vanished, with a ``change_type``. Keys must not be null."""
     values = F.struct(*(name for name in after.columns if name not in key))
     old, new = F.col("old"), F.col("new")
     paired = before.select(*key, values.alias("old")).join(after.select(*key, values.alias("new")), list(key), "full")

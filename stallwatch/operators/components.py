@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.operators.skew import lookup
-from stallwatch.scratch import materialize
+from stallwatch.scratch import Successive
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,9 +23,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where(first != second).select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
     )
-    links = materialize(downward.distinct(), "links")
+    states = Successive("links")
+    links = states.advance(downward.distinct())
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
+        links = states.advance(_small_star(states.advance(_large_star(links))))
     return links
 
 
@@ -49,6 +50,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_forest_of_stars(links: DataFrame) -> bool:
     """Whether every node with a link downwards has no other link."""
     ends = links.select(F.posexplode(F.array("node", "root")).alias("side", "node"))
-    return ends.groupBy("node").agg(F.count("*").alias("links"), F.min("side").alias("side")).where(
-        (F.col("side") == 0) & (F.col("links") > 1)
-    ).isEmpty()
+    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.bool_or(F.col("side") == 0).alias("has_root"))
+    return degrees.where(F.col("has_root") & (F.col("links") > 1)).isEmpty()

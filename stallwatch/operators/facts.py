@@ -45,3 +45,7 @@ def with_attribution(orders: DataFrame, attributed_orders: DataFrame) -> DataFra
 def with_customer_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the buyer's state. This is the one join off the order id, so it belongs after all the others."""
     return orders.join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+
+
+def order_facts(categorised_deliveries: DataFrame, customers: DataFrame) -> DataFrame:
+    return with_customer_state(categorised_deliveries, customers).select(*FACT_COLUMNS)

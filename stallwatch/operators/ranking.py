@@ -96,11 +96,12 @@ def _whole(window: WindowSpec) -> WindowSpec:
 def with_dense_ranks(rows: DataFrame, ranks: Mapping[str, str], within: Sequence[str] = ()) -> DataFrame:
     """Add ascending dense ranks, given as ``{rank column: ranked column}``, for columns with few possible values.
 
-    Only the distinct values pass through a window (a four-decimal rate has 10,001), and their ranks are joined back.
+    Only the distinct values pass through a window (a four-decimal rate has 10,001), and their ranks are joined back:
+    by broadcast if there is just one group, and otherwise as their measured size allows.
     """
     ranked = rows = materialize(rows, "dense-ranks")
     for rank, column in ranks.items():
-        by_value = Window.partitionBy(*within).orderBy(column)
-        values = rows.select(*within, column).distinct()
-        ranked = lookup(ranked, values.withColumn(rank, F.dense_rank().over(by_value).cast("bigint")), values.columns)
+        place = F.dense_rank().over(Window.partitionBy(*within).orderBy(column))
+        values = rows.select(*within, column).distinct().withColumn(rank, place.cast("bigint"))
+        ranked = lookup(ranked, values if within else F.broadcast(values), [*within, column])
     return ranked

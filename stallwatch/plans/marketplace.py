@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallwatch.concurrency import for_each_name
+from stallwatch.functions.delivery import DELIVERED_AT, is_delivered, purchase_month
 from stallwatch.functions.tiers import DEFAULT_THRESHOLDS, Thresholds
 from stallwatch.operators import attribution, facts, marts, sellers, staging
 from stallwatch.operators.skew import is_evenly_spread, lookup
 from stallwatch.scratch import materialize
+from stallwatch.sources.bucketing import is_bucketed_by_order
+from stallwatch.sources.schemas import RAW_TABLES
 from stallwatch.sources.tables import LazyTables, read_tables
 
 STAGING = ("stg_reviews", "stg_orders", "stg_order_items", "stg_products", "stg_sellers")
@@ -19,8 +24,6 @@ INTERMEDIATE = ("int_order_facts", "int_seller_metrics")
 MARTS = ("mart_seller_risk", "mart_revenue_concentration", "mart_category_risk", "mart_seller_correlation")
 RELATIONS = (*STAGING, *INTERMEDIATE, *MARTS)
 
-_LINKS_TO_ORDERS = {"order_items": "order_id", "order_reviews": "order_id", "customers": "customer_id"}
-
 
 class Marketplace:
     """Every relation of the model as an attribute, planned on first use.
@@ -49,9 +52,31 @@ class Marketplace:
     ) -> Marketplace:
         return cls(read_tables(spark, folder, file_format), thresholds)
 
+    @classmethod
+    def from_catalog(
+        cls, spark: SparkSession, database: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    ) -> Marketplace:
+        """The marketplace over the tables of a database. Lines that are bucketed by order are used as they lie."""
+        market = cls(LazyTables(RAW_TABLES, lambda name: spark.table(f"{database}.{name}")), thresholds)
+        if is_bucketed_by_order(spark, f"{database}.order_items"):
+            return market.using(orders_are_small=True, lines=market.stg_order_items)
+        return market
+
     def relation(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def register_views(self) -> None:
+        """Make the eleven relations queryable by name from SQL, replacing earlier views of the same names.
+
+        The seller metrics, on which three marts stand, are computed once, now.
+        """
+        market = self.sharing("int_seller_metrics")
+        spark = market.int_seller_metrics.sparkSession
+        for name, relation in for_each_name(spark, RELATIONS, market.relation).items():
+            relation.createOrReplaceTempView(name)
+
+    # Variants of the marketplace
+
     def using(self, **known: object) -> Marketplace:
         """The same marketplace, built on these ready relations. A finished check of order sizes carries over."""
         checked = {"orders_are_small": self.orders_are_small} if "orders_are_small" in vars(self) else {}
@@ -61,30 +86,35 @@ class Marketplace:
         """The same marketplace with one relation computed now, for callers that go on to use it several times."""
         return self.using(**{name: materialize(self.relation(name), name)})
 
+    def sharing_attribution(self) -> Marketplace:
+        """The same marketplace with lines, orders and reviews joined now, for callers of both facts and metrics."""
+        for_facts = [name for name in facts.FACT_COLUMNS if name != "customer_state"]
+        kept = [*for_facts, "customer_id", "order_status", DELIVERED_AT, "is_primary"]
+        shares = materialize(self.shares_of(self.categorised_subtotals).select(*kept), "shares")
+        deliveries = shares.where(F.col("is_primary") & is_delivered())
+        return self.using(
+            int_order_facts=facts.order_facts(deliveries, self.customers),
+            seller_tallies=sellers.tally_shares(sellers.sold(shares), self.thresholds),
+        )
+
+    def split_by(self, column: str) -> tuple[Marketplace, DataFrame]:
+        """Tally by seller and by an order's month or category now, for callers that need both that and the metrics.
+
+        Returns the marketplace whose seller layers add up those tallies, and the tallies themselves, in which orders
+        without lines have a null seller.
+        """
+        shares = self.shares_of(self.categorised_subtotals if column == attribution.CATEGORY else self.subtotals)
+        split = materialize(sellers.tally_shares(shares, self.thresholds, by=[column]), "split-tallies")
+        overall = sellers.add_up(sellers.sold(split), ["seller_id"], sellers.SELLER_TALLIES)
+        return self.using(seller_tallies=overall), split
+
     def for_orders(self, orders: DataFrame) -> Marketplace:
         """The marketplace of just these orders, for incremental work.
 
         Lines, reviews and customers are cut down to those of the orders. Spark broadcasts the ids if it finds
         ``orders`` small, so the large tables are scanned but not shuffled; otherwise it joins as usual.
         """
-
-        def narrowed(table: str) -> DataFrame:
-            if table == "market_orders":
-                return orders
-            key = _LINKS_TO_ORDERS.get(table)
-            return lookup(self.raw[table], orders.select(key), key, "left_semi") if key else self.raw[table]
-
-        return Marketplace(LazyTables(self.raw, narrowed), self.thresholds, orders_are_small=self.orders_are_small)
-
-    def register_views(self) -> None:
-        """Make the eleven relations queryable by name from SQL, replacing earlier views of the same names.
-
-        The seller metrics, on which three marts stand, are computed once, now.
-        """
-        market = self.sharing("int_seller_metrics")
-        spark = market.int_seller_metrics.sparkSession
-        for name, relation in for_each_name(spark, RELATIONS, market.relation).items():
-            relation.createOrReplaceTempView(name)
+        return _OrderBatch(self, orders)
 
     # Staging
 
@@ -108,6 +138,10 @@ class Marketplace:
     def stg_sellers(self) -> DataFrame:
         return staging.stage_sellers(self.raw["sellers"])
 
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self.raw["customers"]
+
     # Lines and their attribution
 
     @cached_property
@@ -138,8 +172,9 @@ class Marketplace:
 
     def shares_of(self, subtotals: DataFrame) -> DataFrame:
         """Each seller's part in each listed order of any status, with how the order went."""
-        orders = facts.with_outcomes(self.raw["market_orders"], self.stg_reviews)
-        return attribution.seller_shares(subtotals, orders, self.orders_are_small)
+        orders = self.raw["market_orders"].withColumn("order_year_month", purchase_month())
+        outcomes = facts.with_outcomes(orders, self.stg_reviews)
+        return attribution.seller_shares(subtotals, outcomes, self.orders_are_small)
 
     def _grouped_by_order(self, lines: DataFrame) -> DataFrame:
         """One shuffle by order serves every later aggregate and join on it, but only small orders can afford that.
@@ -167,20 +202,18 @@ class Marketplace:
 
     @cached_property
     def int_order_facts(self) -> DataFrame:
-        located = facts.with_customer_state(self.categorised_deliveries, self.raw["customers"])
-        return located.select(*facts.FACT_COLUMNS)
+        return facts.order_facts(self.categorised_deliveries, self.customers)
 
-    @property
-    def categorised_facts(self) -> DataFrame:
-        """The cheapest source of all fact columns but the buyer's state: the stored facts, if there are any."""
-        return self.int_order_facts if "int_order_facts" in self._known else self.categorised_deliveries
+    def stored_facts_or(self, narrower: str) -> DataFrame:
+        """The order facts if they are at hand, else the named narrower relation, which is cheaper to compute."""
+        return self.relation("int_order_facts" if "int_order_facts" in self._known else narrower)
 
     # Sellers
 
     @cached_property
     def seller_tallies(self) -> DataFrame:
         """The exact counts and sums behind :attr:`int_seller_metrics`."""
-        return sellers.tally_shares(self.shares_of(self.subtotals), self.thresholds)
+        return sellers.tally_shares(sellers.sold(self.shares_of(self.subtotals)), self.thresholds)
 
     @cached_property
     def int_seller_metrics(self) -> DataFrame:
@@ -194,7 +227,7 @@ class Marketplace:
     @cached_property
     def seller_categories(self) -> DataFrame:
         """Tallies per seller and category, with the seller's overall tier."""
-        return marts.seller_categories(self.categorised_facts, self.thresholds)
+        return marts.seller_categories(self.stored_facts_or("categorised_deliveries"), self.thresholds)
 
     # Marts
 
@@ -213,3 +246,28 @@ class Marketplace:
     @cached_property
     def mart_seller_correlation(self) -> DataFrame:
         return marts.seller_correlation(self.int_seller_metrics, self.thresholds)
+
+
+class _OrderBatch(Marketplace):
+    """See :meth:`Marketplace.for_orders`."""
+
+    def __init__(self, whole: Marketplace, orders: DataFrame):
+        raw = ChainMap({"market_orders": orders}, whole.raw)
+        super().__init__(raw, whole.thresholds, orders_are_small=whole.orders_are_small)
+        self._whole, self._ids = whole, orders.select("order_id")
+
+    @cached_property
+    def stg_order_items(self) -> DataFrame:
+        if self.orders_are_small:
+            return self._whole.stg_order_items.join(self._ids, "order_id", "left_semi")
+        return lookup(self._whole.stg_order_items, self._ids, "order_id", "left_semi")
+
+    @cached_property
+    def stg_reviews(self) -> DataFrame:
+        """Spark moves this join below the aggregate if it broadcasts, and else lets the aggregate thin hot orders."""
+        return self._whole.stg_reviews.join(self._ids, "order_id", "left_semi")
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        buyers = self.raw["market_orders"].select("customer_id").distinct()
+        return self._whole.customers.join(buyers, "customer_id", "left_semi")

@@ -65,5 +65,5 @@ def validate_category_risk(market: Marketplace) -> DataFrame:
         mart.agg(*checks.grain("category_en", "categories"), checks.empty_categories()),
         checks.unbalanced_categories(mart),
         mart.agg(checks.whole_revenue("mart_revenue")),
-        market.categorised_facts.agg(checks.whole_revenue("source_revenue")),
+        market.stored_facts_or("deliveries").agg(checks.whole_revenue("source_revenue")),
     )

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch.operators import sellers
 from stallwatch.operators.attribution import CATEGORY
 from stallwatch.plans.marketplace import Marketplace
 from stallwatch.reports import deep_dive, distribution, health
-from stallwatch.scratch import materialize
 
 
 def platform_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +19,7 @@ def platform_kpis_for_period(
     spark: SparkSession, data_dir: str, period: health.Period | None = health.DEFAULT_PERIOD
 ) -> DataFrame:
     """The headline figures for a range of purchase months, which the cumulative risk figures ignore."""
-    market = Marketplace.open(spark, data_dir)
-    monthly = sellers.tally_facts(market.deliveries, market.thresholds, by=["order_year_month"])
+    market, monthly = Marketplace.open(spark, data_dir).split_by("order_year_month")
     return health.platform_kpis(monthly, market.tiered_sellers, period)
 
 
@@ -84,14 +81,14 @@ def spearman_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the lateness-against-score chart, unfiltered and for each category."""
-    market, categories = _sellers_and_their_categories(Marketplace.open(spark, data_dir))
-    return deep_dive.risk_scatter(market.tiered_sellers, categories)
+    market, by_category = Marketplace.open(spark, data_dir).split_by(CATEGORY)
+    return deep_dive.risk_scatter(market.tiered_sellers, by_category.where(F.col("delivered_orders") > 0))
 
 
 def high_risk_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sellers to review for delisting, unfiltered and for each category."""
-    market, categories = _sellers_and_their_categories(Marketplace.open(spark, data_dir))
-    return deep_dive.high_risk_sellers(market.mart_seller_risk, categories)
+    market, by_category = Marketplace.open(spark, data_dir).split_by(CATEGORY)
+    return deep_dive.high_risk_sellers(market.mart_seller_risk, by_category.where(F.col("delivered_orders") > 0))
 
 
 def category_tier_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,11 +115,3 @@ def dual_failure_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_but_well_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sellers that are often late and rated well all the same."""
     return deep_dive.late_but_well_reviewed(Marketplace.open(spark, data_dir).mart_seller_correlation)
-
-
-def _sellers_and_their_categories(market: Marketplace) -> tuple[Marketplace, DataFrame]:
-    """The seller layers and the categories of each seller's facts, both from a single pass over the raw tables."""
-    shares = market.shares_of(market.categorised_subtotals)
-    split = materialize(sellers.tally_shares(shares, market.thresholds, by=[CATEGORY]), "seller-categories")
-    overall = sellers.add_up(split, ["seller_id"], sellers.SELLER_TALLIES)
-    return market.using(seller_tallies=overall), split.where(F.col("delivered_orders") > 0)

@@ -51,6 +51,21 @@ def temporary(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) ->
         folder.discard()
 
 
+class Successive:
+    """Materializes the states of an iteration. Each may be computed from the one before, whose space it then frees."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._current: DisposableFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        previous, self._current = self._current, scratch_folder(rows.sparkSession, self._label)
+        written = _write_and_read(rows, self._current)
+        if previous:
+            previous.discard()
+        return written
+
+
 def _write_and_read(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     path = folder.path_of("rows")
     rows.write.parquet(path, partitionBy=list(partition_by))

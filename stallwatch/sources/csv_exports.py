@@ -17,15 +17,15 @@ from stallwatch.sources.tables import read_tables
 # A file up to this size is read whole by one task. A larger one is split over many, at the price of shuffling it.
 LARGE_FILE_BYTES = 64 << 20
 
-_ARCHIVE = "landing_files"
+_ARCHIVE = "landing_files.parquet"
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz}"}
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``file_name``, ``target_table`` and ``file_text`` per export."""
     folder = Folder(spark, path)
-    if folder.has(f"{_ARCHIVE}.parquet"):
-        return read_tables(spark, path)[_ARCHIVE]
+    if folder.has(_ARCHIVE):
+        return read_tables(spark, path)["landing_files"]
     return _as_exports(spark.read.text(path, wholetext=True, **_CSV_FILES), folder)
 
 
@@ -39,7 +39,7 @@ def watch_exports(spark: SparkSession, path: str, max_bytes_per_batch: int = 64
 def read_export_records(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The records of all exports in a folder, whatever the size of its files."""
     folder = Folder(spark, path)
-    if folder.has(f"{_ARCHIVE}.parquet"):
+    if folder.has(_ARCHIVE):
         return records_of_files(read_exports(spark, path))
 
     is_large = F.col("_metadata.file_size") > large_file_bytes
@@ -57,6 +57,14 @@ def read_export_records(spark: SparkSession, path: str, large_file_bytes: int =
     return records.unionByName(records_of_lines(lines))
 
 
+def fingerprint_exports(spark: SparkSession, path: str) -> str:
+    """A text that changes when an export is added, removed or rewritten. It takes the listing, not the content."""
+    folder, reader = Folder(spark, path), spark.read.format("binaryFile")
+    listing = reader.load(folder.path_of(_ARCHIVE)) if folder.has(_ARCHIVE) else reader.load(path, **_CSV_FILES)
+    files, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{files} files, digest {digest}"
+
+
 def _as_exports(texts: DataFrame, folder: Folder) -> DataFrame:
     return texts.select(*_origin(folder), F.col("value").alias("file_text"))
 

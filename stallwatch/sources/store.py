@@ -24,8 +24,10 @@ from stallwatch.concurrency import for_each_name
 from stallwatch.folders import Folder
 from stallwatch.operators.skew import lookup
 
-# A table is rewritten as a whole once it has this many upserts, which bounds what a read has to merge.
+# This many upserts are merged into one, which bounds what a read has to combine.
 MAX_PENDING_UPSERTS = 16
+# Only when they have grown to this share of the table's size is the table itself rewritten.
+REWRITE_AT_SHARE = 0.25
 
 
 @dataclass
@@ -75,19 +77,15 @@ class Store(Mapping[str, DataFrame]):
         """A table's current rows, or just those that match a row of ``only`` in its columns, all part of the key."""
         table = self._tables[name]
 
-        def scan(schema: StructType, *folders: str) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*map(self.folder.path_of, folders)).select(*schema.names)
+        def wanted(rows: DataFrame) -> DataFrame:
             return rows if only is None else lookup(rows, only, only.columns, "left_semi")
 
-        rows = scan(StructType.fromJson(table.schema), table.folder)
+        rows = wanted(self._scan(StructType.fromJson(table.schema), [table.folder]))
         if not table.upserts:
             return rows
-        marked = StructType.fromJson(table.schema).add("_upsert", "integer").add("_deleted", "boolean")
-        changes = scan(marked, *table.upserts)
-        age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_upsert")))
-        current = changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col("_deleted"))
+        changes = wanted(self._scan_upserts(table, table.upserts))
         untouched = lookup(rows, changes.select(*table.key), table.key, "left_anti")
-        return untouched.unionByName(current.select(*rows.columns))
+        return untouched.unionByName(_live_rows(_newest(changes, table.key)))
 
     def as_it_stands(self) -> Store:
         """A view of the tables as they are now, which later writes through this object leave alone."""
@@ -97,11 +95,9 @@ class Store(Mapping[str, DataFrame]):
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table anew and return it as stored."""
-        folder = self._new_folder(name)
         # Rebalancing gives each partition value few files, and still spreads a hot one over many tasks.
         arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-        arranged.write.parquet(self.folder.path_of(folder), partitionBy=list(partition_by))
-        self._tables[name] = _Table(rows.schema.jsonValue(), folder)
+        self._tables[name] = _Table(rows.schema.jsonValue(), self._write(name, arranged, partition_by))
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -116,16 +112,15 @@ class Store(Mapping[str, DataFrame]):
         deleted = F.lit(False) if deleted is None else deleted
         if name not in self:
             return self.replace(name, rows.where(~deleted))
-        table, folder = self._tables[name], self._new_folder(name)
+        table = self._tables[name]
         columns = [F.col(column.name).cast(column.dataType) for column in StructType.fromJson(table.schema)]
-        marked = rows.select(*columns, F.lit(len(table.upserts)).alias("_upsert"), deleted.alias("_deleted"))
-        marked.write.parquet(self.folder.path_of(folder))
+        marks = [F.lit(len(table.upserts)).alias("_upsert"), deleted.alias("_deleted")]
+        folder = self._write(name, rows.select(*columns, *marks))
         table.key = list(key)
         table.upserts.append(folder)
         if len(table.upserts) >= MAX_PENDING_UPSERTS:
-            self.replace(name, self.read(name))
-        written = self.spark.read.schema(marked.schema).parquet(self.folder.path_of(folder))
-        return written.where(~F.col("_deleted")).drop("_upsert", "_deleted")
+            self._compact(name)
+        return _live_rows(self._scan_upserts(table, [folder]))
 
     def publish(self, **notes: object) -> None:
         """Make all writes since the last version visible in one step, together with these notes."""
@@ -142,5 +137,32 @@ class Store(Mapping[str, DataFrame]):
         table = self._tables[name]
         return [self.folder.path_of(folder) for folder in (table.folder, *table.upserts)]
 
-    def _new_folder(self, name: str) -> str:
-        return f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+    def _compact(self, name: str) -> None:
+        table = self._tables[name]
+        if sum(map(self.folder.size_of, table.upserts)) >= REWRITE_AT_SHARE * self.folder.size_of(table.folder):
+            self.replace(name, self.read(name))
+        else:
+            merged = _newest(self._scan_upserts(table, table.upserts), table.key)
+            table.upserts = [self._write(name, merged.withColumn("_upsert", F.lit(0)))]
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(self.folder.path_of(folder), partitionBy=list(partition_by))
+        return folder
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self.folder.path_of, folders)).select(*schema.names)
+
+    def _scan_upserts(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+        marked = StructType.fromJson(table.schema).add("_upsert", "integer").add("_deleted", "boolean")
+        return self._scan(marked, folders)
+
+
+def _newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's last change. A window holds one row per pending upsert at most."""
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_upsert")))
+    return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+def _live_rows(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col("_deleted")).drop("_upsert", "_deleted")

@@ -32,7 +32,7 @@ COMPLAINT_DAYS = 30
 
 # The number of tasks over which one order's reviews are spread. It is part of the saved state, so it cannot be
 # changed for a job that has started.
-_REVIEW_SALTS = 8
+_REVIEW_SALTS = 4
 
 _ALERT_SCHEMA = "order_id string, review_answer_timestamp timestamp_ntz, review_score int, days_late int"
 

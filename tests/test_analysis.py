@@ -55,8 +55,8 @@ def test_proposed_thresholds_are_fences_that_outliers_cannot_move(spark):
     expected = Thresholds(
         high_score=D("2.8"), dual_score=D("3.4"), medium_score=D("3.8"), high_late=D("0.34"), medium_late=D("0.14")
     )
-    for worst_score, worst_rate, breaching in [("3.9", "0.12", 0), ("1.0", "0.90", 1)]:
-        metrics = metrics_of(spark, ["4.8", "4.4", "4.2", "4.0", worst_score], ["0", "0.02", "0.05", "0.10", worst_rate])
+    for worst, latest, breaching in [("3.9", "0.12", 0), ("1.0", "0.90", 1)]:
+        metrics = metrics_of(spark, ["4.8", "4.4", "4.2", "4.0", worst], ["0", "0.02", "0.05", "0.10", latest])
         proposals = calibration.propose_thresholds(metrics, Thresholds())
         assert calibration.adopt(proposals, Thresholds()) == expected
         assert {row.breaching_proposed for row in proposals.collect()} == {breaching}
@@ -103,7 +103,8 @@ def test_estimated_keys_are_close_to_the_exact_ones(spark, request, shop):
 
 
 def test_estimates_hold_for_more_keys_than_a_sketch_has_registers(spark):
-    raw = {name: spark.range(300_000).select(F.sha1(F.concat(F.lit(name), "id")).alias(key_of(name))) for name in SHOP_TABLES}
+    numbers = spark.range(300_000)
+    raw = {name: numbers.select(F.concat(F.lit(name), "id").alias(key_of(name))) for name in SHOP_TABLES}
     assert all(291_000 < row.approx_unique_pk <= 300_000 for row in audits.approx_key_profile(raw).collect())
 
 

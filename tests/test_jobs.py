@@ -51,7 +51,7 @@ def test_scoring_resumes_after_a_stop_and_matches_a_plain_load(spark, sample_dir
     assert [store.version for store in stores.values()] == [1] * 6
     for name, table in stores["audit"].items():
         assert_same_rows(table, sql_rows(as_loaded, f"audit_{name}"))
-    written = {name: table for layer in scoring.MODEL_LAYERS for name, table in stores[layer].items()}
+    written = {name: table for layer in LAYERS[3:] for name, table in stores[layer].items()}
     assert len(written) == 11 + 6
     for name, table in written.items():
         assert_same_rows(table, sql_rows(as_kept, name))
@@ -185,9 +185,9 @@ def test_a_refresh_can_empty_one_seller_and_bring_in_another(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         market_orders=[order("withdrawn")],
-        order_items=[line("withdrawn", "A"), line("listed late", "B")],
-        order_reviews=[review("withdrawn", 1), review("listed late", 5)],
-        order_updates=[update(1, "12-01", order("withdrawn", delivered=None)), update(2, "12-01", order("listed late"))],
+        order_items=[line("withdrawn", "A"), line("added", "B")],
+        order_reviews=[review("withdrawn", 1), review("added", 5)],
+        order_updates=[update(1, "12-01", order("withdrawn", delivered=None)), update(2, "12-01", order("added"))],
     )
     assert_same_rows(
         queries.refresh_seller_risk(spark, folder),
@@ -221,8 +221,7 @@ def test_tier_history_closes_periods_and_takes_restated_months(spark, tmp_path):
 
     all_low = [("A", january, None, "LOW", None, 1)]
     assert_same_rows(merge(monthly.where(F.col("order_year_month") <= february)), all_low)
+    slipped = [("A", january, april, "LOW", None, 1), ("A", april, None, "MEDIUM", "LOW", 3)]
     for _ in range(2):
-        assert_same_rows(
-            merge(monthly.where(is_april)), [("A", january, april, "LOW", None, 1), ("A", april, None, "MEDIUM", "LOW", 3)]
-        )
+        assert_same_rows(merge(monthly.where(is_april)), slipped)
     assert_same_rows(merge(monthly.where(is_april).withColumn("score_total", F.lit(Decimal(5)))), all_low)

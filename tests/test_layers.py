@@ -61,7 +61,7 @@ def test_facts_give_whole_orders_to_their_primary_seller(shop):
     )
 
 
-def test_metrics_count_all_orders_but_judge_only_primary_deliveries(shop):
+def test_metrics_count_all_orders_but_rate_only_primary_deliveries(shop):
     assert_same_rows(
         shop.int_seller_metrics,
         [
@@ -165,7 +165,8 @@ def test_categories_rank_by_summed_value_then_name_with_null_last(spark, tmp_pat
 
 def test_equal_revenues_share_a_rank_but_join_the_curve_one_by_one(spark):
     revenues = [("B", D(40)), ("A", D(40)), ("C", D(20))]
-    curve = marts.revenue_concentration(spark.createDataFrame(revenues, "seller_id string, total_revenue decimal(18,2)"))
+    metrics = spark.createDataFrame(revenues, "seller_id string, total_revenue decimal(18,2)")
+    curve = marts.revenue_concentration(metrics)
     assert_same_rows(curve, [("A", 40, 1, 40, D("33.33")), ("B", 40, 1, 80, D("33.33")), ("C", 20, 3, 100, 100)])
 
 
@@ -178,7 +179,8 @@ def test_category_totals_come_from_unrounded_sums(spark):
 
 
 def test_shares_of_no_value_are_null(spark, tmp_path):
-    market = Marketplace.open(spark, write_tables(tmp_path, market_orders=[order("o")], order_items=[line("o", "A", 0)]))
+    folder = write_tables(tmp_path, market_orders=[order("o")], order_items=[line("o", "A", 0)])
+    market = Marketplace.open(spark, folder)
     assert market.mart_seller_risk.first().revenue_share_pct is None
     assert market.mart_revenue_concentration.first().cumulative_revenue_pct is None
     assert market.mart_category_risk.first().pct_of_category_revenue is None

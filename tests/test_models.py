@@ -56,7 +56,8 @@ def test_low_review_model_is_the_maximum_likelihood_fit(spark, request, tmp_path
     facts = relation(data_dir, "int_order_facts").set_index("order_id")
     facts = facts.dropna(subset=["total_revenue", "delivery_days_total", "delivery_days_vs_estimate"])
     delay = (-facts.delivery_days_vs_estimate).clip(lower=0)
-    inputs = np.column_stack([delay * 0 + 1, delay > 0, delay, facts.delivery_days_total, np.log1p(facts.total_revenue)])
+    size = np.log1p(facts.total_revenue)
+    inputs = np.column_stack([np.ones(len(facts)), delay > 0, delay, facts.delivery_days_total, size])
     reviewed = facts.avg_review_score.notna()
     x, y, weights = inputs[reviewed], facts.avg_review_score[reviewed] <= 2, np.zeros(5)
     for _ in range(30):
@@ -189,4 +190,5 @@ def test_bootstrap_interval_matches_plain_resampling(spark, sellers):
 
 
 def test_there_is_no_interval_around_an_undefined_correlation(spark):
-    assert bootstrap.correlation_interval(spark.createDataFrame([(1, 1), (1, 2)], RANKS)).first() == (2, None, None, None)
+    constant_score = spark.createDataFrame([(1, 1), (1, 2)], RANKS)
+    assert bootstrap.correlation_interval(constant_score).first() == (2, None, None, None)

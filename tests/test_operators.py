@@ -87,4 +87,5 @@ def test_row_changes_treat_null_as_a_value(spark):
 def test_summaries_of_nothing_keep_their_rows(spark):
     nothing = spark.range(0)
     assert_same_rows(summary_rows(nothing, [{"n": n, "rows": F.count("*")} for n in (1, 2)]), [(1, 0), (2, 0)])
-    assert_same_rows(side_by_side(nothing.agg(F.max("id").alias("a")), nothing.agg(F.count("*").alias("b"))), [(None, 0)])
+    largest, count = nothing.agg(F.max("id").alias("largest")), nothing.agg(F.count("*").alias("rows"))
+    assert_same_rows(side_by_side(largest, count), [(None, 0)])

@@ -12,6 +12,8 @@ from stallwatch import Marketplace
 from stallwatch.operators import attribution, facts
 from stallwatch.operators.skew import is_evenly_spread, lookup
 from stallwatch.scratch import materialize, shared_root, temporary
+from stallwatch.sources.bucketing import save_bucketed
+from stallwatch.sources.tables import read_tables
 from tests.shops import line, order, review, write_tables
 from tests.support import assert_same_rows, executed_plan, sql_rows
 
@@ -69,6 +71,20 @@ def test_a_few_orders_filter_the_lines_before_any_shuffle(spark, sample_dir, con
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_a_large_batch_shuffles_the_lines_once(spark, sample_dir, as_if_large):
+    market = Marketplace.open(spark, sample_dir)
+    plan = executed_plan(market.for_orders(market.raw["market_orders"]).subtotals)
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_bucketed_tables_are_never_shuffled_by_order(spark, awkward_dir, tmp_path, as_if_large):
+    spark.sql(f"CREATE DATABASE bucketed_shop LOCATION '{tmp_path}'")
+    save_bucketed(spark, read_tables(spark, awkward_dir), "bucketed_shop", buckets=3)
+    metrics = Marketplace.from_catalog(spark, "bucketed_shop").int_seller_metrics
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", executed_plan(metrics)) == ["seller_id"]
+    assert_same_rows(metrics, sql_rows(awkward_dir, "int_seller_metrics"))
+
+
 def test_lookup_splits_a_hot_key_even_between_aggregates_on_it(spark, as_if_large):
     rows = with_hot_key(spark, "key")
     result = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.max("payload"), F.max("count"))
@@ -118,10 +134,12 @@ def test_a_giant_order_never_meets_in_one_task(spark, tmp_path, as_if_large):
 def test_both_plans_give_the_same_rows_without_broadcasts(spark, awkward_dir, as_if_large, name, orders_are_small):
     market = Marketplace.open(spark, awkward_dir).using(orders_are_small=orders_are_small)
     assert_same_rows(market.relation(name), sql_rows(awkward_dir, name))
+    assert_same_rows(market.sharing_attribution().relation(name), sql_rows(awkward_dir, name))
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
-    assert all(shared_root(spark).removeprefix("file:") in file for file in materialize(spark.range(3), "x").inputFiles())
+    [file] = materialize(spark.range(3, numPartitions=1), "x").inputFiles()
+    assert shared_root(spark).removeprefix("file:") in file
 
 
 def test_a_temporary_table_is_gone_after_its_block(spark):

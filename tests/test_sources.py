@@ -38,8 +38,8 @@ def parse(spark, table: str, *texts: str):
 def test_tables_read_back_from_every_format(spark, tiny_dir, tmp_path, file_format):
     for name in ("order_items", "order_reviews"):
         table = read_tables(spark, tiny_dir)[name].replace("", None)
-        writer = table.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        writer.save(f"{tmp_path}/{name}.{file_format}", file_format)
+        writer = table.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        writer.save(f"{tmp_path}/{name}.{file_format}", file_format, header=True, escape='"')
         assert_same_rows(read_tables(spark, str(tmp_path), file_format)[name], table)
 
 
@@ -54,7 +54,8 @@ def random_exports(files: int, most_rows: int) -> tuple[list[str], list[tuple]]:
     pieces = ["a", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", '\\"', "#", "\t", "é", "\U0001f600", "\ufeff", "\0"]
     texts, held = [], []
     for _ in range(files):
-        rows = [["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in "ab"] for _ in range(rng.randrange(most_rows))]
+        size = rng.randrange(most_rows)
+        rows = [["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(2)] for _ in range(size)]
         ending, quoting = rng.choice(["\n", "\r\n"]), rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         buffer = io.StringIO(newline="")
         writer = csv.writer(buffer, lineterminator=ending * rng.choice([1, 2]), quoting=quoting)

@@ -46,7 +46,9 @@ def test_an_overtaken_writer_cannot_publish(spark, tmp_path):
     assert Store(spark, tmp_path).notes == {"writer": "first"}
 
 
-def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path, rows, monkeypatch):
+@pytest.mark.parametrize("rewrite_at_share", [0, 1_000], ids=["table rewritten", "upserts merged"])
+def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path, rows, monkeypatch, rewrite_at_share):
+    monkeypatch.setattr(store_module, "REWRITE_AT_SHARE", rewrite_at_share)
     monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)
     rng, expected = random.Random(1), {}
     for _ in range(8):
@@ -58,6 +60,7 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path, ro
         assert_same_rows(written, [(key, value) for key, value in batch.items() if value != -1])
         assert_same_rows(Store(spark, tmp_path)["t"], expected.items())
         assert len(store.locations("t")) <= 3
+    assert ("/t/v1-" in store.locations("t")[0]) == bool(rewrite_at_share)
 
 
 def test_a_read_can_be_limited_to_some_keys(spark, tmp_path, rows):

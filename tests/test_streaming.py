@@ -96,7 +96,7 @@ def test_seller_tiers_move_with_each_batch_and_survive_a_crash(spark, tmp_path,
 
 
 def test_a_reversed_cancellation_is_taken_back_and_a_stale_one_ignored(spark, tmp_path, output, crash):
-    static = write_tables(tmp_path / "in", order_items=[line("o", "A", 10, 2), line("o", "A", 10, 2), line("o", "B", 1)])
+    static = write_tables(tmp_path / "in", order_items=[line("o", "A", 10, 2)] * 2 + [line("o", "B", 1)])
     feed = Feed(spark, tmp_path, "order_updates")
     job = sellers.track_cancellations(feed.stream, Marketplace.open(spark, static), output)
 
