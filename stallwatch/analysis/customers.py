@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwatch.functions.delivery import PURCHASED_AT, days_between, purchase_month
-from stallwatch.functions.exact import RATE, quotient
+from stallwatch.functions.exact import rate
 from stallwatch.functions.performance import Performance
 from stallwatch.functions.statistics import distinct_sketch
 from stallwatch.functions.tiers import Thresholds
@@ -55,7 +55,7 @@ def repeat_purchases(purchases: DataFrame, orders: DataFrame, within_days: int =
     return by_customer.groupBy(*cohort).agg(
         customers.alias("customers"),
         returning.alias("returning_customers"),
-        quotient(returning, customers, RATE).alias("return_rate"),
+        rate(returning, customers).alias("return_rate"),
     )
 
 

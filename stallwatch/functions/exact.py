@@ -1,4 +1,4 @@
-"""Decimal arithmetic that rounds half up, once.
+"""Exact decimal arithmetic, with results rounded half up, once.
 
 Tiers are decided on rounded figures, and doubles misround ties (23/160 is 14.375%, which a double turns into 14.37).
 """
@@ -42,11 +42,23 @@ def money_sum(amount: Column | str) -> Column:
     return or_zero(F.sum(amount)).cast(MONEY_TOTAL)
 
 
+def rate(count: Column, out_of: Column) -> Column:
+    """One count as a fraction of another, to four decimals; null out of 0."""
+    return _divide_whole_numbers(count * 10**RATE.scale, out_of, RATE)
+
+
+def mean_score(score_total: Column, scores: Column) -> Column:
+    """The mean, to two decimals, of scores that have at most two themselves; null of no scores."""
+    return _divide_whole_numbers((score_total * 10**SCORE.scale).cast("bigint"), scores, SCORE)
+
+
 def mean_stars(stars: Column) -> Column:
-    """Aggregate: the mean of whole-star scores to two decimals, null without any.
+    """Aggregate: the :func:`mean_score` of whole-star reviews."""
+    return mean_score(F.sum(stars), F.count(stars))
+
 
-    This runs once per order, so it rounds in integers and skips the far dearer decimal division.
-    """
-    scores = F.count(stars)
-    hundredths = F.call_function("div", F.sum(stars) * 200 + scores, scores * 2)
-    return F.when(scores > 0, hundredths.cast("int") * Decimal("0.01")).cast(SCORE)
+def _divide_whole_numbers(units: Column, divisor: Column, result: DecimalType) -> Column:
+    """Rates and scores are taken per order or per seller and day, where :func:`quotient` would cost far more."""
+    halves = F.call_function("div", units * 2, divisor)
+    rounded = F.shiftright(halves + 1, 1).cast("int")
+    return F.when(divisor > 0, rounded * Decimal(1).scaleb(-result.scale)).cast(result)

@@ -12,7 +12,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from stallwatch.functions.exact import MONEY_TOTAL, RATE, SCORE, money_sum, or_zero, percent, quotient
+from stallwatch.functions.exact import MONEY_TOTAL, RATE, mean_score, money_sum, or_zero, percent, rate
 from stallwatch.functions.tiers import Thresholds, risk_tier
 
 _DECIMAL_TALLIES = ("score_total", "total_revenue")
@@ -69,7 +69,7 @@ class Performance:
     @property
     def late_delivery_rate(self) -> Column:
         """Orders of unknown lateness count as not late. It is 0 without orders."""
-        return or_zero(quotient(self.late_delivery_count, self.delivered_orders, RATE)).cast(RATE)
+        return or_zero(rate(self.late_delivery_count, self.delivered_orders)).cast(RATE)
 
     @property
     def on_time_pct(self) -> Column:
@@ -79,12 +79,12 @@ class Performance:
     @property
     def avg_review_score(self) -> Column:
         """Every reviewed order weighs the same, however many reviews it has."""
-        return quotient(self.score_total, self.reviewed_orders, SCORE)
+        return mean_score(self.score_total, self.reviewed_orders)
 
     @property
     def low_rating_pct(self) -> Column:
         """A fraction from 0 to 1 of all the orders, reviewed or not."""
-        return quotient(self.low_rated_orders, self.delivered_orders, RATE)
+        return rate(self.low_rated_orders, self.delivered_orders)
 
     def tier(self, thresholds: Thresholds) -> Column:
         return risk_tier(self.delivered_orders, self.late_delivery_rate, self.avg_review_score, thresholds)

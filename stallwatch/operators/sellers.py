@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwatch.functions.delivery import CANCELED, has_status, is_delivered
-from stallwatch.functions.exact import RATE, quotient
+from stallwatch.functions.exact import rate
 from stallwatch.functions.performance import TALLIES, Performance
 from stallwatch.functions.tiers import Thresholds, tier_of_metrics
 
@@ -56,7 +56,7 @@ def seller_metrics(seller_tallies: DataFrame) -> DataFrame:
         "seller_id",
         "all_orders",
         "delivered_orders",
-        quotient(F.col("cancelled_orders"), F.col("all_orders"), RATE).alias("cancellation_rate"),
+        rate(F.col("cancelled_orders"), F.col("all_orders")).alias("cancellation_rate"),
         *performance.columns("late_delivery_count", "late_delivery_rate", "avg_review_score", "low_rating_pct"),
         "total_revenue",
     )

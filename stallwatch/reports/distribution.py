@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from stallwatch.functions.exact import MONEY_TOTAL, SCORE, money_sum, percent, quotient
+from stallwatch.functions.exact import MONEY_TOTAL, mean_score, money_sum, percent
 from stallwatch.functions.statistics import pearson
 from stallwatch.operators.combine import summary_rows
 from stallwatch.operators.ranking import with_dense_ranks
@@ -34,7 +34,7 @@ def review_by_late_band(sample: DataFrame, edges_pct: Sequence[int] = LATE_BAND_
     """Sellers and their mean score per band of late rate. Each band includes its upper edge."""
     score_total = F.sum(F.col("avg_review_score").cast(MONEY_TOTAL))
     return sample.groupBy(_late_band(edges_pct).alias("late_band")).agg(
-        F.count("*").alias("sellers"), quotient(score_total, F.count("*"), SCORE).alias("avg_review_score")
+        F.count("*").alias("sellers"), mean_score(score_total, F.count("*")).alias("avg_review_score")
     )
 
 

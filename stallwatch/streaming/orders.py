@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from stallwatch.functions.delivery import DELIVERED_AT, PROMISED_AT, days_between, is_late
-from stallwatch.functions.exact import RATE, quotient
+from stallwatch.functions.exact import rate
 from stallwatch.functions.tiers import DEFAULT_THRESHOLDS, Thresholds
 from stallwatch.jobs.refresh import accumulate
 from stallwatch.operators.facts import with_customer_state
@@ -63,8 +63,8 @@ def monitor_weekly_lateness(
     key, counts = ["week_start", "customer_state"], ["delivered_orders", "late_orders"]
     delivery_day = F.col(DELIVERED_AT).cast("date")
     monday = F.date_sub(delivery_day, F.weekday(delivery_day)).alias("week_start")
-    rate = quotient(F.col("late_orders"), F.col("delivered_orders"), RATE)
-    flagged = (F.col("delivered_orders") >= thresholds.min_orders) & (rate > thresholds.medium_late)
+    late_rate = rate(F.col("late_orders"), F.col("delivered_orders"))
+    flagged = (F.col("delivered_orders") >= thresholds.min_orders) & (late_rate > thresholds.medium_late)
 
     def apply(store: Store, deliveries: DataFrame) -> None:
         by_customer = deliveries.groupBy(monday, "customer_id").agg(
@@ -73,7 +73,7 @@ def monitor_weekly_lateness(
         with temporary(by_customer, "deliveries") as batch:
             buyers = customers.join(batch, "customer_id", "left_semi")
             weeks = accumulate(store, "weekly_counts", add_up(with_customer_state(batch, buyers), key, counts), key)
-        store.upsert(WEEKLY_LATENESS, weeks.withColumns({"late_delivery_rate": rate, "flagged": flagged}), key)
+        store.upsert(WEEKLY_LATENESS, weeks.withColumns({"late_delivery_rate": late_rate, "flagged": flagged}), key)
 
     return into_store(stage_orders(orders), folder, apply)
 

@@ -17,8 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs gain nothing from the optimizing compiler, and would compete with it for cores.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         # Far from UTC, and with a clock change at midnight, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwatch import Thresholds
-from stallwatch.functions.exact import RATE, SCORE, mean_stars, percent, quotient
+from stallwatch.functions.exact import RATE, SCORE, mean_stars, percent, quotient, rate
 from stallwatch.functions.performance import Performance
 from stallwatch.functions.statistics import pearson, quartiles
 from tests.support import assert_same_rows
@@ -19,7 +19,7 @@ def half_up(value: Fraction, decimals: int) -> D:
     return D(math.floor(value * 10**decimals + Fraction(1, 2))).scaleb(-decimals)
 
 
-def test_quotients_round_half_up_at_any_magnitude(spark):
+def test_quotients_are_rounded_half_up_at_any_magnitude(spark):
     rng = random.Random(1)
     pairs = [(23, 160), (57, 800), (1, 3), (0, 5), (7, 7)]
     for _ in range(500):
@@ -33,11 +33,21 @@ def test_quotients_round_half_up_at_any_magnitude(spark):
     )
 
 
+def test_rates_are_rounded_half_up_for_few_orders_and_for_trillions(spark):
+    pairs = [(count, out_of) for out_of in (*range(1, 40), 160, 800) for count in range(out_of + 1)]
+    pairs += [(19_999 * 10**9 + offset, 20_000 * 10**9) for offset in (-1, 0, 1)]
+    assert_same_rows(
+        spark.createDataFrame(pairs, "n long, d long").withColumn("rate", rate(F.col("n"), F.col("d"))),
+        [(a, b, half_up(Fraction(a, b), 4)) for a, b in pairs],
+    )
+
+
 def test_a_zero_denominator_gives_null(spark):
-    assert_same_rows(spark.range(1).select(quotient(F.lit(1), F.col("id"), RATE)), [(None,)])
+    zero = F.col("id")
+    assert_same_rows(spark.range(1).select(quotient(F.lit(1), zero, RATE), rate(zero, zero)), [(None, None)])
 
 
-def test_mean_stars_round_half_up_and_skip_nulls(spark):
+def test_mean_stars_are_rounded_half_up_and_skip_nulls(spark):
     scores = {"tie": [4] * 7 + [5], "thirds": [1, 2, 2, None], "unscored": [None]}
     reviews = spark.createDataFrame([(name, s) for name, given in scores.items() for s in given], "id string, s int")
     means = reviews.groupBy("id").agg(mean_stars(F.col("s")))
