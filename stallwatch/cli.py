@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from decimal import Decimal, InvalidOperation
 
-from stallwatch.catalog import PACKAGES, all_queries, queries_of
 from stallwatch.functions.tiers import DEFAULT_THRESHOLDS, Thresholds
 from stallwatch.jobs.scoring import score_exports
 from stallwatch.plans.marketplace import Marketplace
+from stallwatch.registry import PACKAGES, all_queries, queries_of
 from stallwatch.reports.health import value_by_risk_tier
 from stallwatch.session import build_session
 from stallwatch.sources.csv_exports import watch_exports

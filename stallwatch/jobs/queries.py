@@ -31,7 +31,7 @@ def load_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = Store(spark, output_folder(spark, output_dir))
     loading.load_exports(read_export_records(spark, data_dir), SHOP_TABLES, store)
     store.publish()
-    return store[loading.LOAD_REPORT]
+    return store[loading.LOAD_REPORT].where(F.col("target_table").isin(*SHOP_TABLES))
 
 
 def load_category_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

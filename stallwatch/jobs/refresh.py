@@ -20,7 +20,7 @@ from stallwatch.scratch import temporary
 from stallwatch.sources.store import Store
 
 FACTS = "order_facts"
-TALLIES = "seller_tallies"
+TALLY_TABLE = "seller_tallies"
 SCORECARD = "scorecard"
 TIER_CHANGES = "tier_changes"
 
@@ -46,7 +46,7 @@ def refresh_facts(store: Store, market: Marketplace, updates: DataFrame, new_rev
 
 def start_scorecard(store: Store, market: Marketplace) -> None:
     start_orders(store, market.raw["market_orders"])
-    scorecard = market.using(seller_tallies=store.replace(TALLIES, market.seller_tallies)).mart_seller_risk
+    scorecard = market.using(seller_tallies=store.replace(TALLY_TABLE, market.seller_tallies)).mart_seller_risk
     _write_scorecard(store, scorecard.withColumn("previous_tier", F.col("risk_tier")))
     store.publish()
 
@@ -64,10 +64,10 @@ def refresh_scorecard(store: Store, market: Marketplace, updates: DataFrame) ->
     with temporary(signed_versions(before, after), "orders") as orders:
         changed = market.for_orders(orders)
         by_version = tally_shares(sold(changed.shares_of(changed.subtotals)), market.thresholds, by=["sign"])
-        accumulate(store, TALLIES, net_change(by_version, ["seller_id"], SELLER_TALLIES), ["seller_id"])
+        accumulate(store, TALLY_TABLE, net_change(by_version, ["seller_id"], SELLER_TALLIES), ["seller_id"])
 
     previous = store[SCORECARD].select("seller_id", F.col("risk_tier").alias("previous_tier"))
-    scorecard = market.using(seller_tallies=store[TALLIES]).mart_seller_risk
+    scorecard = market.using(seller_tallies=store[TALLY_TABLE]).mart_seller_risk
     _write_scorecard(store, scorecard.join(previous, "seller_id", "left"))
     store.publish()
 

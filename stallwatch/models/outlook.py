@@ -15,17 +15,26 @@ def watch_seller_outlook(seller_tallies: DataFrame, thresholds: Thresholds) -> D
     """Empirical Bayes rates for WATCH sellers: their own few orders, blended with a prior from all other sellers.
 
     The prior is the beta distribution with the mean and variance of the rated sellers' rates. The more those differ
-    from each other, the more a new seller's own orders count. ``seller_tallies`` is read more than once.
+    from each other, the more a new seller's own orders count. ``seller_tallies`` is read twice.
     """
     orders = F.col("delivered_orders")
     is_rated = orders >= thresholds.min_orders
+    priors = F.struct(*(_prior(F.try_divide(count, orders)).alias(count) for count in EXPECTED_RATES.values()))
+    watched = seller_tallies.where(~is_rated).withColumn("priors", seller_tallies.where(is_rated).agg(priors).scalar())
 
     def expected(count: str) -> Column:
-        rate = F.try_divide(count, orders)
-        mean, variance = (seller_tallies.where(is_rated).agg(moment(rate)).scalar() for moment in (F.avg, F.var_pop))
-        strength = F.try_divide(mean * (1 - mean), variance) - 1
-        return F.when(strength > 0, F.try_divide(F.col(count) + strength * mean, orders + strength)).otherwise(mean)
+        mean, strength = F.col(f"priors.{count}.mean"), F.col(f"priors.{count}.strength")
+        return F.when(strength > 0, (F.col(count) + strength * mean) / (orders + strength)).otherwise(mean)
 
-    return seller_tallies.where(~is_rated).select(
+    return watched.select(
         "seller_id", "delivered_orders", *(expected(count).alias(name) for name, count in EXPECTED_RATES.items())
     )
+
+
+def _prior(rate: Column) -> Column:
+    """Aggregate: the prior's mean m, and its strength m(1 - m) / variance - 1 as a number of orders.
+
+    The strength is taken in an equal form without the subtraction, so that it is exactly 0 when it should be.
+    """
+    strength = F.try_divide(F.avg(rate * (1 - rate)), F.var_pop(rate))
+    return F.struct(F.avg(rate).alias("mean"), strength.alias("strength"))

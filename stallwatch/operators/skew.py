@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _HASH_BUCKETS = 16_384
+
+# How far the fullest bucket may exceed the mean: some rows that any task can absorb, plus room for chance, which grows
+# with the square root of the mean. For a trillion rows that comes to 400,000.
 _TOLERATED_ROWS = 10_000
-_TOLERATED_MULTIPLE_OF_MEAN = 3
+_TOLERATED_DEVIATIONS = 50
 
 
 def is_evenly_spread(rows: DataFrame, key: str) -> bool:
-    """Whether every value of ``key`` provably has few enough rows to share a task.
+    """Whether every value of ``key`` has few enough rows for them all to go to one task.
 
-    No key can have more rows than its hash bucket, so counting a fixed number of buckets bounds all keys at the price
-    of scanning one column, with next to no shuffle.
+    A hot key lifts its hash bucket above the others by its own size. Counting a fixed number of buckets thus checks
+    all keys at the price of scanning one column, with next to no shuffle.
     """
     buckets = rows.groupBy(F.pmod(F.xxhash64(key), F.lit(_HASH_BUCKETS))).count()
-    [(largest, total)] = buckets.agg(F.max("count"), F.sum("count")).collect()
-    return not total or largest <= _TOLERATED_ROWS + _TOLERATED_MULTIPLE_OF_MEAN * total / _HASH_BUCKETS
+    [(fullest, mean)] = buckets.agg(F.max("count"), F.sum("count") / _HASH_BUCKETS).collect()
+    return not fullest or fullest - mean <= _TOLERATED_ROWS + _TOLERATED_DEVIATIONS * math.sqrt(mean)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

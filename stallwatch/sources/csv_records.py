@@ -69,7 +69,7 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     starts = [F.count(F.when(~is_blank & (F.col("parity") == parity), 1)).over(in_block) for parity in (0, 1)]
     counted = (
         lines.withColumn("line", F.when(opens_file, F.regexp_replace(line, _BYTE_ORDER_MARK, "")).otherwise(line))
-        .withColumn("quotes", F.regexp_count(line, F.lit(_FIELD_QUOTE)))
+        .withColumn("quotes", F.when(line.contains('"'), F.regexp_count(line, F.lit(_FIELD_QUOTE))).otherwise(0))
         .withColumn("parity", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
         .withColumn("starts", F.array(*starts))
     )

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,15 +13,28 @@ from stallwatch.folders import Folder
 
 WAVES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_STATE_PARTITION = 64 << 20
 
-def backfill(job: Callable[..., DataStreamWriter], folder: str, waves: int = WAVES, **tables: DataFrame) -> None:
+
+def backfill(
+    job: Callable[..., DataStreamWriter],
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    waves: int = WAVES,
+    stateful: bool = False,
+) -> None:
     """Run ``job(**streams, folder=folder)`` over these tables, in waves, each from the checkpoint of the one before.
 
     A wave bounds the size of a micro-batch, and so the work that a failure loses. An interrupted backfill goes on
-    with the waves that are left.
+    with the waves that are left. For a ``stateful`` job, the number of state partitions is fitted to the tables.
     """
     feeds = {name: _Feed(rows, f"{folder}/_backfill/{name}", waves) for name, rows in tables.items()}
-    writer = job(**{name: feed.stream for name, feed in feeds.items()}, folder=folder).trigger(availableNow=True)
+    spark = next(iter(tables.values())).sparkSession
+    if stateful:
+        spark = _session_for_state(spark, sum(feed.size() for feed in feeds.values()))
+    streams = {name: feed.stream(spark) for name, feed in feeds.items()}
+    writer = job(**streams, folder=folder).trigger(availableNow=True)
     while True:
         waves_left = [feed.release_wave() for feed in feeds.values()]
         writer.start().awaitTermination()
@@ -29,11 +42,25 @@ def backfill(job: Callable[..., DataStreamWriter], folder: str, waves: int = WAV
             return
 
 
+def _session_for_state(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """A copy of the session with no more shuffle partitions than the cores or the input call for.
+
+    Adaptive execution cannot merge state partitions, and each one writes files in every batch, even if it is empty.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    needed = max(spark.sparkContext.defaultParallelism, input_bytes // _INPUT_BYTES_PER_STATE_PARTITION)
+    session.conf.set(_PARTITIONS, min(needed, int(spark.conf.get(_PARTITIONS))))
+    return session
+
+
 class _Feed:
-    """A table split into waves by a hash of each row, and the stream of the waves released so far."""
+    """A table split into waves by a hash of each row, which are released into a stream one by one."""
 
     def __init__(self, rows: DataFrame, path: str, waves: int):
-        self._folder = Folder(rows.sparkSession, path)
+        self._folder, self._schema = Folder(rows.sparkSession, path), rows.schema
         if not self._folder.has("waiting"):
             draft = f"draft-{uuid.uuid4().hex}"
             split = rows.withColumn("wave", F.pmod(F.xxhash64(*rows.columns), F.lit(waves)))
@@ -41,8 +68,13 @@ class _Feed:
             # A file of no rows gives the job a first batch, in which to create its tables, even if there is no wave.
             rows.limit(0).write.parquet(self._folder.path_of("released"), mode="append")
             self._folder.move(draft, "waiting")
-        reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
-        self.stream = reader.parquet(self._folder.path_of("released"))
+
+    def size(self) -> int:
+        return self._folder.size_of("waiting") + self._folder.size_of("released")
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        reader = spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
+        return reader.parquet(self._folder.path_of("released"))
 
     def release_wave(self) -> int:
         """Move the next wave, if any, into the stream, and tell how many are still waiting."""

@@ -110,9 +110,11 @@ def late_order_complaints(
     )
 
 
-def alert_on_complaints(orders: DataFrame, reviews: DataFrame, folder: str) -> DataStreamWriter:
+def alert_on_complaints(
+    orders: DataFrame, reviews: DataFrame, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataStreamWriter:
     """Append each of the :func:`late_order_complaints` to a table once, whether the order or the review came first."""
-    return into_files(late_order_complaints(orders, reviews), folder, ALERTS)
+    return into_files(late_order_complaints(orders, reviews, thresholds), folder, ALERTS)
 
 
 def raised_alerts(spark: SparkSession, folder: str) -> DataFrame:

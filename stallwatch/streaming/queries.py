@@ -24,7 +24,7 @@ def stream_order_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     """The orders ingested from a stream of CSV exports, each with the name of its file."""
     folder = output_folder(spark, output_dir)
     files = read_exports(spark, data_dir).where("target_table = 'market_orders'")
-    backfill(orders.ingest_order_files, folder, files=files)
+    backfill(orders.ingest_order_files, {"files": files}, folder)
     return orders.ingested_orders(spark, folder)
 
 
@@ -32,28 +32,29 @@ def stream_review_scores(spark: SparkSession, data_dir: str, output_dir: str | N
     """Each order's mean score, review count and latest review time, kept from a stream of reviews."""
     folder = output_folder(spark, output_dir)
     given = read_tables(spark, data_dir)["order_reviews"].drop("review_comment_message")
-    backfill(reviews.keep_review_scores, folder, reviews=given)
+    backfill(reviews.keep_review_scores, {"reviews": given}, folder, stateful=True)
     return Store(spark, folder)[reviews.REVIEW_SCORES]
 
 
 def stream_seller_tiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each seller's metrics and tier, kept from a stream of orders."""
     market, folder = Marketplace.open(spark, data_dir), output_folder(spark, output_dir)
-    backfill(partial(sellers.keep_seller_tiers, market=market), folder, orders=market.raw["market_orders"])
+    backfill(partial(sellers.keep_seller_tiers, market=market), {"orders": market.raw["market_orders"]}, folder)
     return Store(spark, folder)[SCORECARD]
 
 
 def stream_weekly_lateness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The late rate per week and customer state, with its warning flag, kept from a stream of orders."""
     raw, folder = read_tables(spark, data_dir), output_folder(spark, output_dir)
-    backfill(partial(orders.monitor_weekly_lateness, customers=raw["customers"]), folder, orders=raw["market_orders"])
+    job = partial(orders.monitor_weekly_lateness, customers=raw["customers"])
+    backfill(job, {"orders": raw["market_orders"]}, folder)
     return Store(spark, folder)[orders.WEEKLY_LATENESS]
 
 
 def stream_seller_cancellations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each seller's cancellations that still stand, kept from a stream of order updates."""
     market, folder = Marketplace.open(spark, data_dir), output_folder(spark, output_dir)
-    backfill(partial(sellers.track_cancellations, market=market), folder, updates=market.raw["order_updates"])
+    backfill(partial(sellers.track_cancellations, market=market), {"updates": market.raw["order_updates"]}, folder)
     return Store(spark, folder)[sellers.CANCELLATIONS]
 
 
@@ -61,5 +62,5 @@ def stream_late_order_complaints(spark: SparkSession, data_dir: str, output_dir:
     """One alert per low review of a late order, from a stream of orders joined with a stream of reviews."""
     raw, folder = read_tables(spark, data_dir), output_folder(spark, output_dir)
     given = raw["order_reviews"].drop("review_comment_message")
-    backfill(orders.alert_on_complaints, folder, orders=raw["market_orders"], reviews=given)
+    backfill(orders.alert_on_complaints, {"orders": raw["market_orders"], "reviews": given}, folder, stateful=True)
     return orders.raised_alerts(spark, folder)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stallwatch.functions.delivery import CANCELED, has_status
 from stallwatch.functions.exact import money_sum
 from stallwatch.jobs.order_updates import apply_updates
-from stallwatch.jobs.refresh import SCORECARD, TALLIES, accumulate
+from stallwatch.jobs.refresh import SCORECARD, TALLY_TABLE, accumulate
 from stallwatch.operators.changes import VERSION, net_change, signed_versions
 from stallwatch.plans.marketplace import Marketplace
 from stallwatch.scratch import temporary
@@ -29,7 +29,7 @@ def keep_seller_tiers(orders: DataFrame, market: Marketplace, folder: str) -> Da
 
     def apply(store: Store, batch: DataFrame) -> None:
         with temporary(batch, "orders") as arrived:
-            changed = accumulate(store, TALLIES, market.for_orders(arrived).seller_tallies, ["seller_id"])
+            changed = accumulate(store, TALLY_TABLE, market.for_orders(arrived).seller_tallies, ["seller_id"])
         store.upsert(SCORECARD, market.using(seller_tallies=changed).tiered_sellers, ["seller_id"])
 
     return into_store(orders, folder, apply)

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from stallwatch import crosscheck
-from stallwatch.catalog import all_queries
+from stallwatch.registry import all_queries
 from tests.support import assert_same_rows, executed_plan, run_sql
 
 NAMES = [name for name in all_queries() if name in crosscheck.definitions()]

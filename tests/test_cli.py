@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from stallwatch import Store, cli
-from stallwatch.catalog import all_queries
+from stallwatch.registry import all_queries
 from stallwatch.streaming.orders import ingested_orders
 from tests.support import assert_same_rows, sql_rows
 

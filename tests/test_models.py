@@ -10,9 +10,10 @@ import pandas as pd
 import pytest
 
 from stallwatch import Marketplace, Store, Thresholds, crosscheck
-from stallwatch.catalog import queries_of
-from stallwatch.models import bootstrap, queries, segments, seller_effects
+from stallwatch.models import bootstrap, outlook, queries, segments, seller_effects
 from stallwatch.models.logistic import LogisticModel
+from stallwatch.registry import queries_of
+from stallwatch.scratch import materialize
 from stallwatch.sources.schemas import RAW_TABLES
 from tests.shops import write_tables
 from tests.support import assert_same_rows, run_sql, sql_rows
@@ -84,7 +85,7 @@ def test_low_review_model_is_the_maximum_likelihood_fit(spark, request, tmp_path
     ids=["no labels", "one row", "one outcome", "constant inputs", "separable and collinear"],
 )
 def test_degenerate_fits_still_give_probabilities(spark, rows):
-    cases = spark.createDataFrame(rows, "outcome boolean, a double, b double").coalesce(1)
+    cases = materialize(spark.createDataFrame(rows, "outcome boolean, a double, b double").coalesce(1), "cases")
     model = LogisticModel.fit(cases, "outcome", ["a", "b"])
     assert all(0 <= row[0] <= 1 for row in cases.select(model.probability()).collect())
 
@@ -142,6 +143,19 @@ def test_adjusted_scores_come_out_the_same_with_too_many_levels_to_solve_directl
     assert {row.seller_id: row.adjusted_score for row in scores} == pytest.approx(ridge_scores(facts).to_dict())
 
 
+@pytest.mark.parametrize(
+    ("late_of_ten", "expected"),
+    [([], None), ([3, 3, 3], 0.3), ([0, 0, 10], 1 / 3), ([1, 3], (2 + 15 * 0.2) / (2 + 15))],
+    ids=["nobody rated", "all alike", "all or nothing", "blended"],
+)
+def test_outlook_of_a_seller_late_twice_in_two_orders(spark, late_of_ten, expected):
+    tallies = spark.createDataFrame(
+        [("new", 2, 2, 2), *(("rated", 10, late, late) for late in late_of_ten)],
+        "seller_id string, delivered_orders long, late_delivery_count long, low_rated_orders long",
+    )
+    assert_same_rows(outlook.watch_seller_outlook(tallies, Thresholds()), [("new", 2, expected, expected)])
+
+
 def test_segments_are_a_stable_local_optimum(spark, sample_dir):
     found = queries.seller_segments(spark, sample_dir).toPandas().set_index("seller_id")
     assert sorted(found.index) == sorted(relation(sample_dir, "mart_seller_correlation").seller_id)

@@ -184,6 +184,13 @@ def test_a_backfill_without_files_gives_an_empty_table(spark, empty_dir):
     assert queries.stream_order_files(spark, empty_dir).collect() == []
 
 
+def test_a_small_backfill_keeps_few_state_partitions(spark, tiny_dir, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 5_000})
+    queries.stream_review_scores(spark, tiny_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_an_interrupted_backfill_goes_on_with_the_waves_left(spark, awkward_dir, output, monkeypatch):
     publish = Store.publish
 
