@@ -31,6 +31,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._entry(subfolder)))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name that sorts last among those matching a glob pattern, without fetching the others."""
+        matches = self._file_system.globStatus(self._entry(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def size_of(self, name: str) -> int:
         """The bytes in a file or in all files below a subfolder."""
         return self._file_system.getContentSummary(self._entry(name)).getLength()

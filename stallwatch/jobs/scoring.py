@@ -55,6 +55,8 @@ def score_exports(
     layer("audit", _audit, loaded)
     market = Marketplace(ChainMap(layer("keyed", enforce_keys, loaded), loaded), thresholds)
     market = _building_on(layer("staging", _stage, market), market)
+
+    # From here on the layers also depend on the thresholds.
     inputs["thresholds"] = repr(thresholds)
     market = _building_on(layer("intermediate", _roll_up, market), market)
     return layer("marts", _score, market)

@@ -36,22 +36,29 @@ def with_standings(
     one_by_one = in_slice.orderBy(*order_by, tie_break)
     local = sliced.select(
         "*",
-        F.sum(amount).over(_so_far(one_by_one)).cast(MONEY_TOTAL).alias("_running"),
-        F.sum(amount).over(_whole(one_by_one)).cast(MONEY_TOTAL).alias("_total"),
-        F.count("*").over(_whole(one_by_one)).alias("_rows"),
-        F.rank().over(in_slice.orderBy(*order_by)).cast("bigint").alias("_rank"),
+        F.sum(amount).over(_so_far(one_by_one)).cast(MONEY_TOTAL).alias("running_total"),
+        F.sum(amount).over(_whole(one_by_one)).cast(MONEY_TOTAL).alias("group_total"),
+        F.count("*").over(_whole(one_by_one)).alias("group_rows"),
+        F.rank().over(in_slice.orderBy(*order_by)).cast("bigint").alias("rank"),
     )
-    local = materialize(local, "slices")
+    standings = materialize(local, "slices")
+    if not standings.where(F.col("_slice") > 0).isEmpty():
+        standings = _shifted(standings, within)
+    return standings.select(*rows.columns, "rank", "running_total", "group_rows", "group_total")
 
+
+def _shifted(local: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Turn standings within slices into standings within whole groups."""
     # At most two rows per slice: only its first and its last group can reach into a neighbour.
-    shifted = lookup(local, F.broadcast(_slice_offsets(local, within)), ["_slice", *within], "left")
-    inherited_rank = F.when(F.col("_rank") == 1, F.col("_inherited_rank"))
-    return shifted.select(
-        *rows.columns,
-        F.coalesce(inherited_rank, F.col("_rank") + or_zero("_rows_before")).alias("rank"),
-        (F.col("_running") + or_zero("_total_before")).cast(MONEY_TOTAL).alias("running_total"),
-        F.coalesce("_group_rows", "_rows").alias("group_rows"),
-        F.coalesce("_group_total", "_total").cast(MONEY_TOTAL).alias("group_total"),
+    offsets = F.broadcast(_slice_offsets(local, within))
+    inherited_rank = F.when(F.col("rank") == 1, F.col("_inherited_rank"))
+    return lookup(local, offsets, ["_slice", *within], "left").withColumns(
+        {
+            "rank": F.coalesce(inherited_rank, F.col("rank") + or_zero("_rows_before")),
+            "running_total": (F.col("running_total") + or_zero("_total_before")).cast(MONEY_TOTAL),
+            "group_rows": F.coalesce("_group_rows", "group_rows"),
+            "group_total": F.coalesce("_group_total", "group_total").cast(MONEY_TOTAL),
+        }
     )
 
 
@@ -60,9 +67,9 @@ def _slice_offsets(local: DataFrame, within: Sequence[str]) -> DataFrame:
     parts = local.groupBy("_slice", *within).agg(
         F.min("_key").alias("first_key"),
         F.max("_key").alias("last_key"),
-        F.max("_rank").alias("last_rank"),
-        F.max("_rows").alias("rows"),
-        F.max("_total").alias("total"),
+        F.max("rank").alias("last_rank"),
+        F.max("group_rows").alias("rows"),
+        F.max("group_total").alias("total"),
     )
     in_group = Window.partitionBy(*within).orderBy("_slice")
     placed = parts.withColumns(

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -29,6 +30,8 @@ MAX_PENDING_UPSERTS = 16
 # Only when they have grown to this share of the table's size is the table itself rewritten.
 REWRITE_AT_SHARE = 0.25
 
+_FOLDER = re.compile(r"v\d+-[0-9a-f]{12}")
+
 
 @dataclass
 class _Table:
@@ -55,8 +58,8 @@ class Store(Mapping[str, DataFrame]):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._versions = Folder(spark, self.folder.path_of("_versions"))
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        state = json.loads(self._versions.read_text(published[-1])) if published else {}
+        newest = self._versions.last_match("*.json")
+        state = json.loads(self._versions.read_text(newest)) if newest else {}
         self.version: int = state.get("version", 0)
         self.notes: dict = state.get("notes", {})
         self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
@@ -137,6 +140,12 @@ class Store(Mapping[str, DataFrame]):
         table = self._tables[name]
         return [self.folder.path_of(folder) for folder in (table.folder, *table.upserts)]
 
+    def unused_locations(self) -> list[str]:
+        """The folders of earlier versions and of stopped runs. They may be removed while no job or reader is active."""
+        in_use = {location for name in self for location in self.locations(name)}
+        written = [f"{name}/{entry}" for name in self for entry in self.folder.names(name) if _FOLDER.fullmatch(entry)]
+        return [location for location in map(self.folder.path_of, written) if location not in in_use]
+
     def _compact(self, name: str) -> None:
         table = self._tables[name]
         if sum(map(self.folder.size_of, table.upserts)) >= REWRITE_AT_SHARE * self.folder.size_of(table.folder):

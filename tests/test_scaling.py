@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stallwatch import Marketplace
 from stallwatch.operators import attribution, facts
 from stallwatch.operators.skew import is_evenly_spread, lookup
+from stallwatch.registry import all_queries
 from stallwatch.scratch import materialize, shared_root, temporary
 from stallwatch.sources.bucketing import save_bucketed
 from stallwatch.sources.tables import read_tables
@@ -137,6 +138,12 @@ def test_both_plans_give_the_same_rows_without_broadcasts(spark, awkward_dir, as
     assert_same_rows(market.sharing_attribution().relation(name), sql_rows(awkward_dir, name))
 
 
+@pytest.mark.parametrize("name", ["mart_seller_risk", "mart_revenue_concentration", "category_concentration"])
+def test_rankings_hold_when_sellers_span_many_slices(spark, sample_dir, configure, name):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 23})
+    assert_same_rows(all_queries()[name](spark, sample_dir), sql_rows(sample_dir, name))
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     [file] = materialize(spark.range(3, numPartitions=1), "x").inputFiles()
     assert shared_root(spark).removeprefix("file:") in file

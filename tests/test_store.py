@@ -80,11 +80,14 @@ def test_a_partitioned_table_keeps_its_column_order_and_null_partition(spark, tm
     assert_same_rows(stored, given)
 
 
-def test_other_files_in_the_folder_are_left_alone(spark, tmp_path, rows):
+def test_other_files_are_left_alone_and_only_replaced_tables_count_as_unused(spark, tmp_path, rows):
     foreign = tmp_path / "t" / "notes.txt"
     foreign.parent.mkdir()
     foreign.write_text("keep")
     store = Store(spark, tmp_path)
     store.replace("t", rows(("x", 1)))
+    first = store.locations("t")
+    store.replace("t", rows(("x", 2)))
     store.publish()
     assert foreign.read_text() == "keep"
+    assert store.unused_locations() == first
