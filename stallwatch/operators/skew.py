@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +38,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     keys = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in keys.items()]
     return rows.join(table.withColumnsRenamed(keys), matches, how).drop(*keys.values())
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each different row once, without sending all copies of a row to one task.
+
+    On a table Spark sees to that itself. On a stream it does not, so copies are first thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).dropDuplicates()

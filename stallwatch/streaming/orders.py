@@ -17,6 +17,7 @@ from stallwatch.functions.tiers import DEFAULT_THRESHOLDS, Thresholds
 from stallwatch.jobs.refresh import accumulate
 from stallwatch.operators.facts import with_customer_state
 from stallwatch.operators.sellers import add_up
+from stallwatch.operators.skew import distinct_rows
 from stallwatch.operators.staging import stage_orders
 from stallwatch.scratch import temporary
 from stallwatch.sources.csv_records import check_records, is_header, is_rejected, records_of_files, typed_columns
@@ -96,12 +97,8 @@ def late_order_complaints(
         )
     )
     answered = F.col("review_answer_timestamp")
-    low_reviews = (
-        reviews.select("order_id", answered, "review_score")
-        .where(F.col("order_id").isNotNull() & answered.isNotNull() & (F.col("review_score") <= thresholds.low_rating))
-        .dropDuplicates()
-        .withColumn("salt", F.pmod(F.hash(answered), F.lit(_REVIEW_SALTS)))
-    )
+    low = reviews.select("order_id", answered, "review_score").where(F.col("review_score") <= thresholds.low_rating)
+    low_reviews = distinct_rows(low.dropna()).withColumn("salt", F.pmod(F.hash(answered), F.lit(_REVIEW_SALTS)))
     in_time = answered.between(F.col(PROMISED_AT), F.col(PROMISED_AT) + F.make_dt_interval(F.lit(days)))
     return (
         low_reviews.join(late_orders, ["order_id", "salt"])
