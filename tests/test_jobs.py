@@ -57,7 +57,7 @@ def test_scoring_resumes_after_a_stop_and_matches_a_plain_load(spark, sample_dir
         assert_same_rows(table, sql_rows(as_kept, name))
 
 
-def test_scoring_starts_over_when_a_file_arrives(spark, tmp_path):
+def test_scoring_redoes_the_layers_that_a_new_file_or_threshold_affects(spark, tmp_path):
     inbox, output = tmp_path / "in", str(tmp_path / "out")
     inbox.mkdir()
     (inbox / "market_orders.csv").write_text("order_id,order_status\no1,canceled\n")
@@ -67,6 +67,10 @@ def test_scoring_starts_over_when_a_file_arrives(spark, tmp_path):
     scorecard = scoring.score_exports(spark, str(inbox), output)["mart_seller_risk"]
     assert_same_rows(scorecard.select("seller_id", "cancellation_rate"), [("A", 1)])
 
+    scorecard = scoring.score_exports(spark, str(inbox), output, Thresholds(min_orders=0))["mart_seller_risk"]
+    assert scorecard.first().risk_tier == "LOW"
+    assert [Store(spark, f"{output}/{name}").version for name in LAYERS] == [2, 2, 2, 2, 3, 3]
+
 
 def test_copies_count_once_and_conflicts_are_set_aside(spark, tmp_path):
     loaded = write_tables(

@@ -13,7 +13,7 @@ from stallwatch.operators import attribution, facts
 from stallwatch.operators.skew import is_evenly_spread, lookup
 from stallwatch.registry import all_queries
 from stallwatch.scratch import materialize, shared_root, temporary
-from stallwatch.sources.bucketing import save_bucketed
+from stallwatch.sources.bucketing import is_bucketed_by_order, save_bucketed
 from stallwatch.sources.tables import read_tables
 from tests.shops import line, order, review, write_tables
 from tests.support import assert_same_rows, executed_plan, sql_rows
@@ -86,6 +86,14 @@ def test_bucketed_tables_are_never_shuffled_by_order(spark, awkward_dir, tmp_pat
     assert_same_rows(metrics, sql_rows(awkward_dir, "int_seller_metrics"))
 
 
+def test_a_table_with_a_hot_order_is_left_unbucketed(spark, empty_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE lopsided_shop LOCATION '{tmp_path}'")
+    raw = {**read_tables(spark, empty_dir), "order_items": with_hot_key(spark, "order_id")}
+    save_bucketed(spark, raw, "lopsided_shop", buckets=3)
+    assert is_bucketed_by_order(spark, "lopsided_shop.market_orders")
+    assert not is_bucketed_by_order(spark, "lopsided_shop.order_items")
+
+
 def test_lookup_splits_a_hot_key_even_between_aggregates_on_it(spark, as_if_large):
     rows = with_hot_key(spark, "key")
     result = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.max("payload"), F.max("count"))
