@@ -50,12 +50,12 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text_once(self, name: str, text: str) -> None:
+    def write_once(self, name: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all. An existing one is never replaced."""
         draft = f".{name}.{uuid.uuid4().hex}"
         stream = self._file_system.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)

@@ -132,7 +132,7 @@ class Store(Mapping[str, DataFrame]):
             "notes": self.notes | notes,
             "tables": {name: asdict(self._tables[name]) for name in self},
         }
-        self._versions.write_text_once(f"{state['version']:012d}.json", json.dumps(state))
+        self._versions.write_once(f"{state['version']:012d}.json", json.dumps(state).encode())
         self.version, self.notes = state["version"], state["notes"]
 
     def locations(self, name: str) -> list[str]:
