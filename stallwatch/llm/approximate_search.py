@@ -167,7 +167,7 @@ class VectorIndex:
 
 
 def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
-    """Post every valid vector to its lists. See :mod:`~stallwatch.llm.vectors` for odd rows; zero vectors are invalid."""
+    """Post every valid vector to its lists. See :mod:`~stallwatch.llm.vectors` for odd rows; zeros are invalid too."""
     length, count, longest = commonest_shape(_non_zero(vectors))
     vectors = _non_zero(vectors).where(F.size("embedding") == length).drop("norm")
     if not count:

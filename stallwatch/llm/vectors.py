@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.llm.workers import Batches, as_lists, map_batches, places_in_runs, run_offsets, ship_library
+from stallwatch.executors import ship_library
+from stallwatch.llm.workers import Batches, as_lists, map_batches, places_in_runs, run_offsets
 
 # What floating-point rounding may add to a product of unit vectors, with a wide margin.
 ROUNDING = 1e-9

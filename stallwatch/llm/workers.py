@@ -2,46 +2,22 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallwatch.scratch import scratch_folder
+from stallwatch.executors import ship_library
 
 SLICE_SIZE = 1 << 20
 SLICE_ROWS = 1024
 
 Batches = Iterator[pa.RecordBatch]
 
-_supplied_applications: set[str] = set()
-_supplying = threading.Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, whether or not it is installed there."""
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    with _supplying:
-        # A package that is no folder was itself loaded from an archive that Spark distributes.
-        if context.applicationId in _supplied_applications or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = scratch_folder(spark, "library")
-        folder.write_once("stallwatch-library.zip", content.getvalue())
-        context.addPyFile(folder.path_of("stallwatch-library.zip"))
-        _supplied_applications.add(context.applicationId)
-
 
 def slices(values: pa.Array, max_size: int = SLICE_SIZE, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Cut texts, or lists, into runs of at most ``max_size`` bytes, or elements. A larger value stands alone.
