@@ -23,7 +23,6 @@ INPUTS = ("seller_log_odds", "state_log_odds", "same_state", "promised_days")
 SELLER_PRIOR_ORDERS = 10
 STATE_PRIOR_ORDERS = 150
 
-# Promises further off than this are taken for data errors, and must not dominate the fit.
 MAX_PROMISED_DAYS = 90
 
 _FOLDS = 10
@@ -31,15 +30,17 @@ _PENALTY = 1e-4
 
 
 def predict_lateness(
-    orders: DataFrame, sellers: DataFrame, cutoff: date = TRAINING_CUTOFF
+    orders: DataFrame, sellers: DataFrame, cutoff: date = TRAINING_CUTOFF, max_promised_days: int = MAX_PROMISED_DAYS
 ) -> tuple[DataFrame, LogisticModel]:
     """Learn from orders bought and delivered before ``cutoff``, and score those bought from then on.
 
     ``orders`` are deliveries with the customer's state. The inputs are the seller's and that state's record, whether
     the parcel stays within one state, and the days promised. The result also has a ``baseline_probability`` to beat:
     the seller's plain late fraction in training.
+
+    A promise beyond ``max_promised_days`` counts as that many, so that a mistyped date cannot dominate the fit.
     """
-    cases = materialize(_cases(orders, cutoff), "lateness-cases")
+    cases = materialize(_cases(orders, cutoff, max_promised_days), "lateness-cases")
     training = F.col("fold").isNotNull()
     trained_on, late = cases.where(training).agg(F.count("*"), F.count_if("is_late")).first()
 
@@ -88,11 +89,11 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
     return summary_rows(labelled, [quality("model", "late_probability"), quality("baseline", "baseline_probability")])
 
 
-def _cases(orders: DataFrame, cutoff: date) -> DataFrame:
+def _cases(orders: DataFrame, cutoff: date, max_promised_days: int) -> DataFrame:
     """The orders to learn from, each in one of the folds, and those to score, with a null ``fold``."""
     moment = start_of(cutoff)
     is_training = (F.col(PURCHASED_AT) < moment) & (F.col(DELIVERED_AT) < moment)
-    promised_days = F.greatest(F.lit(0), F.least(days_between(PURCHASED_AT, PROMISED_AT), F.lit(MAX_PROMISED_DAYS)))
+    promised_days = F.greatest(F.lit(0), F.least(days_between(PURCHASED_AT, PROMISED_AT), F.lit(max_promised_days)))
     return orders.where(F.col("is_late").isNotNull() & (is_training | (F.col(PURCHASED_AT) >= moment))).select(
         "order_id",
         "is_late",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 # Tasks finish in any order, which moves the last bits of a sum. Rounding keeps refits on the same rows identical.
 _SIGNIFICANT_DIGITS = 9
+_MAX_STEPS = 25
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -29,7 +33,10 @@ class LogisticModel:
         if labelled.isEmpty():
             return cls(0.0, dict.fromkeys(inputs, 0.0))
         vectors = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(labelled)
-        fitted = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-8).fit(vectors)
+        regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-8, maxIter=_MAX_STEPS)
+        fitted = regression.fit(vectors)
+        if fitted.summary.numIterations >= _MAX_STEPS:
+            log.warning("the fit of %s did not converge in %d steps; its inputs may separate it", label, _MAX_STEPS)
         intercept, *weights = (float(f"{c:.{_SIGNIFICANT_DIGITS}g}") for c in (fitted.intercept, *fitted.coefficients))
         return cls(intercept, dict(zip(inputs, weights, strict=True)))
 

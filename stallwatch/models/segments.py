@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.ml.clustering import KMeans
@@ -17,6 +18,9 @@ SEGMENTS = 4
 
 _SEED = 7
 _SELLERS_PER_TASK = 50_000
+_MAX_STEPS = 100
+
+log = logging.getLogger(__name__)
 
 
 def segment_sellers(tiered_sellers: DataFrame, thresholds: Thresholds, segments: int = SEGMENTS) -> DataFrame:
@@ -62,8 +66,11 @@ def _cluster(points: DataFrame, axes: list[str], segments: int) -> DataFrame:
     tasks = math.ceil(sellers / _SELLERS_PER_TASK)
     arranged = standardised.repartition(tasks, "seller_id").sortWithinPartitions("seller_id")
     vectors = VectorAssembler(inputCols=axes, outputCol="features")
-    k_means = KMeans(k=segments, seed=_SEED, initSteps=segments, maxIter=100, predictionCol="cluster")
-    return k_means.fit(vectors.transform(arranged)).transform(vectors.transform(standardised))
+    k_means = KMeans(k=segments, seed=_SEED, initSteps=segments, maxIter=_MAX_STEPS, predictionCol="cluster")
+    fitted = k_means.fit(vectors.transform(arranged))
+    if fitted.summary.numIter >= _MAX_STEPS:
+        log.warning("the segments were still moving after %d steps", _MAX_STEPS)
+    return fitted.transform(vectors.transform(standardised))
 
 
 def _deviation(axis: str) -> Column:

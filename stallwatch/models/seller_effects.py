@@ -3,6 +3,10 @@
 Scores are explained by ridge regression on three crossed factors: seller, category and customer state. All the work is
 done on cells, one row per combination of the three with its ``orders`` and its ``excess``, the sum of its scores'
 distances above the overall mean.
+
+Given the effects of the categories and states, called levels here, each seller's effect follows by itself. That
+eliminates the sellers from the normal equations. Conjugate gradients solve what is left, with one pass over the sellers
+for each step, and only vectors with one number per level ever leave the executors.
 """
 
 from __future__ import annotations
@@ -10,50 +14,60 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.operators.attribution import CATEGORY
 from stallwatch.operators.sellers import sold
-from stallwatch.operators.skew import lookup
-from stallwatch.scratch import Successive, materialize
+from stallwatch.scratch import materialize, temporary
 
 # Every effect is pulled towards 0 as if it had this many extra orders of average score.
 PENALTY = 10.0
 
-# Up to this many categories and states together, their equations fit an 8 MB matrix and are solved outright.
-MAX_DIRECT_LEVELS = 1_000
+# Beyond either of these the fit raises an error.
+MAX_LEVELS = 2_000_000
+MAX_STEPS = 500
 
 _CONTEXT = (CATEGORY, "customer_state")
-_FACTORS = ("seller_id", *_CONTEXT)
-_TOLERANCE = 1e-8
+_TOLERANCE = 1e-11
 
 
-def adjusted_scores(
-    facts: DataFrame, penalty: float = PENALTY, max_direct_levels: int = MAX_DIRECT_LEVELS
-) -> DataFrame:
+def adjusted_scores(facts: DataFrame, penalty: float = PENALTY, max_steps: int = MAX_STEPS) -> DataFrame:
     """Each reviewed seller's plain mean score, and the score it would have with average goods and customers."""
     reviewed = sold(facts).where(F.col("avg_review_score").isNotNull())
-    cells = reviewed.groupBy(*_FACTORS).agg(
+    cells = reviewed.groupBy("seller_id", *(_level(factor).alias(factor) for factor in _CONTEXT)).agg(
         F.count("*").alias("orders"), F.sum(F.col("avg_review_score").cast("double")).alias("stars")
     )
     cells = materialize(cells, "score-cells")
     mean = cells.agg(F.sum("stars") / F.sum("orders")).first()[0] or 0.0
     cells = cells.withColumn("excess", F.col("stars") - F.col("orders") * mean)
 
-    levels = cells.select(_levels(_CONTEXT)).distinct()
-    if levels.count() <= max_direct_levels:
-        explained = _with_context_solved_directly(cells, sorted(row.level for row in levels.collect()), penalty)
-    else:
-        explained = _with_context_solved_iteratively(cells, penalty)
-
     orders = F.sum("orders")
-    effect = F.sum(F.col("excess") - F.col("orders") * F.col("context_effect")) / (orders + penalty)
-    return explained.groupBy("seller_id").agg(
-        orders.alias("reviewed_orders"),
-        (F.sum("stars") / orders).alias("raw_score"),
-        (effect + mean).alias("adjusted_score"),
+    levels = cells.select(F.explode(F.array(*_CONTEXT)).alias("level"), "orders").groupBy("level")
+    levels = levels.agg(orders.alias("orders")).limit(MAX_LEVELS + 1).toArrow().sort_by("level")
+    if len(levels) > MAX_LEVELS:
+        raise ValueError(f"there are more than {MAX_LEVELS} categories and states")
+
+    numbered = _with_levels_as(cells, levels, np.arange(len(levels)))
+    own_cells = F.collect_list(F.struct(*_CONTEXT, "orders", "excess")).alias("cells")
+    with temporary(numbered.groupBy("seller_id").agg(own_cells).select("cells"), "seller-cells") as sellers:
+        effects = _conjugate_gradients(
+            lambda trial: penalty * trial + _left_by_sellers(sellers, penalty, trial, with_excess=False),
+            _left_by_sellers(sellers, penalty, np.zeros(len(levels)), with_excess=True),
+            levels["orders"].to_numpy() + penalty,
+            max_steps,
+        )
+
+    unexplained = F.sum(F.col("excess") - F.col("orders") * sum(map(F.col, _CONTEXT)))
+    return (
+        _with_levels_as(cells, levels, effects)
+        .groupBy("seller_id")
+        .agg(
+            orders.alias("reviewed_orders"),
+            (F.sum("stars") / orders).alias("raw_score"),
+            (mean + unexplained / (orders + penalty)).alias("adjusted_score"),
+        )
     )
 
 
@@ -62,86 +76,42 @@ def _level(factor: str) -> Column:
     return F.concat_ws("=", F.lit(factor), factor)
 
 
-def _levels(factors: tuple[str, ...]) -> Column:
-    return F.explode(F.array(*map(_level, factors))).alias("level")
-
-
-def _with_context_solved_directly(cells: DataFrame, levels: list[str], penalty: float) -> DataFrame:
-    """Add each cell's ``context_effect``, its category's plus its state's, from one pass over the sellers.
-
-    Given those effects, each seller's follows by itself. Substituting that eliminates the sellers from the normal
-    equations (a Schur complement), and what is left is a small system to which every seller adds a term.
-    """
-    if not levels:
-        return cells.withColumn("context_effect", F.lit(0.0))
-    category, state = (F.array_position(F.lit(levels), _level(factor)) - 1 for factor in _CONTEXT)
-    placed = cells.withColumns({"category": category, "state": state})
-    fields = ("category", "state", "orders", "excess")
-    own_cells = F.collect_list(F.struct(*fields))
-    by_seller = placed.groupBy("seller_id").agg(*(own_cells[name].alias(name) for name in fields))
-    terms = by_seller.mapInPandas(_reduced_equations(len(levels), penalty), "row int, column int, value double")
-    entries = terms.groupBy("row", "column").agg(F.sum("value").alias("value")).toArrow()
-
-    system = np.zeros((len(levels), len(levels) + 1))
-    system[entries["row"].to_numpy(), entries["column"].to_numpy()] = entries["value"].to_numpy()
-    effects = F.lit(np.linalg.solve(system[:, :-1] + penalty * np.eye(len(levels)), system[:, -1]))
-    return placed.withColumn("context_effect", effects[F.col("category")] + effects[F.col("state")])
-
-
-def _reduced_equations(size: int, penalty: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The task that sums its sellers' terms of the system, whose last column is the right-hand side."""
-
-    def accumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system = np.zeros((size, size + 1))
-        for sellers in batches:
-            owner = np.repeat(np.arange(len(sellers)), sellers["orders"].map(len))
-            category, state, orders, excess = (
-                np.concatenate(sellers[name].to_list()) for name in ("category", "state", "orders", "excess")
-            )
-            profiles = np.zeros((len(sellers), size + 1))
-            profiles[:, -1] = np.bincount(owner, excess)
-            for level in (category, state):
-                np.add.at(profiles, (owner, level), orders)
-                np.add.at(system, (level, category), orders)
-                np.add.at(system, (level, state), orders)
-                np.add.at(system, (level, size), excess)
-            system -= (profiles[:, :-1].T / (np.bincount(owner, orders) + penalty)) @ profiles
-        rows, columns = np.nonzero(system)
-        yield pd.DataFrame({"row": rows, "column": columns, "value": system[rows, columns]})
-
-    return accumulate
-
-
-def _with_context_solved_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
-    """The same by preconditioned conjugate gradients. Every vector is a table, so any number of levels will do."""
-
-    def per_level(rows: DataFrame, **sums: Column) -> DataFrame:
-        totals = [F.sum(value).alias(name) for name, value in sums.items()]
-        return rows.select("*", _levels(_FACTORS)).groupBy("level").agg(*totals)
-
-    def summed_per_cell(vector: DataFrame, entry: str, factors: tuple[str, ...], total: str) -> DataFrame:
-        rows = cells.withColumn(total, F.lit(0.0))
-        for factor in factors:
-            part = vector.where(F.col("level").startswith(factor)).select("level", entry)
-            rows = lookup(rows.withColumn("level", _level(factor)), part, "level")
-            rows = rows.withColumn(total, F.col(total) + F.col(entry)).drop("level", entry)
-        return rows
-
-    effect, residual, direction, image = map(F.col, ("effect", "residual", "direction", "image"))
-    scaled_residual = residual / (F.col("weight") + penalty)
-    states = Successive("effects")
-    unknowns = states.advance(per_level(cells, weight=F.col("orders"), residual=F.col("excess")))
-    unknowns = unknowns.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
-    previous_energy = np.inf
-    while True:
-        energy, largest_step = unknowns.agg(F.sum(residual * scaled_residual), F.max(F.abs(scaled_residual))).first()
-        if largest_step < _TOLERANCE:
-            return summed_per_cell(unknowns, "effect", _CONTEXT, "context_effect")
-        unknowns = unknowns.withColumn("direction", scaled_residual + direction * (energy / previous_energy))
-        moved = summed_per_cell(unknowns, "direction", _FACTORS, "move")
-        pulls = per_level(moved, image=F.col("orders") * F.col("move"))
-        unknowns = lookup(unknowns, pulls, "level").withColumn("image", image + direction * penalty)
-        unknowns = states.advance(unknowns)
-        step = energy / unknowns.agg(F.sum(direction * image)).first()[0]
-        unknowns = unknowns.withColumns({"effect": effect + direction * step, "residual": residual - image * step})
-        unknowns, previous_energy = unknowns.drop("image"), energy
+def _with_levels_as(cells: DataFrame, levels: pa.Table, values: np.ndarray) -> DataFrame:
+    """Replace each cell's category and state by the value that goes with it."""
+    table = F.broadcast(cells.sparkSession.createDataFrame(pa.table({"level": levels["level"], "value": values})))
+    for factor in _CONTEXT:
+        cells = cells.join(table.toDF(factor, "value"), factor).drop(factor).withColumnRenamed("value", factor)
+    return cells
+
+
+def _left_by_sellers(sellers: DataFrame, penalty: float, effects: np.ndarray, with_excess: bool) -> np.ndarray:
+    """Give each cell its levels' effects, and its excess if asked; sum per level what its seller does not absorb."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(effects))
+        for batch in batches:
+            owner = batch["cells"].value_parent_indices().to_numpy()
+            category, state, orders, excess = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+            given = orders * (effects[category] + effects[state]) + with_excess * excess
+            left = given - orders * (np.bincount(owner, given) / (np.bincount(owner, orders) + penalty))[owner]
+            sums += np.bincount(category, left, len(sums)) + np.bincount(state, left, len(sums))
+        yield pa.record_batch({"level": np.flatnonzero(sums), "part": sums[sums != 0]})
+
+    found = sellers.mapInArrow(add_up, "level long, part double").groupBy("level").sum("part").toArrow()
+    return np.bincount(found[0].to_numpy(), found[1].to_numpy(), len(effects))
+
+
+def _conjugate_gradients(
+    apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray, max_steps: int
+) -> np.ndarray:
+    """Solve ``apply(x) = target`` for a positive definite map whose diagonal is about ``diagonal``."""
+    solution, direction, residual, energy = np.zeros(len(target)), np.zeros(len(target)), target, np.inf
+    for _ in range(max_steps):
+        scaled = residual / diagonal
+        if np.abs(scaled).max(initial=0) < _TOLERANCE:
+            return solution
+        direction, energy = scaled + direction * (residual @ scaled / energy), residual @ scaled
+        image = apply(direction)
+        length = energy / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+    raise ArithmeticError(f"the effects of categories and states did not converge in {max_steps} steps")
