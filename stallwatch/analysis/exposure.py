@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.functions.delivery import is_delivered
 from stallwatch.functions.exact import money_sum
 from stallwatch.functions.tiers import is_high_risk, revenue_at_risk
-from stallwatch.operators.attribution import CATEGORY
+from stallwatch.operators.attribution import CATEGORY, attribute_orders
 from stallwatch.operators.components import connected_components
-from stallwatch.operators.sellers import sold
 from stallwatch.operators.skew import lookup
 from stallwatch.scratch import materialize
 
 
-def attribution_gap(shares: DataFrame) -> DataFrame:
+def attribution_gap(subtotals: DataFrame, delivered_orders: DataFrame) -> DataFrame:
     """What each seller sold itself in delivered orders, beside what giving whole orders to one seller credits it."""
-    primary, own, whole = F.col("is_primary"), F.col("seller_revenue"), F.col("total_revenue")
+    orders = attribute_orders(subtotals, F.count("*").alias("order_sellers")).select(
+        "order_id", F.col("seller_id").alias("primary_seller"), "total_revenue", "order_sellers"
+    )
+    primary, own, whole = F.col("seller_id") == F.col("primary_seller"), F.col("seller_revenue"), F.col("total_revenue")
     return (
-        sold(shares)
-        .where(is_delivered())
+        lookup(subtotals, orders.join(delivered_orders, "order_id", "left_semi"), "order_id")
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("order_count"),

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwatch.analysis import calibration, categories, customers, exposure, lateness, trends
+from stallwatch.analysis import calibration, categories, customers, exposure, lateness, timeline, trends
 from stallwatch.operators.facts import with_customer_state
 from stallwatch.plans.marketplace import Marketplace
 
@@ -14,7 +14,7 @@ from stallwatch.plans.marketplace import Marketplace
 def threshold_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles of rated sellers' scores and late rates, against which the tier thresholds are set."""
     market = Marketplace.open(spark, data_dir)
-    return calibration.threshold_percentiles(market.int_seller_metrics, market.thresholds)
+    return calibration.threshold_percentiles(market.delivering_sellers, market.thresholds)
 
 
 def recalibrate_tier_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def review_by_days_late(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_delivery_responsibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each seller's late orders are its own doing, and how many the carrier's."""
     market = Marketplace.open(spark, data_dir)
-    return lateness.late_delivery_responsibility(market.stg_orders, market.lines)
+    return lateness.late_delivery_responsibility(market.stg_orders, market.stg_order_items)
 
 
 def delivery_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def approx_customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much value each seller gains and cedes because shared orders go whole to their primary seller."""
     market = Marketplace.open(spark, data_dir)
-    return exposure.attribution_gap(market.shares_of(market.subtotals))
+    return exposure.attribution_gap(market.subtotals, market.stg_orders)
 
 
 def delisting_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,3 +149,21 @@ def linked_seller_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of sellers that offer the same goods, so that a review of one can take in the others."""
     market = Marketplace.open(spark, data_dir)
     return exposure.linked_seller_groups(market.stg_order_items, market.tiered_sellers)
+
+
+def tier_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with its seller's tier as known when it was bought, which shows value placed despite a warning."""
+    market = Marketplace.open(spark, data_dir)
+    return timeline.tier_at_purchase(market.attributed_orders, market.raw["order_reviews"], market.thresholds)
+
+
+def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undelivered and the overdue orders of each tier, day by day, including those that escape the late rate."""
+    market = Marketplace.open(spark, data_dir)
+    return timeline.open_order_backlog(market.attributed_orders, market.tiered_sellers)
+
+
+def category_onboarding_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories through which HIGH sellers enter, and how many of them a check on leaving WATCH would catch."""
+    market = Marketplace.open(spark, data_dir)
+    return timeline.onboarding_risk(market.categorised_deliveries, market.thresholds)

@@ -7,16 +7,19 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
+from datetime import datetime
 from decimal import Decimal, InvalidOperation
 
 from stallwatch.functions.tiers import DEFAULT_THRESHOLDS, Thresholds
-from stallwatch.jobs.scoring import score_exports
-from stallwatch.plans.marketplace import Marketplace
+from stallwatch.jobs.comparison import compare
+from stallwatch.jobs.queries import TRADING_PERIOD
+from stallwatch.jobs.scoring import report_on_exports, score_exports
+from stallwatch.plans.queries import sql_over_raw_tables
 from stallwatch.registry import PACKAGES, all_queries, queries_of
-from stallwatch.reports.health import value_by_risk_tier
+from stallwatch.reports.health import Period, value_by_risk_tier
 from stallwatch.session import build_session
-from stallwatch.sources.csv_exports import watch_exports
-from stallwatch.sources.store import Store
+from stallwatch.sources.csv_exports import Exports
+from stallwatch.sources.release import Release
 from stallwatch.sources.tables import FILE_FORMATS
 from stallwatch.streaming.orders import ingest_order_files
 
@@ -38,38 +41,73 @@ def _list(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run one query on a folder of Parquet tables."""
-    spark, query = build_session(), all_queries()[options.query]
-    if "output_dir" in inspect.signature(query).parameters:
-        result = query(spark, options.data_dir, output_dir=options.output)
+    query = all_queries()[options.query]
+    accepted = inspect.signature(query).parameters
+    chosen = _choices(options)
+    if refused := chosen.keys() - accepted.keys():
+        raise SystemExit(f"{options.query} takes no {' and no '.join(sorted(refused))}")
+
+    spark = build_session()
+    if "output_dir" in accepted:
+        result = query(spark, options.data_dir, output_dir=options.output, **chosen)
     else:
-        result = query(spark, options.data_dir)
+        result = query(spark, options.data_dir, **chosen)
         if options.output:
-            store = Store(spark, options.output)
-            result = store.replace(options.query, result)
-            store.publish()
+            release = Release(spark, options.output, options.query)
+            release.write(options.query, result)
+            release.publish()
+            result = release[options.query]
     result.show(options.rows, truncate=False)
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Run a SQL statement over the staging, intermediate and mart views."""
-    spark = build_session()
-    Marketplace.open(spark, options.data_dir, Thresholds(**dict(options.threshold)), options.format).register_views()
-    spark.sql(options.statement).show(options.rows, truncate=False)
+    """Run a SQL statement over the raw tables and the staging, intermediate and mart views."""
+    arguments = {"statement": options.statement, "file_format": options.format, **_choices(options)}
+    sql_over_raw_tables(build_session(), options.data_dir, **arguments).show(options.rows, truncate=False)
 
 
 def _score(options: argparse.Namespace) -> None:
     """Go from CSV exports to validated marts, resuming if an earlier run stopped."""
-    marts = score_exports(build_session(), options.input_dir, options.output_dir, Thresholds(**dict(options.threshold)))
-    value_by_risk_tier(marts["mart_seller_risk"]).show()
+    market = score_exports(build_session(), options.input_dir, options.output_dir, **_choices(options))
+    value_by_risk_tier(market.mart_seller_risk).show()
+
+
+def _report(options: argparse.Namespace) -> None:
+    """Go from CSV exports to the snapshot and all report tables, under fixed names in <output_dir>/reports."""
+    chosen = {"period": TRADING_PERIOD} | _choices(options)
+    report_on_exports(build_session(), options.input_dir, options.output_dir, **chosen)["platform_kpis"].show()
+
+
+def _compare(options: argparse.Namespace) -> None:
+    """Compare two published snapshots, and write the rows that differ to <output_dir>/differences."""
+    spark = build_session()
+    old, new = (Release.at(spark, path) for path in (options.old, options.new))
+    summary = compare(old, new, Release(spark, options.output_dir, "differences"))
+    summary.show(options.rows, truncate=False)
 
 
 def _ingest(options: argparse.Namespace) -> None:
     """Ingest order exports as they arrive in a folder."""
-    writer = ingest_order_files(watch_exports(build_session(), options.input_dir), options.output_dir)
+    writer = ingest_order_files(Exports(build_session(), options.input_dir), options.output_dir)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
 
 
+def _choices(options: argparse.Namespace) -> dict[str, object]:
+    """The slicers and thresholds that were given, as keyword arguments."""
+    given = vars(options)
+    chosen = {name: given[name] for name in ("period", "category") if given.get(name) is not None}
+    return chosen | ({"thresholds": Thresholds(**dict(options.threshold))} if options.threshold else {})
+
+
+def _period(setting: str) -> Period:
+    try:
+        first, last = (datetime.strptime(month, "%Y-%m").date() for month in setting.split(":"))
+    except ValueError:
+        raise argparse.ArgumentTypeError("expected two months, such as 2018-01:2018-06") from None
+    return Period(first, last)
+
+
 def _threshold(setting: str) -> tuple[str, int | Decimal]:
     name, _, value = setting.partition("=")
     defaults = asdict(DEFAULT_THRESHOLDS)
@@ -89,22 +127,29 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("list", _list)
-    run, sql, score, ingest = add("run", _run), add("sql", _sql), add("score", _score), add("ingest", _ingest)
+    run, sql, compares = add("run", _run), add("sql", _sql), add("compare", _compare)
+    score, report, ingest = add("score", _score), add("report", _report), add("ingest", _ingest)
 
     run.add_argument("query", choices=all_queries(), metavar="query")
-    for shows_rows in (run, sql):
-        shows_rows.add_argument("data_dir")
-        shows_rows.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    for reads_tables in (run, sql):
+        reads_tables.add_argument("data_dir")
     run.add_argument("--output", help="a folder to keep the whole result, or the job's tables, in")
     sql.add_argument("statement")
     sql.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the raw tables")
+    for folder in ("old", "new", "output_dir"):
+        compares.add_argument(folder)
+    for shows_rows in (run, sql, compares):
+        shows_rows.add_argument("--rows", type=int, default=40, help="how many rows to print")
 
-    for reads_exports in (score, ingest):
+    for reads_exports in (score, report, ingest):
         reads_exports.add_argument("input_dir")
         reads_exports.add_argument("output_dir")
     ingest.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
 
-    for rates_sellers in (sql, score):
+    for has_slicers in (run, report):
+        has_slicers.add_argument("--period", type=_period, help="first and last purchase month: 2018-01:2018-06")
+        has_slicers.add_argument("--category", help="the one category to list sellers of")
+    for rates_sellers in (run, sql, score, report):
         rates_sellers.add_argument(
             "--threshold", type=_threshold, action="append", default=[], help="a tier limit, such as high_score=2.8"
         )

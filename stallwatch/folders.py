@@ -36,12 +36,8 @@ class Folder:
         matches = self._file_system.globStatus(self._entry(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def size_of(self, name: str) -> int:
-        """The bytes in a file or in all files below a subfolder."""
-        return self._file_system.getContentSummary(self._entry(name)).getLength()
-
-    def create(self) -> None:
-        self._file_system.mkdirs(self._entry(""))
+    def create(self, subfolder: str = "") -> None:
+        self._file_system.mkdirs(self._entry(subfolder))
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._entry(name))

@@ -11,44 +11,55 @@ from stallwatch.functions.exact import or_zero
 from stallwatch.operators.combine import stack
 from stallwatch.operators.skew import lookup
 from stallwatch.scratch import temporary
-from stallwatch.sources.csv_records import check_records, is_header, is_loaded, is_rejected, typed_columns
-from stallwatch.sources.schemas import KEYED_TABLES, RAW_TABLES, REJECTED_RECORDS, key_of
-from stallwatch.sources.store import Store
+from stallwatch.sources.csv_exports import Exports
+from stallwatch.sources.csv_records import (
+    check_records,
+    is_header,
+    is_loaded,
+    is_rejected,
+    rejected_records,
+    typed_columns,
+)
+from stallwatch.sources.release import Release
+from stallwatch.sources.schemas import KEYED_TABLES, RAW_TABLES, key_of
 
 QUARANTINE = "quarantine"
 LOAD_REPORT = "load_report"
 
 
-def load_exports(records: DataFrame, tables: Collection[str], store: Store) -> None:
-    """Replace these raw tables, the :data:`QUARANTINE` and the :data:`LOAD_REPORT`, parsing each record once.
+def load_exports(exports: Exports, tables: Collection[str], release: Release) -> None:
+    """Write these raw tables, the :data:`QUARANTINE` and the :data:`LOAD_REPORT`, parsing each record once.
 
     Exports of the other raw tables are passed over. A file that belongs to no table at all is quarantined.
     """
     table = F.col("target_table")
-    wanted = records.where(~table.isin([name for name in RAW_TABLES if name not in tables]))
-    with temporary(check_records(wanted), "records", partition_by=["target_table"]) as checked:
+    wanted = exports.files().where(~table.isin([name for name in RAW_TABLES if name not in tables]))
+    with temporary(check_records(exports.records(wanted)), "records", partition_by=["target_table"]) as checked:
         typed = {name: checked.where((table == name) & is_loaded()).select(*typed_columns(name)) for name in tables}
-        rejected = checked.where(is_rejected()).select(*REJECTED_RECORDS.names)
-        store.replace_all({**typed, QUARANTINE: rejected, LOAD_REPORT: _account_for_files(checked)})
+        release.write_all({**typed, QUARANTINE: rejected_records(checked), LOAD_REPORT: _account_for_files(checked)})
 
 
-def enforce_keys(loaded: Mapping[str, DataFrame], store: Store) -> None:
-    """Write the keyed tables and the lines without the records that would break a join, and quarantine those.
+def enforce_rules(loaded: Mapping[str, DataFrame], release: Release) -> None:
+    """Write all raw tables without the records that the model cannot use, and quarantine those.
 
-    Identical records count once. A record without a key is set aside, and so are all records that disagree about the
-    same key, since nothing tells which is right. A line needs an order and a seller.
+    Identical records of a keyed table count once. A record without a key is set aside, and so are all records that
+    disagree about the same key, since nothing tells which is right. A line needs an order and a seller, and a review's
+    score must be null or from 1 to 5.
     """
-    lines = loaded["order_items"]
-    is_linked = F.col("order_id").isNotNull() & F.col("seller_id").isNotNull()
-    unambiguous = {name: _unambiguous(loaded[name], key_of(name)) for name in KEYED_TABLES}
-    kept = store.replace_all({**unambiguous, "order_items": lines.where(is_linked)})
-
-    set_aside = [_quarantined(lines.where(~is_linked), "order_items", F.lit("null key"))]
+    rules = {
+        "order_items": ("null key", F.col("order_id").isNotNull() & F.col("seller_id").isNotNull()),
+        "order_reviews": ("score out of range", F.coalesce(F.col("review_score").between(1, 5), F.lit(True))),
+    }
+    usable = {name: loaded[name] for name in RAW_TABLES}
+    usable |= {name: _unambiguous(loaded[name], key_of(name)) for name in KEYED_TABLES}
+    kept = release.write_all(usable | {name: loaded[name].where(holds) for name, (_, holds) in rules.items()})
+
+    set_aside = [_quarantined(loaded[name].where(~holds), name, F.lit(why)) for name, (why, holds) in rules.items()]
     for name in KEYED_TABLES:
         key = key_of(name)
         reason = F.when(F.col(key).isNull(), "null key").otherwise("conflicting key")
         set_aside.append(_quarantined(lookup(loaded[name], kept[name].select(key), key, "left_anti"), name, reason))
-    store.replace(QUARANTINE, stack(set_aside))
+    release.write(QUARANTINE, stack(set_aside))
 
 
 def _account_for_files(checked: DataFrame) -> DataFrame:

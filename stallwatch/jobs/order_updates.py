@@ -2,55 +2,78 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.operators.changes import VERSION, latest_versions, newer_than
-from stallwatch.scratch import temporary
 from stallwatch.sources.schemas import MARKET_ORDERS, ORDER_UPDATES
 from stallwatch.sources.store import Store
+from stallwatch.sources.tables import fingerprint
 
 ORDERS = "current_orders"
+LAST_CHANGES = "last_changed_orders"
 BATCHES = 3
 
+_CARRIED = "carried_updates"
+
+
+class ChangedOrders(NamedTuple):
+    before: DataFrame
+    after: DataFrame
+
 
 def start_orders(store: Store, orders: DataFrame) -> None:
-    """Write the orders as the table's first state, which any update supersedes."""
+    """Write the orders as the table's first state, which any update supersedes.
+
+    If the table is being started anew, the updates that it held are carried over to the next :func:`apply_updates`.
+    """
+    if ORDERS in store:
+        store.replace(_CARRIED, _with_carried(store, store[ORDERS].where(F.col("update_id").isNotNull())))
     no_version = {name: F.lit(None).cast(ORDER_UPDATES[name].dataType) for name in VERSION}
-    store.replace(ORDERS, orders.withColumns(no_version))
+    store.replace(ORDERS, orders.withColumns(no_version), bucket_by="order_id")
 
 
-def apply_updates(store: Store, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_updates(store: Store, updates: DataFrame) -> ChangedOrders:
     """Upsert the versions that are newer than the stored ones; return the changed orders as they were and as they are.
 
     Each order keeps the version it holds, so a stale or repeated update loses the comparison and changes nothing.
     The outcome is therefore the same for any batching and any order of arrival.
     """
-    earlier = store.as_it_stands()
-    with temporary(latest_versions(updates), "versions") as versions:
-        if ORDERS not in store:
-            current = store.replace(ORDERS, versions)
-            return current.limit(0), current
-        held = store.read(ORDERS, only=versions.select("order_id"))
-        current = store.upsert(ORDERS, newer_than(versions, held), ["order_id"])
-    return earlier.read(ORDERS, only=current.select("order_id")), current
+    updates = _with_carried(store, updates)
+    held = store.read(ORDERS, updates.select("order_id").distinct()) if ORDERS in store else updates.limit(0)
+    changed = store.replace(LAST_CHANGES, newer_than(latest_versions(updates), held))
+    store.upsert(ORDERS, changed, ["order_id"])
+    store.forget(_CARRIED)
+    return ChangedOrders(held.join(changed, "order_id", "left_semi"), changed)
 
 
 def merge_in_batches(store: Store, updates: DataFrame, batches: int = BATCHES) -> None:
     """Apply a backlog of updates in ranges of ``update_id``, publishing after each.
 
-    A rerun on the same backlog goes on after the last published batch. Any other backlog is applied from its start.
+    A rerun on the very same ids goes on after the last published batch. Any other backlog is applied from its start.
     """
-    rows, lowest, highest = updates.agg(F.count("*"), F.min("update_id"), F.max("update_id")).first()
-    if not rows:
+    ids = _with_carried(store, updates).select("update_id")
+    lowest, highest = ids.agg(F.min("update_id"), F.max("update_id")).first()
+    if lowest is None:
         return
-    backlog = f"{rows} updates from {lowest} to {highest}"
-    width = (highest - lowest) // batches + 1
-    start = store.notes["next_update_id"] if store.notes.get("backlog") == backlog else lowest
-    for first in range(start, highest + 1, width):
+    backlog, width = fingerprint(ids), (highest - lowest) // batches + 1
+    is_begun = store.notes.get("backlog") == backlog and _CARRIED not in store
+    for first in range(store.notes["next_update_id"] if is_begun else lowest, highest + 1, width):
         apply_updates(store, updates.where(F.col("update_id").between(first, min(first + width - 1, highest))))
         store.publish(backlog=backlog, next_update_id=first + width)
 
 
 def current_orders(store: Store) -> DataFrame:
     return store[ORDERS].select(*MARKET_ORDERS.names, F.col("update_id").alias("last_update_id"))
+
+
+def corrected_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """The orders as they are after all the updates, without keeping any table."""
+    versions = latest_versions(updates).select(*orders.columns)
+    return orders.join(versions, "order_id", "left_anti").unionByName(versions)
+
+
+def _with_carried(store: Store, updates: DataFrame) -> DataFrame:
+    return updates.unionByName(store[_CARRIED]) if _CARRIED in store else updates

@@ -1,76 +1,114 @@
 """Entry points for the batch jobs.
 
 Each keeps its tables in ``output_dir`` and carries on from what it finds there. Without one it works in a scratch
-folder that ends with the application.
+folder that ends with the application. An incremental job starts anew if the tables that it started from have changed.
 """
 
 from __future__ import annotations
 
 from collections import ChainMap
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.analysis.trends import MONTH, seller_months
-from stallwatch.functions.delivery import start_of
-from stallwatch.jobs import loading, order_updates, refresh, scoring, snapshot, tier_history
+from stallwatch.functions.delivery import PURCHASED_AT, start_of
+from stallwatch.functions.tiers import DEFAULT_THRESHOLDS, Thresholds
+from stallwatch.jobs import comparison, loading, order_updates, refresh, scoring, snapshot, tier_history
 from stallwatch.operators.combine import stack
 from stallwatch.plans.marketplace import Marketplace
+from stallwatch.reports.health import DEFAULT_PERIOD, Period
 from stallwatch.scratch import output_folder, temporary
-from stallwatch.sources.csv_exports import read_export_records
+from stallwatch.sources.csv_exports import Exports
+from stallwatch.sources.release import Release
 from stallwatch.sources.schemas import CATEGORY_LOOKUP, SHOP_TABLES
 from stallwatch.sources.store import Store
-from stallwatch.sources.tables import read_tables
+from stallwatch.sources.tables import fingerprint, list_tables, read_tables
 
 LAST_FULL_BUILD = date(2018, 8, 1)
+TRADING_PERIOD = Period(date(2017, 1, 1), date(2018, 8, 1))
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the CSV exports into the seven raw tables, and return each file's loaded rows, rejected rows and nulls."""
-    store = Store(spark, output_folder(spark, output_dir))
-    loading.load_exports(read_export_records(spark, data_dir), SHOP_TABLES, store)
-    store.publish()
-    return store[loading.LOAD_REPORT].where(F.col("target_table").isin(*SHOP_TABLES))
+    loaded = Release(spark, output_folder(spark, output_dir), "loaded")
+    loading.load_exports(Exports(spark, data_dir), SHOP_TABLES, loaded)
+    loaded.publish()
+    return loaded[loading.LOAD_REPORT].where(F.col("target_table").isin(*SHOP_TABLES))
 
 
 def load_category_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load and return the category translations, quarantining files with a wrong header and malformed records."""
-    store = Store(spark, output_folder(spark, output_dir))
-    loading.load_exports(read_export_records(spark, data_dir), [CATEGORY_LOOKUP], store)
-    store.publish()
-    return store[CATEGORY_LOOKUP]
+    loaded = Release(spark, output_folder(spark, output_dir), "lookup")
+    loading.load_exports(Exports(spark, data_dir), [CATEGORY_LOOKUP], loaded)
+    loaded.publish()
+    return loaded[CATEGORY_LOOKUP]
 
 
-def csv_to_seller_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_to_seller_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Load, audit, build and validate everything from the CSV exports, and return the seller scorecard."""
-    return scoring.score_exports(spark, data_dir, output_folder(spark, output_dir))["mart_seller_risk"]
+    return scoring.score_exports(spark, data_dir, output_folder(spark, output_dir), thresholds).mart_seller_risk
 
 
-def export_report_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the order facts and the marts as one snapshot, and return the size and value of each as read back."""
+def csv_to_report_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = TRADING_PERIOD,
+    category: str | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Go from the CSV exports to the snapshot and all report tables, and return their control totals as read back."""
     folder = output_folder(spark, output_dir)
-    snapshot.export_snapshot(Marketplace.open(spark, data_dir), Store(spark, folder))
-    return snapshot.describe_snapshot(Store(spark, folder))
+    return snapshot.control_totals(scoring.report_on_exports(spark, data_dir, folder, period, category, thresholds))
 
 
-def refresh_report_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_report_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Publish the order facts and the marts as one snapshot, and return the size and value of each as read back."""
+    published = Release(spark, output_folder(spark, output_dir), "snapshot")
+    snapshot.export_snapshot(Marketplace.open(spark, data_dir, thresholds), published)
+    return snapshot.describe_snapshot(published)
+
+
+def refresh_report_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = DEFAULT_PERIOD,
+    category: str | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
     """Publish a snapshot, rebuild the report tables from it, and return the size of each as read back."""
     folder = output_folder(spark, output_dir)
-    published, reports = Store(spark, f"{folder}/snapshot"), Store(spark, f"{folder}/reports")
-    snapshot.export_snapshot(Marketplace.open(spark, data_dir), published)
-    snapshot.refresh_reports(published, reports)
+    published, reports = Release(spark, folder, "snapshot"), Release(spark, folder, "reports")
+    snapshot.export_snapshot(Marketplace.open(spark, data_dir, thresholds), published)
+    snapshot.refresh_reports(published, reports, period, category)
     return stack(
         table.agg(F.lit(name).alias("report_table"), F.count("*").alias("row_count")) for name, table in reports.items()
     )
 
 
+def compare_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish snapshots without and with the order updates, and return what differs between them, column by column."""
+    raw, folder = read_tables(spark, data_dir), output_folder(spark, output_dir)
+    corrected = {"market_orders": order_updates.corrected_orders(raw["market_orders"], raw["order_updates"])}
+    old, new, differences = (Release(spark, folder, name) for name in ("old", "new", "differences"))
+    snapshot.export_snapshot(Marketplace(raw), old)
+    snapshot.export_snapshot(Marketplace(ChainMap(corrected, raw)), new)
+    return comparison.compare(old, new, differences)
+
+
 def merge_order_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all order updates to a stored copy of the orders, batch by batch, and return the current orders."""
     raw, store = read_tables(spark, data_dir), Store(spark, output_folder(spark, output_dir))
-    if not store.version:
-        order_updates.start_orders(store, raw["market_orders"])
-        store.publish()
+    basis = list_tables(spark, data_dir, ["market_orders"])
+    _start(store, lambda: order_updates.start_orders(store, raw["market_orders"]), basis)
     order_updates.merge_in_batches(store, raw["order_updates"])
     return order_updates.current_orders(store)
 
@@ -79,29 +117,45 @@ def refresh_order_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = LAST_FULL_BUILD
 ) -> DataFrame:
     """Refresh the stored order facts with the order updates and the reviews not yet given by ``since``."""
-    market, store = Marketplace.open(spark, data_dir), Store(spark, output_folder(spark, output_dir))
-    reviews = market.raw["order_reviews"]
-    was_known = (F.col("review_answer_timestamp") < start_of(since)).eqNullSafe(True)
-    if not store.version:
-        refresh.start_facts(store, Marketplace(ChainMap({"order_reviews": reviews.where(was_known)}, market.raw)))
-    refresh.refresh_facts(store, market, market.raw["order_updates"], reviews.where(~was_known))
+    raw, store = read_tables(spark, data_dir), Store(spark, output_folder(spark, output_dir))
+    reviews, answered = raw["order_reviews"].drop("review_comment_message"), F.col("review_answer_timestamp")
+    known = reviews.where(answered < start_of(since))
+    market = Marketplace(ChainMap({"order_reviews": known}, raw))
+    basis = list_tables(spark, data_dir, ["market_orders", "order_items", "products", CATEGORY_LOOKUP, "customers"])
+    _start(store, lambda: refresh.start_facts(store, market), basis, known)
+    refresh.refresh_facts(store, raw["order_updates"], reviews.where(answered.isNull() | (answered >= start_of(since))))
     return store[refresh.FACTS]
 
 
 def refresh_seller_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh the stored scorecard with the order updates, and return it with each seller's previous tier."""
+    """Refresh the stored scorecard with the order updates, and return it with each seller's starting tier."""
     market, store = Marketplace.open(spark, data_dir), Store(spark, output_folder(spark, output_dir))
-    if not store.version:
-        refresh.start_scorecard(store, market)
-    refresh.refresh_scorecard(store, market, market.raw["order_updates"])
+    basis = list_tables(spark, data_dir, ["market_orders", "order_items", "order_reviews"])
+    _start(store, lambda: refresh.start_scorecard(store, market), basis)
+    refresh.refresh_scorecard(store, market.raw["order_updates"], market.thresholds)
     return store[refresh.SCORECARD]
 
 
-def seller_tier_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the tier history of the past months, merge the latest month into it, and return all periods."""
+def seller_tier_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
+    """Merge new and restated months into the stored tier history, the latest month last, and return all periods.
+
+    Stored months before that of ``since`` are taken as final, and their orders are not read again.
+    """
     market, store = Marketplace.open(spark, data_dir), Store(spark, output_folder(spark, output_dir))
-    with temporary(seller_months(market.deliveries, market.thresholds), "seller-months") as monthly:
-        latest = F.lit(monthly.agg(F.max(MONTH)).first()[0]).cast("date")
-        tier_history.merge_months(store, monthly.where(F.col(MONTH) < latest), market.thresholds)
-        tier_history.merge_months(store, monthly.where(F.col(MONTH) == latest), market.thresholds)
+    start = since.replace(day=1) if since and store.version else None
+    deliveries = market.deliveries.where(F.col(PURCHASED_AT) >= start_of(start)) if start else market.deliveries
+    with temporary(seller_months(deliveries, market.thresholds), "seller-months") as monthly:
+        latest = monthly.agg(F.max(MONTH)).first()[0] or start
+        tier_history.merge_months(store, monthly, market.thresholds, start, end=latest)
+        tier_history.merge_months(store, monthly, market.thresholds, start=latest)
     return store[tier_history.HISTORY]
+
+
+def _start(store: Store, write_first_state: Callable[[], None], *basis: DataFrame) -> None:
+    """Publish a job's first state, unless the store already goes back to the same ``basis``."""
+    fingerprints = list(map(fingerprint, basis))
+    if store.notes.get("basis") != fingerprints:
+        write_first_state()
+        store.publish(basis=fingerprints)

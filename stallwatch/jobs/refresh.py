@@ -11,75 +11,97 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.functions.exact import mean_score
+from stallwatch.functions.tiers import Thresholds
+from stallwatch.jobs.lookups import keep_lookups, look_up
 from stallwatch.jobs.order_updates import ORDERS, apply_updates, start_orders
-from stallwatch.operators.changes import UNCHANGED, is_deletion, net_change, row_changes, signed_versions
+from stallwatch.operators.changes import UNCHANGED, is_deletion, net_change, row_changes, with_change_type
 from stallwatch.operators.combine import stack
-from stallwatch.operators.sellers import SELLER_TALLIES, add_up, sold, tally_shares
+from stallwatch.operators.sellers import SELLER_TALLIES, add_up
 from stallwatch.plans.marketplace import Marketplace
 from stallwatch.scratch import temporary
 from stallwatch.sources.store import Store
 
 FACTS = "order_facts"
+STARTING_FACTS = "starting_facts"
 TALLY_TABLE = "seller_tallies"
 SCORECARD = "scorecard"
 TIER_CHANGES = "tier_changes"
 
+_STARTING_STARS = "starting_stars"
+_LATER_STARS = "later_stars"
+
 
 def start_facts(store: Store, market: Marketplace) -> None:
     start_orders(store, market.raw["market_orders"])
-    store.replace(FACTS, market.int_order_facts.withColumn("change_type", F.lit(UNCHANGED)))
-    store.publish()
+    stars = store.replace(_STARTING_STARS, _stars(market.raw["order_reviews"]), "order_id")
+    store.replace(_LATER_STARS, stars.limit(0), "order_id")
+    market = keep_lookups(store, market, "categorised_subtotals", "customers").using(stg_reviews=_scores(stars))
+    facts = store.replace(STARTING_FACTS, market.int_order_facts, "order_id")
+    store.replace(FACTS, facts.withColumn("change_type", F.lit(UNCHANGED)), "order_id")
 
 
-def refresh_facts(store: Store, market: Marketplace, updates: DataFrame, new_reviews: DataFrame) -> None:
-    """Rebuild the facts of just the orders with an update or a new review, and write those that come out different.
+def refresh_facts(store: Store, updates: DataFrame, later_reviews: DataFrame) -> None:
+    """Rebuild the facts of just the orders that an update, or a review that is not yet applied, really changes.
 
-    ``market`` holds all reviews, the new ones included. A fact's ``change_type`` tells what last happened to it.
+    ``later_reviews`` are all those that the starting facts lack. A ``change_type`` compares with the starting facts,
+    however many refreshes lie between.
     """
-    apply_updates(store, updates)
-    touched = stack([updates.select("order_id"), new_reviews.select("order_id")]).distinct()
-    with temporary(touched, "order-ids") as ids, temporary(store.read(ORDERS, only=ids), "orders") as orders:
-        changes = row_changes(store.read(FACTS, only=ids), market.for_orders(orders).int_order_facts, ["order_id"])
-        store.upsert(FACTS, changes, ["order_id"], deleted=is_deletion())
+    _, updated = apply_updates(store, updates)
+    with temporary(row_changes(store[_LATER_STARS], _stars(later_reviews), ["order_id"]), "stars") as reviewed:
+        ids = stack([updated.select("order_id"), reviewed.select("order_id")])
+        if ids.isEmpty():
+            return
+        store.overwrite(_LATER_STARS, reviewed.select("order_id"), reviewed.where(~is_deletion()))
+        scores = _scores(stack(store.read(name, ids) for name in (_STARTING_STARS, _LATER_STARS)))
+        with temporary(store.read(ORDERS, ids), "orders") as orders:
+            facts = Marketplace({"market_orders": orders}, stg_reviews=scores, **look_up(store, orders)).int_order_facts
+            store.overwrite(FACTS, ids, with_change_type(store.read(STARTING_FACTS, ids), facts, ["order_id"]))
     store.publish()
 
 
 def start_scorecard(store: Store, market: Marketplace) -> None:
     start_orders(store, market.raw["market_orders"])
-    scorecard = market.using(seller_tallies=store.replace(TALLY_TABLE, market.seller_tallies)).mart_seller_risk
-    _write_scorecard(store, scorecard.withColumn("previous_tier", F.col("risk_tier")))
-    store.publish()
+    market = keep_lookups(store, market, "subtotals", "stg_reviews")
+    market = market.using(seller_tallies=store.replace(TALLY_TABLE, market.seller_tallies, "seller_id"))
+    _write_scorecard(store, market.mart_seller_risk.withColumn("previous_tier", F.col("risk_tier")))
 
 
-def refresh_scorecard(store: Store, market: Marketplace, updates: DataFrame) -> None:
-    """Apply order updates to the scorecard, and list the sellers whose tier they move.
+def refresh_scorecard(store: Store, updates: DataFrame, thresholds: Thresholds) -> None:
+    """Apply order updates to the scorecard, and list the sellers whose tier differs from their starting one.
 
     Each changed order's old version is subtracted from its sellers' tallies and its new version added. The work thus
     follows the number of changed orders, not the history of the sellers they touch. Shares and ranks depend on all
     sellers, so they are then taken anew from the tallies.
     """
-    before, after = apply_updates(store, updates)
-    if after.isEmpty():
+    versions = apply_updates(store, updates)
+    if versions.after.isEmpty():
         return
-    with temporary(signed_versions(before, after), "orders") as orders:
-        changed = market.for_orders(orders)
-        by_version = tally_shares(sold(changed.shares_of(changed.subtotals)), market.thresholds, by=["sign"])
-        accumulate(store, TALLY_TABLE, net_change(by_version, ["seller_id"], SELLER_TALLIES), ["seller_id"])
-
-    previous = store[SCORECARD].select("seller_id", F.col("risk_tier").alias("previous_tier"))
-    scorecard = market.using(seller_tallies=store[TALLY_TABLE]).mart_seller_risk
-    _write_scorecard(store, scorecard.join(previous, "seller_id", "left"))
+    related = look_up(store, versions.after)
+    before, after = (Marketplace({"market_orders": rows}, thresholds, **related).seller_tallies for rows in versions)
+    accumulate(store, TALLY_TABLE, net_change(before, after, ["seller_id"], SELLER_TALLIES), ["seller_id"])
+
+    scorecard = Marketplace({}, thresholds, seller_tallies=store[TALLY_TABLE]).mart_seller_risk
+    _write_scorecard(store, scorecard.join(store[SCORECARD].select("seller_id", "previous_tier"), "seller_id", "left"))
     store.publish()
 
 
 def accumulate(store: Store, table: str, additions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add tallies, one row per key, to those in a stored table. Returns the rows that changed, as they now stand."""
-    if table not in store:
-        return store.replace(table, additions)
-    tallies = [name for name in additions.columns if name not in key]
-    with temporary(additions, "additions") as added:
-        held = store.read(table, only=added.select(*key))
-        return store.upsert(table, add_up(stack([held, added]), key, tallies), key)
+    """Add tallies, one row per key, to those in a stored table. Returns the keys, which the store keeps as well."""
+    added = store.replace(f"last_added_{table}", additions)
+    keys, tallies = added.select(*key), [name for name in added.columns if name not in key]
+    held = [store.read(table, keys)] if table in store else []
+    store.overwrite(table, keys, add_up(stack([*held, added]), key, tallies))
+    return keys
+
+
+def _stars(reviews: DataFrame) -> DataFrame:
+    scored = reviews.dropna(subset=["order_id", "review_score"])
+    return scored.groupBy("order_id").agg(F.sum("review_score").alias("stars"), F.count("*").alias("scores"))
+
+
+def _scores(stars: DataFrame) -> DataFrame:
+    return stars.groupBy("order_id").agg(mean_score(F.sum("stars"), F.sum("scores")).alias("avg_review_score"))
 
 
 def _write_scorecard(store: Store, scorecard: DataFrame) -> None:

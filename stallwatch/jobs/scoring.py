@@ -1,11 +1,11 @@
-"""The whole way from CSV exports to the marts, in layers that a rerun does not repeat.
+"""The whole way from CSV exports to the marts and reports, in layers that a rerun does not repeat.
 
-Each layer is a store of its own in the output folder:
+Each layer is a release of its own in the output folder:
 
 ============  ====================================================================================
 loaded        the typed raw tables, the unreadable records and the account of every file
 audit         the key and null profiles of the tables as loaded
-keyed         the tables with their keys enforced, and the records set aside for it
+raw           a data folder for any query: the usable records, and those set aside
 staging       the five staging relations and their validation
 intermediate  the order facts, by purchase month, the seller metrics and their validations
 marts         the four marts and their validations
@@ -15,83 +15,99 @@ marts         the four marts and their validations
 from __future__ import annotations
 
 import logging
-from collections import ChainMap
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.functions.tiers import DEFAULT_THRESHOLDS, Thresholds
-from stallwatch.jobs.loading import enforce_keys, load_exports
-from stallwatch.jobs.snapshot import store_relations
+from stallwatch.jobs.loading import enforce_rules, load_exports
+from stallwatch.jobs.snapshot import SNAPSHOT_DATASETS, report_tables, write_relations
 from stallwatch.plans.marketplace import INTERMEDIATE, MARTS, RELATIONS, STAGING, Marketplace
 from stallwatch.quality import audits, validation
-from stallwatch.sources.csv_exports import fingerprint_exports, read_export_records
+from stallwatch.reports.health import Period
+from stallwatch.sources.csv_exports import Exports
+from stallwatch.sources.release import Release
 from stallwatch.sources.schemas import RAW_TABLES
-from stallwatch.sources.store import Store
+from stallwatch.sources.tables import fingerprint
 
 log = logging.getLogger(__name__)
 
 
 def score_exports(
     spark: SparkSession, input_dir: str, output_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
-) -> Store:
-    """Build every layer that is missing or out of date, and return the store of the marts.
+) -> Marketplace:
+    """Build every layer that is missing or out of date, and return the marketplace over the layers as stored.
 
     A layer is up to date if it was published from the same input files and, where they matter, the same thresholds.
     """
-    inputs = {"exports": fingerprint_exports(spark, input_dir)}
+    exports = Exports(spark, input_dir)
+    inputs = {"exports": fingerprint(exports.versions())}
 
-    def layer(name: str, build: Callable[..., None], *arguments: object) -> Store:
-        store = Store(spark, f"{output_dir}/{name}")
-        if store.notes == inputs:
+    def layer(name: str, build: Callable[..., None], *arguments: object) -> Release:
+        release = Release(spark, output_dir, name)
+        if release.notes == inputs:
             log.info("layer %s is up to date", name)
         else:
             log.info("building layer %s", name)
-            build(*arguments, store)
-            store.publish(**inputs)
-        return store
+            build(*arguments, release)
+            release.publish(**inputs)
+        return release
 
-    loaded = layer("loaded", _load, input_dir)
+    loaded = layer("loaded", load_exports, exports, RAW_TABLES)
     layer("audit", _audit, loaded)
-    market = Marketplace(ChainMap(layer("keyed", enforce_keys, loaded), loaded), thresholds)
+    market = Marketplace(layer("raw", enforce_rules, loaded), thresholds)
     market = _building_on(layer("staging", _stage, market), market)
 
     # From here on the layers also depend on the thresholds.
     inputs["thresholds"] = repr(thresholds)
     market = _building_on(layer("intermediate", _roll_up, market), market)
-    return layer("marts", _score, market)
+    return _building_on(layer("marts", _score, market), market)
 
 
-def _load(input_dir: str, store: Store) -> None:
-    load_exports(read_export_records(store.spark, input_dir), RAW_TABLES, store)
+def report_on_exports(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    period: Period,
+    category: str | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> Release:
+    """:func:`score_exports`, and then publish the snapshot and all report tables together as ``reports``."""
+    market, reports = score_exports(spark, input_dir, output_dir, thresholds), Release(spark, output_dir, "reports")
+    market = write_relations(market, SNAPSHOT_DATASETS, reports)
+    reports.write_all(report_tables({name: market.relation(name) for name in SNAPSHOT_DATASETS}, period, category))
+    reports.publish(period=list(map(str, period)), category=category, thresholds=repr(thresholds))
+    return reports
 
 
-def _audit(loaded: Store, store: Store) -> None:
-    store.replace_all({"key_profile": audits.key_profile(loaded), "null_profile": audits.null_profile(loaded)})
+def _audit(loaded: Release, release: Release) -> None:
+    release.write_all({"key_profile": audits.key_profile(loaded), "null_profile": audits.null_profile(loaded)})
 
 
-def _stage(market: Marketplace, store: Store) -> None:
-    _validate(store_relations(market, STAGING, store), store, validation.validate_staging)
+def _stage(market: Marketplace, release: Release) -> None:
+    _validate(write_relations(market, STAGING, release), release, validation.validate_staging)
 
 
-def _roll_up(market: Marketplace, store: Store) -> None:
-    built = store_relations(market.sharing_attribution(), INTERMEDIATE, store)
-    _validate(built, store, validation.validate_order_facts, validation.validate_seller_metrics)
+def _roll_up(market: Marketplace, release: Release) -> None:
+    built = market.sharing_attribution()
+    for name in INTERMEDIATE:
+        built = write_relations(built, [name], release)
+    _validate(built, release, validation.validate_order_facts, validation.validate_seller_metrics)
 
 
-def _score(market: Marketplace, store: Store) -> None:
+def _score(market: Marketplace, release: Release) -> None:
     _validate(
-        store_relations(market, MARTS, store),
-        store,
+        write_relations(market, MARTS, release),
+        release,
         validation.validate_seller_risk,
         validation.validate_revenue_concentration,
         validation.validate_category_risk,
     )
 
 
-def _validate(built: Marketplace, store: Store, *validations: Callable[[Marketplace], DataFrame]) -> None:
-    store.replace_all({validate.__name__: validate(built) for validate in validations})
+def _validate(built: Marketplace, release: Release, *validations: Callable[[Marketplace], DataFrame]) -> None:
+    release.write_all({validate.__name__: validate(built) for validate in validations})
 
 
-def _building_on(store: Store, market: Marketplace) -> Marketplace:
-    return market.using(**{name: store[name] for name in RELATIONS if name in store})
+def _building_on(release: Release, market: Marketplace) -> Marketplace:
+    return market.using(**{name: release[name] for name in RELATIONS if name in release})

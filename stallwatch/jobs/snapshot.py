@@ -6,15 +6,16 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from stallwatch.concurrency import for_each_name
 from stallwatch.functions.exact import MONEY_TOTAL
 from stallwatch.functions.performance import Performance
 from stallwatch.functions.tiers import DEFAULT_THRESHOLDS
-from stallwatch.operators.combine import stack
+from stallwatch.operators.combine import stack, summary_rows
 from stallwatch.plans.marketplace import MARTS, Marketplace
 from stallwatch.reports import deep_dive, distribution, health
-from stallwatch.sources.store import Store
+from stallwatch.sources.release import Release
 
 SNAPSHOT_DATASETS = ("int_order_facts", *MARTS)
 
@@ -22,20 +23,20 @@ SNAPSHOT_DATASETS = ("int_order_facts", *MARTS)
 PARTITIONING = {"int_order_facts": ["order_year_month"]}
 
 
-def store_relations(market: Marketplace, names: Sequence[str], store: Store) -> Marketplace:
-    """Write these relations side by side, and return the marketplace that builds on them as stored."""
+def write_relations(market: Marketplace, names: Sequence[str], release: Release) -> Marketplace:
+    """Draft these relations side by side, and return the marketplace that builds on them as written."""
 
     def write(name: str) -> DataFrame:
-        return store.replace(name, market.relation(name), PARTITIONING.get(name, ()))
+        return release.write(name, market.relation(name), PARTITIONING.get(name, ()))
 
-    return market.using(**for_each_name(store.spark, names, write))
+    return market.using(**for_each_name(release.spark, names, write))
 
 
-def export_snapshot(market: Marketplace, store: Store) -> None:
+def export_snapshot(market: Marketplace, release: Release) -> None:
     """Publish the order facts and the four marts together. Until then, readers keep the previous snapshot."""
-    market = store_relations(market.sharing_attribution(), ["int_order_facts"], store)
-    store_relations(market.sharing("int_seller_metrics"), MARTS, store)
-    store.publish()
+    market = write_relations(market.sharing_attribution(), ["int_order_facts"], release)
+    write_relations(market.sharing("int_seller_metrics"), MARTS, release)
+    release.publish()
 
 
 def describe_snapshot(snapshot: Mapping[str, DataFrame]) -> DataFrame:
@@ -52,7 +53,9 @@ def describe_snapshot(snapshot: Mapping[str, DataFrame]) -> DataFrame:
     return stack(map(describe, SNAPSHOT_DATASETS))
 
 
-def report_tables(snapshot: Mapping[str, DataFrame], period: health.Period) -> dict[str, DataFrame]:
+def report_tables(
+    snapshot: Mapping[str, DataFrame], period: health.Period, category: str | None = None
+) -> dict[str, DataFrame]:
     """Every table behind the three report pages, from the five datasets of a snapshot alone."""
     facts, scorecard, concentration, category_risk, sample = (snapshot[name] for name in SNAPSHOT_DATASETS)
     monthly = facts.groupBy("order_year_month").agg(*Performance.of_orders(DEFAULT_THRESHOLDS).tallies())
@@ -68,13 +71,33 @@ def report_tables(snapshot: Mapping[str, DataFrame], period: health.Period) -> d
         "pareto_cutoffs": distribution.pareto_cutoffs(concentration),
         "correlation_ranks": ranks,
         "spearman_correlation": distribution.spearman_correlation(ranks),
-        "risk_scatter": deep_dive.risk_scatter(scorecard, facts),
+        "risk_scatter": deep_dive.risk_scatter(scorecard, facts, category),
         "category_tier_heatmap": deep_dive.category_tier_heatmap(category_risk),
-        "high_risk_sellers": deep_dive.high_risk_sellers(scorecard, facts),
+        "high_risk_sellers": deep_dive.high_risk_sellers(scorecard, facts, category),
     }
 
 
-def refresh_reports(snapshot: Store, reports: Store, period: health.Period = health.DEFAULT_PERIOD) -> None:
+def refresh_reports(
+    snapshot: Release, reports: Release, period: health.Period = health.DEFAULT_PERIOD, category: str | None = None
+) -> None:
     """Replace all report tables in one step, noting which version of the snapshot they show."""
-    reports.replace_all(report_tables(snapshot, period))
+    reports.write_all(report_tables(snapshot, period, category))
     reports.publish(snapshot_version=snapshot.version)
+
+
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows, nulls and sum of every numeric column, by which a reader can check that it got the tables whole."""
+
+    def totals(table: str, column: str) -> dict:
+        return {
+            "table_name": table,
+            "column_name": column,
+            "row_count": F.count("*"),
+            "null_count": F.count_if(F.col(column).isNull()),
+            "column_total": F.sum(column).cast("double"),
+        }
+
+    return stack(
+        summary_rows(rows, [totals(name, own.name) for own in rows.schema if isinstance(own.dataType, NumericType)])
+        for name, rows in tables.items()
+    )

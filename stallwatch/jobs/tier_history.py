@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.analysis.trends import MONTH, tier_periods
 from stallwatch.functions.tiers import Thresholds
 from stallwatch.operators.changes import is_deletion, row_changes
+from stallwatch.scratch import temporary
 from stallwatch.sources.store import Store
 
 MONTHS = "seller_months"
 HISTORY = "tier_history"
 
 
-def merge_months(store: Store, seller_months: DataFrame, thresholds: Thresholds) -> None:
-    """Bring the history up to date with the complete tallies of one or more months, and publish it.
+def merge_months(
+    store: Store, seller_months: DataFrame, thresholds: Thresholds, start: date | None = None, end: date | None = None
+) -> None:
+    """Restate the months from ``start`` to before ``end`` with their complete tallies, and publish the history.
 
-    The store keeps each seller's monthly tallies, so no earlier order is read again. Only the periods that open, close
-    or vanish are written. A month's tallies replace those held for it, so merging it twice changes nothing, and a past
-    month can be restated when its late reviews are in.
+    The store keeps each seller's monthly tallies, so no order of another month is needed. Those of the restated months
+    are replaced whole, so a seller that has dropped out of one loses it. Only the sellers whose tallies differ get new
+    periods, which means that merging a month twice writes nothing.
     """
-    merged = store.upsert(MONTHS, seller_months.where(F.col(MONTH).isNotNull()), ["seller_id", MONTH])
-    if HISTORY in store:
-        sellers, key = merged.select("seller_id"), ["seller_id", "valid_from"]
-        periods = tier_periods(store.read(MONTHS, only=sellers), thresholds)
-        store.upsert(HISTORY, row_changes(store.read(HISTORY, only=sellers), periods, key), key, deleted=is_deletion())
-    else:
-        store.replace(HISTORY, tier_periods(merged, thresholds))
+    is_restated = (F.col(MONTH) >= (start or date.min)) & (F.col(MONTH) < (end or date.max))
+    given = seller_months.where(is_restated)
+    held = store[MONTHS].where(is_restated) if MONTHS in store else given.limit(0)
+    with temporary(row_changes(held, given, ["seller_id", MONTH]), "months") as changes:
+        store.overwrite(MONTHS, changes.select("seller_id", MONTH), changes.where(~is_deletion()).drop("change_type"))
+        sellers = changes.select("seller_id")
+        store.overwrite(HISTORY, sellers, tier_periods(store.read(MONTHS, sellers), thresholds))
     store.publish()

@@ -6,21 +6,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwatch.models import bootstrap, late_delivery, low_reviews, outlook, segments, seller_effects
+from stallwatch.models import bootstrap, confidence, late_delivery, low_reviews, outlook, segments, seller_effects
 from stallwatch.operators.facts import with_customer_state
 from stallwatch.plans.marketplace import Marketplace
 from stallwatch.reports.distribution import correlation_ranks
 from stallwatch.scratch import output_folder
-from stallwatch.sources.store import Store
+from stallwatch.sources.release import Release
 
 
 def low_review_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every delivery's chance of a low review, given its timing and value. Writes the table ``coefficients``."""
     market = Marketplace.open(spark, data_dir)
     scored, model = low_reviews.score_low_reviews(market.deliveries, market.thresholds)
-    store = Store(spark, output_folder(spark, output_dir))
-    store.replace("coefficients", model.coefficients(spark))
-    store.publish()
+    release = Release(spark, output_folder(spark, output_dir), "model")
+    release.write("coefficients", model.coefficients(spark))
+    release.publish()
     return scored
 
 
@@ -31,11 +31,11 @@ def predict_late_delivery(
     market = Marketplace.open(spark, data_dir)
     orders = with_customer_state(market.deliveries, market.customers)
     predictions, model = late_delivery.predict_lateness(orders, market.stg_sellers, cutoff)
-    store = Store(spark, output_folder(spark, output_dir))
-    store.replace_all(
+    release = Release(spark, output_folder(spark, output_dir), "model")
+    release.write_all(
         {"coefficients": model.coefficients(spark), "quality": late_delivery.prediction_quality(predictions)}
     )
-    store.publish(cutoff=cutoff.isoformat())
+    release.publish(cutoff=cutoff.isoformat())
     return predictions.drop("baseline_probability")
 
 
@@ -59,3 +59,9 @@ def spearman_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame
 def adjusted_seller_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's score with the influence of its categories and its customers' states taken out."""
     return seller_effects.adjusted_scores(Marketplace.open(spark, data_dir).int_order_facts)
+
+
+def tier_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How firmly each rated seller's orders support its tier, which tells clear cases from sampling noise."""
+    market = Marketplace.open(spark, data_dir)
+    return confidence.tier_confidence(market.deliveries, market.thresholds)

@@ -7,14 +7,10 @@ where its lines lie.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwatch.functions.exact import MONEY
-from stallwatch.operators.combine import stack
-from stallwatch.operators.skew import lookup
 
 CATEGORY = "product_category_en"
 
@@ -55,48 +51,19 @@ def seller_subtotals_with_category(by_category: DataFrame) -> DataFrame:
     )
 
 
-def attribute_orders(subtotals: DataFrame) -> DataFrame:
+def attribute_orders(subtotals: DataFrame, *extra_aggregates: Column) -> DataFrame:
     """One row per order: its primary seller's row of ``subtotals``, plus ``total_revenue`` over all its sellers."""
     carried = [name for name in subtotals.columns if name not in ("order_id", "seller_id", "seller_revenue")]
-    winner = F.min(_seller_precedence(carried))
+    winner = F.min(F.struct((-F.col("seller_revenue")).alias("negated_revenue"), "seller_id", *carried))
     return subtotals.groupBy("order_id").agg(
         winner["seller_id"].alias("seller_id"),
         (-winner["negated_revenue"]).alias("seller_revenue"),
         *(winner[name].alias(name) for name in carried),
         F.sum("seller_revenue").cast(MONEY).alias("total_revenue"),
+        *extra_aggregates,
     )
 
 
-def seller_shares(subtotals: DataFrame, orders: DataFrame, orders_are_small: bool = False) -> DataFrame:
-    """Each of ``orders`` once per seller with that seller's subtotal, or once with a null seller if it has no lines.
-
-    Adds ``is_primary``, the order's ``total_revenue`` and its number of ``order_sellers``. If ``orders_are_small`` has
-    been checked, a window finds them on the partitioning that the join needs anyway. Otherwise they are aggregated
-    and looked up, which costs more shuffles but holds for an order of any size. Both ways give the same rows.
-    """
-    per_order = {
-        "_winner": F.min(_seller_precedence()),
-        "total_revenue": F.sum("seller_revenue"),
-        "order_sellers": F.count("*"),
-    }
-    if orders_are_small:
-        in_order = Window.partitionBy("order_id")
-        totalled = subtotals.withColumns({name: value.over(in_order) for name, value in per_order.items()})
-        shares = orders.join(totalled, "order_id", "left")
-    else:
-        totals = subtotals.groupBy("order_id").agg(*(value.alias(name) for name, value in per_order.items()))
-        # Spark cannot split the inner side of an outer join, so orders without lines are added separately.
-        with_lines = lookup(subtotals, totals.join(orders, "order_id"), "order_id")
-        shares = stack([with_lines, orders.join(totals, "order_id", "left_anti")])
-    is_primary = F.col("seller_id").eqNullSafe(F.col("_winner.seller_id"))
-    order_value = F.col("total_revenue").cast(MONEY)
-    return shares.withColumns({"is_primary": is_primary, "total_revenue": order_value}).drop("_winner")
-
-
-def _seller_precedence(carried: Sequence[str] = ()) -> Column:
-    return F.struct((-F.col("seller_revenue")).alias("negated_revenue"), "seller_id", *carried)
-
-
 def _category_precedence() -> list[Column]:
     """Largest value first, then by name, with the null category last."""
     return [-F.col("category_revenue"), F.col(CATEGORY).isNull(), F.col(CATEGORY)]

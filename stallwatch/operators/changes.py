@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.operators.sellers import add_up
+
 INSERTED = "inserted"
 UPDATED = "updated"
 DELETED = "deleted"
@@ -30,27 +32,34 @@ def newer_than(versions: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.where(F.col("held").isNull() | (F.struct(*VERSION) > F.col("held"))).drop("held")
 
 
-def signed_versions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Old versions with a ``sign`` of -1 and new ones with +1, so that one pass can tally both."""
-    return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+def net_change(before: DataFrame, after: DataFrame, key: Sequence[str], tallies: Sequence[str]) -> DataFrame:
+    """What new versions of some rows add to each key's tallies, less what the old ones had added."""
+    return add_up(after.unionByName(before.withColumns({name: -F.col(name) for name in tallies})), key, tallies)
 
 
-def net_change(by_sign: DataFrame, key: Sequence[str], tallies: Sequence[str]) -> DataFrame:
-    """What the new versions add to each key's tallies, less what the old ones had added."""
-    types = dict(by_sign.dtypes)
-    return by_sign.groupBy(*key).agg(
-        *(F.sum(F.col("sign") * F.col(name)).cast(types[name]).alias(name) for name in tallies)
-    )
+def paired_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys whose row is new, differs or has vanished, with a ``change_type`` and the ``old`` and ``new`` values."""
+    return _paired(before, after, key, "full").where(F.col("change_type") != UNCHANGED)
 
 
 def row_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that are new or differ, and the keys that vanished, with a ``change_type``. Keys must not be null."""
-    values = F.struct(*(name for name in after.columns if name not in key))
-    old, new = F.col("old"), F.col("new")
-    paired = before.select(*key, values.alias("old")).join(after.select(*key, values.alias("new")), list(key), "full")
-    change_type = F.when(old.isNull(), INSERTED).when(new.isNull(), DELETED).otherwise(UPDATED)
-    return paired.where(~old.eqNullSafe(new)).select(*key, "new.*", change_type.alias("change_type"))
+    """:func:`paired_changes` in the shape of the new rows. A row that has vanished keeps only its key."""
+    return paired_changes(before, after, key).select(*key, "new.*", "change_type")
+
+
+def with_change_type(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows of ``after``, each marked as inserted, updated or unchanged."""
+    return _paired(before, after, key, "right").select(*key, "new.*", "change_type")
 
 
 def is_deletion() -> Column:
     return F.col("change_type") == DELETED
+
+
+def _paired(before: DataFrame, after: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Keys are joined as structs, in which null equals null."""
+    keys, values = F.struct(*key).alias("key"), F.struct(*(name for name in after.columns if name not in key))
+    paired = before.select(keys, values.alias("old")).join(after.select(keys, values.alias("new")), "key", how)
+    old, new = F.col("old"), F.col("new")
+    change = F.when(old.isNull(), INSERTED).when(new.isNull(), DELETED).when(old != new, UPDATED).otherwise(UNCHANGED)
+    return paired.select("key.*", change.alias("change_type"), "old", "new")

@@ -5,8 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in columns)).limit(0)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -11,6 +11,10 @@ from stallwatch.functions.exact import MONEY_TOTAL, or_zero
 from stallwatch.operators.skew import lookup
 from stallwatch.scratch import materialize
 
+# Slices are dealt to tasks by hash, so it takes several for each to even out the load.
+_SLICES_PER_PARTITION = 8
+_MAX_SEARCH_STEPS = 14
+
 
 def with_standings(
     rows: DataFrame, order_by: Sequence[Column], tie_break: str, amount: str, within: Sequence[str] = ()
@@ -25,26 +29,39 @@ def with_standings(
     Returns:
         ``rows`` plus ``rank`` (ties share it and leave gaps), ``running_total``, ``group_rows`` and ``group_total``.
 
-    A plain window would send a whole group to one task. Here the rows are range-partitioned into slices, which cuts
-    through large groups and long ties alike. Each slice is ranked by itself, then shifted by what precedes it.
-    Range bounds are drawn anew by every execution, so the slices are computed at once and written.
+    A plain window would send a whole group to one task. Here the rows are cut into slices of the order, through large
+    groups and long ties alike. Each slice is ranked by itself, then shifted by what precedes it. The cuts depend on the
+    rows alone, so the result is an ordinary lazy plan. All its branches need the whole row, which lets Spark compute
+    what lies below the last shuffle of ``rows`` once for all of them.
     """
-    keyed = rows.withColumn("_key", F.struct(*(key.alias(f"key{index}") for index, key in enumerate(order_by))))
-    sliced = keyed.repartitionByRange(*within, *order_by, tie_break).withColumn("_slice", F.spark_partition_id())
+    key = F.struct(*(key.alias(f"key{index}") for index, key in enumerate(order_by))).alias("_key")
+    others = [name for name in rows.columns if name not in (*within, tie_break)]
+    sliced = _sliced(rows.select(F.struct(*within, key, tie_break, *others).alias("_place")))
 
     in_slice = Window.partitionBy("_slice", *within)
-    one_by_one = in_slice.orderBy(*order_by, tie_break)
-    local = sliced.select(
-        "*",
-        F.sum(amount).over(_so_far(one_by_one)).cast(MONEY_TOTAL).alias("running_total"),
-        F.sum(amount).over(_whole(one_by_one)).cast(MONEY_TOTAL).alias("group_total"),
-        F.count("*").over(_whole(one_by_one)).alias("group_rows"),
-        F.rank().over(in_slice.orderBy(*order_by)).cast("bigint").alias("rank"),
+    one_by_one = in_slice.orderBy("_key", tie_break)
+    local = sliced.select("_slice", "_place.*").withColumns(
+        {
+            "running_total": F.sum(amount).over(_so_far(one_by_one)).cast(MONEY_TOTAL),
+            "group_total": F.sum(amount).over(_whole(one_by_one)).cast(MONEY_TOTAL),
+            "group_rows": F.count("*").over(_whole(one_by_one)),
+            "rank": F.rank().over(in_slice.orderBy("_key")).cast("bigint"),
+        }
     )
-    standings = materialize(local, "slices")
-    if not standings.where(F.col("_slice") > 0).isEmpty():
-        standings = _shifted(standings, within)
-    return standings.select(*rows.columns, "rank", "running_total", "group_rows", "group_total")
+    return _shifted(local, within).select(*rows.columns, "rank", "running_total", "group_rows", "group_total")
+
+
+def _sliced(places: DataFrame) -> DataFrame:
+    """Number each ``_place`` by a binary search among cuts, which are the places with the lowest hashes."""
+    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = min((_SLICES_PER_PARTITION * partitions).bit_length() - 1, _MAX_SEARCH_STEPS)
+    cuts = places.orderBy(F.xxhash64("_place"), "_place").limit(2**steps - 1)
+    cuts = cuts.agg(F.sort_array(F.collect_list("_place"))).scalar()
+    sliced = places.select("_place", cuts.alias("_cuts"), F.lit(0).alias("_slice"))
+    for stride in (2**step for step in reversed(range(steps))):
+        is_beyond = F.get("_cuts", F.col("_slice") + stride - 1) < F.col("_place")
+        sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(is_beyond, stride).otherwise(0))
+    return sliced.drop("_cuts")
 
 
 def _shifted(local: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -112,3 +129,21 @@ def with_dense_ranks(rows: DataFrame, ranks: Mapping[str, str], within: Sequence
         values = rows.select(*within, column).distinct().withColumn(rank, place.cast("bigint"))
         ranked = lookup(ranked, values if within else F.broadcast(values), [*within, column])
     return ranked
+
+
+def with_running_sums(
+    rows: DataFrame, within: str, block: Column, order_by: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """Replace non-null ``amounts`` by their sums so far in each group, the rows that tie in ``order_by`` included.
+
+    ``block``, such as the day of a timestamp, must never fall as the order goes on. A window then holds one block of
+    one group, or one row for each of a group's blocks, so a group with a large share of all rows needs no single task.
+    """
+    blocked = rows.withColumn("_block", block)
+    earlier = Window.partitionBy(within).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = blocked.groupBy(within, "_block").agg(*(F.sum(name).alias(name) for name in amounts))
+    before = F.struct(*(or_zero(F.sum(name).over(earlier)).alias(name) for name in amounts)).alias("_before")
+    shifted = lookup(blocked, totals.select(within, "_block", before), [within, "_block"])
+    in_block = Window.partitionBy(within, "_block").orderBy(*order_by)
+    sums = {name: F.col("_before")[name] + F.sum(name).over(in_block) for name in amounts}
+    return shifted.withColumns(sums).drop("_block", "_before")

@@ -7,25 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwatch.functions.delivery import CANCELED, has_status, is_delivered
+from stallwatch.functions.delivery import CANCELED, has_status
 from stallwatch.functions.exact import rate
 from stallwatch.functions.performance import TALLIES, Performance
 from stallwatch.functions.tiers import Thresholds, tier_of_metrics
+from stallwatch.operators.combine import stack
 
 SELLER_TALLIES = ("all_orders", "cancelled_orders", *TALLIES)
 
 
-def tally_shares(shares: DataFrame, thresholds: Thresholds, by: Sequence[str] = ()) -> DataFrame:
-    """The :data:`SELLER_TALLIES` of each seller, optionally split by further columns.
+def tally_sellers(parts: DataFrame, deliveries: DataFrame, thresholds: Thresholds, by: Sequence[str] = ()) -> DataFrame:
+    """The :data:`SELLER_TALLIES` of each seller, optionally split by further columns, which are null where absent.
 
-    Volume and cancellations cover every order that the seller has a line in, whatever its status. Performance covers
-    only the delivered orders in which it is the primary seller.
+    Volume and cancellations cover the seller's ``parts``: one row for every order of any status that it has a line in.
+    Performance covers only the ``deliveries`` in which it is the primary seller; those without one form a null seller.
     """
-    performance = Performance.of_orders(thresholds, where=F.col("is_primary") & is_delivered())
-    return shares.groupBy("seller_id", *by).agg(
-        F.count("*").alias("all_orders"),
-        F.count_if(has_status(CANCELED)).alias("cancelled_orders"),
-        *performance.tallies(),
+    rows = stack([parts.withColumn("is_part", F.lit(True)), deliveries.withColumn("is_part", F.lit(False))])
+    return rows.groupBy("seller_id", *by).agg(
+        F.count_if("is_part").alias("all_orders"),
+        F.count_if(F.col("is_part") & has_status(CANCELED)).alias("cancelled_orders"),
+        *Performance.of_orders(thresholds, where=~F.col("is_part")).tallies(),
     )
 
 

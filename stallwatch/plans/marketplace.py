@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stallwatch.concurrency import for_each_name
-from stallwatch.functions.delivery import DELIVERED_AT, is_delivered, purchase_month
 from stallwatch.functions.tiers import DEFAULT_THRESHOLDS, Thresholds
 from stallwatch.operators import attribution, facts, marts, sellers, staging
-from stallwatch.operators.skew import is_evenly_spread, lookup
 from stallwatch.scratch import materialize
-from stallwatch.sources.bucketing import is_bucketed_by_order
 from stallwatch.sources.schemas import RAW_TABLES
 from stallwatch.sources.tables import LazyTables, read_tables
 
@@ -39,7 +33,7 @@ class Marketplace:
             builds on them instead of on the raw tables.
     """
 
-    def __init__(self, raw: Mapping[str, DataFrame], thresholds: Thresholds = DEFAULT_THRESHOLDS, **known: object):
+    def __init__(self, raw: Mapping[str, DataFrame], thresholds: Thresholds = DEFAULT_THRESHOLDS, **known: DataFrame):
         unknown = [name for name in known if not isinstance(getattr(Marketplace, name, None), cached_property)]
         if unknown:
             raise ValueError(f"not part of the model: {', '.join(unknown)}")
@@ -57,65 +51,45 @@ class Marketplace:
         cls, spark: SparkSession, database: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
     ) -> Marketplace:
         """The marketplace over the tables of a database. Lines that are bucketed by order are used as they lie."""
-        market = cls(LazyTables(RAW_TABLES, lambda name: spark.table(f"{database}.{name}")), thresholds)
-        if is_bucketed_by_order(spark, f"{database}.order_items"):
-            return market.using(orders_are_small=True, lines=market.stg_order_items)
-        return market
+        return cls(LazyTables(RAW_TABLES, lambda name: spark.table(f"{database}.{name}")), thresholds)
 
     def relation(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        return self.raw[name] if name in RAW_TABLES else getattr(self, name)
 
-    def register_views(self) -> None:
-        """Make the eleven relations queryable by name from SQL, replacing earlier views of the same names.
+    def register_views(self, names: Iterable[str] = RELATIONS) -> None:
+        """Make relations or raw tables queryable by name from SQL, replacing earlier views of the same names.
 
-        The seller metrics, on which three marts stand, are computed once, now.
+        Nothing is computed or written: a statement pays only for the views that it reads.
         """
-        market = self.sharing("int_seller_metrics")
-        spark = market.int_seller_metrics.sparkSession
-        for name, relation in for_each_name(spark, RELATIONS, market.relation).items():
-            relation.createOrReplaceTempView(name)
+        for name in names:
+            self.relation(name).createOrReplaceTempView(name)
 
     # Variants of the marketplace
 
-    def using(self, **known: object) -> Marketplace:
-        """The same marketplace, built on these ready relations. A finished check of order sizes carries over."""
-        checked = {"orders_are_small": self.orders_are_small} if "orders_are_small" in vars(self) else {}
-        return Marketplace(self.raw, self.thresholds, **(self._known | checked | known))
+    def using(self, **known: DataFrame) -> Marketplace:
+        """The same marketplace, built on these ready relations."""
+        return Marketplace(self.raw, self.thresholds, **(self._known | known))
 
     def sharing(self, name: str) -> Marketplace:
         """The same marketplace with one relation computed now, for callers that go on to use it several times."""
         return self.using(**{name: materialize(self.relation(name), name)})
 
     def sharing_attribution(self) -> Marketplace:
-        """The same marketplace with lines, orders and reviews joined now, for callers of both facts and metrics."""
-        for_facts = [name for name in facts.FACT_COLUMNS if name != "customer_state"]
-        kept = [*for_facts, "customer_id", "order_status", DELIVERED_AT, "is_primary"]
-        shares = materialize(self.shares_of(self.categorised_subtotals).select(*kept), "shares")
-        deliveries = shares.where(F.col("is_primary") & is_delivered())
-        return self.using(
-            int_order_facts=facts.order_facts(deliveries, self.customers),
-            seller_tallies=sellers.tally_shares(sellers.sold(shares), self.thresholds),
-        )
+        """The same marketplace with the lines summed up now, for callers of both facts and metrics."""
+        subtotals = materialize(self.categorised_subtotals, "subtotals")
+        return self.using(categorised_subtotals=subtotals, subtotals=subtotals.drop(attribution.CATEGORY))
 
     def split_by(self, column: str) -> tuple[Marketplace, DataFrame]:
-        """Tally by seller and by an order's month or category now, for callers that need both that and the metrics.
+        """Tally by seller and by a delivery's month or category now, for callers that need that and the metrics.
 
         Returns the marketplace whose seller layers add up those tallies, and the tallies themselves, in which orders
         without lines have a null seller.
         """
-        shares = self.shares_of(self.categorised_subtotals if column == attribution.CATEGORY else self.subtotals)
-        split = materialize(sellers.tally_shares(shares, self.thresholds, by=[column]), "split-tallies")
+        deliveries = self.categorised_deliveries if column == attribution.CATEGORY else self.deliveries
+        split = materialize(sellers.tally_sellers(self.order_parts, deliveries, self.thresholds, [column]), "tallies")
         overall = sellers.add_up(sellers.sold(split), ["seller_id"], sellers.SELLER_TALLIES)
         return self.using(seller_tallies=overall), split
 
-    def for_orders(self, orders: DataFrame) -> Marketplace:
-        """The marketplace of just these orders, for incremental work.
-
-        Lines, reviews and customers are cut down to those of the orders. Spark broadcasts the ids if it finds
-        ``orders`` small, so the large tables are scanned but not shuffled; otherwise it joins as usual.
-        """
-        return _OrderBatch(self, orders)
-
     # Staging
 
     @cached_property
@@ -144,44 +118,30 @@ class Marketplace:
 
     # Lines and their attribution
 
-    @cached_property
-    def orders_are_small(self) -> bool:
-        """Whether all lines of an order may meet in one task. It picks between plans and never changes a result."""
-        return is_evenly_spread(self.stg_order_items, "order_id")
-
-    @cached_property
-    def lines(self) -> DataFrame:
-        """The staged lines, arranged for grouping by order."""
-        return self._grouped_by_order(self.stg_order_items)
-
     @cached_property
     def subtotals(self) -> DataFrame:
         """Value per order and seller."""
-        return attribution.seller_subtotals(self.lines)
+        return attribution.seller_subtotals(self.stg_order_items)
 
     @cached_property
     def category_subtotals(self) -> DataFrame:
         """Value per order, seller and category."""
-        categorised = attribution.categorise_lines(self.stg_order_items, self.stg_products)
-        return attribution.category_subtotals(self._grouped_by_order(categorised))
+        return attribution.category_subtotals(attribution.categorise_lines(self.stg_order_items, self.stg_products))
 
     @cached_property
     def categorised_subtotals(self) -> DataFrame:
         """Value per order and seller, with the seller's top category in the order."""
         return attribution.seller_subtotals_with_category(self.category_subtotals)
 
-    def shares_of(self, subtotals: DataFrame) -> DataFrame:
-        """Each seller's part in each listed order of any status, with how the order went."""
-        orders = self.raw["market_orders"].withColumn("order_year_month", purchase_month())
-        outcomes = facts.with_outcomes(orders, self.stg_reviews)
-        return attribution.seller_shares(subtotals, outcomes, self.orders_are_small)
-
-    def _grouped_by_order(self, lines: DataFrame) -> DataFrame:
-        """One shuffle by order serves every later aggregate and join on it, but only small orders can afford that.
+    @cached_property
+    def order_parts(self) -> DataFrame:
+        """:attr:`subtotals` with the columns of their orders, whatever the status. Unlisted orders are left out."""
+        return self.subtotals.join(self.raw["market_orders"], "order_id")
 
-        Otherwise each aggregate shuffles for itself, after combining on the map side.
-        """
-        return lines.repartition("order_id") if self.orders_are_small else lines
+    @cached_property
+    def attributed_orders(self) -> DataFrame:
+        """The listed orders of any status that have a line, with their primary seller and value."""
+        return self.raw["market_orders"].join(attribution.attribute_orders(self.subtotals), "order_id")
 
     # Order facts, from narrow to complete. The first three also keep the columns of `stg_orders`.
 
@@ -213,12 +173,21 @@ class Marketplace:
     @cached_property
     def seller_tallies(self) -> DataFrame:
         """The exact counts and sums behind :attr:`int_seller_metrics`."""
-        return sellers.tally_shares(sellers.sold(self.shares_of(self.subtotals)), self.thresholds)
+        deliveries = sellers.sold(self.stored_facts_or("deliveries"))
+        return sellers.tally_sellers(self.order_parts, deliveries, self.thresholds)
 
     @cached_property
     def int_seller_metrics(self) -> DataFrame:
         return sellers.seller_metrics(self.seller_tallies)
 
+    @cached_property
+    def delivering_sellers(self) -> DataFrame:
+        """Deliveries, late rate and score of at least the sellers that have any; other orders go uncounted."""
+        if self._known.keys() & {"seller_tallies", "int_seller_metrics"}:
+            return self.int_seller_metrics
+        deliveries = sellers.sold(self.stored_facts_or("deliveries"))
+        return sellers.with_rates(sellers.tally_facts(deliveries, self.thresholds))
+
     @cached_property
     def tiered_sellers(self) -> DataFrame:
         """The scorecard without the shares and ranks that need a sort of all sellers."""
@@ -245,29 +214,4 @@ class Marketplace:
 
     @cached_property
     def mart_seller_correlation(self) -> DataFrame:
-        return marts.seller_correlation(self.int_seller_metrics, self.thresholds)
-
-
-class _OrderBatch(Marketplace):
-    """See :meth:`Marketplace.for_orders`."""
-
-    def __init__(self, whole: Marketplace, orders: DataFrame):
-        raw = ChainMap({"market_orders": orders}, whole.raw)
-        super().__init__(raw, whole.thresholds, orders_are_small=whole.orders_are_small)
-        self._whole, self._ids = whole, orders.select("order_id")
-
-    @cached_property
-    def stg_order_items(self) -> DataFrame:
-        if self.orders_are_small:
-            return self._whole.stg_order_items.join(self._ids, "order_id", "left_semi")
-        return lookup(self._whole.stg_order_items, self._ids, "order_id", "left_semi")
-
-    @cached_property
-    def stg_reviews(self) -> DataFrame:
-        """Spark moves this join below the aggregate if it broadcasts, and else lets the aggregate thin hot orders."""
-        return self._whole.stg_reviews.join(self._ids, "order_id", "left_semi")
-
-    @cached_property
-    def customers(self) -> DataFrame:
-        buyers = self.raw["market_orders"].select("customer_id").distinct()
-        return self._whole.customers.join(buyers, "customer_id", "left_semi")
+        return marts.seller_correlation(self.delivering_sellers, self.thresholds)

@@ -15,6 +15,34 @@ from stallwatch.scratch import materialize
 from stallwatch.sources.schemas import RAW_TABLES
 from stallwatch.sources.tables import read_tables
 
+# Accounts for every order, delivered or not, by status and by the tier of its primary seller.
+ORDERS_BY_STATUS_AND_TIER = """
+WITH subtotals AS (
+    SELECT order_id, seller_id, sum(total_item_revenue) AS value FROM stg_order_items GROUP BY ALL
+), attributed AS (
+    SELECT order_id, min(struct(-value, seller_id)).seller_id AS seller_id, sum(value) AS value
+    FROM subtotals
+    GROUP BY order_id
+), payments AS (
+    SELECT order_id, sum(payment_value) AS paid FROM order_payments GROUP BY ALL
+)
+SELECT
+    order_status,
+    risk_tier,
+    count(*) AS order_count,
+    count(is_fact) AS fact_orders,
+    count(DISTINCT customers.customer_id) AS listed_customers,
+    CAST(coalesce(sum(value), 0) AS DECIMAL(18, 2)) AS order_value,
+    CAST(coalesce(sum(paid), 0) AS DECIMAL(18, 2)) AS paid
+FROM market_orders
+LEFT JOIN attributed USING (order_id)
+LEFT JOIN payments USING (order_id)
+LEFT JOIN (SELECT order_id, true AS is_fact FROM int_order_facts) USING (order_id)
+LEFT JOIN customers USING (customer_id)
+LEFT JOIN mart_seller_risk USING (seller_id)
+GROUP BY order_status, risk_tier
+"""
+
 
 def source_raw_tables(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
     """The eight raw tables as the model finds them under their fixed schemas: rows and columns."""
@@ -182,3 +210,15 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(
         spark.sql(describe, {"view": name, "columns": ",".join(spark.table(name).columns)}) for name in RELATIONS
     )
+
+
+def sql_over_raw_tables(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = ORDERS_BY_STATUS_AND_TIER,
+    thresholds: tiers.Thresholds = tiers.DEFAULT_THRESHOLDS,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Answer a statement over the eight raw tables and the eleven relations; by default, an account of all orders."""
+    Marketplace.open(spark, data_dir, thresholds, file_format).register_views([*RAW_TABLES, *RELATIONS])
+    return spark.sql(statement)

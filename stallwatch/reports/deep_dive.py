@@ -14,22 +14,23 @@ from stallwatch.operators.combine import stack
 from stallwatch.operators.staging import UNKNOWN_CATEGORY
 
 
-def risk_scatter(tiered_sellers: DataFrame, facts: DataFrame) -> DataFrame:
-    """Lateness, score and value of every rated seller, for each choice of the category slicer."""
+def risk_scatter(tiered_sellers: DataFrame, facts: DataFrame, category: str | None = None) -> DataFrame:
+    """Lateness, score and value of every rated seller, for one choice of the category slicer or for each."""
     rated = tiered_sellers.where(F.col("risk_tier") != WATCH)
     points = rated.select("seller_id", "risk_tier", "late_delivery_rate", "avg_review_score", "total_revenue")
-    return _per_slicer_choice(points, facts)
+    return _per_slicer_choice(points, facts, category)
 
 
-def high_risk_sellers(scorecard: DataFrame, facts: DataFrame) -> DataFrame:
-    """The scorecard rows of the HIGH sellers, for each choice of the category slicer."""
-    return _per_slicer_choice(scorecard.where(is_high_risk()), facts)
+def high_risk_sellers(scorecard: DataFrame, facts: DataFrame, category: str | None = None) -> DataFrame:
+    """The scorecard rows of the HIGH sellers, for one choice of the category slicer or for each."""
+    return _per_slicer_choice(scorecard.where(is_high_risk()), facts, category)
 
 
-def _per_slicer_choice(sellers: DataFrame, facts: DataFrame) -> DataFrame:
+def _per_slicer_choice(sellers: DataFrame, facts: DataFrame, category: str | None) -> DataFrame:
     """Each seller once per category in which it has a fact, and once under a null ``category_en`` for "no filter"."""
     categories = facts.select(F.col(CATEGORY).alias("category_en"), "seller_id").dropna().distinct()
-    return stack([categories.join(sellers, "seller_id"), sellers]).select("category_en", *sellers.columns)
+    choices = stack([categories.join(sellers, "seller_id"), sellers]).select("category_en", *sellers.columns)
+    return choices if category is None else choices.where(F.col("category_en") == category)
 
 
 def category_tier_heatmap(category_risk: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from stallwatch.functions.exact import MONEY_TOTAL, money_sum, or_zero, percent, quotient
 from stallwatch.functions.performance import Performance
-from stallwatch.functions.tiers import is_high_risk, revenue_at_risk
+from stallwatch.functions.tiers import Thresholds, is_high_risk, revenue_at_risk
 from stallwatch.operators.combine import side_by_side
 
 
@@ -33,16 +33,28 @@ def platform_kpis(tallies: DataFrame, tiered_sellers: DataFrame, period: Period
     """
     if period:
         tallies = tallies.where(F.col("order_year_month").between(*period))
+    return side_by_side(tallies.agg(*_trade_figures()), tiered_sellers.agg(*_risk_figures()))
+
+
+def all_time_kpis(seller_tallies: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """:func:`platform_kpis` without a period, in one aggregate over seller tallies that include the null seller."""
+    tier = F.when(F.col("seller_id").isNotNull(), Performance.of_row().tier(thresholds))
+    return seller_tallies.withColumn("risk_tier", tier).agg(*_trade_figures(), *_risk_figures())
+
+
+def _trade_figures() -> list[Column]:
     performance = Performance.summed()
-    trade = tallies.agg(performance.total_revenue.alias("gmv"), *performance.columns("avg_review_score", "on_time_pct"))
-    # Every order with a value has a seller, so the sellers' revenue adds up to all-time value.
-    risk = tiered_sellers.agg(
-        F.count("*").alias("sellers"),
+    return [performance.total_revenue.alias("gmv"), *performance.columns("avg_review_score", "on_time_pct")]
+
+
+def _risk_figures() -> list[Column]:
+    """Every order with a value has a seller, so the sellers' revenue adds up to all-time value."""
+    return [
+        F.count("seller_id").alias("sellers"),
         F.count_if(is_high_risk()).alias("high_risk_sellers"),
         money_sum(revenue_at_risk()).alias("value_at_risk"),
         percent(money_sum(revenue_at_risk()), money_sum("total_revenue")).alias("value_at_risk_pct"),
-    )
-    return side_by_side(trade, risk)
+    ]
 
 
 def value_by_risk_tier(tiered_sellers: DataFrame) -> DataFrame:

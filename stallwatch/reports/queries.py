@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stallwatch.operators.attribution import CATEGORY
+from stallwatch.operators.sellers import tally_sellers
 from stallwatch.plans.marketplace import Marketplace
 from stallwatch.reports import deep_dive, distribution, health
 
@@ -19,8 +19,12 @@ def platform_kpis_for_period(
     spark: SparkSession, data_dir: str, period: health.Period | None = health.DEFAULT_PERIOD
 ) -> DataFrame:
     """The headline figures for a range of purchase months, which the cumulative risk figures ignore."""
-    market, monthly = Marketplace.open(spark, data_dir).split_by("order_year_month")
-    return health.platform_kpis(monthly, market.tiered_sellers, period)
+    market = Marketplace.open(spark, data_dir)
+    if period:
+        market, monthly = market.split_by("order_year_month")
+        return health.platform_kpis(monthly, market.tiered_sellers, period)
+    tallies = tally_sellers(market.order_parts, market.deliveries, market.thresholds)
+    return health.all_time_kpis(tallies, market.thresholds)
 
 
 def value_by_risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,16 +83,16 @@ def spearman_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.spearman_correlation(correlation_ranks(spark, data_dir))
 
 
-def risk_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of the lateness-against-score chart, unfiltered and for each category."""
+def risk_scatter(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
+    """The points of the lateness-against-score chart, unfiltered and for each category, or for just one."""
     market, by_category = Marketplace.open(spark, data_dir).split_by(CATEGORY)
-    return deep_dive.risk_scatter(market.tiered_sellers, by_category.where(F.col("delivered_orders") > 0))
+    return deep_dive.risk_scatter(market.tiered_sellers, by_category.where("delivered_orders > 0"), category)
 
 
-def high_risk_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sellers to review for delisting, unfiltered and for each category."""
+def high_risk_sellers(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
+    """The sellers to review for delisting, unfiltered and for each category, or for just one."""
     market, by_category = Marketplace.open(spark, data_dir).split_by(CATEGORY)
-    return deep_dive.high_risk_sellers(market.mart_seller_risk, by_category.where(F.col("delivered_orders") > 0))
+    return deep_dive.high_risk_sellers(market.mart_seller_risk, by_category.where("delivered_orders > 0"), category)
 
 
 def category_tier_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

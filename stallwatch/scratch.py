@@ -16,6 +16,8 @@ from stallwatch.folders import DisposableFolder, Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may fall back on this machine's temporary folder."""
@@ -42,15 +44,31 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def temporary(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but frees the space on leaving the block, as long-running jobs must."""
+def temporary(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), reader: SparkSession | None = None
+) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but frees the space on leaving the block, as long-running jobs must.
+
+    The result belongs to the session ``reader``, if that is to be another than the one of ``rows``.
+    """
     folder = scratch_folder(rows.sparkSession, label)
     try:
-        yield _write_and_read(rows, folder, partition_by)
+        yield _write_and_read(rows, folder, partition_by, reader)
     finally:
         folder.discard()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a query's shuffle files as soon as it ends. Otherwise they stay until some garbage collection."""
+    earlier = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, earlier)
+
+
 class Successive:
     """Materializes the states of an iteration. Each may be computed from the one before, whose space it then frees."""
 
@@ -66,7 +84,9 @@ class Successive:
         return written
 
 
-def _write_and_read(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
+def _write_and_read(
+    rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), reader: SparkSession | None = None
+) -> DataFrame:
     path = folder.path_of("rows")
     rows.write.parquet(path, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

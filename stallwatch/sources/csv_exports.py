@@ -1,77 +1,135 @@
-"""Finding the CSV exports in a folder.
+"""The CSV exports in a folder.
 
 The folder holds either an archive, ``landing_files.parquet``, or CSV files whose path below it starts with their
 table's name, such as ``sellers.csv``, ``order_items_0042.csv.gz`` or ``order_items/2018-03.csv``.
+
+Files of every size go through Spark's CSV reader. Since fields may hold line breaks, each file is the work of one task,
+which streams it and never holds more than a record. That reader drops NUL characters inside quotes.
 """
 
 from __future__ import annotations
 
+import csv
+import re
+from typing import NamedTuple
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwatch.concurrency import for_each_name
 from stallwatch.folders import Folder
-from stallwatch.sources.csv_records import records_of_files, records_of_lines
+from stallwatch.operators.combine import stack
+from stallwatch.sources.csv_records import join_fields, records_of_texts
 from stallwatch.sources.schemas import RAW_TABLES
-from stallwatch.sources.tables import read_tables
-
-# A file up to this size is read whole by one task. A larger one is split over many, at the price of shuffling it.
-LARGE_FILE_BYTES = 64 << 20
+from stallwatch.sources.tables import file_versions, list_tables, read_tables, stream_reader, watch_table
 
-_ARCHIVE = "landing_files.parquet"
+_ARCHIVE = "landing_files"
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz}"}
-
-
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """One row of ``file_name``, ``target_table`` and ``file_text`` per export."""
-    folder = Folder(spark, path)
-    if folder.has(_ARCHIVE):
-        return read_tables(spark, path)["landing_files"]
-    return _as_exports(spark.read.text(path, wholetext=True, **_CSV_FILES), folder)
-
-
-def watch_exports(spark: SparkSession, path: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
-    """:func:`read_exports` as a stream of the CSV files that arrive in a folder."""
-    # By default Spark ignores a file whose timestamp is a week older than the newest, as a copied export's can be.
-    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
-    return _as_exports(reader.text(path, wholetext=True, **_CSV_FILES), Folder(spark, path))
-
-
-def read_export_records(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """The records of all exports in a folder, whatever the size of its files."""
-    folder = Folder(spark, path)
-    if folder.has(_ARCHIVE):
-        return records_of_files(read_exports(spark, path))
-
-    is_large = F.col("_metadata.file_size") > large_file_bytes
-    small_files = spark.read.text(path, wholetext=True, **_CSV_FILES).where(~is_large)
-    records = records_of_files(_as_exports(small_files, folder))
-    large_files = spark.read.text(path, lineSep="\n", **_CSV_FILES).where(is_large)
-    if large_files.isEmpty():
-        return records
-    lines = large_files.select(
-        *_origin(folder),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
-    return records.unionByName(records_of_lines(lines))
-
-
-def fingerprint_exports(spark: SparkSession, path: str) -> str:
-    """A text that changes when an export is added, removed or rewritten. It takes the listing, not the content."""
-    folder, reader = Folder(spark, path), spark.read.format("binaryFile")
-    listing = reader.load(folder.path_of(_ARCHIVE)) if folder.has(_ARCHIVE) else reader.load(path, **_CSV_FILES)
-    files, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{files} files, digest {digest}"
-
-
-def _as_exports(texts: DataFrame, folder: Folder) -> DataFrame:
-    return texts.select(*_origin(folder), F.col("value").alias("file_text"))
-
-
-def _origin(folder: Folder) -> list[Column]:
-    """The path of a row's file below the folder, and the table it names, or '' for none."""
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    prefix = f"{folder.absolute_path()}/"
-    name = F.substr(path, F.instr(path, prefix) + len(prefix))
-    return [name.alias("file_name"), F.regexp_extract(name, f"^({'|'.join(RAW_TABLES)})", 1).alias("target_table")]
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
+# Left to detect CRLF, the reader would also rewrite it inside quotes. It therefore splits at LF, and a CR is cut off.
+_DIALECT = {"multiLine": "true", "escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "misshapen"}
+
+
+class _Layout(NamedTuple):
+    """Files that begin alike. ``starts_blank`` tells that a line with only a CR comes before their header."""
+
+    header: list[str]
+    starts_blank: bool
+    paths: list[str]
+
+
+class Exports:
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._is_archive = self._folder.has(f"{_ARCHIVE}.parquet")
+
+    def files(self) -> DataFrame:
+        """One row per export: its ``file_name``, its ``target_table``, and what :meth:`records` needs to read it."""
+        if self._is_archive:
+            return read_tables(self._spark, self._folder.path)[_ARCHIVE]
+        return self._listing().select(*self._origin(), "_metadata.file_path")
+
+    def watch(self) -> DataFrame:
+        """:meth:`files` as a stream of those that arrive."""
+        if self._is_archive:
+            return watch_table(self._spark, self._folder.path, _ARCHIVE)
+        listing = stream_reader(self._spark).load(self._folder.path, "binaryFile", _LISTING, **_CSV_FILES)
+        return listing.select(*self._origin(), "_metadata.file_path")
+
+    def versions(self) -> DataFrame:
+        """The :func:`~stallwatch.sources.tables.file_versions` of the CSV files, or of the archive."""
+        if self._is_archive:
+            return list_tables(self._spark, self._folder.path, [_ARCHIVE])
+        return file_versions(self._listing())
+
+    def records(self, files: DataFrame) -> DataFrame:
+        """The records of some of the :meth:`files`, as :mod:`~stallwatch.sources.csv_records` describes them."""
+        if self._is_archive:
+            return records_of_texts(files)
+        layouts = self._layouts([row.file_path for row in files.select("file_path").collect()])
+        headers = self._spark.createDataFrame(
+            [(path, own.header) for own in layouts for path in own.paths], "file_path string, header array<string>"
+        )
+        first_records = files.join(headers, "file_path", "left").withColumns(
+            {"record_number": F.lit(0), "fields": F.col("header"), "record_text": join_fields(F.col("header"))}
+        )
+        return stack([first_records.drop("file_path"), *map(self._further_records, layouts)])
+
+    def _layouts(self, paths: list[str]) -> list[_Layout]:
+        """Spark applies one schema to all files of a read, so files are sorted by a hash of their header line."""
+        line = F.col("value")
+        lines = self._spark.read.text(list(map(_literal, paths)), lineSep="\n")
+        lines = lines.where((F.col("_metadata.file_block_start") == 0) & (line != "")).select(
+            "_metadata.file_path", line, F.monotonically_increasing_id().alias("position")
+        )
+        beginnings = lines.groupBy("file_path").agg(
+            F.min_by(F.xxhash64(line), F.when(line != "\r", F.col("position"))), F.min_by(line == "\r", "position")
+        )
+        groups: dict[tuple[int, bool], list[str]] = {}
+        for path, header_hash, starts_blank in beginnings.collect():
+            if header_hash is not None:
+                groups.setdefault((header_hash, starts_blank), []).append(path)
+        headers = for_each_name(self._spark, [own[0] for own in groups.values()], self._header)
+        return [_Layout(headers[own[0]], starts_blank, own) for (_, starts_blank), own in groups.items()]
+
+    def _header(self, path: str) -> list[str]:
+        [name], text = self._rows([path], width=1, header=False).first()
+        return [name or ""] if text is None else next(csv.reader([text.lstrip("\ufeff\n")]))
+
+    def _further_records(self, layout: _Layout) -> DataFrame:
+        rows, header = self._rows(layout.paths, len(layout.header), header=True), F.lit(layout.header)
+        if layout.starts_blank:
+            rows = rows.where(join_fields(F.col("fields")) != join_fields(header))
+        return rows.select(
+            *self._origin(),
+            header.alias("header"),
+            (F.monotonically_increasing_id() + 1).alias("record_number"),
+            F.when(F.col("misshapen").isNull(), F.col("fields")).alias("fields"),
+            F.coalesce(F.btrim("misshapen", F.lit("\r\n")), join_fields(F.col("fields"))).alias("record_text"),
+        )
+
+    def _rows(self, paths: list[str], width: int, header: bool) -> DataFrame:
+        """Each record's ``fields`` and, if it has more or fewer than ``width``, its text as ``misshapen``."""
+        names = [f"field{place}" for place in range(width)]
+        schema = ", ".join(f"{name} string" for name in [*names, "misshapen"])
+        rows = self._spark.read.csv(list(map(_literal, paths)), schema, header=header, **_DIALECT)
+        is_blank = F.col(names[0]).eqNullSafe("\r") & (F.coalesce("misshapen", F.lit("")) == "")
+        fields = F.array(*names[:-1], F.regexp_replace(names[-1], r"\r\z", ""))
+        return rows.where(~is_blank).select(fields.alias("fields"), "misshapen")
+
+    def _listing(self) -> DataFrame:
+        return self._spark.read.load(self._folder.path, "binaryFile", **_CSV_FILES)
+
+    def _origin(self) -> list[Column]:
+        """The path of a row's file below the folder, and the table it names, or '' for none."""
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        prefix = f"{self._folder.absolute_path()}/"
+        name = F.substr(path, F.instr(path, prefix) + len(prefix))
+        return [name.alias("file_name"), F.regexp_extract(name, f"^({'|'.join(RAW_TABLES)})", 1).alias("target_table")]
+
+
+def _literal(uri: str) -> str:
+    """A file's address as a pattern that matches nothing else."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", unquote(uri))

@@ -1,22 +1,21 @@
-"""Taking CSV text apart into records and typed values, with built-in expressions only.
-
-Spark's CSV source applies one schema by position to all files, and cannot tell a short record from one that ends in
-empty fields. Exports differ in column order, and a record of the wrong length has to be caught, so they are read as
-text instead.
+"""Checking CSV records and giving their values types, with built-in expressions only.
 
 The format: comma-separated, header first, LF or CRLF, with an optional byte-order mark and final newline. Quoted fields
 may hold commas, line breaks and doubled quotes. Empty lines are skipped, an empty field is null, nothing is trimmed.
+
+A record is a row of ``file_name``, ``target_table``, the file's ``header``, ``record_number``, ``record_text`` and its
+``fields``, which may be null if there are too many or too few. The header is record 0, so every file has a row. The
+other records of a file have consecutive positive numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.functions.exact import MONEY, or_zero
+from stallwatch.functions.exact import MONEY
 from stallwatch.operators.skew import lookup
-from stallwatch.scratch import materialize
-from stallwatch.sources.schemas import CATEGORY_LOOKUP, INTEGER, RAW_TABLES, TIME
+from stallwatch.sources.schemas import CATEGORY_LOOKUP, INTEGER, RAW_TABLES, REJECTED_RECORDS, TIME
 
 # Possessive quantifiers never backtrack, so these run in linear time and constant stack on fields of any length.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -25,9 +24,6 @@ _FIELD = f"(?:{_QUOTED})?+{_BARE}"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = r"\A\uFEFF"
 
-# A quote that touches a field's edge or another quote. Any other, as in `5" nails`, cannot open or close a field.
-_FIELD_QUOTE = r'(?<![^,"])"|"(?![^,"\r])'
-
 # How values must be written. A cast alone would also take padding, exponents, partial dates and fractions of a cent.
 _SPELLINGS = {
     INTEGER: r"[+-]?\d+",
@@ -36,12 +32,8 @@ _SPELLINGS = {
 }
 
 
-def records_of_files(files: DataFrame) -> DataFrame:
-    """Split each ``file_text`` where it lies, without a shuffle. Works on streams too.
-
-    Each row has ``file_name``, ``target_table``, the file's ``header`` fields, ``record_number`` and ``record_text``.
-    The header is record 0, so every file has a row.
-    """
+def records_of_texts(files: DataFrame) -> DataFrame:
+    """The records of exports that a table holds as ``file_text``, where Spark's CSV reader cannot reach them."""
     records = F.regexp_extract_all(F.regexp_replace("file_text", _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 0)
     return (
         files.select("file_name", "target_table", records.alias("records"))
@@ -49,53 +41,10 @@ def records_of_files(files: DataFrame) -> DataFrame:
         .select("file_name", "target_table", "header", F.posexplode_outer("records"))
         .withColumnsRenamed({"pos": "record_number", "col": "record_text"})
         .fillna({"record_number": 0})
+        .withColumn("fields", _split_fields(F.col("record_text")))
     )
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """The same as :func:`records_of_files`, for files that many tasks read, each a ``block`` of lines.
-
-    A line starts a record if an even number of quotes precedes it. A block cannot know that by itself, so it counts
-    its record starts for both cases, and a running total over the blocks then tells which holds.
-
-    Args:
-        lines: ``file_name``, ``target_table``, the byte offset of the ``block``, and each ``line`` with its
-            ``position`` in the block.
-    """
-    block, line = ["file_name", "block"], F.col("line")
-    in_block = Window.partitionBy(*block).orderBy("position")
-    opens_file = (F.col("block") == 0) & (F.row_number().over(in_block) == 1)
-    is_blank = line.isin("", "\r")
-    starts = [F.count(F.when(~is_blank & (F.col("parity") == parity), 1)).over(in_block) for parity in (0, 1)]
-    counted = (
-        lines.withColumn("line", F.when(opens_file, F.regexp_replace(line, _BYTE_ORDER_MARK, "")).otherwise(line))
-        .withColumn("quotes", F.when(line.contains('"'), F.regexp_count(line, F.lit(_FIELD_QUOTE))).otherwise(0))
-        .withColumn("parity", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
-        .withColumn("starts", F.array(*starts))
-    )
-    counted = materialize(counted, "lines")
-
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    true_starts = F.col("starts")[F.col("outside")]
-    blocks = (
-        counted.groupBy(*block)
-        .agg(F.sum("quotes").alias("quotes"), F.max("starts").alias("starts"))
-        .withColumn("outside", or_zero(F.sum("quotes").over(earlier)) % 2)
-        .select(*block, "outside", or_zero(F.sum(true_starts).over(earlier)).alias("earlier_records"))
-    )
-    numbered = (
-        lookup(counted, materialize(blocks, "blocks"), block)
-        .where(~is_blank | (F.col("parity") != F.col("outside")))
-        .withColumn("record_number", F.col("earlier_records") + true_starts - 1)
-    )
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "position", "line")))["line"], "\n")
-    records = numbered.groupBy("file_name", "target_table", "record_number").agg(
-        F.regexp_replace(text, r"\r\z", "").alias("record_text")
-    )
-    headers = records.where(is_header()).select("file_name", _split_fields(F.col("record_text")).alias("header"))
-    return lookup(records, materialize(headers, "headers"), "file_name")
-
-
 def check_records(records: DataFrame) -> DataFrame:
     """Give each record its ``values``, as text in the order of its table's columns, or a ``reject_reason``.
 
@@ -114,12 +63,11 @@ def check_records(records: DataFrame) -> DataFrame:
         F.when(names.isNull(), "unknown table")
         .when((table == CATEGORY_LOOKUP) & ~header.eqNullSafe(names), "wrong header")
         .when(is_header(), None)
-        .when(F.size("fields") != F.size(header), "wrong number of fields")
+        .when(~F.array_size("fields").eqNullSafe(F.array_size(header)), "wrong number of fields")
         .otherwise(F.concat(F.lit("unreadable "), F.get(names, first_unreadable)))
     )
     return (
-        records.withColumn("fields", _split_fields(F.col("record_text")))
-        .withColumn("values", F.transform(F.transform(names, value_of), lambda value: F.when(value != "", value)))
+        records.withColumn("values", F.transform(F.transform(names, value_of), lambda text: F.when(text != "", text)))
         .withColumn("reject_reason", reason)
         .select(
             "file_name",
@@ -132,6 +80,14 @@ def check_records(records: DataFrame) -> DataFrame:
     )
 
 
+def rejected_records(checked: DataFrame) -> DataFrame:
+    """The rejected among some stored checked records, numbered as in their files: the one after the header is 1."""
+    firsts = checked.where(~is_header()).groupBy("file_name").agg(F.min("record_number").alias("first"))
+    number = F.when(is_header(), 0).otherwise(F.col("record_number") - F.col("first") + 1)
+    rejected = lookup(checked.where(is_rejected()), firsts, "file_name", "left")
+    return rejected.withColumn("record_number", number).select(*REJECTED_RECORDS.names)
+
+
 def typed_columns(table: str) -> list[Column]:
     """The columns of a raw table, from the ``values`` of its checked records."""
     return [F.get("values", i).cast(column.dataType).alias(column.name) for i, column in enumerate(RAW_TABLES[table])]
@@ -149,6 +105,16 @@ def is_loaded() -> Column:
     return ~is_header() & ~is_rejected()
 
 
+def join_fields(fields: Column) -> Column:
+    """A record's text, with quotes only where they are needed."""
+
+    def written(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike(r'[",\r\n]'), quoted).otherwise(field)
+
+    return F.array_join(F.transform(fields, written), ",", "")
+
+
 def _split_fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -1,53 +1,52 @@
-"""An output folder of Parquet tables that change together, atomically.
+"""The tables that an incremental job keeps between runs: folders of Parquet, and a pointer to the current ones.
 
-Every write goes to a new subfolder. Publishing adds one small JSON file to ``_versions`` that names the subfolders of
-all tables. Readers follow the newest such file, so a job that stops halfway leaves the previous version whole, and
-nothing is ever overwritten or removed.
+Every write goes to a new folder. Publishing adds one small JSON file to ``_versions`` that names the folders of all
+tables, so a job that stops halfway leaves the previous version whole, and nothing is ever overwritten or removed.
 
-An upsert writes only the changed rows, which reads lay over the table. With keys scattered over the whole table, any
-scheme that rewrote the touched files would rewrite all of them for every batch.
+A table that changes by key is partitioned into hash buckets. Only the buckets of the keys at hand are read or written.
 """
 
 from __future__ import annotations
 
-import copy
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallwatch.concurrency import for_each_name
 from stallwatch.folders import Folder
+from stallwatch.operators.combine import no_rows
 from stallwatch.operators.skew import lookup
 
-# This many upserts are merged into one, which bounds what a read has to combine.
-MAX_PENDING_UPSERTS = 16
-# Only when they have grown to this share of the table's size is the table itself rewritten.
-REWRITE_AT_SHARE = 0.25
+# The number of buckets of a new table. Aim for a few hundred MB in each.
+BUCKETS_SETTING = "spark.stallwatch.buckets"
+DEFAULT_BUCKETS = 16
 
 _FOLDER = re.compile(r"v\d+-[0-9a-f]{12}")
 
 
 @dataclass
 class _Table:
-    """Where one table lies, relative to the store."""
+    """``parts`` gives the folder, relative to the store, of each bucket or of each appended batch."""
 
     schema: dict
-    folder: str
-    key: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
+    parts: dict[str, str]
+    bucket_by: str | None
+    buckets: int
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(self.buckets))
 
 
 class Store(Mapping[str, DataFrame]):
     """The tables of an output folder, as of the version that was newest when it was opened.
 
-    Writes show in this object at once, and to everyone else after :meth:`publish`. A store takes one writer at a
-    time; one that was overtaken fails to publish.
+    Writes show in this object at once, and to everyone else after :meth:`publish`; a DataFrame that was read earlier
+    keeps its rows. A store takes one writer at a time; one that was overtaken fails to publish.
 
     Attributes:
         version: the number of the published version in view, 0 for a new store.
@@ -65,7 +64,7 @@ class Store(Mapping[str, DataFrame]):
         self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read(name)
+        return self._scan(name, self._tables[name].parts)
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -76,54 +75,45 @@ class Store(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
-    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
-        """A table's current rows, or just those that match a row of ``only`` in its columns, all part of the key."""
-        table = self._tables[name]
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else lookup(rows, only, only.columns, "left_semi")
+    def read(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys``, whose columns include the bucket column. Null matches null."""
+        return lookup(self._scan(name, self._buckets_of(name, keys)), keys, keys.columns, "left_semi")
 
-        rows = wanted(self._scan(StructType.fromJson(table.schema), [table.folder]))
-        if not table.upserts:
-            return rows
-        changes = wanted(self._scan_upserts(table, table.upserts))
-        untouched = lookup(rows, changes.select(*table.key), table.key, "left_anti")
-        return untouched.unionByName(_live_rows(_newest(changes, table.key)))
-
-    def as_it_stands(self) -> Store:
-        """A view of the tables as they are now, which later writes through this object leave alone."""
-        view = copy.copy(self)
-        view._tables = copy.deepcopy(self._tables)
-        return view
-
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
         """Write a table anew and return it as stored."""
-        # Rebalancing gives each partition value few files, and still spreads a hot one over many tasks.
-        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-        self._tables[name] = _Table(rows.schema.jsonValue(), self._write(name, arranged, partition_by))
-        return self.read(name)
-
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """:meth:`replace` several independent tables at the same time."""
-        return for_each_name(self.spark, tables, lambda name: self.replace(name, tables[name]))
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        table = _Table(rows.schema.jsonValue(), {}, bucket_by, buckets)
+        table.parts = self._write(name, table, rows)
+        self._tables[name] = table
+        return self[name]
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table without buckets, creating it if need be."""
+        if name in self:
+            self._tables[name].parts |= self._write(name, self._tables[name], rows)
+        else:
+            self.replace(name, rows)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], deleted: Column | None = None) -> DataFrame:
-        """Insert or replace ``rows``, one per key; those that meet ``deleted`` remove their key instead.
+    def overwrite(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows``, which all match one of ``keys``, in place of the stored rows that do.
 
-        A null is a key like any other. The first upsert creates the table. Returns the written rows as stored.
+        A missing table is created, with buckets by the first column of ``keys``.
         """
-        deleted = F.lit(False) if deleted is None else deleted
         if name not in self:
-            return self.replace(name, rows.where(~deleted))
-        table = self._tables[name]
-        columns = [F.col(column.name).cast(column.dataType) for column in StructType.fromJson(table.schema)]
-        marks = [F.lit(len(table.upserts)).alias("_upsert"), deleted.alias("_deleted")]
-        folder = self._write(name, rows.select(*columns, *marks))
-        table.key = list(key)
-        table.upserts.append(folder)
-        if len(table.upserts) >= MAX_PENDING_UPSERTS:
-            self._compact(name)
-        return _live_rows(self._scan_upserts(table, [folder]))
+            self.replace(name, rows, keys.columns[0])
+        elif touched := self._buckets_of(name, keys):
+            table, held = self._tables[name], self._scan(name, touched)
+            typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in held.schema))
+            written = self._write(name, table, lookup(held, keys, keys.columns, "left_anti").union(typed))
+            table.parts = {part: folder for part, folder in table.parts.items() if part not in touched} | written
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert or replace ``rows``, which are read several times and so should be cheap to get."""
+        self.overwrite(name, rows.select(*key), rows)
+
+    def forget(self, *names: str) -> None:
+        """Leave these tables out of the next version."""
+        self._tables = {name: table for name, table in self._tables.items() if name not in names}
 
     def publish(self, **notes: object) -> None:
         """Make all writes since the last version visible in one step, together with these notes."""
@@ -136,42 +126,34 @@ class Store(Mapping[str, DataFrame]):
         self.version, self.notes = state["version"], state["notes"]
 
     def locations(self, name: str) -> list[str]:
-        """The folders that hold a table now. A table without upserts has one, which any Parquet reader can open."""
-        table = self._tables[name]
-        return [self.folder.path_of(folder) for folder in (table.folder, *table.upserts)]
+        """The folders that hold a table now. Any Parquet reader can open them."""
+        return [self.folder.path_of(folder) for folder in self._tables[name].parts.values()]
 
     def unused_locations(self) -> list[str]:
         """The folders of earlier versions and of stopped runs. They may be removed while no job or reader is active."""
-        in_use = {location for name in self for location in self.locations(name)}
-        written = [f"{name}/{entry}" for name in self for entry in self.folder.names(name) if _FOLDER.fullmatch(entry)]
-        return [location for location in map(self.folder.path_of, written) if location not in in_use]
+        writes = [f"{name}/{entry}" for name in self for entry in self.folder.names(name) if _FOLDER.fullmatch(entry)]
+        written = [folder for write in writes for folder in self._buckets_in(write).values() or [write]]
+        in_use = {folder for table in self._tables.values() for folder in table.parts.values()}
+        return [self.folder.path_of(folder) for folder in written if folder not in in_use]
 
-    def _compact(self, name: str) -> None:
-        table = self._tables[name]
-        if sum(map(self.folder.size_of, table.upserts)) >= REWRITE_AT_SHARE * self.folder.size_of(table.folder):
-            self.replace(name, self.read(name))
-        else:
-            merged = _newest(self._scan_upserts(table, table.upserts), table.key)
-            table.upserts = [self._write(name, merged.withColumn("_upsert", F.lit(0)))]
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self.folder.path_of(folder), partitionBy=list(partition_by))
-        return folder
-
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self.folder.path_of, folders)).select(*schema.names)
+    def _buckets_of(self, name: str, keys: DataFrame) -> set[str]:
+        return {f"_bucket={row[0]}" for row in keys.select(self._tables[name].bucket()).distinct().collect()}
 
-    def _scan_upserts(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        marked = StructType.fromJson(table.schema).add("_upsert", "integer").add("_deleted", "boolean")
-        return self._scan(marked, folders)
+    def _buckets_in(self, folder: str) -> dict[str, str]:
+        return {entry: f"{folder}/{entry}" for entry in self.folder.names(folder) if entry.startswith("_bucket=")}
 
-
-def _newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's last change. A window holds one row per pending upsert at most."""
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_upsert")))
-    return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-
-
-def _live_rows(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col("_deleted")).drop("_upsert", "_deleted")
+    def _write(self, name: str, table: _Table, rows: DataFrame) -> dict[str, str]:
+        folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        if not table.bucket_by:
+            rows.write.parquet(self.folder.path_of(folder))
+            return {str(len(table.parts)): folder}
+        # Rebalancing gives each bucket few files, and still spreads a hot one over many tasks.
+        arranged = rows.withColumn("_bucket", table.bucket()).hint("rebalance", "_bucket")
+        arranged.write.parquet(self.folder.path_of(folder), partitionBy="_bucket")
+        return self._buckets_in(folder)
+
+    def _scan(self, name: str, parts: Iterable[str]) -> DataFrame:
+        table = self._tables[name]
+        schema = StructType.fromJson(table.schema)
+        paths = [self.folder.path_of(table.parts[part]) for part in sorted(parts) if part in table.parts]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)

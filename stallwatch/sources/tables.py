@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stallwatch.sources.schemas import INPUT_TABLES
 
@@ -17,6 +19,10 @@ _READ_OPTIONS = {
 }
 FILE_FORMATS = tuple(_READ_OPTIONS)
 
+# The bytes of new files that a stream takes in one micro-batch, which bounds the work that a failure loses.
+BATCH_BYTES_SETTING = "spark.stallwatch.batchBytes"
+DEFAULT_BATCH_BYTES = 64 << 30
+
 
 class LazyTables(Mapping[str, DataFrame]):
     """Named tables that are opened on first use, so that a job needs only those it reads."""
@@ -51,3 +57,31 @@ def read_tables(spark: SparkSession, folder: str, file_format: str = "parquet")
         return reader.load(f"{folder}/{name}.{file_format}", file_format)
 
     return LazyTables(INPUT_TABLES, open_table)
+
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    # By default Spark ignores a file whose timestamp is a week older than the newest, as that of a copy can be.
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
+def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A Parquet table as a stream: the files that it has, and then those that are added."""
+    # Written as a pattern, the path may be a single file as well as a folder.
+    return stream_reader(spark).schema(INPUT_TABLES[name]).parquet(f"{folder}/{{{name}}}.parquet")
+
+
+def list_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:
+    """The :func:`file_versions` of some Parquet tables."""
+    return file_versions(spark.read.load([f"{folder}/{name}.parquet" for name in names], "binaryFile"))
+
+
+def file_versions(listing: DataFrame) -> DataFrame:
+    """Each file's ``path``, and a ``version`` that changes when it is rewritten. No content is read."""
+    return listing.select("path", F.xxhash64("length", "modificationTime").alias("version"))
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A text that changes when a row is added, removed or altered, whatever their order."""
+    count, digest = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(28, 0)"))).first()
+    return f"{count} rows, digest {digest}"

@@ -6,118 +6,107 @@ for the caller to give a trigger and start.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from stallwatch.functions.delivery import DELIVERED_AT, PROMISED_AT, days_between, is_late
 from stallwatch.functions.exact import rate
 from stallwatch.functions.tiers import DEFAULT_THRESHOLDS, Thresholds
+from stallwatch.jobs.loading import QUARANTINE
+from stallwatch.jobs.lookups import keep_lookups, look_up
 from stallwatch.jobs.refresh import accumulate
+from stallwatch.operators.combine import stack
 from stallwatch.operators.facts import with_customer_state
-from stallwatch.operators.sellers import add_up
-from stallwatch.operators.skew import distinct_rows
+from stallwatch.operators.skew import lookup
 from stallwatch.operators.staging import stage_orders
+from stallwatch.plans.marketplace import Marketplace
 from stallwatch.scratch import temporary
-from stallwatch.sources.csv_records import check_records, is_header, is_rejected, records_of_files, typed_columns
-from stallwatch.sources.schemas import MARKET_ORDERS, REJECTED_RECORDS, TEXT
+from stallwatch.sources.csv_exports import Exports
+from stallwatch.sources.csv_records import check_records, is_loaded, rejected_records, typed_columns
 from stallwatch.sources.store import Store
-from stallwatch.streaming.sinks import into_files, into_store
+from stallwatch.streaming.sinks import into_store
 
-RECORDS = "order_records"
+INGESTED_ORDERS = "ingested_orders"
 WEEKLY_LATENESS = "weekly_lateness"
 ALERTS = "alerts"
 
 COMPLAINT_DAYS = 30
 
-# The number of tasks over which one order's reviews are spread. It is part of the saved state, so it cannot be
-# changed for a job that has started.
-_REVIEW_SALTS = 4
+_LATE_ORDER = ("order_id", PROMISED_AT, "days_late")
+_LOW_REVIEW = ("order_id", "review_answer_timestamp", "review_score")
 
-_ALERT_SCHEMA = "order_id string, review_answer_timestamp timestamp_ntz, review_score int, days_late int"
 
+def ingest_order_files(exports: Exports, folder: str) -> DataStreamWriter:
+    """Append the records of arriving order exports to a table, and the unreadable ones to a quarantine."""
 
-def ingest_order_files(files: DataFrame, folder: str) -> DataStreamWriter:
-    """Append the records of arriving order exports to a table, and the unreadable ones to a quarantine.
+    def apply(store: Store, files: DataFrame) -> None:
+        with temporary(check_records(exports.records(files)), "records") as checked:
+            loaded = checked.where(is_loaded()).select("file_name", *typed_columns("market_orders"))
+            store.append(INGESTED_ORDERS, loaded)
+            store.append(QUARANTINE, rejected_records(checked))
 
-    The two are partitions of one sink, so a file is parsed once and shows in both at the same moment.
-    """
-    records = records_of_files(files.where(F.col("target_table") == "market_orders")).where(~is_header())
-    outcome = F.when(is_rejected(), "quarantined").otherwise("loaded").alias("outcome")
-    rows = check_records(records).select(*REJECTED_RECORDS.names, *typed_columns("market_orders"), outcome)
-    return into_files(rows, folder, RECORDS, partition_by=["outcome"])
-
-
-def ingested_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _records(spark, folder, "loaded").select("file_name", *MARKET_ORDERS.names)
+    return into_store(exports.watch().where(F.col("target_table") == "market_orders"), folder, apply)
 
 
-def quarantined_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _records(spark, folder, "quarantined").select(*REJECTED_RECORDS.names)
-
-
-def monitor_weekly_lateness(
-    orders: DataFrame, customers: DataFrame, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
-) -> DataStreamWriter:
+def monitor_weekly_lateness(orders: DataFrame, market: Marketplace, folder: str) -> DataStreamWriter:
     """Keep the late rate per delivery week and customer state, flagged where a seller with it would be MEDIUM."""
-    key, counts = ["week_start", "customer_state"], ["delivered_orders", "late_orders"]
-    delivery_day = F.col(DELIVERED_AT).cast("date")
+    delivery_day, limits = F.col(DELIVERED_AT).cast("date"), market.thresholds
     monday = F.date_sub(delivery_day, F.weekday(delivery_day)).alias("week_start")
     late_rate = rate(F.col("late_orders"), F.col("delivered_orders"))
-    flagged = (F.col("delivered_orders") >= thresholds.min_orders) & (late_rate > thresholds.medium_late)
+    flagged = (F.col("delivered_orders") >= limits.min_orders) & (late_rate > limits.medium_late)
 
     def apply(store: Store, deliveries: DataFrame) -> None:
-        by_customer = deliveries.groupBy(monday, "customer_id").agg(
-            F.count("*").alias("delivered_orders"), F.count_if(is_late()).alias("late_orders")
+        if WEEKLY_LATENESS not in store:
+            keep_lookups(store, market, "customers")
+        key = ["week_start", "customer_state"]
+        counts = (
+            with_customer_state(deliveries, look_up(store, deliveries)["customers"])
+            .groupBy(*key)
+            .agg(F.count("*").alias("delivered_orders"), F.count_if("is_late").alias("late_orders"))
         )
-        with temporary(by_customer, "deliveries") as batch:
-            buyers = customers.join(batch, "customer_id", "left_semi")
-            weeks = accumulate(store, "weekly_counts", add_up(with_customer_state(batch, buyers), key, counts), key)
-        store.upsert(WEEKLY_LATENESS, weeks.withColumns({"late_delivery_rate": late_rate, "flagged": flagged}), key)
+        weeks = accumulate(store, "weekly_counts", counts, key)
+        rated = store.read("weekly_counts", weeks).withColumns({"late_delivery_rate": late_rate, "flagged": flagged})
+        store.overwrite(WEEKLY_LATENESS, weeks, rated)
 
-    return into_store(stage_orders(orders), folder, apply)
+    return into_store(stage_orders(orders).select("customer_id", monday, is_late().alias("is_late")), folder, apply)
 
 
-def late_order_complaints(
-    orders: DataFrame, reviews: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, days: int = COMPLAINT_DAYS
-) -> DataFrame:
-    """The distinct low reviews of late orders, given within ``days`` of the promised time. Works on streams and tables.
+def alert_on_complaints(
+    orders: DataFrame,
+    reviews: DataFrame,
+    folder: str,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    days: int = COMPLAINT_DAYS,
+) -> DataStreamWriter:
+    """Append each of the :func:`complaints` to a table once, whether the order or the review came first.
 
-    Only late orders and low reviews, a small part of each input, enter the join and its state.
+    The late orders and low reviews so far are kept as bucketed tables, not as join state. A batch reads only the
+    buckets of its orders, and adaptive execution can split an order with a flood of reviews over many tasks.
     """
-    late_orders = (
-        stage_orders(orders)
-        .where(is_late())
-        .select(
-            "order_id",
-            PROMISED_AT,
-            days_between(PROMISED_AT, DELIVERED_AT).alias("days_late"),
-            F.explode(F.lit(list(range(_REVIEW_SALTS)))).alias("salt"),
-        )
-    )
-    answered = F.col("review_answer_timestamp")
-    low = reviews.select("order_id", answered, "review_score").where(F.col("review_score") <= thresholds.low_rating)
-    low_reviews = distinct_rows(low.dropna()).withColumn("salt", F.pmod(F.hash(answered), F.lit(_REVIEW_SALTS)))
-    in_time = answered.between(F.col(PROMISED_AT), F.col(PROMISED_AT) + F.make_dt_interval(F.lit(days)))
-    return (
-        low_reviews.join(late_orders, ["order_id", "salt"])
-        .where(in_time)
-        .select("order_id", answered, "review_score", "days_late")
-    )
+    late = stage_orders(orders).where(is_late()).withColumn("days_late", days_between(PROMISED_AT, DELIVERED_AT))
+    low = reviews.select(*_LOW_REVIEW).where(F.col("review_score") <= thresholds.low_rating).dropna()
 
+    def apply(store: Store, batch: DataFrame) -> None:
+        ids = batch.select("order_id").distinct()
 
-def alert_on_complaints(
-    orders: DataFrame, reviews: DataFrame, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
-) -> DataStreamWriter:
-    """Append each of the :func:`late_order_complaints` to a table once, whether the order or the review came first."""
-    return into_files(late_order_complaints(orders, reviews, thresholds), folder, ALERTS)
+        def held_and_new(table: str, columns: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+            arrived = batch.select(*columns).dropna().distinct()
+            held = store.read(table, ids) if table in store else arrived.limit(0)
+            new = store.replace(f"last_added_{table}", lookup(arrived, held, columns, "left_anti"))
+            store.upsert(table, new, columns)
+            return held, new
 
+        held_orders, new_orders = held_and_new("late_orders", _LATE_ORDER)
+        held_reviews, new_reviews = held_and_new("low_reviews", _LOW_REVIEW)
+        of_new_reviews = complaints(held_orders.union(new_orders), new_reviews, days)
+        store.append(ALERTS, of_new_reviews.union(complaints(new_orders, held_reviews, days)))
 
-def raised_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_ALERT_SCHEMA).parquet(f"{folder}/{ALERTS}")
+    return into_store(stack([late.select(*_LATE_ORDER), low]), folder, apply)
 
 
-def _records(spark: SparkSession, folder: str, outcome: str) -> DataFrame:
-    schema = StructType([*REJECTED_RECORDS, *MARKET_ORDERS]).add("outcome", TEXT)
-    return spark.read.schema(schema).parquet(f"{folder}/{RECORDS}").where(F.col("outcome") == outcome)
+def complaints(late_orders: DataFrame, low_reviews: DataFrame, days: int = COMPLAINT_DAYS) -> DataFrame:
+    """The low reviews of late orders that were given within ``days`` of the promised time."""
+    promised = F.col(PROMISED_AT)
+    in_time = F.col("review_answer_timestamp").between(promised, promised + F.make_dt_interval(F.lit(days)))
+    return lookup(low_reviews, late_orders, "order_id").where(in_time).select(*_LOW_REVIEW, "days_late")

@@ -1,66 +1,74 @@
-"""Entry points that backfill each streaming job from the tables of a data folder and return its stored result.
+"""Entry points that let each streaming job catch up with the tables of a data folder, and return its stored result.
 
-Rows arrive in no particular order, in several waves, and the job is restarted from its checkpoint for each. Its tables
-and checkpoint go to ``output_dir`` or, without one, to a scratch folder that ends with the application.
+A job reads its source tables where they lie. Its own tables and checkpoint go to ``output_dir``, so the next run into
+that folder reads only the files that were added since. Without one they go to a scratch folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from stallwatch.jobs.refresh import SCORECARD
 from stallwatch.plans.marketplace import Marketplace
 from stallwatch.scratch import output_folder
-from stallwatch.sources.csv_exports import read_exports
+from stallwatch.sources.csv_exports import Exports
 from stallwatch.sources.store import Store
-from stallwatch.sources.tables import read_tables
+from stallwatch.sources.tables import fingerprint, list_tables, watch_table
 from stallwatch.streaming import orders, reviews, sellers
-from stallwatch.streaming.backfill import backfill
+from stallwatch.streaming.sinks import catch_up
 
 
 def stream_order_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The orders ingested from a stream of CSV exports, each with the name of its file."""
-    folder = output_folder(spark, output_dir)
-    files = read_exports(spark, data_dir).where("target_table = 'market_orders'")
-    backfill(orders.ingest_order_files, {"files": files}, folder)
-    return orders.ingested_orders(spark, folder)
+    exports, folder = Exports(spark, data_dir), output_folder(spark, output_dir)
+    job = partial(orders.ingest_order_files, exports, folder)
+    return catch_up(job, folder, exports.versions(), basis=data_dir)[orders.INGESTED_ORDERS]
 
 
 def stream_review_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each order's mean score, review count and latest review time, kept from a stream of reviews."""
-    folder = output_folder(spark, output_dir)
-    given = read_tables(spark, data_dir)["order_reviews"].drop("review_comment_message")
-    backfill(reviews.keep_review_scores, {"reviews": given}, folder, stateful=True)
-    return Store(spark, folder)[reviews.REVIEW_SCORES]
+    return _run(reviews.keep_review_scores, spark, data_dir, output_dir, ["order_reviews"])[reviews.REVIEW_SCORES]
 
 
 def stream_seller_tiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each seller's metrics and tier, kept from a stream of orders."""
-    market, folder = Marketplace.open(spark, data_dir), output_folder(spark, output_dir)
-    backfill(partial(sellers.keep_seller_tiers, market=market), {"orders": market.raw["market_orders"]}, folder)
-    return Store(spark, folder)[SCORECARD]
+    static = ["order_items", "order_reviews"]
+    return _run(sellers.keep_seller_tiers, spark, data_dir, output_dir, ["market_orders"], static)[SCORECARD]
 
 
 def stream_weekly_lateness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The late rate per week and customer state, with its warning flag, kept from a stream of orders."""
-    raw, folder = read_tables(spark, data_dir), output_folder(spark, output_dir)
-    job = partial(orders.monitor_weekly_lateness, customers=raw["customers"])
-    backfill(job, {"orders": raw["market_orders"]}, folder)
-    return Store(spark, folder)[orders.WEEKLY_LATENESS]
+    store = _run(orders.monitor_weekly_lateness, spark, data_dir, output_dir, ["market_orders"], ["customers"])
+    return store[orders.WEEKLY_LATENESS]
 
 
 def stream_seller_cancellations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each seller's cancellations that still stand, kept from a stream of order updates."""
-    market, folder = Marketplace.open(spark, data_dir), output_folder(spark, output_dir)
-    backfill(partial(sellers.track_cancellations, market=market), {"updates": market.raw["order_updates"]}, folder)
-    return Store(spark, folder)[sellers.CANCELLATIONS]
+    store = _run(sellers.track_cancellations, spark, data_dir, output_dir, ["order_updates"], ["order_items"])
+    return store[sellers.CANCELLATIONS]
 
 
 def stream_late_order_complaints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One alert per low review of a late order, from a stream of orders joined with a stream of reviews."""
-    raw, folder = read_tables(spark, data_dir), output_folder(spark, output_dir)
-    given = raw["order_reviews"].drop("review_comment_message")
-    backfill(orders.alert_on_complaints, {"orders": raw["market_orders"], "reviews": given}, folder, stateful=True)
-    return orders.raised_alerts(spark, folder)
+    """One alert per low review of a late order, from a stream of orders matched with a stream of reviews."""
+    store = _run(orders.alert_on_complaints, spark, data_dir, output_dir, ["market_orders", "order_reviews"])
+    return store[orders.ALERTS]
+
+
+def _run(
+    job: Callable[..., DataStreamWriter],
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    streamed: Sequence[str],
+    static: Sequence[str] = (),
+) -> Store:
+    """Hand a job its streams, the marketplace if it has ``static`` tables, and its folder."""
+    folder, inputs = output_folder(spark, output_dir), [watch_table(spark, data_dir, name) for name in streamed]
+    if static:
+        inputs.append(Marketplace.open(spark, data_dir))
+    basis = fingerprint(list_tables(spark, data_dir, static)) if static else data_dir
+    return catch_up(partial(job, *inputs, folder), folder, list_tables(spark, data_dir, streamed), basis)

@@ -16,7 +16,8 @@ def keep_review_scores(reviews: DataFrame, folder: str) -> DataStreamWriter:
     """Keep each order's mean score current, upserting the orders that each batch touches.
 
     This is the batch aggregate run as a stateful one. Its state is an exact sum and two counts per order, and is never
-    expired, since a review may come at any time.
+    expired, since a review may come at any time. It has as many partitions as ``spark.sql.shuffle.partitions`` names
+    when the job first starts.
     """
     scores = stage_reviews(reviews, F.max("review_answer_timestamp").alias("last_answered_at"))
     return into_store(scores, folder, lambda store, changed: store.upsert(REVIEW_SCORES, changed, ["order_id"]))

@@ -1,8 +1,8 @@
 """Streams that keep figures per seller.
 
-Their joins to the large static tables run inside each micro-batch, not as stream-static joins. There the batch's size
-is known, so a small batch filters those tables where they lie instead of having them shuffled again for every batch,
-and adaptive execution is free to split hot keys.
+Their joins run inside each micro-batch, not as stream-static joins. With its first batch a job sums up and buckets the
+static tables of ``market``, so that a later batch reads only the buckets of its own orders, and adaptive execution is
+free to split hot keys.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stallwatch.functions.delivery import CANCELED, has_status
 from stallwatch.functions.exact import money_sum
+from stallwatch.jobs.lookups import keep_lookups, look_up
 from stallwatch.jobs.order_updates import apply_updates
 from stallwatch.jobs.refresh import SCORECARD, TALLY_TABLE, accumulate
-from stallwatch.operators.changes import VERSION, net_change, signed_versions
+from stallwatch.operators.changes import VERSION, net_change
 from stallwatch.plans.marketplace import Marketplace
-from stallwatch.scratch import temporary
 from stallwatch.sources.store import Store
 from stallwatch.streaming.sinks import into_store
 
@@ -28,9 +28,12 @@ def keep_seller_tiers(orders: DataFrame, market: Marketplace, folder: str) -> Da
     """Keep metrics and tiers current as orders arrive, each once. ``market`` supplies their lines and reviews."""
 
     def apply(store: Store, batch: DataFrame) -> None:
-        with temporary(batch, "orders") as arrived:
-            changed = accumulate(store, TALLY_TABLE, market.for_orders(arrived).seller_tallies, ["seller_id"])
-        store.upsert(SCORECARD, market.using(seller_tallies=changed).tiered_sellers, ["seller_id"])
+        if SCORECARD not in store:
+            keep_lookups(store, market, "subtotals", "stg_reviews")
+        arrived = Marketplace({"market_orders": batch}, market.thresholds, **look_up(store, batch))
+        sellers = accumulate(store, TALLY_TABLE, arrived.seller_tallies, ["seller_id"])
+        changed = market.using(seller_tallies=store.read(TALLY_TABLE, sellers))
+        store.overwrite(SCORECARD, sellers, changed.tiered_sellers)
 
     return into_store(orders, folder, apply)
 
@@ -45,11 +48,14 @@ def track_cancellations(updates: DataFrame, market: Marketplace, folder: str) ->
         "canceled_orders": F.count_if(has_status(CANCELED)),
         "canceled_value": money_sum(F.when(has_status(CANCELED), F.col("seller_revenue"))),
     }
+    aggregates = [value.alias(name) for name, value in figures.items()]
 
     def apply(store: Store, batch: DataFrame) -> None:
-        with temporary(signed_versions(*apply_updates(store, batch)), "orders") as orders:
-            parts = market.for_orders(orders).subtotals.join(orders, "order_id")
-            by_sign = parts.groupBy("seller_id", "sign").agg(*(value.alias(name) for name, value in figures.items()))
-            accumulate(store, CANCELLATIONS, net_change(by_sign, ["seller_id"], list(figures)), ["seller_id"])
+        if CANCELLATIONS not in store:
+            keep_lookups(store, market, "subtotals")
+        versions = apply_updates(store, batch)
+        subtotals = look_up(store, versions.after)["subtotals"]
+        before, after = (subtotals.join(rows, "order_id").groupBy("seller_id").agg(*aggregates) for rows in versions)
+        accumulate(store, CANCELLATIONS, net_change(before, after, ["seller_id"], list(figures)), ["seller_id"])
 
     return into_store(updates.select("order_id", *VERSION, "order_status"), folder, apply)

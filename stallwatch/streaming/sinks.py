@@ -1,40 +1,58 @@
-"""Where streams end. Each sink keeps its checkpoint beside its tables, so the two cannot get out of step."""
+"""Where streams end. A job's checkpoint lies beside its tables, so the two cannot get out of step."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stallwatch.scratch import temporary
 from stallwatch.sources.store import Store
 
+log = logging.getLogger(__name__)
+
+_SOURCE_FILES = "source_files"
+
 
 def into_store(stream: DataFrame, folder: str, apply: Callable[[Store, DataFrame], object]) -> DataStreamWriter:
     """Apply each micro-batch to the store in ``folder`` exactly once.
 
     The batch's number is published in the same step as its effects. If the job stops after that and before Spark has
     recorded the batch as done, Spark sends it again, and the number shows that it must not be applied again.
+
+    ``apply`` gets the batch as a stored table, so it may read it often, and Spark plans its joins by measured size.
     """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, number: int) -> None:
         store = Store(spark, folder)
-        if number <= store.notes.get("last_batch", -1):
-            # Stateful operators save their state only when their output is read to the end.
-            batch.write.format("noop").mode("append").save()
-            return
-        apply(store, batch)
-        store.publish(last_batch=number)
+        # A repeated batch is computed too, since stateful operators save their state only then.
+        with temporary(batch, "batch", reader=spark) as arrived:
+            if number > store.notes.get("last_batch", -1):
+                apply(store, arrived)
+                store.publish(last_batch=number)
 
-    return stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", _progress(folder))
+    checkpoint = f"{folder}/_checkpoint/{Store(spark, folder).notes.get('generation', 0)}"
+    return stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
 
 
-def into_files(stream: DataFrame, folder: str, table: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
-    """Append to the Parquet table ``folder/table``, whose own log hides the files of unfinished batches."""
-    writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
-    return writer.options(path=f"{folder}/{table}", checkpointLocation=_progress(folder))
+def catch_up(job: Callable[[], DataStreamWriter], folder: str, source_files: DataFrame, basis: str) -> Store:
+    """Run a streaming job until it has read all that its sources hold now, and return its store.
 
-
-def _progress(folder: str) -> str:
-    return f"{folder}/_checkpoint"
+    Spark knows a source file by its path, and would pass over one that was rewritten. The job therefore starts over if
+    one of the ``source_files`` has a new version, or if ``basis``, which stands for its other inputs, has changed.
+    """
+    store = Store(source_files.sparkSession, folder)
+    if _SOURCE_FILES in store:
+        known = source_files.join(store[_SOURCE_FILES].toDF("path", "known_version"), "path")
+        if store.notes["basis"] != basis or not known.where(F.col("version") != F.col("known_version")).isEmpty():
+            log.info("the input behind %s was replaced; starting over", folder)
+            store.forget(*store)
+            store.notes = {"generation": store.version}
+    store.replace(_SOURCE_FILES, source_files)
+    store.publish(basis=basis)
+    job().trigger(availableNow=True).start().awaitTermination()
+    return Store(store.spark, folder)

@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # On so little data, the optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
         # Far from UTC, and with a clock change at midnight, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
@@ -56,9 +57,12 @@ def configure(spark):
 
     def change(settings: dict[str, object]) -> None:
         for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key))
+            earlier.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, str(value))
 
     yield change
     for key, value in earlier.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -15,15 +15,26 @@ from stallwatch.sources.schemas import INPUT_TABLES
 
 
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
-    """Write every input table, empty unless its rows are given."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in INPUT_TABLES.items():
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows.pop(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
+    """Write every input table as a folder of one file, empty unless its rows are given."""
+    for name in INPUT_TABLES:
+        _write_file(Path(folder, f"{name}.parquet", "part-0.parquet"), name, rows.pop(name, []))
     assert not rows, f"no such tables: {list(rows)}"
     return str(folder)
 
 
+def add_files(folder: Path | str, **rows: list[tuple]) -> None:
+    """Let a new file with these rows land in each of the named tables."""
+    for name, added in rows.items():
+        table = Path(folder, f"{name}.parquet")
+        _write_file(table / f"part-{len(list(table.iterdir()))}.parquet", name, added)
+
+
+def _write_file(path: Path, table: str, rows: list[tuple]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    records = [dict(zip(INPUT_TABLES[table].names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(INPUT_TABLES[table])), path)
+
+
 def at(text: str | None) -> datetime | None:
     """A time in 2018, such as '03-01' or '03-01 14:30'."""
     return text and datetime.fromisoformat(f"2018-{text}")

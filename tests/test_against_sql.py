@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
-from stallwatch import crosscheck
-from stallwatch.registry import all_queries
+from stallwatch import crosscheck, scratch
+from stallwatch.registry import PACKAGES, all_queries
 from tests.support import assert_same_rows, executed_plan, run_sql
 
 NAMES = [name for name in all_queries() if name in crosscheck.definitions()]
@@ -24,13 +26,22 @@ def results(request, spark, data_dir):
     """Runs the selected queries several at a time, since one alone leaves most cores idle on so little data."""
     selected = {item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames}
 
+    running, write = threading.local(), scratch._write_and_read
+
+    def write_and_note_plan(rows, *arguments):
+        getattr(running, "plans", []).append(executed_plan(rows))
+        return write(rows, *arguments)
+
     def run(name: str):
+        running.plans = []
         result = all_queries()[name](spark, data_dir)
-        return result.dtypes, result.collect(), executed_plan(result)
+        return result.dtypes, result.collect(), "".join([*running.plans, executed_plan(result)])
 
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(run, name) for name in NAMES if name in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scratch, "_write_and_read", write_and_note_plan)
+        yield {name: pool.submit(run, name) for name in NAMES if name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -44,4 +55,5 @@ def test_query_matches_its_sql(results, data_dir, name):
 
 def test_every_sql_file_serves_a_query():
     statements = "".join(map(crosscheck.statement, NAMES))
-    assert [name for name in crosscheck.definitions() if f"{name} AS (\n" not in statements] == []
+    files = [file for package in PACKAGES for file in Path(crosscheck.__file__).parent.glob(f"{package}/sql/*.sql")]
+    assert [file.stem for file in files if f"{file.stem} AS (\n" not in statements] == []

@@ -10,15 +10,28 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from stallwatch import Marketplace, Store, Thresholds
+from stallwatch import Marketplace, Release, Store, Thresholds, crosscheck
 from stallwatch.analysis.trends import seller_months
-from stallwatch.jobs import loading, order_updates, queries, refresh, scoring, snapshot, tier_history
+from stallwatch.jobs import comparison, loading, order_updates, queries, refresh, scoring, snapshot, tier_history
+from stallwatch.reports.health import DEFAULT_PERIOD
 from stallwatch.sources.schemas import KEYED_TABLES, ORDER_UPDATES, RAW_TABLES
 from stallwatch.sources.tables import read_tables
-from tests.shops import line, order, review, update, write_tables
-from tests.support import Interruption, assert_same_rows, interrupt, load_with_python, sql_rows, without_bad_keys
+from tests.shops import add_files, line, order, review, update, write_tables
+from tests.support import (
+    Interruption,
+    assert_same_rows,
+    interrupt,
+    load_with_python,
+    run_sql,
+    sql_rows,
+    without_bad_keys,
+)
 
-LAYERS = ("loaded", "audit", "keyed", "staging", "intermediate", "marts")
+LAYERS = ("loaded", "audit", "raw", "staging", "intermediate", "marts")
+
+
+def is_numeric(kind: str) -> bool:
+    return kind.startswith(("int", "bigint", "decimal", "double"))
 
 
 def variant_of(data_dir: str, folder: Path, **replaced: list[tuple]) -> str:
@@ -44,32 +57,43 @@ def test_scoring_resumes_after_a_stop_and_matches_a_plain_load(spark, sample_dir
     with monkeypatch.context() as patch, pytest.raises(Interruption):
         patch.setattr("stallwatch.operators.marts.seller_risk", interrupt)
         queries.csv_to_seller_risk(spark, sample_dir, str(output))
-    assert [Store(spark, output / name).version for name in LAYERS] == [1, 1, 1, 1, 1, 0]
+    assert [Release(spark, output, name).version for name in LAYERS] == [1, 1, 1, 1, 1, 0]
 
     assert_same_rows(queries.csv_to_seller_risk(spark, sample_dir, str(output)), sql_rows(as_kept, "mart_seller_risk"))
-    stores = {name: Store(spark, output / name) for name in LAYERS}
-    assert [store.version for store in stores.values()] == [1] * 6
-    for name, table in stores["audit"].items():
+    layers = {name: Release(spark, output, name) for name in LAYERS}
+    assert [layer.version for layer in layers.values()] == [1] * 6
+    for name, table in layers["audit"].items():
         assert_same_rows(table, sql_rows(as_loaded, f"audit_{name}"))
-    written = {name: table for layer in LAYERS[3:] for name, table in stores[layer].items()}
+    written = {name: table for layer in LAYERS[3:] for name, table in layers[layer].items()}
     assert len(written) == 11 + 6
     for name, table in written.items():
         assert_same_rows(table, sql_rows(as_kept, name))
 
+    totals = queries.csv_to_report_tables(spark, sample_dir, str(output), DEFAULT_PERIOD)
+    expected = []
+    for name in Release(spark, output, "reports"):
+        columns, rows = run_sql(as_kept, crosscheck.statement(name))
+        for place, (column, kind) in enumerate(columns):
+            values = [float(row[place]) for row in rows if is_numeric(kind) and row[place] is not None]
+            figures = len(rows), len(rows) - len(values), sum(values) if values else None
+            expected += [(name, column, *figures)] * is_numeric(kind)
+    assert_same_rows(totals, expected)
+    assert len({row[0] for row in expected}) == 18
+
 
 def test_scoring_redoes_the_layers_that_a_new_file_or_threshold_affects(spark, tmp_path):
     inbox, output = tmp_path / "in", str(tmp_path / "out")
     inbox.mkdir()
     (inbox / "market_orders.csv").write_text("order_id,order_status\no1,canceled\n")
-    assert scoring.score_exports(spark, str(inbox), output)["mart_seller_risk"].isEmpty()
+    assert scoring.score_exports(spark, str(inbox), output).mart_seller_risk.isEmpty()
 
     (inbox / "order_items.csv").write_text("order_id,seller_id\no1,A\n")
-    scorecard = scoring.score_exports(spark, str(inbox), output)["mart_seller_risk"]
+    scorecard = scoring.score_exports(spark, str(inbox), output).mart_seller_risk
     assert_same_rows(scorecard.select("seller_id", "cancellation_rate"), [("A", 1)])
 
-    scorecard = scoring.score_exports(spark, str(inbox), output, Thresholds(min_orders=0))["mart_seller_risk"]
+    scorecard = scoring.score_exports(spark, str(inbox), output, Thresholds(min_orders=0)).mart_seller_risk
     assert scorecard.first().risk_tier == "LOW"
-    assert [Store(spark, f"{output}/{name}").version for name in LAYERS] == [2, 2, 2, 2, 3, 3]
+    assert [Release(spark, output, name).version for name in LAYERS] == [2, 2, 2, 2, 3, 3]
 
 
 def test_copies_count_once_and_conflicts_are_set_aside(spark, tmp_path):
@@ -78,12 +102,13 @@ def test_copies_count_once_and_conflicts_are_set_aside(spark, tmp_path):
         customers=[("copied", None), ("copied", None), ("torn", "AA"), ("torn", "AA"), ("torn", None), (None, "AA")],
         order_items=[line("o", "A"), line("o", "A"), line(None, "A"), line("o", None)],
     )
-    store = Store(spark, tmp_path / "out")
-    loading.enforce_keys(read_tables(spark, loaded), store)
-    assert_same_rows(store["customers"], [("copied", None)])
-    assert_same_rows(store["order_items"], [line("o", "A")] * 2)
+    kept = Release(spark, tmp_path, "out")
+    loading.enforce_rules(read_tables(spark, loaded), kept)
+    kept.publish()
+    assert_same_rows(kept["customers"], [("copied", None)])
+    assert_same_rows(kept["order_items"], [line("o", "A")] * 2)
     assert_same_rows(
-        store[loading.QUARANTINE].groupBy("target_table", "reject_reason").count(),
+        kept[loading.QUARANTINE].groupBy("target_table", "reject_reason").count(),
         [("customers", "conflicting key", 3), ("customers", "null key", 1), ("order_items", "null key", 2)],
     )
 
@@ -91,7 +116,7 @@ def test_copies_count_once_and_conflicts_are_set_aside(spark, tmp_path):
 def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, tiny_dir, awkward_dir, tmp_path, monkeypatch):
     def assert_shows(data_dir: str) -> None:
         for name in snapshot.SNAPSHOT_DATASETS:
-            assert_same_rows(Store(spark, tmp_path)[name], sql_rows(data_dir, name))
+            assert_same_rows(Release(spark, tmp_path, "snapshot")[name], sql_rows(data_dir, name))
 
     queries.export_report_snapshot(spark, tiny_dir, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(Interruption):
@@ -101,19 +126,36 @@ def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, tiny_dir, awkward_dir
 
     queries.export_report_snapshot(spark, awkward_dir, str(tmp_path))
     assert_shows(awkward_dir)
-    [facts] = Store(spark, tmp_path).locations("int_order_facts")
-    assert Path(facts, "order_year_month=2018-03-01").is_dir()
+    assert (tmp_path / "snapshot/int_order_facts.parquet/order_year_month=2018-03-01").is_dir()
 
 
 def test_report_tables_from_the_snapshot_equal_those_from_raw_tables(spark, awkward_dir, tmp_path):
     queries.refresh_report_tables(spark, awkward_dir, str(tmp_path))
-    snapshot.refresh_reports(Store(spark, tmp_path / "snapshot"), Store(spark, tmp_path / "reports"))
-    reports = Store(spark, tmp_path / "reports")
+    snapshot.refresh_reports(Release(spark, tmp_path, "snapshot"), Release(spark, tmp_path, "reports"))
+    reports = Release(spark, tmp_path, "reports")
     assert (len(reports), reports.version) == (13, 2)
     for name, table in reports.items():
         assert_same_rows(table, sql_rows(awkward_dir, name))
 
 
+def test_snapshots_are_compared_row_by_row(spark, awkward_dir, updated_dir, tmp_path):
+    found = queries.compare_snapshots(spark, awkward_dir, str(tmp_path)).collect()
+    expected = []
+    for dataset, key in comparison.SNAPSHOT_KEYS.items():
+        columns, rows = run_sql(awkward_dir, crosscheck.statement(dataset))
+        old, new = ({row[: len(key)]: row for row in own} for own in (rows, sql_rows(updated_dir, dataset)))
+        both = old.keys() & new.keys()
+        for place, (column, kind) in list(enumerate(columns))[len(key) :]:
+            sums = [sum(row[place] or 0 for row in own.values()) for own in (old, new) if is_numeric(kind)]
+            changed = sum(old[one][place] != new[one][place] for one in both)
+            sizes = len(new) - len(both), len(old) - len(both), len(both)
+            expected.append((dataset, column, *sizes, changed, sums[1] - sums[0] if sums else None))
+        differing = [one for one in old.keys() | new.keys() if old.get(one) != new.get(one)]
+        assert_same_rows(Release(spark, tmp_path, "differences")[dataset].select(*key), differing)
+    assert len(expected) == 31
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_updates_may_come_in_any_order_and_more_than_once(spark, tmp_path, seed):
     updates = [
@@ -148,6 +190,20 @@ def test_a_merge_goes_on_after_its_last_published_batch(spark, awkward_dir, tmp_
     assert next(steps, None) is None
 
 
+def test_another_backlog_with_the_same_extent_is_applied_and_none_is_lost_to_new_orders(spark, tmp_path):
+    def merge(update_ids: list[int], *orders: tuple):
+        updates = [update(n, "12-01", order(f"o{n}", status="canceled")) for n in update_ids]
+        folder = write_tables(tmp_path / "in", market_orders=list(orders), order_updates=updates)
+        return queries.merge_order_updates(spark, folder, str(tmp_path / "out")).select("order_id", "last_update_id")
+
+    merge([1, 2, 4], order("o3"))
+    store = Store(spark, tmp_path / "out")
+    backlog = [update(n, "12-01", order(f"o{n}", status="canceled")) for n in (1, 3, 4)]
+    order_updates.merge_in_batches(store, spark.createDataFrame(backlog, ORDER_UPDATES))
+    assert {row.order_status for row in order_updates.current_orders(store).collect()} == {"canceled"}
+    assert_same_rows(merge([], order("o3"), order("o9")), [("o1", 1), ("o2", 2), ("o3", 3), ("o4", 4), ("o9", None)])
+
+
 def test_refreshed_facts_equal_a_rebuild(spark, awkward_dir, updated_dir, tmp_path, monkeypatch):
     early = [row for row in sql_rows(awkward_dir, "order_reviews") if row[3] and row[3] < datetime(2018, 8, 1)]
     starting = sql_rows(variant_of(awkward_dir, tmp_path / "early", order_reviews=early), "int_order_facts")
@@ -164,11 +220,38 @@ def test_refreshed_facts_equal_a_rebuild(spark, awkward_dir, updated_dir, tmp_pa
         patch.setattr(refresh, "row_changes", interrupt)
         queries.refresh_order_facts(spark, awkward_dir, output)
     assert_same_rows(Store(spark, output)[refresh.FACTS].drop("change_type"), starting)
-    for _ in range(2):
-        assert_same_rows(queries.refresh_order_facts(spark, awkward_dir, output), expected)
+    assert_same_rows(queries.refresh_order_facts(spark, awkward_dir, output), expected)
 
-    rows_written = [spark.read.parquet(folder).count() for folder in Store(spark, output).locations(refresh.FACTS)]
-    assert rows_written == [len(starting), len(vanished) + sum(row[-1] != "unchanged" for row in expected), 0]
+    version = Store(spark, output).version
+    monkeypatch.setattr(refresh, "look_up", interrupt)
+    assert_same_rows(queries.refresh_order_facts(spark, awkward_dir, output), expected)
+    assert Store(spark, output).version == version
+
+
+def test_change_types_go_back_to_the_starting_facts_over_several_refreshes(spark, tmp_path):
+    output = str(tmp_path / "out")
+    folder = write_tables(
+        tmp_path / "in",
+        market_orders=[order("reverted"), order("reviewed"), order("withdrawn")],
+        order_reviews=[review("reviewed", 4, "02-01"), review("reviewed", 4, "09-01")],
+        order_updates=[
+            update(1, "12-01", order("new")),
+            update(2, "12-01", order("reverted", delivered="01-20")),
+            update(3, "12-01", order("withdrawn", delivered=None)),
+        ],
+    )
+    queries.refresh_order_facts(spark, folder, output)
+    later = [order("new", delivered="01-20"), order("reverted"), order("withdrawn")]
+    add_files(
+        folder,
+        order_updates=[update(4 + n, "12-02", version) for n, version in enumerate(later)],
+        order_reviews=[review("reviewed", 1)],
+    )
+    assert_same_rows(
+        queries.refresh_order_facts(spark, folder, output).select("order_id", "avg_review_score", "change_type"),
+        [("new", None, "inserted"), ("reverted", None, "unchanged"), ("withdrawn", None, "unchanged")]
+        + [("reviewed", 3, "updated")],
+    )
 
 
 def test_the_refreshed_scorecard_equals_a_rebuild(spark, awkward_dir, updated_dir, tmp_path, monkeypatch):
@@ -186,30 +269,40 @@ def test_the_refreshed_scorecard_equals_a_rebuild(spark, awkward_dir, updated_di
 
 
 def test_a_refresh_can_empty_one_seller_and_bring_in_another(spark, tmp_path):
+    output = str(tmp_path / "out")
     folder = write_tables(
-        tmp_path,
+        tmp_path / "in",
         market_orders=[order("withdrawn")],
         order_items=[line("withdrawn", "A"), line("added", "B")],
         order_reviews=[review("withdrawn", 1), review("added", 5)],
         order_updates=[update(1, "12-01", order("withdrawn", delivered=None)), update(2, "12-01", order("added"))],
     )
     assert_same_rows(
-        queries.refresh_seller_risk(spark, folder),
+        queries.refresh_seller_risk(spark, folder, output),
         [
             ("A", 1, 0, 0, 0, 0, None, None, 0, "WATCH", 0, None, 2, "WATCH"),
             ("B", 1, 1, 0, 0, 0, 5, 0, 10, "WATCH", 100, None, 1, None),
         ],
     )
+    add_files(folder, order_updates=[update(3, "12-02", order("withdrawn"))])
+    assert_same_rows(queries.refresh_seller_risk(spark, folder, output), queries.refresh_seller_risk(spark, folder))
 
 
-@pytest.mark.parametrize("job", [queries.refresh_order_facts, queries.refresh_seller_risk, queries.csv_to_seller_risk])
-def test_jobs_run_on_empty_tables(spark, empty_dir, job):
+@pytest.mark.parametrize("job", [queries.refresh_order_facts, queries.refresh_seller_risk])
+def test_refreshes_run_on_empty_tables(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
 
+def test_no_exports_give_empty_tables_with_control_totals(spark, empty_dir, tmp_path):
+    assert queries.csv_to_seller_risk(spark, empty_dir, str(tmp_path)).collect() == []
+    totals = queries.csv_to_report_tables(spark, empty_dir, str(tmp_path)).collect()
+    assert len({row.table_name for row in totals}) == 18
+    assert ("mart_seller_risk", "risk_rank", 0, 0, None) in totals
+
+
 def test_tier_history_closes_periods_and_takes_restated_months(spark, tmp_path):
     thresholds = Thresholds(min_orders=1)
-    january, february, april = (date(2018, month, 1) for month in (1, 2, 4))
+    january, april = date(2018, 1, 1), date(2018, 4, 1)
     folder = write_tables(
         tmp_path / "in",
         market_orders=[order("jan", "01-02"), order("feb", "02-02"), order("apr", "04-02")],
@@ -219,13 +312,26 @@ def test_tier_history_closes_periods_and_takes_restated_months(spark, tmp_path):
     monthly = seller_months(Marketplace.open(spark, folder).deliveries, thresholds)
     is_april = F.col("order_year_month") == april
 
-    def merge(months):
-        tier_history.merge_months(Store(spark, tmp_path / "out"), months, thresholds)
+    def merge(months, start=april, end=None):
+        tier_history.merge_months(Store(spark, tmp_path / "out"), months, thresholds, start, end)
         return Store(spark, tmp_path / "out")[tier_history.HISTORY]
 
     all_low = [("A", january, None, "LOW", None, 1)]
-    assert_same_rows(merge(monthly.where(F.col("order_year_month") <= february)), all_low)
+    assert_same_rows(merge(monthly, None, april), all_low)
     slipped = [("A", january, april, "LOW", None, 1), ("A", april, None, "MEDIUM", "LOW", 3)]
     for _ in range(2):
         assert_same_rows(merge(monthly.where(is_april)), slipped)
     assert_same_rows(merge(monthly.where(is_april).withColumn("score_total", F.lit(Decimal(5)))), all_low)
+
+
+def test_a_seller_whose_only_order_is_canceled_leaves_the_tier_history(spark, tmp_path):
+    def history(status: str, **options):
+        orders = [order("a", "01-02"), order("b", "01-02", status=status), order("c", "03-02", status=status)]
+        lines = [line(name, name.upper()) for name in "abc"]
+        folder = write_tables(tmp_path / "in", market_orders=orders, order_items=lines)
+        return queries.seller_tier_history(spark, folder, str(tmp_path / "out"), **options)
+
+    files = set(history("delivered").inputFiles())
+    assert set(history("delivered").inputFiles()) == files
+    assert_same_rows(history("canceled", since=date(2018, 3, 15)).select("seller_id"), ["A", "B"])
+    assert_same_rows(history("canceled"), [("A", date(2018, 1, 1), None, "WATCH", None, 1)])

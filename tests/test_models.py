@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta
 from decimal import Decimal as D
 
@@ -9,8 +10,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from stallwatch import Marketplace, Store, Thresholds, crosscheck
-from stallwatch.models import bootstrap, outlook, queries, segments, seller_effects
+from stallwatch import Marketplace, Release, Thresholds, crosscheck
+from stallwatch.models import bootstrap, confidence, outlook, queries, segments, seller_effects
 from stallwatch.models.logistic import LogisticModel
 from stallwatch.registry import queries_of
 from stallwatch.scratch import materialize
@@ -70,7 +71,8 @@ def test_low_review_model_is_the_maximum_likelihood_fit(spark, request, tmp_path
     scored = scored.loc[facts.index]
     assert list(scored.is_low) == [None if np.isnan(score) else score <= 2 for score in facts.avg_review_score]
     np.testing.assert_allclose(scored.low_review_probability, 1 / (1 + np.exp(-inputs @ weights)), atol=1e-8)
-    np.testing.assert_allclose(Store(spark, tmp_path)["coefficients"].toPandas().coefficient, weights, atol=1e-8)
+    written = Release(spark, tmp_path, "model")["coefficients"]
+    np.testing.assert_allclose(written.toPandas().coefficient, weights, atol=1e-8)
 
 
 @pytest.mark.parametrize(
@@ -106,7 +108,7 @@ def test_lateness_model_beats_the_sellers_plain_record(spark, sample_dir, tmp_pa
         "baseline": area_under_roc(later.is_late, baseline),
     }
     assert areas["model"] > areas["baseline"] > 0.5
-    assert_same_rows(Store(spark, tmp_path)["quality"].select("predictor", "area_under_roc"), areas.items())
+    assert_same_rows(Release(spark, tmp_path, "model")["quality"].select("predictor", "area_under_roc"), areas.items())
 
 
 def test_lateness_model_sees_nothing_that_happened_after_the_cutoff(spark, awkward_dir, tmp_path):
@@ -135,12 +137,52 @@ def test_adjusted_scores_minimise_the_ridge_loss(spark, request, shop):
     assert_same_rows(queries.adjusted_seller_scores(spark, data_dir), expected)
 
 
-def test_adjusted_scores_come_out_the_same_with_too_many_levels_to_solve_directly(spark):
-    cells = [("a", "x", "AA", 5, 30), ("a", None, "AA", 2, 4), ("b", None, None, 1, 9), ("c", "x", None, 4, 2)]
-    rows = [(seller, category, state, float(score)) for seller, category, state, score, n in cells for _ in range(n)]
-    facts = pd.DataFrame(rows, columns=["seller_id", "product_category_en", "customer_state", "avg_review_score"])
-    scores = seller_effects.adjusted_scores(spark.createDataFrame(facts), max_direct_levels=0).collect()
-    assert {row.seller_id: row.adjusted_score for row in scores} == pytest.approx(ridge_scores(facts).to_dict())
+@pytest.fixture(scope="module")
+def facts_with_many_levels() -> pd.DataFrame:
+    rng = np.random.default_rng(1)
+    levels = {"seller_id": 60, "product_category_en": 1_200, "customer_state": 30}
+    facts = pd.DataFrame({name: rng.choice([None, *map(str, range(count))], 4_000) for name, count in levels.items()})
+    return facts.assign(avg_review_score=rng.integers(1, 6, len(facts)).astype(float)).dropna(subset="seller_id")
+
+
+def test_adjusted_scores_hold_for_over_a_thousand_levels(spark, facts_with_many_levels):
+    assert facts_with_many_levels.product_category_en.nunique() > 1_000
+    scores = seller_effects.adjusted_scores(spark.createDataFrame(facts_with_many_levels))
+    assert_same_rows(scores.select("seller_id", "adjusted_score"), ridge_scores(facts_with_many_levels).items())
+
+
+def test_adjusted_scores_that_have_not_converged_are_an_error(spark, facts_with_many_levels):
+    with pytest.raises(ArithmeticError, match="2 steps"):
+        seller_effects.adjusted_scores(spark.createDataFrame(facts_with_many_levels), max_steps=2)
+
+
+def test_tier_chances_are_those_of_the_binomial_distribution():
+    # Ten on-time orders, half with one star and half with five: HIGH from six bad ones, LOW up to three.
+    bad_orders = [math.comb(10, bad) / 2**10 for bad in range(11)]
+    found = confidence.tier_chances(np.array([[0, 100, 5], [0, 500, 5]]), Thresholds(), 100_000, seed=1)
+    assert found == pytest.approx([sum(bad_orders[6:]), sum(bad_orders[4:6]), sum(bad_orders[:4])], abs=0.005)
+
+    # One late order with one star among nine unreviewed ones: HIGH exactly if that one is drawn.
+    found = confidence.tier_chances(np.array([[1, 100, 1], [0, 0, 9]]), Thresholds(), 100_000, seed=1)
+    assert found == pytest.approx([1 - 0.9**10, 0, 0.9**10], abs=0.005)
+
+
+def test_tier_confidence_agrees_with_resampling_order_by_order(spark, awkward_dir):
+    found = queries.tier_confidence(spark, awkward_dir).collect()
+    rated = relation(awkward_dir, "mart_seller_risk").query("risk_tier != 'WATCH'")
+    assert_same_rows([row[:3] for row in found], rated[["seller_id", "risk_tier", "delivered_orders"]].to_numpy())
+
+    facts, rng = relation(awkward_dir, "int_order_facts"), np.random.default_rng(2)
+    for row in found:
+        own = facts[facts.seller_id == row.seller_id]
+        drawn = rng.integers(len(own), size=(4_000, len(own)))
+        late = (own.is_late.to_numpy() == 1)[drawn].mean(axis=1).round(4)
+        score = (pd.DataFrame(own.avg_review_score.to_numpy()[drawn]).mean(axis=1) + 1e-9).round(2)
+        high, weak = score < np.where(late > 0.3, 3.5, 3.0), (score < 3.8) | (late > 0.1)
+        assert row[3:] == pytest.approx((high.mean(), (weak & ~high).mean(), (~weak).mean()), abs=0.05)
+
+    reordered = Marketplace.open(spark, awkward_dir).deliveries.repartition(5)
+    assert_same_rows(confidence.tier_confidence(reordered, Thresholds()), found)
 
 
 @pytest.mark.parametrize(

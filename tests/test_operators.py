@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stallwatch.operators.changes import row_changes
 from stallwatch.operators.combine import side_by_side, summary_rows
 from stallwatch.operators.components import connected_components
-from stallwatch.operators.ranking import with_dense_ranks, with_standings
+from stallwatch.operators.ranking import with_dense_ranks, with_running_sums, with_standings
 from stallwatch.operators.skew import lookup
 from tests.support import assert_same_rows
 
@@ -36,6 +36,14 @@ def test_standings_do_not_depend_on_where_slices_are_cut(spark, configure, slice
     assert_same_rows(with_standings(frame, [-F.col("value")], "name", "value", within), expected)
 
 
+def test_running_sums_carry_over_from_block_to_block(spark):
+    rng = random.Random(1)
+    rows = [(rng.choice(["big", "big", "small", None]), rng.randrange(60), rng.randint(-5, 5)) for _ in range(300)]
+    expected = [(team, time, sum(n for own, at, n in rows if own == team and at <= time)) for team, time, _ in rows]
+    frame = spark.createDataFrame(rows, "team string, time int, amount int")
+    assert_same_rows(with_running_sums(frame, "team", F.floor(F.col("time") / 7), ["time"], ["amount"]), expected)
+
+
 def test_dense_ranks_leave_no_gaps_and_keep_the_null_group(spark):
     rows = spark.createDataFrame([("a", 5), ("a", 5), ("a", 9), (None, 9), (None, 7)], "team string, value int")
     assert_same_rows(

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from stallwatch import Marketplace
+from stallwatch import Marketplace, Store
+from stallwatch.functions.delivery import PROMISED_AT
+from stallwatch.jobs import refresh
 from stallwatch.operators import attribution, facts
 from stallwatch.operators.skew import is_evenly_spread, lookup
 from stallwatch.registry import all_queries
 from stallwatch.scratch import materialize, shared_root, temporary
 from stallwatch.sources.bucketing import is_bucketed_by_order, save_bucketed
+from stallwatch.sources.schemas import ORDER_UPDATES
+from stallwatch.sources.store import BUCKETS_SETTING
 from stallwatch.sources.tables import read_tables
-from tests.shops import line, order, review, write_tables
+from stallwatch.streaming.orders import complaints
+from tests.shops import line, order, review, update, write_tables
 from tests.support import assert_same_rows, executed_plan, sql_rows
 
 
@@ -43,14 +49,30 @@ def scans(plan: str, table: str) -> list[str]:
     return [step for step in plan.splitlines() if "FileScan" in step and f"{table}.parquet" in step]
 
 
-def test_seller_metrics_scan_and_shuffle_each_table_once(spark, sample_dir, as_if_large):
+def test_seller_metrics_combine_before_every_aggregate_and_read_only_their_columns(spark, sample_dir, as_if_large):
     plan = executed_plan(Marketplace.open(spark, sample_dir).int_seller_metrics)
-    assert plan.count("FileScan") == 3
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["seller_id", "order_id", "order_id", "order_id"]
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == {"seller_id", "order_id"}
+    assert len(scans(plan, "order_reviews")) == 1
     assert "review_comment_message" not in plan
     assert "product_id" not in plan
 
 
+def test_defining_the_views_starts_no_job(spark, sample_dir):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    Marketplace.open(spark, sample_dir).register_views()
+    assert set(jobs()) <= before
+
+
+@pytest.mark.parametrize("name", ["mart_seller_risk", "mart_revenue_concentration"])
+def test_ranking_computes_the_seller_metrics_once(spark, sample_dir, as_if_large, name):
+    market = Marketplace.open(spark, sample_dir)
+    for relation in (market.int_seller_metrics, market.relation(name)):
+        relation.collect()
+    metrics, ranked = (executed_plan(relation) for relation in (market.int_seller_metrics, market.relation(name)))
+    assert len(set(re.findall(r"FileScan \S+ \S+", ranked))) <= metrics.count("FileScan")
+
+
 def test_order_facts_push_their_filter_into_a_single_scan(spark, sample_dir, as_if_large):
     plan = executed_plan(Marketplace.open(spark, sample_dir).int_order_facts)
     assert plan.count("FileScan") == 6
@@ -63,19 +85,24 @@ def test_reviews_are_not_read_when_only_value_is_asked_for(spark, sample_dir, as
     assert scans(executed_plan(revenues), "order_reviews") == []
 
 
-def test_a_few_orders_filter_the_lines_before_any_shuffle(spark, sample_dir, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
-    market = Marketplace.open(spark, sample_dir)
-    few = materialize(market.raw["market_orders"].limit(20), "orders")
-    plan = executed_plan(market.for_orders(few).stg_order_items)
-    assert "BroadcastHashJoin" in plan
-    assert "Exchange hashpartitioning" not in plan
+def test_a_batch_of_five_orders_reads_a_small_part_of_every_table(spark, sample_dir, tmp_path, configure, monkeypatch):
+    configure({BUCKETS_SETTING: 32})
+    market, store = Marketplace.open(spark, sample_dir), Store(spark, tmp_path)
+    refresh.start_scorecard(store, market)
+    chosen = market.deliveries.where("total_revenue > 0").orderBy("order_id").limit(5).collect()
+    canceled = [update(n, "12-01", order(row.order_id, status="canceled")) for n, row in enumerate(chosen)]
 
+    opened, scan = defaultdict(set), Store._scan
 
-def test_a_large_batch_shuffles_the_lines_once(spark, sample_dir, as_if_large):
-    market = Marketplace.open(spark, sample_dir)
-    plan = executed_plan(market.for_orders(market.raw["market_orders"]).subtotals)
-    assert plan.count("Exchange hashpartitioning") == 2
+    def recording(own: Store, name: str, parts):
+        opened[name].update(parts)
+        return scan(own, name, parts)
+
+    monkeypatch.setattr(Store, "_scan", recording)
+    refresh.refresh_scorecard(store, spark.createDataFrame(canceled, ORDER_UPDATES), market.thresholds)
+    assert all(0 < len(opened[name]) <= 5 for name in ("current_orders", "subtotals", "stg_reviews"))
+    before, after = (rows.agg(F.sum("total_revenue")).first()[0] for rows in (market.deliveries, store["scorecard"]))
+    assert after == before - sum(row.total_revenue for row in chosen)
 
 
 def test_bucketed_tables_are_never_shuffled_by_order(spark, awkward_dir, tmp_path, as_if_large):
@@ -116,6 +143,16 @@ def test_a_hot_customer_is_split(spark, as_if_large):
     assert "skew=true" in executed_plan(result)
 
 
+def test_the_reviews_of_a_hot_order_are_matched_in_several_tasks(spark, as_if_large):
+    moment = F.lit("2018-01-10").cast("timestamp_ntz")
+    reviews = with_hot_key(spark, "order_id").toDF("order_id", "review_score")
+    reviews = reviews.withColumn("review_answer_timestamp", moment)
+    orders = reviews.select("order_id").distinct().withColumns({PROMISED_AT: moment, "days_late": F.lit(1)})
+    result = complaints(orders, reviews)
+    assert len(result.collect()) == 60_000
+    assert "skew=true" in executed_plan(result)
+
+
 def test_a_hot_key_is_noticed(spark):
     rows = with_hot_key(spark, "key")
     assert not is_evenly_spread(rows, "key")
@@ -138,10 +175,9 @@ def test_a_giant_order_never_meets_in_one_task(spark, tmp_path, as_if_large):
         assert_same_rows(market.relation(name), sql_rows(folder, name))
 
 
-@pytest.mark.parametrize("orders_are_small", [True, False])
 @pytest.mark.parametrize("name", ["int_order_facts", "mart_seller_risk"])
-def test_both_plans_give_the_same_rows_without_broadcasts(spark, awkward_dir, as_if_large, name, orders_are_small):
-    market = Marketplace.open(spark, awkward_dir).using(orders_are_small=orders_are_small)
+def test_results_are_the_same_without_broadcasts(spark, awkward_dir, as_if_large, name):
+    market = Marketplace.open(spark, awkward_dir)
     assert_same_rows(market.relation(name), sql_rows(awkward_dir, name))
     assert_same_rows(market.sharing_attribution().relation(name), sql_rows(awkward_dir, name))
 

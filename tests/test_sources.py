@@ -8,30 +8,49 @@ import io
 import random
 from datetime import datetime
 from decimal import Decimal as D
+from pathlib import Path
 
 import pytest
 
-from stallwatch import Store
+from stallwatch import Release, Store
 from stallwatch.jobs import queries
 from stallwatch.jobs.loading import LOAD_REPORT, QUARANTINE
-from stallwatch.sources.csv_exports import read_export_records
-from stallwatch.sources.csv_records import check_records, is_loaded, is_rejected, records_of_files, typed_columns
-from stallwatch.sources.schemas import CATEGORY_LOOKUP, LANDING_FILES, SHOP_TABLES
+from stallwatch.scratch import materialize
+from stallwatch.sources.csv_exports import Exports
+from stallwatch.sources.csv_records import check_records, is_loaded, rejected_records, typed_columns
+from stallwatch.sources.schemas import CATEGORY_LOOKUP, SHOP_TABLES
 from stallwatch.sources.tables import FILE_FORMATS, read_tables
+from stallwatch.streaming.queries import stream_order_files
 from tests.shops import write_tables
 from tests.support import assert_same_rows, load_with_python, sql_rows
 
 LOOKUP_HEADER = "product_category_name,product_category_name_english"
 
 
-def parse(spark, table: str, *texts: str):
-    """The loaded rows, and the rejected records as (number, reason, text)."""
-    files = spark.createDataFrame([(f"{n}.csv", table, text) for n, text in enumerate(texts)], LANDING_FILES)
-    records = check_records(records_of_files(files))
-    return (
-        records.where(is_loaded()).select(*typed_columns(table)).collect(),
-        records.where(is_rejected()).select("record_number", "reject_reason", "record_text").collect(),
-    )
+def as_archive(folder: Path, table: str, texts: list[str]) -> str:
+    return write_tables(folder, landing_files=[(f"{table}_{n}.csv", table, text) for n, text in enumerate(texts)])
+
+
+def as_files(folder: Path, table: str, texts: list[str]) -> str:
+    folder.mkdir(exist_ok=True)
+    for number, text in enumerate(texts):
+        (folder / f"{table}_{number}.csv").write_bytes(text.encode())
+    return str(folder)
+
+
+@pytest.fixture(params=[as_archive, as_files])
+def parse(request, spark, tmp_path):
+    """Gives the loaded rows of some exports, and their rejected records as (number, reason, text)."""
+
+    def run(table: str, *texts: str):
+        exports = Exports(spark, request.param(tmp_path, table, texts))
+        records = materialize(check_records(exports.records(exports.files())), "records")
+        return (
+            records.where(is_loaded()).select(*typed_columns(table)).collect(),
+            sorted(rejected_records(records).select("record_number", "reject_reason", "record_text").collect()),
+        )
+
+    return run
 
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
@@ -48,14 +67,14 @@ def test_an_unknown_format_is_refused(spark):
         read_tables(spark, "anywhere", "xlsx")
 
 
-def random_exports(files: int, most_rows: int) -> tuple[list[str], list[tuple]]:
+def random_exports(files: int, most_rows: int, also: str = "") -> tuple[list[str], list[tuple]]:
     """Customer exports in every dialect, made of the characters that trip CSV readers, and the rows they hold."""
     rng = random.Random(1)
-    pieces = ["a", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", '\\"', "#", "\t", "é", "\U0001f600", "\ufeff", "\0"]
+    pieces = ["a", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", '\\"', "#", "\t", "é", "\U0001f600", "\ufeff"]
     texts, held = [], []
     for _ in range(files):
         size = rng.randrange(most_rows)
-        rows = [["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(2)] for _ in range(size)]
+        rows = [["".join(rng.choices([*pieces, *also], k=rng.randrange(5))) for _ in range(2)] for _ in range(size)]
         ending, quoting = rng.choice(["\n", "\r\n"]), rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         buffer = io.StringIO(newline="")
         writer = csv.writer(buffer, lineterminator=ending * rng.choice([1, 2]), quoting=quoting)
@@ -65,47 +84,60 @@ def random_exports(files: int, most_rows: int) -> tuple[list[str], list[tuple]]:
     return texts, held
 
 
-def test_any_text_survives_being_exported_and_loaded(spark):
+def test_any_text_survives_being_exported_and_loaded(parse):
     texts, expected = random_exports(files=60, most_rows=20)
-    loaded, rejected = parse(spark, "customers", *texts)
+    loaded, rejected = parse("customers", *texts)
     assert rejected == []
     assert_same_rows(loaded, expected)
 
 
-def test_a_file_split_over_many_tasks_gives_the_same_records(spark, tmp_path, configure):
-    texts, _ = random_exports(files=12, most_rows=100)
-    longer_than_a_block = "line\n" * 500
-    texts.append(f'customer_id,customer_state\n5" nails,AA\n"{longer_than_a_block}",BB\nshort\n')
-    for number, text in enumerate(texts):
-        (tmp_path / f"customers_{number}.csv").write_bytes(text.encode())
-    read_whole = read_export_records(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize("parse", [as_archive], indirect=True)
+def test_nul_characters_survive_in_an_archive(parse):
+    texts, expected = random_exports(files=60, most_rows=20, also="\0")
+    assert_same_rows(parse("customers", *texts)[0], expected)
+
+
+def test_archive_folder_and_stream_agree_however_small_the_tasks(spark, tmp_path, configure):
+    texts = [text.replace("customer_state", "order_status", 1) for text in random_exports(files=6, most_rows=100)[0]]
+    longer_than_a_task = "line\n" * 500
+    texts.append(f'order_id,order_approved_at\n5" nails,\n"{longer_than_a_task}",\nshort\nlate,soon\n')
+    expected = [row for text in texts for row in load_with_python("market_orders", text)[0]]
+    rejected = [(3, "wrong number of fields", "short"), (4, "unreadable order_approved_at", "late,soon")]
+    rejected = [("market_orders_6.csv", "market_orders", *record) for record in rejected]
 
-    configure({"spark.sql.files.maxPartitionBytes": 256})
-    assert_same_rows(read_export_records(spark, str(tmp_path), large_file_bytes=300), read_whole)
+    for write in (as_archive, as_files):
+        inbox, output = write(tmp_path / write.__name__, "market_orders", texts), f"{tmp_path}/{write.__name__}-out"
+        queries.load_raw_tables(spark, inbox, output)
+        assert_same_rows(Release(spark, output, "loaded")["market_orders"], expected)
+        assert_same_rows(Release(spark, output, "loaded")[QUARANTINE], rejected)
+        assert_same_rows(stream_order_files(spark, inbox, output).drop("file_name"), expected)
+        assert_same_rows(Store(spark, output)[QUARANTINE], rejected)
+        configure({"spark.sql.files.maxPartitionBytes": 256})
 
 
-def test_a_huge_field_full_of_quotes_is_read_whole(spark):
+def test_a_huge_field_full_of_quotes_is_read_whole(parse):
     comment = 'so "late",\n' * 100_000
     escaped = comment.replace('"', '""')
-    loaded, _ = parse(spark, "order_reviews", f'order_id,review_comment_message\no,"{escaped}"')
+    loaded, _ = parse("order_reviews", f'order_id,review_comment_message\no,"{escaped}"')
     assert loaded == [("o", None, comment, None)]
 
 
-def test_columns_match_by_exact_name(spark):
-    loaded, _ = parse(spark, "sellers", "extra,seller_zip_code_prefix,Seller_City, seller_state,seller_id\n1,007,x,y,s")
+def test_columns_match_by_exact_name(parse):
+    loaded, _ = parse("sellers", "extra,seller_zip_code_prefix,Seller_City, seller_state,seller_id\n1,007,x,y,s")
     assert loaded == [("s", "007", None, None)]
 
 
-def test_records_of_the_wrong_length_are_rejected_but_empty_fields_and_lines_are_not(spark):
+def test_records_of_the_wrong_length_are_rejected_but_empty_fields_and_lines_are_not(parse):
     text = '\r\ncustomer_id,customer_state\r\n\r\na,\n,\nshort\nlong,AA,\n \n""\n\n'
-    loaded, rejected = parse(spark, "customers", text)
+    loaded, rejected = parse("customers", text)
     assert loaded == [("a", None), (None, None)]
     assert [(number, record) for number, _, record in rejected] == [(3, "short"), (4, "long,AA,"), (5, " "), (6, '""')]
 
 
-def test_a_stray_quote_does_not_swallow_later_records(spark):
-    loaded, _ = parse(spark, "products", 'product_id,product_category_name\na,5" nails\nb,6" nails\n')
-    assert loaded == [("a", '5" nails'), ("b", '6" nails')]
+def test_a_stray_quote_does_not_swallow_later_records(parse):
+    cities = ['pier 5"' if n == 10 else "town" for n in range(1_000)]
+    loaded, rejected = parse("sellers", "seller_id,seller_city\n" + "".join(f"s,{city}\n" for city in cities))
+    assert ([row.seller_city for row in loaded], rejected) == (cities, [])
 
 
 @pytest.mark.parametrize(
@@ -137,10 +169,10 @@ def test_a_stray_quote_does_not_swallow_later_records(spark):
         ),
     ],
 )
-def test_values_must_be_written_plainly_and_fit_their_type(spark, column, readable, unreadable):
-    loaded, rejected = parse(spark, "order_items", "\n".join([column, *(f'"{v}"' for v in [*readable, *unreadable])]))
+def test_values_must_be_written_plainly_and_fit_their_type(parse, column, readable, unreadable):
+    loaded, rejected = parse("order_items", "\n".join([column, *(f'"{v}"' for v in [*readable, *unreadable])]))
     assert [row[column] for row in loaded] == list(readable.values())
-    assert [row[1:] for row in rejected] == [(f"unreadable {column}", f'"{value}"') for value in unreadable]
+    assert [(why, text.strip('"')) for _, why, text in rejected] == [(f"unreadable {column}", v) for v in unreadable]
 
 
 def test_loading_agrees_with_pythons_csv_reader_and_a_rerun_doubles_nothing(spark, sample_dir, tmp_path):
@@ -153,11 +185,11 @@ def test_loading_agrees_with_pythons_csv_reader_and_a_rerun_doubles_nothing(spar
 
     for _ in range(2):
         assert_same_rows(queries.load_raw_tables(spark, sample_dir, str(tmp_path)), report)
-    store = Store(spark, tmp_path)
+    loaded = Release(spark, tmp_path, "loaded")
     for name, rows in tables.items():
-        assert store[name].schema == SHOP_TABLES[name]
-        assert_same_rows(store[name], rows)
-    assert_same_rows(store[QUARANTINE].groupBy("file_name").count(), [(row[0], row[3]) for row in report if row[3]])
+        assert loaded[name].schema == SHOP_TABLES[name]
+        assert_same_rows(loaded[name], rows)
+    assert_same_rows(loaded[QUARANTINE].groupBy("file_name").count(), [(row[0], row[3]) for row in report if row[3]])
 
 
 def test_files_without_records_are_accounted_for(spark, tmp_path):
@@ -170,16 +202,16 @@ def test_files_in_a_folder_go_to_the_table_their_path_starts_with(spark, tmp_pat
     inbox = tmp_path / "in box+1"
     (inbox / "customers").mkdir(parents=True)
     (inbox / "customers" / "são paulo.csv").write_text("\ufeffcustomer_id,customer_state\r\nc1,AA", encoding="utf-8")
-    (inbox / "customers_2.csv.gz").write_bytes(gzip.compress(b"customer_state,customer_id\nBB,c2\n"))
+    (inbox / "customers_[2].csv.gz").write_bytes(gzip.compress(b"customer_state,customer_id\nBB,c2\n"))
     (inbox / "readme.txt").write_text("not an export")
     (inbox / "weather.csv").write_text("day\nmonday\n")
 
     queries.load_raw_tables(spark, str(inbox), str(tmp_path / "out"))
-    store = Store(spark, tmp_path / "out")
-    assert_same_rows(store["customers"], [("c1", "AA"), ("c2", "BB")])
+    loaded = Release(spark, tmp_path / "out", "loaded")
+    assert_same_rows(loaded["customers"], [("c1", "AA"), ("c2", "BB")])
     assert_same_rows(
-        store[LOAD_REPORT].select("file_name", "loaded_rows", "rejected_rows"),
-        [("customers/são paulo.csv", 1, 0), ("customers_2.csv.gz", 1, 0), ("weather.csv", 0, 1)],
+        loaded[LOAD_REPORT].select("file_name", "loaded_rows", "rejected_rows"),
+        [("customers/são paulo.csv", 1, 0), ("customers_[2].csv.gz", 1, 0), ("weather.csv", 0, 1)],
     )
 
 
@@ -195,7 +227,7 @@ def test_the_lookup_needs_exactly_its_header(spark, tmp_path):
         [(" Casa ", "home"), ("sem_nome", None), ("livros", "books"), ("livros", "books")],
     )
     assert_same_rows(
-        Store(spark, tmp_path / "out")[QUARANTINE].select("file_name", "record_number", "reject_reason"),
+        Release(spark, tmp_path / "out", "lookup")[QUARANTINE].select("file_name", "record_number", "reject_reason"),
         [
             ("good.csv", 3, "wrong number of fields"),
             ("swapped.csv", 0, "wrong header"),

@@ -4,10 +4,9 @@ import random
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
-from stallwatch import Store
-from stallwatch.sources import store as store_module
+from stallwatch import Release, Store
+from stallwatch.sources.store import BUCKETS_SETTING
 from tests.support import assert_same_rows
 
 
@@ -18,7 +17,8 @@ def rows(spark):
 
 def test_tables_appear_together_and_only_when_published(spark, tmp_path, rows):
     writer = Store(spark, tmp_path)
-    writer.replace_all({"a": rows(("x", 1)), "b": rows(("y", 2))})
+    writer.replace("a", rows(("x", 1)))
+    writer.append("b", rows(("y", 2)))
     assert list(writer) == ["a", "b"]
     assert list(Store(spark, tmp_path)) == []
 
@@ -46,41 +46,54 @@ def test_an_overtaken_writer_cannot_publish(spark, tmp_path):
     assert Store(spark, tmp_path).notes == {"writer": "first"}
 
 
-@pytest.mark.parametrize("rewrite_at_share", [0, 1_000], ids=["table rewritten", "upserts merged"])
-def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path, rows, monkeypatch, rewrite_at_share):
-    monkeypatch.setattr(store_module, "REWRITE_AT_SHARE", rewrite_at_share)
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)
+def test_overwriting_by_key_behaves_like_a_dictionary(spark, tmp_path, rows, configure):
     rng, expected = random.Random(1), {}
-    for _ in range(8):
+    for step in range(6):
+        # A table keeps the buckets that it was created with.
+        configure({BUCKETS_SETTING: 3 + step})
         batch = {key: rng.choice([-1, None, 1, 2]) for key in rng.sample([None, "", "a", "b", "c"], 3)}
-        store = Store(spark, tmp_path)
-        written = store.upsert("t", rows(*batch.items()), ["id"], deleted=F.col("value").eqNullSafe(-1))
+        store, given = Store(spark, tmp_path), rows(*batch.items())
+        store.overwrite("t", given.select("id"), given.where("value IS DISTINCT FROM -1"))
         store.publish()
         expected = {key: value for key, value in (expected | batch).items() if value != -1}
-        assert_same_rows(written, [(key, value) for key, value in batch.items() if value != -1])
         assert_same_rows(Store(spark, tmp_path)["t"], expected.items())
-        assert len(store.locations("t")) <= 3
-    assert ("/t/v1-" in store.locations("t")[0]) == bool(rewrite_at_share)
 
 
-def test_a_read_can_be_limited_to_some_keys(spark, tmp_path, rows):
+def test_a_few_keys_read_and_replace_only_their_buckets(spark, tmp_path, rows):
     store = Store(spark, tmp_path)
-    store.upsert("t", rows((None, 1), ("a", 1), ("b", 1)), ["id"])
-    earlier = store.as_it_stands()
-    store.upsert("t", rows(("a", 2), ("b", 2)), ["id"])
-    wanted = rows((None, 0), ("a", 0), ("a", 0), ("missing", 0)).select("id")
-    assert_same_rows(store.read("t", only=wanted), [(None, 1), ("a", 2)])
-    assert_same_rows(earlier.read("t", only=wanted), [(None, 1), ("a", 1)])
+    store.replace("t", rows((None, 1), *((str(n), 1) for n in range(500))), bucket_by="id")
+    wanted, locations = rows((None, 0), ("7", 0), ("7", 0), ("missing", 0)).select("id"), set(store.locations("t"))
+    earlier = store.read("t", wanted)
+    store.upsert("t", rows(("7", 2)), ["id"])
+    assert_same_rows(store.read("t", wanted), [(None, 1), ("7", 2)])
+    assert_same_rows(earlier, [(None, 1), ("7", 1)])
+    assert len(earlier.inputFiles()) <= 3
+    assert store.unused_locations() == list(locations - set(store.locations("t")))
+    assert (len(locations), len(store.unused_locations())) == (16, 1)
+
+
+def test_a_release_is_replaced_whole_under_the_same_names(spark, tmp_path, rows):
+    release = Release(spark, tmp_path, "figures")
+    release.write_all({"a": rows(("x", 1)), "b": rows(("y", 1))})
+    release.publish()
+    release.write("a", rows(("x", 2)))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/figures/a.parquet"), [("x", 1)])
+
+    release.publish(reason="second")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/figures/a.parquet"), [("x", 2)])
+    reader = Release.at(spark, release.path)
+    assert (list(reader), reader.version, reader.notes) == (["a"], 2, {"reason": "second"})
+    assert len(list(tmp_path.glob("_replaced/*/*.parquet"))) == 2
 
 
 def test_a_partitioned_table_keeps_its_column_order_and_null_partition(spark, tmp_path):
-    given = [(date(2018, 1, 1), 1), (None, 2)]
-    stored = Store(spark, tmp_path).replace("t", spark.createDataFrame(given, "month date, n int"), ["month"])
-    assert stored.dtypes == [("month", "date"), ("n", "int")]
-    assert_same_rows(stored, given)
+    given = spark.createDataFrame([(date(2018, 1, 1), 1), (None, 2)], "month date, n int")
+    written = Release(spark, tmp_path, "figures").write("t", given, ["month"])
+    assert written.dtypes == given.dtypes
+    assert_same_rows(written, given)
 
 
-def test_other_files_are_left_alone_and_only_replaced_tables_count_as_unused(spark, tmp_path, rows):
+def test_other_files_are_left_alone(spark, tmp_path, rows):
     foreign = tmp_path / "t" / "notes.txt"
     foreign.parent.mkdir()
     foreign.write_text("keep")
@@ -89,5 +102,7 @@ def test_other_files_are_left_alone_and_only_replaced_tables_count_as_unused(spa
     first = store.locations("t")
     store.replace("t", rows(("x", 2)))
     store.publish()
-    assert foreign.read_text() == "keep"
     assert store.unused_locations() == first
+    with pytest.raises(FileExistsError):
+        Release(spark, tmp_path, "t").publish()
+    assert foreign.read_text() == "keep"

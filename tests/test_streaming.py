@@ -9,11 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stallwatch import Marketplace, Store, Thresholds
+from stallwatch.jobs.loading import QUARANTINE
 from stallwatch.jobs.refresh import SCORECARD
-from stallwatch.sources.csv_exports import watch_exports
+from stallwatch.sources.csv_exports import Exports
 from stallwatch.sources.schemas import INPUT_TABLES
+from stallwatch.sources.tables import BATCH_BYTES_SETTING
 from stallwatch.streaming import orders, queries, reviews, sellers
-from tests.shops import at, line, order, review, update, write_tables
+from tests.shops import add_files, at, line, order, review, update, write_tables
 from tests.support import Interruption, assert_same_rows, load_with_python, sql_rows
 
 
@@ -113,7 +115,7 @@ def test_a_reversed_cancellation_is_taken_back_and_a_stale_one_ignored(spark, tm
 def test_an_old_week_is_corrected_by_an_order_that_comes_months_late(spark, tmp_path, output):
     customers = spark.createDataFrame([("c", "AA")], INPUT_TABLES["customers"])
     feed = Feed(spark, tmp_path, "market_orders")
-    job = orders.monitor_weekly_lateness(feed.stream, customers, output)
+    job = orders.monitor_weekly_lateness(feed.stream, Marketplace({"customers": customers}), output)
     on_time = [order(f"o{n}", delivered="01-07 23:59", customer="c") for n in range(8)]
     feed.add(*on_time, order("late", promised="01-04", customer="c"), order("summer", delivered="07-02", promised=None))
     catch_up(job)
@@ -133,7 +135,7 @@ def test_a_complaint_alerts_once_whichever_side_comes_first(spark, tmp_path, out
     placed.add(order("order first", delivered="01-12"), order("on time", delivered="01-10 23:00"))
     given.add(review("review first", 1, "01-10"), review("on time", 1, "01-11"))
     catch_up(job)
-    assert orders.raised_alerts(spark, output).isEmpty()
+    assert Store(spark, output)[orders.ALERTS].isEmpty()
 
     placed.add(order("review first", delivered="01-15"))
     given.add(
@@ -145,14 +147,14 @@ def test_a_complaint_alerts_once_whichever_side_comes_first(spark, tmp_path, out
     )
     catch_up(job)
     assert_same_rows(
-        orders.raised_alerts(spark, output), [("review first", at("01-10"), 1, 5), ("order first", at("02-09"), 2, 2)]
+        Store(spark, output)[orders.ALERTS], [("review first", at("01-10"), 1, 5), ("order first", at("02-09"), 2, 2)]
     )
 
 
 def test_order_files_are_ingested_once_as_they_land(spark, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    job = orders.ingest_order_files(watch_exports(spark, str(inbox)), output)
+    job = orders.ingest_order_files(Exports(spark, str(inbox)), output)
     # The unreadable date is made up for the test.
     (inbox / "market_orders_1.csv").write_text("order_id,order_approved_at\na,\na,\nb,soon\n")
     catch_up(job)
@@ -160,48 +162,57 @@ def test_order_files_are_ingested_once_as_they_land(spark, tmp_path, output):
     (inbox / "sellers.csv").write_text("seller_id\ns")
     catch_up(job)
     assert_same_rows(
-        orders.ingested_orders(spark, output).select("file_name", "order_id"),
+        Store(spark, output)[orders.INGESTED_ORDERS].select("file_name", "order_id"),
         [("market_orders_1.csv", "a"), ("market_orders_1.csv", "a"), ("market_orders_2.csv", "c")],
     )
     assert_same_rows(
-        orders.quarantined_orders(spark, output),
+        Store(spark, output)[QUARANTINE],
         [("market_orders_1.csv", "market_orders", 3, "unreadable order_approved_at", "b,soon")],
     )
 
 
-def test_a_backfill_of_order_files_can_be_repeated(spark, sample_dir, output):
-    expected = [
-        (name, *row)
-        for name, table, text in sql_rows(sample_dir, "landing_files")
-        if table == "market_orders"
-        for row in load_with_python(table, text)[0]
-    ]
-    for _ in range(2):
-        assert_same_rows(queries.stream_order_files(spark, sample_dir, output), expected)
-
-
-def test_a_backfill_without_files_gives_an_empty_table(spark, empty_dir):
-    assert queries.stream_order_files(spark, empty_dir).collect() == []
-
-
-def test_a_small_backfill_keeps_few_state_partitions(spark, tiny_dir, tmp_path, configure):
-    configure({"spark.sql.shuffle.partitions": 5_000})
-    queries.stream_review_scores(spark, tiny_dir, str(tmp_path))
-    assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+def test_a_rerun_ingests_the_exports_that_were_added_to_the_archive(spark, sample_dir, tmp_path, output):
+    files = sql_rows(sample_dir, "landing_files")
+    folder = write_tables(tmp_path / "in")
+    assert queries.stream_order_files(spark, folder, output).collect() == []
+    for added in (files[::2], files[1::2]):
+        add_files(folder, landing_files=added)
+        ingested = queries.stream_order_files(spark, folder, output)
+    own = [(name, text) for name, table, text in files if table == "market_orders"]
+    expected = [(name, *row) for name, text in own for row in load_with_python("market_orders", text)[0]]
+    assert_same_rows(ingested, expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "streamed"),
+    [
+        (queries.stream_review_scores, ["order_reviews"]),
+        (queries.stream_seller_tiers, ["market_orders"]),
+        (queries.stream_weekly_lateness, ["market_orders"]),
+        (queries.stream_seller_cancellations, ["order_updates"]),
+        (queries.stream_late_order_complaints, ["market_orders", "order_reviews"]),
+    ],
+)
+def test_a_rerun_reads_just_the_added_files(spark, awkward_dir, tmp_path, output, configure, query, streamed):
+    tables = {name: sql_rows(awkward_dir, name) for name in INPUT_TABLES}
+    folder = write_tables(tmp_path / "in", **tables | {name: tables[name][::3] for name in streamed})
+    query(spark, folder, output)
+    for start in (1, 2):
+        add_files(folder, **{name: tables[name][start::3] for name in streamed})
+    configure({BATCH_BYTES_SETTING: 1})
+    assert_same_rows(query(spark, folder, output), sql_rows(awkward_dir, query.__name__))
+    assert Store(spark, output).notes["last_batch"] == 2
+    assert "generation" not in Store(spark, output).notes
 
 
-def test_an_interrupted_backfill_goes_on_with_the_waves_left(spark, awkward_dir, output, monkeypatch):
-    publish = Store.publish
+def test_a_stream_starts_over_if_a_file_that_it_has_read_is_rewritten(spark, tmp_path, output):
+    queries.stream_review_scores(spark, write_tables(tmp_path / "in", order_reviews=[review("a", 5)]), output)
+    folder = write_tables(tmp_path / "in", order_reviews=[review("a", 5), review("a", 1), review("b", 3)])
+    assert_same_rows(queries.stream_review_scores(spark, folder, output), [("a", 3, 2, None), ("b", 3, 1, None)])
 
-    def fail_second_batch(store, **notes):
-        if store.version == 1:
-            raise Interruption
-        publish(store, **notes)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Store, "publish", fail_second_batch)
-        queries.stream_review_scores(spark, awkward_dir, output)
-    scores = queries.stream_review_scores(spark, awkward_dir, output)
-    assert_same_rows(scores, sql_rows(awkward_dir, "stream_review_scores"))
-    assert Store(spark, output).notes["last_batch"] == 2
+def test_a_stream_starts_over_if_a_static_table_changes(spark, tmp_path, output):
+    folder = write_tables(tmp_path / "in", order_updates=[update(1, "12-01", order("o", status="canceled"))])
+    assert queries.stream_seller_cancellations(spark, folder, output).collect() == []
+    add_files(folder, order_items=[line("o", "A")])
+    assert_same_rows(queries.stream_seller_cancellations(spark, folder, output), [("A", 1, 1, 10)])
