@@ -33,7 +33,6 @@ class NetworkSettings:
     min_steps: int = 300
     batch_size: int = 32
     learning_rate: float = 0.1
-    word_dropout: float = 0.3
     seed: int = 0
 
 
@@ -118,7 +117,7 @@ class ConvNet:
 
 
 def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> ConvNet:
-    """Fit a network with AdaGrad. Hiding a share of the words at each step keeps it from resting on one per text."""
+    """Fit a network with AdaGrad."""
     examples = []
     for part in slices(texts):
         buckets, offsets = word_buckets(texts[part])
@@ -132,8 +131,7 @@ def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Con
     squares: dict[str, np.ndarray] = {}
     for _ in range(max(settings.min_steps, settings.epochs * len(examples) // settings.batch_size)):
         batch = random.integers(len(examples), size=settings.batch_size)
-        shown = [examples[i][random.random(len(examples[i])) >= settings.word_dropout] for i in batch]
-        for name, (rows, gradient) in network.gradients(shown, labels[batch]).items():
+        for name, (rows, gradient) in network.gradients([examples[i] for i in batch], labels[batch]).items():
             parameter = getattr(network, name)
             if name not in squares:
                 squares[name] = np.ones_like(parameter)
