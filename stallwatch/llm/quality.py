@@ -35,10 +35,10 @@ class QualityModel:
     neighbours: int
 
     def vote(self, texts: pa.Array) -> tuple[np.ndarray]:
-        vectors = latent_vectors(texts, self.projection)
-        scores = np.where(vectors.any(axis=1), (self.labels.sum() + 1) / (len(self.labels) + 2), 0)
+        terms = term_weights(texts)
+        scores = np.where(terms.any(axis=1), (self.labels.sum() + 1) / (len(self.labels) + 2), 0)
         if len(self.labels):
-            cosines = vectors @ self.examples.T
+            cosines = _unit_rows(terms @ self.projection) @ self.examples.T
             last = max(len(self.labels) - self.neighbours, 0)
             voted_on, voters = np.nonzero(cosines >= np.partition(cosines, last, axis=1)[:, last, None] - 1e-12)
             weights = cosines[voted_on, voters].clip(0)
