@@ -55,7 +55,10 @@ def nearest_centroids(points: np.ndarray, centroids: np.ndarray, count: int) ->
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Each centroid is linked to its nearest ones and, so that all can be reached, to the next in order."""
+    """Each centroid is linked to its nearest ones, to those that it is nearest to, and to the next in order.
+
+    The second kind of link leads to outlying centroids, and the third makes sure that all can be reached.
+    """
 
     centroids: np.ndarray
     neighbours: np.ndarray
@@ -63,10 +66,11 @@ class CentroidGraph:
     @classmethod
     def build(cls, centroids: np.ndarray) -> CentroidGraph:
         nearest, _ = nearest_centroids(centroids, centroids, _DEGREE)
-        following = np.roll(np.arange(len(centroids)), -1)
-        is_missing = (nearest != following[:, None]).all(axis=1)
-        nearest[is_missing, 0] = following[is_missing]
-        return cls(centroids, nearest)
+        links = [{(own + 1) % len(centroids): None} for own in range(len(centroids))]
+        for column in np.roll(nearest, -1, axis=1).T.tolist():
+            for own, other in enumerate(column):
+                links[own][other] = links[other][own] = None
+        return cls(centroids, np.array([list(linked)[: nearest.shape[1]] for linked in links]))
 
     def search(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """By beam search: about the ``count`` nearest centroids of each point, nearest first, and squared distances."""
