@@ -25,13 +25,15 @@ MIN_LANGUAGE_SCORE = 0.1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that resemble a language named in ``lang``, and fill that column in where it is null.
+    """Keep the documents that are written in the language that ``lang`` names, filling it in where it is null.
 
-    Texts that are null, have no letters or resemble no language go. If no row names a language, all of them do.
+    Texts go if they are null, have no letters, resemble no language, or resemble another more than their own, as
+    mislabelled and mixed ones do. If no row names a language, none is learned and all go.
     """
     identified = identify_language(_wrapped(docs, "text"), learn_languages(docs))
-    kept = identified.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE)
-    return kept.select(F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred")).alias("doc")).select("doc.*")
+    lang = F.coalesce("doc.lang", "lang_pred")
+    kept = identified.where((F.col("lang_score") >= MIN_LANGUAGE_SCORE) & (F.col("lang_pred") == lang))
+    return kept.select(F.col("doc").withField("lang", lang).alias("doc")).select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``token_ids`` and ``n_tokens``; ``is_lossless`` tells that they decode to it. Null is empty."""
+    """Replace ``text`` (empty if null) by ``token_ids``, ``n_tokens`` and ``is_lossless``: that they decode to it."""
     encoded = bpe.round_trip(docs, bpe.Tokenizer.load())
     figures = {"n_tokens": F.size("token_ids").cast("long"), "is_lossless": F.col("decoded") == whole_text()}
     return encoded.withColumns(figures).drop("text", "decoded")
