@@ -26,7 +26,8 @@ def merge_months(
     are replaced whole, so a seller that has dropped out of one loses it. Only the sellers whose tallies differ get new
     periods, which means that merging a month twice writes nothing.
     """
-    is_restated = (F.col(MONTH) >= (start or date.min)) & (F.col(MONTH) < (end or date.max))
+    first, beyond = (F.lit(day.isoformat()).cast("date") for day in (start or date.min, end or date.max))
+    is_restated = (F.col(MONTH) >= first) & (F.col(MONTH) < beyond)
     given = seller_months.where(is_restated)
     held = store[MONTHS].where(is_restated) if MONTHS in store else given.limit(0)
     with temporary(row_changes(held, given, ["seller_id", MONTH]), "months") as changes:
