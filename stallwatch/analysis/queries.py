@@ -19,7 +19,7 @@ def threshold_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recalibrate_tier_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed tier limits that flag only clear outliers among today's sellers, beside the limits in force."""
-    market = Marketplace.open(spark, data_dir).sharing("int_seller_metrics")
+    market = Marketplace.scored(spark, data_dir)
     return calibration.propose_thresholds(market.int_seller_metrics, market.thresholds)
 
 
@@ -85,7 +85,8 @@ def category_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories hang on a few sellers, and the tier of the largest one."""
-    return categories.category_concentration(Marketplace.open(spark, data_dir).seller_categories)
+    market = Marketplace.open(spark, data_dir).sharing("seller_categories")
+    return categories.category_concentration(market.seller_categories)
 
 
 def slicer_totals(spark: SparkSession, data_dir: str) -> DataFrame:

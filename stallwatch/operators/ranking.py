@@ -57,11 +57,16 @@ def _sliced(places: DataFrame) -> DataFrame:
     steps = min((_SLICES_PER_PARTITION * partitions).bit_length() - 1, _MAX_SEARCH_STEPS)
     cuts = places.orderBy(F.xxhash64("_place"), "_place").limit(2**steps - 1)
     cuts = cuts.agg(F.sort_array(F.collect_list("_place"))).scalar()
-    sliced = places.select("_place", cuts.alias("_cuts"), F.lit(0).alias("_slice"))
-    for stride in (2**step for step in reversed(range(steps))):
-        is_beyond = F.get("_cuts", F.col("_slice") + stride - 1) < F.col("_place")
-        sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(is_beyond, stride).otherwise(0))
-    return sliced.drop("_cuts")
+
+    def step(found: Column, stride: Column) -> Column:
+        is_beyond = F.get("_cuts", found["_slice"] + stride - 1) < found["_place"]
+        return found.withField("_slice", found["_slice"] + F.when(is_beyond, stride).otherwise(0))
+
+    strides = F.lit([2**power for power in reversed(range(steps))])
+    search = F.aggregate(strides, F.struct(F.lit(0).alias("_slice"), "_place"), step)
+    # Each column is used once, so Spark merges the two projections and never copies the cuts into the rows.
+    found = places.select("_place", cuts.alias("_cuts")).select(search.alias("_found"))
+    return found.select(F.inline(F.array("_found")))
 
 
 def _shifted(local: DataFrame, within: Sequence[str]) -> DataFrame:

@@ -46,6 +46,11 @@ class Marketplace:
     ) -> Marketplace:
         return cls(read_tables(spark, folder, file_format), thresholds)
 
+    @classmethod
+    def scored(cls, spark: SparkSession, folder: str) -> Marketplace:
+        """:meth:`open` with the seller metrics computed now, which keeps the plans of the ranked marts small."""
+        return cls.open(spark, folder).sharing("int_seller_metrics")
+
     @classmethod
     def from_catalog(
         cls, spark: SparkSession, database: str, thresholds: Thresholds = DEFAULT_THRESHOLDS

@@ -159,7 +159,7 @@ def seller_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_seller_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seller scorecard: metrics, tier, share of value, value at risk and order of review."""
-    return Marketplace.open(spark, data_dir).mart_seller_risk
+    return Marketplace.scored(spark, data_dir).mart_seller_risk
 
 
 def seller_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +169,7 @@ def seller_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pareto curve of value over all sellers."""
-    return Marketplace.open(spark, data_dir).mart_revenue_concentration
+    return Marketplace.scored(spark, data_dir).mart_revenue_concentration
 
 
 def seller_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:

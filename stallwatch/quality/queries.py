@@ -77,12 +77,12 @@ def validate_seller_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_seller_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the scorecard has every seller once, with a tier, and keeps all the value of its source."""
-    return validation.validate_seller_risk(Marketplace.open(spark, data_dir).sharing("int_seller_metrics"))
+    return validation.validate_seller_risk(Marketplace.scored(spark, data_dir))
 
 
 def validate_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the Pareto table has every seller once, complete curves, and all the value of its source."""
-    return validation.validate_revenue_concentration(Marketplace.open(spark, data_dir).sharing("int_seller_metrics"))
+    return validation.validate_revenue_concentration(Marketplace.scored(spark, data_dir))
 
 
 def validate_category_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def check_unknown_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows beyond one per key in the order facts and in the two seller marts."""
-    market = Marketplace.open(spark, data_dir).sharing("int_seller_metrics")
+    market = Marketplace.scored(spark, data_dir)
     keys = {"int_order_facts": "order_id", "mart_seller_risk": "seller_id", "mart_revenue_concentration": "seller_id"}
     return stack(
         market.relation(name).agg(
@@ -150,7 +150,7 @@ def check_median_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value in each mart beside the value in the relation it is built from."""
-    market = Marketplace.open(spark, data_dir).sharing("int_seller_metrics")
+    market = Marketplace.scored(spark, data_dir)
     sources = {
         "mart_seller_risk": market.int_seller_metrics,
         "mart_revenue_concentration": market.int_seller_metrics,
@@ -168,23 +168,23 @@ def check_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 def check_missing_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sellers in the scorecard have no tier."""
-    return _labelled("missing_tiers", Marketplace.open(spark, data_dir).mart_seller_risk.agg(checks.missing_tiers()))
+    return _labelled("missing_tiers", Marketplace.scored(spark, data_dir).mart_seller_risk.agg(checks.missing_tiers()))
 
 
 def check_revenue_share_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the sellers' rounded shares of value add up to."""
-    return _labelled("revenue_share", Marketplace.open(spark, data_dir).mart_seller_risk.agg(checks.share_total()))
+    return _labelled("revenue_share", Marketplace.scored(spark, data_dir).mart_seller_risk.agg(checks.share_total()))
 
 
 def check_pareto_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two cumulative curves of the Pareto table end."""
-    mart = Marketplace.open(spark, data_dir).mart_revenue_concentration
+    mart = Marketplace.scored(spark, data_dir).mart_revenue_concentration
     return _labelled("pareto_completion", mart.agg(*checks.curve_ends()))
 
 
 def check_pareto_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the Pareto table lack their revenue or a percentage."""
-    mart = Marketplace.open(spark, data_dir).mart_revenue_concentration
+    mart = Marketplace.scored(spark, data_dir).mart_revenue_concentration
     return _labelled("null_check", mart.agg(checks.curve_gaps()))
 
 

@@ -64,12 +64,12 @@ def late_rate_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pareto_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How few top sellers make 50% and 80% of all value."""
-    return distribution.pareto_cutoffs(Marketplace.open(spark, data_dir).mart_revenue_concentration)
+    return distribution.pareto_cutoffs(Marketplace.scored(spark, data_dir).mart_revenue_concentration)
 
 
 def top_pareto_tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tiers hold the value among the top 20% of sellers."""
-    market = Marketplace.open(spark, data_dir).sharing("int_seller_metrics")
+    market = Marketplace.scored(spark, data_dir)
     return distribution.top_pareto_tier_mix(market.mart_revenue_concentration, market.tiered_sellers)
 
 
@@ -112,7 +112,7 @@ def top_sellers_by_value(spark: SparkSession, data_dir: str, places: int = 2) ->
 
 def dual_failure_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HIGH sellers that fail on delivery and on reviews together."""
-    market = Marketplace.open(spark, data_dir)
+    market = Marketplace.scored(spark, data_dir)
     return deep_dive.dual_failure_sellers(market.mart_seller_risk, market.thresholds)
 
 

@@ -71,6 +71,7 @@ def test_ranking_computes_the_seller_metrics_once(spark, sample_dir, as_if_large
         relation.collect()
     metrics, ranked = (executed_plan(relation) for relation in (market.int_seller_metrics, market.relation(name)))
     assert len(set(re.findall(r"FileScan \S+ \S+", ranked))) <= metrics.count("FileScan")
+    assert "_cuts" not in ranked
 
 
 def test_order_facts_push_their_filter_into_a_single_scan(spark, sample_dir, as_if_large):
