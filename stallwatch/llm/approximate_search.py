@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,11 +42,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """
+    """The shape of an index.
+
     Attributes:
         list_size: the vectors per cluster to aim for, before replication.
         max_lists: bounds the memory that the graph takes. Beyond it lists grow, and are read in blocks.
-        sample_components: centroids are fitted on as many distinct vectors as hold this many numbers.
+        sample_components: centroids are fitted on a sample of as many vectors as hold this many numbers.
         replicas: the most lists that a vector is posted to.
         replica_ratio: it is posted only to centroids within this multiple of its least squared distance.
         block_components: about how many numbers a task holds at once of a list, and of the queries for it.
@@ -105,7 +107,7 @@ class VectorIndex:
 
         Their true neighbours are found by brute force in one pass over the index. The widest probe reads every list.
         """
-        trial = _drawn(self._usable(queries).dropDuplicates(["vec_id"]), trials, F.xxhash64("vec_id"))
+        trial = self._usable(queries).dropDuplicates(["vec_id"]).orderBy(F.xxhash64("vec_id")).limit(trials).toArrow()
         if not len(trial):
             return Probe(1, 1.0), 1.0
         packed = map_batches(self.vectors.drop("cells"), partial(_scan_all, k, trial), packed_schema("double"))
@@ -172,7 +174,9 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     vectors = _non_zero(vectors).where(F.size("embedding") == length).drop("norm")
     if not count:
         return VectorIndex(vectors, None)
-    sample = _drawn(vectors, max(settings.sample_components // length, 1), F.xxhash64("vec_id", "embedding"))
+    # Thinning first keeps every task from sending a whole sample of its own to the one that picks the lowest draws.
+    wanted, draw = max(settings.sample_components // length, 1), F.xxhash64("vec_id", "embedding")
+    sample = vectors.where(F.pmod(draw, F.lit(count)) < 2 * wanted).orderBy(draw).limit(wanted).toArrow()
     points = np.unique(_item_points(ids_and_matrix(sample)[1], longest), axis=0)
     lists = min(math.ceil(count / settings.list_size), settings.max_lists, len(points))
     router = Router(CentroidGraph.build(balanced_centroids(points, lists)), longest, settings)
@@ -180,7 +184,7 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     return VectorIndex(materialize(posted, "index"), router)
 
 
-def _widening_probes(all_lists: int):
+def _widening_probes(all_lists: int) -> Iterator[Probe]:
     lists, slack = 2, 0.02
     while lists < all_lists:
         yield Probe(lists, 1 + slack)
@@ -192,10 +196,6 @@ def _non_zero(vectors: DataFrame) -> DataFrame:
     return valid_vectors(vectors).where(F.col("norm") > 0)
 
 
-def _drawn(vectors: DataFrame, count: int, draw: Column) -> pa.Table:
-    return vectors.orderBy(draw).limit(count).toArrow()
-
-
 def _scan_all(k: int, queries: pa.Table, batches: Batches) -> Batches:
     best = Hits.none()
     for batch in batches:
