@@ -30,7 +30,7 @@ def merge_months(
     is_restated = (F.col(MONTH) >= first) & (F.col(MONTH) < beyond)
     given = seller_months.where(is_restated)
     held = store[MONTHS].where(is_restated) if MONTHS in store else given.limit(0)
-    with temporary(row_changes(held, given, ["seller_id", MONTH]), "months") as changes:
+    with temporary(row_changes(held, given.to(held.schema), ["seller_id", MONTH]), "months") as changes:
         store.overwrite(MONTHS, changes.select("seller_id", MONTH), changes.where(~is_deletion()).drop("change_type"))
         sellers = changes.select("seller_id")
         store.overwrite(HISTORY, sellers, tier_periods(store.read(MONTHS, sellers), thresholds))
