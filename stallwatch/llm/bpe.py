@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding, with the vocabulary of a ``tokenizer.json`` file.
 
-A word starts as single bytes. One array holds the boundaries of its parts and another the rank at which each part
-would merge with the next. Each step scans for the lowest rank, deletes that boundary and refreshes the two ranks beside
-it. For words of ordinary length that beats any cleverer structure, but it is quadratic, so the rare long word makes the
-same merges from a heap.
+A word starts as single bytes. One contiguous array holds its parts, and another the rank at which each boundary between
+two parts would merge. A step scans for the lowest rank, deletes that boundary and refreshes the two ranks beside it.
+Words with equally many parts are the rows of one matrix and take each step together. Scanning is quadratic in a word's
+length, so the rare long word makes the same merges from a heap.
 """
 
 from __future__ import annotations
@@ -11,82 +11,142 @@ from __future__ import annotations
 import heapq
 import json
 import os
-import sys
-from array import array
-from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property, lru_cache, partial
+import re
+from collections.abc import Mapping, Sequence
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.llm.text import cut_bytes, joined_bytes, whole_text
+from stallwatch.llm.text import SPACE, SYMBOL, byte_kinds, cut_bytes, joined_bytes, whole_text
 from stallwatch.llm.workers import as_lists, offsets_of, with_computed
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-SHORT_WORD_BYTES = 256
+SHORT_WORD_BYTES = 128
 
-# How byte-level vocabularies split text into words, and the bytes that their files write as themselves.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The endings that byte-level vocabularies split off, and the bytes that their files write as themselves.
+_CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-_find_words = regex.compile(WORD_PATTERN).findall
-_NO_MERGE = sys.maxsize
-_REMEMBERED_WORDS = 250_000
+_NO_MERGE = np.iinfo(np.uint32).max
 _SLICE_BYTES = 2 << 20
 
-Ranks = Mapping[tuple[bytes, bytes], int]
-
-
-def merge_by_scanning(word: bytes, ranks: Ranks) -> list[int]:
-    """The boundaries of a word's tokens. Of equal ranks, the leftmost merges first."""
-    rank_of = ranks.get
-    bounds = list(range(len(word) + 1))
-    adjacent = [rank_of((word[i : i + 1], word[i + 1 : i + 2]), _NO_MERGE) for i in range(len(word) - 1)]
-    while adjacent and (lowest := min(adjacent)) != _NO_MERGE:
-        i = adjacent.index(lowest)
-        del bounds[i + 1], adjacent[i]
-        merged = word[bounds[i] : bounds[i + 1]]
-        if i > 0:
-            adjacent[i - 1] = rank_of((word[bounds[i - 1] : bounds[i]], merged), _NO_MERGE)
-        if i < len(adjacent):
-            adjacent[i] = rank_of((merged, word[bounds[i + 1] : bounds[i + 2]]), _NO_MERGE)
-    return bounds
-
-
-def merge_by_heap(word: bytes, ranks: Ranks) -> list[int]:
-    """The same boundaries as :func:`merge_by_scanning`, in n log n steps."""
-    size = len(word)
-    before, after = list(range(-1, size)), list(range(1, size + 2))
-    is_bound = [True] * (size + 1)
-
-    def rank_at(bound: int) -> int:
-        return ranks.get((word[before[bound] : bound], word[bound : after[bound]]), _NO_MERGE)
-
-    waiting = [(rank_at(bound), bound) for bound in range(1, size)]
-    heapq.heapify(waiting)
-    while waiting and waiting[0][0] != _NO_MERGE:
-        rank, bound = heapq.heappop(waiting)
-        if is_bound[bound] and rank == rank_at(bound):
-            left, right = before[bound], after[bound]
-            is_bound[bound], after[left], before[right] = False, right, left
-            for neighbour in (left, right):
-                if 0 < neighbour < size:
-                    heapq.heappush(waiting, (rank_at(neighbour), neighbour))
-    return [bound for bound, stands in enumerate(is_bound) if stands]
 
+def word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Cut texts into the words within which bytes may merge.
+
+    A word is a contraction; a run of letters, of digits or of symbols, with the one space before it; or other white
+    space, of which the last character stands alone if something follows.
+    """
+    kinds = byte_kinds(data, accents=SYMBOL)
+    is_text_edge = np.zeros(len(data) + 3, bool)
+    is_text_edge[text_offsets] = True
+    is_cut = is_text_edge.copy()
+    is_cut[1 : len(data)] |= kinds[1:] != kinds[:-1]
+
+    last_blanks = np.flatnonzero((kinds[:-1] == SPACE) & (kinds[1:] != SPACE) & ~is_text_edge[1 : len(data)])
+    is_cut[last_blanks + 1] = data[last_blanks] != ord(" ")
+    while (is_continuation := data[last_blanks] >> 6 == 2).any():
+        last_blanks -= is_continuation
+    is_cut[last_blanks] = True
+
+    apostrophes = np.flatnonzero((data == ord("'")) & is_cut[: len(data)])
+    for contraction in _CONTRACTIONS:
+        found = apostrophes
+        for place in range(1, len(contraction)):
+            found = found[~is_text_edge[found + place]]
+            found = found[data[found + place] == contraction[place]]
+        is_cut[found + 1], is_cut[found + len(contraction)] = False, True
+    return np.flatnonzero(is_cut)
+
+
+class Merges:
+    """The pairs of ids that merge, by rank, from rows of the left id, the right id and the id that they become."""
+
+    def __init__(self, table: np.ndarray):
+        self._pairs, self._results = pd.Index(table[:, 0] << 32 | table[:, 1]), table[:, 2].astype(np.int32)
+
+    def apply(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the ids of each word as far as they go. Of equal ranks, the leftmost merges first."""
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        merged = np.full(len(ids), -1, np.int32)
+        for word in np.flatnonzero(lengths > SHORT_WORD_BYTES):
+            tokens = self._by_heap(ids[offsets[word] : offsets[word + 1]].tolist())
+            merged[starts[word] : starts[word] + len(tokens)] = tokens
+
+        shortened = []
+        for width in range(lengths.max(initial=0, where=lengths <= SHORT_WORD_BYTES), 0, -1):
+            places = starts[lengths == width]
+            parts = ids[places[:, None] + np.arange(width)]
+            # Boundary i lies before part i. The first and the last never merge.
+            ranks = np.full((len(parts), width + 1), _NO_MERGE, np.uint32)
+            ranks[:, 1:-1] = self._ranks(parts[:, :-1], parts[:, 1:])
+            places, parts, ranks = map(np.concatenate, zip((places, parts, ranks), *shortened, strict=True))
+            lowest = ranks.argmin(axis=1)
+            done, going = np.flatnonzero(lowest == 0), np.flatnonzero(lowest)
+            merged[places[done, None] + np.arange(width)] = parts[done]
+            shortened = [(places[going], *self._delete(parts[going], ranks[going], lowest[going]))]
+        return merged[merged >= 0], offsets_of(merged >= 0)[offsets]
+
+    def _delete(self, parts: np.ndarray, ranks: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Delete one boundary in each row, and refresh the ranks on both sides of the part that results."""
+        rows, last = np.arange(len(parts)), parts.shape[1] - 1
+        joined, is_before = self._results[ranks[rows, bounds]], np.arange(last + 1) < bounds[:, None]
+        parts = np.where(is_before[:, :-1], parts[:, :-1], parts[:, 1:])
+        ranks = np.where(is_before, ranks[:, :-1], ranks[:, 1:])
+        parts[rows, bounds - 1] = joined
+        ranks[rows, bounds - 1] = self._ranks(parts[rows, bounds - 2], joined)
+        ranks[rows, bounds] = self._ranks(joined, parts[rows, np.minimum(bounds, last - 1)])
+        ranks[:, 0] = ranks[:, -1] = _NO_MERGE
+        return parts, ranks
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        return self._pairs.get_indexer(pairs.ravel()).astype(np.uint32).reshape(pairs.shape)
+
+    def _by_heap(self, parts: list[int | None]) -> list[int]:
+        size = len(parts)
+        before, after = list(range(-1, size)), list(range(1, size + 1))
+
+        def rank_at(bound: int) -> int:
+            return self._rank_of.get(parts[before[bound]] << 32 | parts[bound], _NO_MERGE)
+
+        waiting = [(rank_at(bound), bound) for bound in range(1, size)]
+        heapq.heapify(waiting)
+        while waiting and waiting[0][0] != _NO_MERGE:
+            rank, bound = heapq.heappop(waiting)
+            if parts[bound] is not None and rank == rank_at(bound):
+                left, right = before[bound], after[bound]
+                parts[left], parts[bound], after[left], before[right] = int(self._results[rank]), None, right, left
+                for neighbour in (left, right):
+                    if 0 < neighbour < size:
+                        heapq.heappush(waiting, (rank_at(neighbour), neighbour))
+        return [part for part in parts if part is not None]
 
-class Tokenizer:
-    """A vocabulary: the bytes of each id, the ranks of the merges, and the special tokens with their ids."""
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs)}
 
-    def __init__(self, name: str, pieces: Sequence[bytes], ranks: Ranks, specials: Mapping[str, int]):
-        self.name, self.pieces, self.ranks, self.specials = name, pa.array(pieces, pa.binary()), ranks, specials
-        self._ids = {piece: token for token, piece in enumerate(pieces) if token not in specials.values()}
+
+class Tokenizer:
+    """A vocabulary: the bytes of each id, the pairs of byte strings that merge, and the special tokens' ids."""
+
+    def __init__(
+        self, name: str, pieces: Sequence[bytes], pairs: Sequence[tuple[bytes, bytes]], specials: Mapping[str, int]
+    ):
+        self.name, self.pieces, self.specials = name, pa.array(pieces, pa.binary()), specials
+        ids = {piece: token for token, piece in enumerate(pieces)}
+        self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in dict.fromkeys(pairs)]
+        self._merges = Merges(np.array(merges, np.int64).reshape(-1, 3))
+        longest_first = sorted(specials, key=len, reverse=True)
+        self._special = re.compile(b"|".join(re.escape(special.encode()) for special in longest_first) or b"(?!)")
 
     @classmethod
     def load(cls, path: str | None = None) -> Tokenizer:
@@ -102,36 +162,33 @@ class Tokenizer:
         stand_ins = {256 + place: byte for place, byte in enumerate(unprintable)}
         raw = {written: written.translate(stand_ins).encode("latin-1") for written in model["vocab"]}
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        ranks = {(raw[left], raw[right]): rank for rank, (left, right) in enumerate(merges)}
-        longest_first = sorted(content["added_tokens"], key=lambda added: -len(added["content"]))
-        specials = {added["content"]: added["id"] for added in longest_first}
+        pairs = [(raw[left], raw[right]) for left, right in merges]
+        specials = {added["content"]: added["id"] for added in content["added_tokens"]}
         pieces = {token: raw[written] for written, token in model["vocab"].items()}
         pieces |= {token: special.encode() for special, token in specials.items()}
-        return cls(file.stem, [pieces.get(token, b"") for token in range(max(pieces) + 1)], ranks, specials)
+        return cls(file.stem, [pieces.get(token, b"") for token in range(max(pieces) + 1)], pairs, specials)
 
     def __len__(self) -> int:
         return len(self.pieces)
 
-    def __reduce__(self):
-        return Tokenizer, (self.name, self.pieces.to_pylist(), self.ranks, self.specials)
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each non-null text. The string of a special token becomes that token.
-
-        A word always ends where a space follows a printable ASCII character. Texts are cut there first, so that the
-        pattern and the merges run once for each different piece instead of once for each occurrence.
-        """
+        """The ids of each non-null text. The string of a special token becomes that token."""
         data, offsets = joined_bytes(texts)
-        is_printable = (data > 0x20) & (data < 0x7F)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if not any(" " in special for special in self.specials):
-            is_cut[1:-1] = (data[1:] == 0x20) & is_printable[:-1]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = cut_bytes(data, cuts).dictionary_encode()
-        encoded = pa.array(map(self._encode_piece, pieces.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, id_offsets = joined_bytes(encoded.take(pieces.indices))
-        return as_lists(id_offsets[np.searchsorted(cuts, offsets)] // 4, ids.view(np.int32))
+        starts, stops, special_ids = self._specials_in(data.tobytes(), offsets.tolist())
+        cuts = word_offsets(data, np.concatenate([offsets, starts, stops]))
+        cuts = cuts[np.searchsorted(starts, cuts) == np.searchsorted(stops, cuts, side="right")]
+
+        # Each different word is merged once. The special tokens follow as further words.
+        words = cut_bytes(data, cuts).dictionary_encode()
+        letters, letter_offsets = joined_bytes(words.dictionary)
+        ids, id_offsets = self._merges.apply(self._byte_ids[letters], letter_offsets)
+        id_offsets = np.append(id_offsets, len(ids) + 1 + np.arange(len(starts)))
+        known = cut_bytes(np.append(ids, special_ids).astype(np.int32), 4 * id_offsets)
+        chosen = words.indices.to_numpy().copy()
+        chosen[np.searchsorted(cuts, starts)] = len(words.dictionary) + np.arange(len(starts))
+
+        packed, packed_offsets = joined_bytes(known.take(chosen))
+        return as_lists(packed_offsets[np.searchsorted(cuts, offsets)] // 4, packed.view(np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each non-null list. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
@@ -141,24 +198,14 @@ class Tokenizer:
         texts = cut_bytes(data, offsets[offsets_of(pc.list_value_length(ids).to_numpy())])
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    def _encode_piece(self, piece: bytes) -> bytes:
-        """Ids as packed 32-bit integers, which join faster than lists."""
-        text = piece.decode()
-        for special in self.specials:
-            if special in text:
-                token = array("i", [self.specials[special]]).tobytes()
-                return token.join(self._encode_piece(between.encode()) for between in text.split(special))
-        return b"".join(map(self._encode_word, _find_words(text)))
-
-    @cached_property
-    def _encode_word(self) -> Callable[[str], bytes]:
-        @lru_cache(_REMEMBERED_WORDS)
-        def encode_word(text: str) -> bytes:
-            word = text.encode()
-            merge = merge_by_scanning if len(word) <= SHORT_WORD_BYTES else merge_by_heap
-            return array("i", [self._ids[word[i:j]] for i, j in pairwise(merge(word, self.ranks))]).tobytes()
-
-        return encode_word
+    def _specials_in(self, data: bytes, offsets: list[int]) -> np.ndarray:
+        """The starts, the ends and the ids of the special tokens in some texts."""
+        found = [
+            (*match.span(), self.specials[match[0].decode()])
+            for start, stop in pairwise(offsets)
+            for match in self._special.finditer(data, start, stop)
+        ]
+        return np.array(found, np.int64).reshape(-1, 3).T
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,16 +55,19 @@ def character_kinds() -> np.ndarray:
     for kind, pattern in {SPACE: r"\s+", LETTER: r"\p{L}+", DIGIT: r"\p{N}+", ACCENT: r"\p{M}+"}.items():
         for found in regex.finditer(pattern, characters):
             kinds[found.start() : found.end()] = kind
+    # The regex module also knows characters that are too new for Arrow's case mapping and for tokenizers.
+    worded = np.flatnonzero((kinds == LETTER) | (kinds == DIGIT))
+    kinds[worded[~np.array(pc.utf8_is_printable(pa.array(map(chr, worded.tolist()))))]] = SYMBOL
     return kinds
 
 
-def byte_kinds(data: np.ndarray) -> np.ndarray:
-    """For each byte, the kind of the character that it belongs to. Accents count as letters."""
-    kinds = character_kinds().take(data)
+def byte_kinds(data: np.ndarray, accents: int = LETTER) -> np.ndarray:
+    """For each byte, the kind of the character that it belongs to. Combining marks count as ``accents``."""
+    kinds = np.frombuffer(bytearray(data).translate(character_kinds()[:256]), np.uint8)
     wide = np.flatnonzero(data >= 0x80)
     codes = code_points(data[wide])
     wide_kinds = character_kinds()[codes]
-    wide_kinds[wide_kinds == ACCENT] = LETTER
+    wide_kinds[wide_kinds == ACCENT] = accents
     kinds[wide] = np.repeat(wide_kinds, 2 + (codes >= 0x800) + (codes >= 0x10000))
     return kinds
 
