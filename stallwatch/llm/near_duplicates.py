@@ -19,7 +19,7 @@ from stallwatch.llm.signatures import POSTINGS, Similarity
 from stallwatch.llm.text import whole_text
 from stallwatch.operators.components import connected_components
 from stallwatch.operators.skew import lookup
-from stallwatch.scratch import materialize, temporary
+from stallwatch.scratch import freeing_shuffles, materialize, temporary
 
 # The holders of one signature are compared in shares of about this many, each in a task of its own.
 _HOLDERS_PER_SHARE = 256
@@ -67,13 +67,13 @@ def _with_nodes(docs: DataFrame, ambiguous: DataFrame) -> DataFrame:
 def _members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc_id``, ``node``, ``n_shingles``, and the node that names its ``group``."""
     summaries = with_set_summaries(nodes.select("doc_id", "node", "text"), similarity.width).drop("text")
-    with temporary(summaries, "summaries") as rows:
+    with freeing_shuffles(nodes.sparkSession), temporary(summaries, "summaries") as rows:
         [(total_shingles,)] = rows.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).collect()
         worded = rows.where(F.col("n_shingles") > 0)
         distinct = worded.groupBy("set_digest").agg(
             F.min("node").alias("node"), F.max("n_shingles").cast("int").alias("size")
         )
-        sets = lookup(distinct.select("node", "size"), shared_tokens(nodes, similarity.width, total_shingles), "node")
+        sets = shared_tokens(nodes, distinct.select("node", "size"), similarity.width, total_shingles)
         with temporary(sets.where(_reaches(F.size("tokens"), F.col("size"), similarity)), "sets") as linkable:
             roots = _link(linkable, similarity)
         groups = _in_groups(distinct, roots).select("set_digest", "group")

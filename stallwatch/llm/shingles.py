@@ -10,13 +10,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stallwatch.llm.text import Words, joined_bytes, scramble, whole_text
 from stallwatch.llm.workers import Batches, as_lists, map_batches, offsets_of, run_offsets, slices, with_computed
@@ -27,7 +28,7 @@ _STEPS_PER_DOUBLING = 6
 
 _SHINGLES_PER_BUCKET = 1_000_000
 _MIN_BUCKETS = 64
-_TEXT_BYTES_PER_DEAL = 12 << 20
+_TEXT_BYTES_PER_DEAL = 6 << 20
 
 _PACKED = "bucket int, node_steps array<long>, hashes array<long>"
 
@@ -55,17 +56,19 @@ def with_set_summaries(docs: DataFrame, width: int) -> DataFrame:
     return with_computed(docs, whole_text(), partial(_summarize, width), "n_shingles long, set_digest binary")
 
 
-def shared_tokens(nodes: DataFrame, width: int, total_shingles: int) -> DataFrame:
-    """For each ``node`` whose ``text`` shares any shingle, the sorted ``tokens`` of those that it shares.
+def shared_tokens(nodes: DataFrame, wanted: DataFrame, width: int, total_shingles: int) -> DataFrame:
+    """Add to rows of ``node`` and ``size`` the sorted ``tokens`` of the shingles that other ``nodes`` have too.
 
-    A task sends on only the lowest node among copies of a text, so only the lowest node with a given set is sure of a
-    row. The number of buckets follows ``total_shingles``, which holds each to a size that fits in memory.
+    A node that shares none gets no row. A task sends on only the lowest node among copies of a text, so ``wanted`` must
+    name each set by its lowest node. The number of buckets follows ``total_shingles``, so that each fits in memory.
     """
-    buckets = max(_MIN_BUCKETS, math.ceil(total_shingles / _SHINGLES_PER_BUCKET))
+    buckets = _next_prime(max(_MIN_BUCKETS, total_shingles // _SHINGLES_PER_BUCKET))
     texts = nodes.select("node", whole_text().alias("text"))
     by_shingle = map_batches(texts, partial(_deal_shingles, width, buckets), _PACKED)
     by_node = by_shingle.groupBy("bucket").applyInArrow(lambda packed: _deal_shared(packed, buckets), _PACKED)
-    return by_node.groupBy("bucket").applyInArrow(_gather_tokens, "node long, tokens array<long>")
+    wanted = wanted.withColumn("bucket", F.pmod("node", F.lit(buckets)).cast("int"))
+    together = by_node.groupBy("bucket").cogroup(wanted.groupBy("bucket"))
+    return together.applyInArrow(_gather_tokens, "node long, size int, tokens array<long>")
 
 
 def first_token_with(frequency: np.ndarray | int) -> np.ndarray:
@@ -95,14 +98,21 @@ def _deal_shared(packed: pa.Table, buckets: int) -> pa.Table:
     frequencies[order] = np.repeat(counts, counts)
     shared = np.flatnonzero(frequencies > 1)
     tokens = first_token_with(frequencies[shared]) | hashes[shared] & (1 << _HASH_BITS) - 1
-    return pa.table(_pack(scramble(nodes[shared].view(np.uint64)) % buckets, nodes[shared], tokens))
+    return pa.table(_pack(nodes[shared] % buckets, nodes[shared], tokens))
 
 
-def _gather_tokens(packed: pa.Table) -> pa.Table:
+def _gather_tokens(packed: pa.Table, wanted: pa.Table) -> pa.Table:
     nodes, tokens = _unpack(packed)
     order = np.lexsort((tokens, nodes))
     offsets = run_offsets(nodes[order])
-    return pa.table({"node": nodes[order[offsets[:-1]]], "tokens": as_lists(offsets, tokens[order])})
+    places = pc.index_in(wanted["node"], pa.array(nodes[order[offsets[:-1]]]))
+    own_tokens = pc.take(as_lists(offsets, tokens[order]), places)
+    return wanted.select(["node", "size"]).append_column("tokens", own_tokens).drop_null()
+
+
+def _next_prime(least: int) -> int:
+    """With a prime number of buckets, ids that go up in even steps are spread over all of them."""
+    return next(n for n in count(least) if all(n % divisor for divisor in range(2, math.isqrt(n) + 1)))
 
 
 def _pack(buckets: np.ndarray, nodes: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:

@@ -12,6 +12,7 @@ classes that goes with its smaller set.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -66,18 +67,17 @@ class Similarity:
 
         Each comes with its reach: the size of the largest partner for which it can be the first common signature.
         """
-        smallest_partner = math.ceil(self.ratio * size)
-        levels = range(self._level(smallest_partner), self._level(size) + 1)
+        levels = range(self._level(math.ceil(self.ratio * size)), self._level(size) + 1)
         found = [self._at_level(tokens, size, level) for level in levels]
         signatures, missed = map(np.concatenate, zip(*found, strict=True))
         reaches = (size - missed) * (self.ratio.numerator + self.ratio.denominator) // self.ratio.numerator - size
         return signatures.view(np.int64), reaches.clip(max=np.iinfo(np.int32).max).astype(np.int32)
 
     def _level(self, size: int) -> int:
-        """Level n has 2 ** (n - 1) classes, which extend a prefix by a third of the needed overlap at most."""
+        """Level n has 2 ** (n - 1) classes, which extend a prefix by half the needed overlap at most."""
         if self.combination == 1:
             return 0
-        return (math.ceil(self.ratio * size) // (3 * (self.combination - 1))).bit_length()
+        return int(self.threshold * size / (2 * (self.combination - 1))).bit_length()
 
     def _at_level(self, tokens: np.ndarray, size: int, level: int) -> tuple[np.ndarray, np.ndarray]:
         """Signatures, each with the tokens that a partner must lack if it has none of the earlier ones."""
@@ -91,7 +91,8 @@ class Similarity:
         completes = np.ones(len(tokens), bool)
         completes[by_class] = earlier_in_class >= self.combination - 1
         missed = size - len(tokens) + np.cumsum(completes) - completes
-        in_prefix = missed <= size - math.ceil(self.ratio * size)
+        smallest_partner = max(math.ceil(self.ratio * size), bisect_left(range(size), level, key=self._level))
+        in_prefix = missed <= size - math.ceil((size + smallest_partner) * self.ratio / (1 + self.ratio))
 
         # Grow each combination backwards from its last token, by every earlier token of its class.
         ends = fronts = np.flatnonzero(in_prefix[by_class])
