@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,9 @@ from stallwatch.executors import ship_library
 SLICE_SIZE = 1 << 20
 SLICE_ROWS = 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -37,7 +40,7 @@ def slices(values: pa.Array, max_size: int = SLICE_SIZE, max_rows: int = SLICE_R
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -54,7 +57,7 @@ def with_computed(
     Only ``source`` is sent to Python. The function is broadcast, so a model that it is a method of reaches each
     worker once.
     """
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(function)
     schema = StructType.fromDDL(columns)
 
@@ -69,6 +72,16 @@ def with_computed(
     return computed.withColumns({name: F.col(schema.names[0])[name] for name in schema.names})
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the code and, unless the user has sized them, keep Arrow batches small.
+
+    A batch is buffered several times outside the heap, so the default of 64 MB costs each task hundreds.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
