@@ -18,7 +18,7 @@ from stallwatch.llm.queries import TRAINING_MIX
 from stallwatch.llm.tables import read_table
 from stallwatch.llm.text import whole_text
 from stallwatch.llm.toxicity import calibrate_thresholds, flag_toxic, learn_toxicity, score_toxicity
-from stallwatch.scratch import Successive, materialize
+from stallwatch.scratch import Successive
 
 # Unrelated profiles have a cosine of 0 give or take 0.022, so a text below this resembles no learned language.
 MIN_LANGUAGE_SCORE = 0.1
@@ -39,9 +39,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose score reaches the threshold of their language. Null and wordless texts stay."""
     labels = read_table(spark, sf_dir, "labels")
-    scored = score_toxicity(_wrapped(docs, "doc_id", "lang", "text"), learn_toxicity(docs, labels))
-    scored = materialize(scored.drop("text"), "scored")
-    return flag_toxic(scored, calibrate_thresholds(scored, labels)).where(~F.col("is_toxic")).select("doc.*")
+    network = learn_toxicity(docs, labels)
+    thresholds = calibrate_thresholds(score_toxicity(docs.join(labels, "doc_id", "left_semi"), network), labels)
+    flagged = flag_toxic(score_toxicity(_wrapped(docs, "lang", "text"), network), thresholds)
+    return flagged.where(~F.col("is_toxic")).select("doc.*")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
