@@ -124,12 +124,13 @@ def check_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows beyond one per key in the order facts and in the two seller marts."""
     market = Marketplace.scored(spark, data_dir)
     keys = {"int_order_facts": "order_id", "mart_seller_risk": "seller_id", "mart_revenue_concentration": "seller_id"}
-    return stack(
+    measured = stack(
         market.relation(name).agg(
             F.lit(name).alias("relation"), *checks.grain(key, "unique_keys"), checks.duplicates(key)
         )
         for name, key in keys.items()
     )
+    return _labelled("grain", measured)
 
 
 def check_same_day_not_late(spark: SparkSession, data_dir: str) -> DataFrame:
