@@ -11,11 +11,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from stallwatch.jobs.refresh import SCORECARD
+from stallwatch.operators.combine import no_rows
 from stallwatch.plans.marketplace import Marketplace
 from stallwatch.scratch import output_folder
 from stallwatch.sources.csv_exports import Exports
+from stallwatch.sources.schemas import LANDING_FILES, MARKET_ORDERS
 from stallwatch.sources.store import Store
 from stallwatch.sources.tables import fingerprint, list_tables, watch_table
 from stallwatch.streaming import orders, reviews, sellers
@@ -26,7 +29,9 @@ def stream_order_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     """The orders ingested from a stream of CSV exports, each with the name of its file."""
     exports, folder = Exports(spark, data_dir), output_folder(spark, output_dir)
     job = partial(orders.ingest_order_files, exports, folder)
-    return catch_up(job, folder, exports.versions(), basis=data_dir)[orders.INGESTED_ORDERS]
+    store = catch_up(job, folder, exports.versions(), basis=data_dir)
+    none_yet = no_rows(spark, StructType([LANDING_FILES["file_name"], *MARKET_ORDERS]))
+    return store.get(orders.INGESTED_ORDERS, none_yet)
 
 
 def stream_review_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

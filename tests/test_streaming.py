@@ -171,6 +171,14 @@ def test_order_files_are_ingested_once_as_they_land(spark, tmp_path, output):
     )
 
 
+def test_a_folder_without_order_files_gives_an_empty_table(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    assert queries.stream_order_files(spark, str(inbox), output).collect() == []
+    (inbox / "sellers.csv").write_text("seller_id\ns")
+    assert queries.stream_order_files(spark, str(inbox), output).collect() == []
+
+
 def test_a_rerun_ingests_the_exports_that_were_added_to_the_archive(spark, sample_dir, tmp_path, output):
     files = sql_rows(sample_dir, "landing_files")
     folder = write_tables(tmp_path / "in")
