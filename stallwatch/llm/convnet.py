@@ -8,8 +8,9 @@ few words decide a text however long it is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -125,7 +126,8 @@ def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Con
     network = ConvNet(*_vocabulary(examples, labels, settings.max_embeddings), settings)
     if not examples:
         return network
-    examples = [network.rows_of(buckets) for buckets in examples]
+    for place, buckets in enumerate(examples):
+        examples[place] = network.rows_of(buckets)
 
     random = np.random.default_rng(settings.seed)
     squares: dict[str, np.ndarray] = {}
@@ -142,12 +144,16 @@ def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Con
 
 def _vocabulary(examples: list[np.ndarray], labels: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The commonest buckets among those in two texts or more, each with the evidence that it goes with label 1."""
-    present = [np.unique(buckets) for buckets in examples]
-    places, buckets = pd.factorize(np.concatenate([np.empty(0, np.uint32), *present]), sort=True)
-    texts = np.bincount(places)
-    positives = np.bincount(places, np.repeat(labels, [len(own) for own in present]))
+
+    def count_texts(some: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(np.concatenate([np.empty(0, np.uint32), *map(np.unique, some)]), return_counts=True)
+
+    buckets, texts = count_texts(examples)
+    in_positives, counts = count_texts(compress(examples, labels))
+    positives = np.bincount(np.searchsorted(buckets, in_positives), counts, len(buckets))
     kept = np.argsort(-texts, kind="stable")[: min(limit, np.count_nonzero(texts > 1))]
+    buckets, texts, positives = buckets[kept], texts[kept], positives[kept]
     share = (labels.sum() + 1) / (len(labels) + 2)
     # The log odds ratio, shrunk as if each bucket had also been in a few texts with the usual mix of labels.
     odds = (positives + 1 / (1 - share)) / (texts - positives + 1 / share)
-    return buckets[kept], np.log(odds * (1 - share) / share)[kept].clip(0)
+    return buckets, np.log(odds * (1 - share) / share).clip(0)
