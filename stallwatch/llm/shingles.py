@@ -3,6 +3,9 @@
 Shingles are 64-bit hashes. Nearly all occur once in a corpus, and finding that out is the only step of a similarity
 join that moves all of them. They travel as arrays, one for each task and bucket, at about nine bytes apiece; a row for
 each would take several times the space and the time.
+
+A shingle that a large share of all documents has would overfill its bucket. Such hot ones are counted beforehand and
+then spread over all buckets. A frequency only orders the tokens, so theirs need not be exact.
 """
 
 from __future__ import annotations
@@ -13,9 +16,11 @@ from functools import partial
 from itertools import count, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +34,8 @@ _STEPS_PER_DOUBLING = 6
 _SHINGLES_PER_BUCKET = 1_000_000
 _MIN_BUCKETS = 64
 _TEXT_BYTES_PER_DEAL = 6 << 20
+_HOT_FROM = 1_000
+_MAX_HOT_SHINGLES = 1 << 19
 
 _PACKED = "bucket int, node_steps array<long>, hashes array<long>"
 
@@ -64,8 +71,9 @@ def shared_tokens(nodes: DataFrame, wanted: DataFrame, width: int, total_shingle
     """
     buckets = _next_prime(max(_MIN_BUCKETS, total_shingles // _SHINGLES_PER_BUCKET))
     texts = nodes.select("node", whole_text().alias("text"))
-    by_shingle = map_batches(texts, partial(_deal_shingles, width, buckets), _PACKED)
-    by_node = by_shingle.groupBy("bucket").applyInArrow(lambda packed: _deal_shared(packed, buckets), _PACKED)
+    hot = nodes.sparkSession.sparkContext.broadcast(_hot_shingles(texts, width))
+    by_shingle = map_batches(texts, partial(_deal_shingles, width, buckets, hot), _PACKED)
+    by_node = by_shingle.groupBy("bucket").applyInArrow(lambda packed: _deal_shared(packed, buckets, hot), _PACKED)
     wanted = wanted.withColumn("bucket", F.pmod("node", F.lit(buckets)).cast("int"))
     together = by_node.groupBy("bucket").cogroup(wanted.groupBy("bucket"))
     return together.applyInArrow(_gather_tokens, "node long, size int, tokens array<long>")
@@ -81,21 +89,43 @@ def _summarize(width: int, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
     return pa.array(map(len, sets), pa.int64()), pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
 
 
-def _deal_shingles(width: int, buckets: int, batches: Batches) -> Batches:
+def _distinct_sets(width: int, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one part of the texts after another: each shingle's node and hash, leaving out copies within the part."""
     for batch in batches:
         for part in slices(batch["text"], _TEXT_BYTES_PER_DEAL, len(batch)):
             distinct = pa.table(batch[part]).group_by("text", use_threads=False).aggregate([("node", "min")])
             sets = list(shingle_sets(distinct["text"].combine_chunks(), width))
-            hashes, nodes = np.concatenate(sets), np.repeat(distinct["node_min"].to_numpy(), list(map(len, sets)))
-            yield _pack(hashes % buckets, nodes, hashes.view(np.int64))
+            yield np.repeat(distinct["node_min"].to_numpy(), list(map(len, sets))), np.concatenate(sets).view(np.int64)
+
+
+def _hot_shingles(texts: DataFrame, width: int) -> pd.Series:
+    """The shingles that most often recur within a part of the texts, each with how often it does."""
+
+    def count_repeats(batches: Batches) -> Batches:
+        for _, hashes in _distinct_sets(width, batches):
+            distinct, counts = np.unique(hashes, return_counts=True)
+            yield pa.record_batch({"hash": distinct[counts > 1], "repeats": counts[counts > 1]})
+
+    repeats = map_batches(texts, count_repeats, "hash long, repeats long")
+    hot = repeats.groupBy("hash").agg(F.sum("repeats").alias("repeats")).where(F.col("repeats") >= _HOT_FROM)
+    found = hot.orderBy(F.desc("repeats"), "hash").limit(_MAX_HOT_SHINGLES).toArrow()
+    return pd.Series(found["repeats"].to_numpy(), found["hash"].to_numpy())
+
+
+def _deal_shingles(width: int, buckets: int, hot: Broadcast[pd.Series], batches: Batches) -> Batches:
+    for nodes, hashes in _distinct_sets(width, batches):
+        salts = nodes * (hot.value.index.get_indexer(hashes) >= 0)
+        yield _pack((hashes + salts) % buckets, nodes, hashes)
 
 
-def _deal_shared(packed: pa.Table, buckets: int) -> pa.Table:
+def _deal_shared(packed: pa.Table, buckets: int, hot: Broadcast[pd.Series]) -> pa.Table:
     nodes, hashes = _unpack(packed)
     order = np.argsort(hashes)
     counts = np.diff(run_offsets(hashes[order]))
     frequencies = np.empty(len(hashes), np.int64)
     frequencies[order] = np.repeat(counts, counts)
+    places = hot.value.index.get_indexer(hashes)
+    frequencies[places >= 0] = hot.value.to_numpy()[places[places >= 0]]
     shared = np.flatnonzero(frequencies > 1)
     tokens = first_token_with(frequencies[shared]) | hashes[shared] & (1 << _HASH_BITS) - 1
     return pa.table(_pack(nodes[shared] % buckets, nodes[shared], tokens))

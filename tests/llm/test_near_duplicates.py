@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stallwatch.llm import near_duplicates
+from stallwatch.llm import near_duplicates, shingles
 from stallwatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from stallwatch.llm.shingles import first_token_with, shingle_sets
 from stallwatch.llm.signatures import Similarity
@@ -99,9 +99,19 @@ def test_links_that_no_pivot_finds_are_found_across_groups(spark, monkeypatch):
     with_pivots = near_duplicates._pairs_with_pivots
     monkeypatch.setattr(near_duplicates, "_pairs_with_pivots", lambda postings: with_pivots(postings).limit(5))
     monkeypatch.setattr(near_duplicates, "_HOLDERS_PER_SHARE", 7)
+    monkeypatch.setattr(shingles, "_HOT_FROM", 2)
+    monkeypatch.setattr(shingles, "_MAX_HOT_SHINGLES", 30)
     assert_same_rows(near_duplicate_groups(numbered(spark, texts)), plain_groups(texts, Similarity()))
 
 
+def test_a_shingle_that_every_document_has_is_spread_over_all_buckets(spark):
+    texts = numbered(spark, [f"all rights are hereby reserved {n}" for n in range(2_000)]).toDF("node", "text")
+    hot = spark.sparkContext.broadcast(shingles._hot_shingles(texts, 5))
+    [dealt] = shingles._deal_shingles(5, 11, hot, texts.toArrow().combine_chunks().to_batches())
+    assert hot.value.tolist() == [2_000]
+    assert max(map(len, dealt["hashes"])) < 1.2 * 4_000 / 11
+
+
 def test_the_threshold_itself_links_and_a_long_text_is_read_to_its_end(spark):
     def text(name: str, shingles: int) -> str:
         return " ".join(f"{name}{n}" for n in range(shingles + 4))
