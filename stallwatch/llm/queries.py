@@ -31,7 +31,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, learned from four fifths of the labels."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
     model = learn_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return score_quality(docs, model).select("doc_id", *_verdict(held_out, F.col("quality_score"), QUALITY_THRESHOLD))
+    return score_quality(docs, model).select("doc_id", *_decided(held_out, F.col("quality_score"), QUALITY_THRESHOLD))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_toxicity(docs, learn_toxicity(docs, labels)).select("doc_id", "lang", "toxicity")
     scores = materialize(scores, "toxicity")
     flagged = flag_toxic(scores, calibrate_thresholds(scores, labels))
-    return flagged.select("doc_id", *_verdict(held_out, F.col("toxicity"), DEFAULT_THRESHOLD), "threshold", "is_toxic")
+    return flagged.select("doc_id", *_decided(held_out, F.col("toxicity"), DEFAULT_THRESHOLD), "threshold", "is_toxic")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +87,5 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
-def _verdict(held_out: Column, score: Column, threshold: float) -> list[Column]:
+def _decided(held_out: Column, score: Column, threshold: float) -> list[Column]:
     return [held_out.alias("held_out"), score.alias("score"), (score >= threshold).cast("int").alias("predicted")]
