@@ -2,8 +2,9 @@
 Classification" (2014).
 
 A word's vector is the sum of two embeddings, found by the hashes of the word and of its stem. Filters of several widths
-slide over the vectors, each keeps its strongest response, and a logistic unit weighs those. Because of that maximum, a
-few words decide a text however long it is.
+slide over the vectors, each keeps its strongest responses, and a logistic unit weighs those. Because of that maximum, a
+few words decide a text however long it is. Keeping the runners-up too (k-max pooling, Kalchbrenner et al., 2014) lets
+the network tell sustained abuse from the one ambiguous word that any long text is likely to hold.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ _UNKNOWN = -1
 class NetworkSettings:
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    peaks_per_filter: int = 2
     dimensions: int = 8
     max_embeddings: int = 1 << 17
     epochs: int = 3
@@ -67,13 +69,14 @@ class ConvNet:
         filters[:, 0, 0] += 0.5
         self.embeddings, self.filters = embeddings.astype(np.float32), (filters * self.in_filter).astype(np.float32)
         self.filter_biases = -random.uniform(0, 0.5, len(widths)).astype(np.float32)
-        self.weights = np.full(len(widths), 1 / len(widths), np.float32)
+        self.weights = np.ones((settings.peaks_per_filter, len(widths)), np.float32)
+        self.weights /= self.weights.size
         self.bias = np.full(1, -2, np.float32)
 
     def probabilities(self, texts: pa.Array) -> tuple[np.ndarray]:
         buckets, offsets = word_buckets(texts)
         _, responses, ranges = self._respond(self.rows_of(buckets), offsets)
-        strongest = np.maximum.reduceat(responses, ranges.ravel(), axis=1)[:, ::2].T
+        _, strongest = self._pool(responses, ranges)
         return (np.where(np.diff(offsets) > 0, self._decide(strongest)[1], 0).astype(float).round(6),)
 
     def rows_of(self, buckets: np.ndarray) -> np.ndarray:
@@ -82,21 +85,21 @@ class ConvNet:
     def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> dict[str, tuple]:
         """For each parameter, the rows that the summed log loss depends on, and its gradient in them."""
         rows, responses, ranges = self._respond(np.concatenate(texts), offsets_of([len(text) for text in texts]))
-        peaks = np.array([start + responses[:, start:stop].argmax(axis=1) for start, stop in ranges])
-        pooled, probabilities = self._decide(responses[np.arange(len(responses)), peaks])
+        peaks, strongest = self._pool(responses, ranges)
+        pooled, probabilities = self._decide(strongest)
         errors = probabilities - labels
-        at_peaks = errors[:, None] * self.weights * (pooled > 0)
+        at_peaks = errors[:, None, None] * self.weights * (pooled > 0)
 
-        seen = rows[peaks[:, :, None] + np.arange(self.span)]
-        in_filters = np.einsum("tf,tfwd->fwd", at_peaks, self.embeddings[seen].sum(axis=3)) * self.in_filter
+        seen = rows[peaks[..., None] + np.arange(self.span)]
+        in_filters = np.einsum("tkf,tkfwd->fwd", at_peaks, self.embeddings[seen].sum(axis=-2)) * self.in_filter
         touched, places = np.unique(seen, return_inverse=True)
         in_embeddings = np.zeros((len(touched), self.embeddings.shape[1]))
-        np.add.at(in_embeddings, places, (at_peaks[:, :, None, None] * self.filters)[:, :, :, None])
+        np.add.at(in_embeddings, places, (at_peaks[..., None, None] * self.filters)[..., None, :])
         return {
             "embeddings": (touched[touched != _UNKNOWN], in_embeddings[touched != _UNKNOWN]),
             "filters": (..., in_filters),
-            "filter_biases": (..., at_peaks.sum(axis=0)),
-            "weights": (..., errors @ pooled),
+            "filter_biases": (..., at_peaks.sum(axis=(0, 1))),
+            "weights": (..., np.tensordot(errors, pooled, 1)),
             "bias": (..., errors.sum(keepdims=True)),
         }
 
@@ -112,9 +115,19 @@ class ConvNet:
         ranges = np.column_stack([starts, starts + np.maximum(np.diff(offsets), 1)])
         return padded, self.filters.reshape(len(self.filters), -1) @ windows.T, ranges
 
+    def _pool(self, responses: np.ndarray, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places and values of the strongest responses, by text, rank and filter. They are struck out as found."""
+        filters, places, values = np.arange(len(responses)), [], []
+        for _ in self.weights:
+            peaks = ranges[:, :1] + [responses[:, start:stop].argmax(axis=1) for start, stop in ranges.tolist()]
+            places.append(peaks)
+            values.append(responses[filters, peaks])
+            responses[filters, peaks] = -np.inf
+        return np.stack(places, axis=1), np.stack(values, axis=1)
+
     def _decide(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pooled = np.maximum(strongest.astype(float) + self.filter_biases, 0)
-        return pooled, 0.5 + 0.5 * np.tanh((pooled @ self.weights + self.bias) / 2)
+        return pooled, 0.5 + 0.5 * np.tanh((np.tensordot(pooled, self.weights) + self.bias) / 2)
 
 
 def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> ConvNet:

@@ -9,11 +9,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stallwatch.llm.convnet import ConvNet, NetworkSettings, word_buckets
+from stallwatch.llm.convnet import ConvNet, NetworkSettings, train, word_buckets
 from stallwatch.llm.examples import SampleLimit, binary_labels, sample_examples
 from stallwatch.llm.quality import QualityModel, latent_vectors, learn_quality, score_quality
 from stallwatch.llm.toxicity import calibrate_thresholds, flag_toxic, learn_toxicity, score_toxicity
-from tests.llm.corpora import ODD_TEXTS, column, insulting, numbered, prose, words
+from tests.llm.corpora import INSULTS, ODD_TEXTS, column, insulting, numbered, prose, words
 from tests.support import assert_same_rows
 
 
@@ -93,6 +93,19 @@ def test_abuse_at_the_end_of_a_long_text_counts_and_does_not_reach_the_next(spar
     assert scores[0] == scores[2]
 
 
+def test_one_ambiguous_word_is_told_from_repeated_abuse():
+    rng = random.Random(7)
+
+    def texts_with(counts: list[int]) -> pa.Array:
+        stretches = ([f"{prose(rng, 10)} {rng.choice(INSULTS)}" for _ in range(count)] for count in counts)
+        return pa.array([" ".join([*some, prose(rng, 40 - 10 * len(some))]) for some in stretches])
+
+    counts = [0, 1, 2, 3] * 100
+    network = train(texts_with(counts), (np.array(counts) > 1).astype(float), NetworkSettings())
+    [scores] = network.probabilities(texts_with(counts))
+    assert ((scores >= 0.5) == (np.array(counts) > 1)).mean() > 0.95
+
+
 def test_each_language_gets_the_threshold_that_suits_it(spark):
     scores = {"shy": (0.05, 0.2), "jumpy": (0.7, 0.9), "sure": (0.0, 1.0), None: (0.6, 0.8)}
     rows = [(lang, pair[mark], mark) for lang, pair in scores.items() for mark in (0, 1) * 3] + [("rare", 0.3, 1)]
