@@ -26,6 +26,7 @@ from stallwatch.llm.centroids import CentroidGraph, balanced_centroids
 from stallwatch.llm.vectors import (
     Hits,
     commonest_shape,
+    contenders,
     ids_and_matrix,
     in_blocks,
     packed_schema,
@@ -136,25 +137,25 @@ class VectorIndex:
         if not self.router:
             return queries.sparkSession.createDataFrame([], result_schema("double"))
         probe = probe or self.tune(queries, k)[0]
-        queries = self._usable(queries)
-        found = materialize(self._read_lists(queries, k, probe), "neighbours")
+        queries, items = self._usable(queries), materialize(contenders(self.vectors, k), "items")
+        found = materialize(self._read_lists(queries, items, k, probe), "neighbours")
         served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
         short = materialize(queries.join(served, "vec_id", "left_anti"), "short")
         if short.isEmpty():
             return found
         everything = Probe(len(self.router.graph.centroids), math.inf)
         complete = found.join(served.toDF("query_id"), "query_id", "left_semi")
-        return complete.union(self._read_lists(short, k, everything))
+        return complete.union(self._read_lists(short, items, k, everything))
 
     def _usable(self, queries: DataFrame) -> DataFrame:
         length = self.router.graph.centroids.shape[1] - 1 if self.router else 0
         return _non_zero(queries).where(F.size("embedding") == length).drop("norm")
 
-    def _read_lists(self, queries: DataFrame, k: int, probe: Probe) -> DataFrame:
+    def _read_lists(self, queries: DataFrame, items: DataFrame, k: int, probe: Probe) -> DataFrame:
         routed = with_computed(queries, F.col("embedding"), partial(self.router.select, probe), "cells array<int>")
         visits, postings = (
             rows.select("vec_id", "embedding", F.explode("cells").alias("cell"))
-            for rows in (materialize(routed, "routes"), self.vectors)
+            for rows in (materialize(routed, "routes"), items)
         )
         shares = self._shares(visits), self._shares(postings)
         return ranked_hits(in_blocks(visits, postings, *shares, partial(scan_block, k), "double"), k, "double")

@@ -22,6 +22,7 @@ from stallwatch.llm.vectors import (
     ROUNDING,
     Hits,
     commonest_shape,
+    contenders,
     ids_and_matrix,
     in_blocks,
     pair_products,
@@ -62,11 +63,12 @@ def top_inner_products(
     whole = all(isinstance(rows.schema["embedding"].dataType.elementType, IntegralType) for rows in (queries, items))
     score_type = "long" if whole else "double"
     fits = F.col("norm") <= (3e9 if whole else float("inf"))
-    items = materialize(valid_vectors(items).where(fits), "items")
+    items = valid_vectors(items).where(fits)
     length, item_count, longest = commonest_shape(items)
     if not item_count:
         return items.sparkSession.createDataFrame([], result_schema(score_type))
     items, queries = (rows.where(fits & (F.size("embedding") == length)) for rows in (items, valid_vectors(queries)))
+    items = materialize(contenders(items, k), "items")
     if not whole:
         queries = queries.withColumn("embedding", F.col("embedding").cast("array<double>"))
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwatch.executors import ship_library
@@ -52,6 +52,11 @@ class Hits(NamedTuple):
     def ranks(self) -> np.ndarray:
         return 1 + places_in_runs(run_offsets(self.queries)).astype(np.int32)
 
+    def ranked(self) -> pa.RecordBatch:
+        """One row per hit, for hits that are ordered by query and then best first."""
+        columns = [self.queries, self.ranks(), self.items, self.scores]
+        return pa.record_batch(columns, ["query_id", "rank", "vec_id", "score"])
+
     def packed(self) -> pa.Table:
         """One row per query, for hits that are ordered by query."""
         offsets = run_offsets(self.queries)
@@ -76,6 +81,17 @@ def commonest_shape(valid: DataFrame) -> tuple[int, int, float]:
     return tuple(shapes.orderBy(F.desc("rows"), "length").first() or (0, 0, 0.0))
 
 
+def contenders(items: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among some query's ``k`` best, each once.
+
+    Equal vectors tie, and ties go to the smaller id, so only the first ``k`` of a group of copies can be found, and one
+    more for the query that is among them. Tasks apply that limit before the shuffle, and a search costs the same
+    whether a vector has a hundred copies or a billion.
+    """
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return items.distinct().withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
 def ids_and_matrix(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The ids of some rows and their vectors, as 64-bit integers or doubles."""
     components = pc.list_flatten(rows["embedding"]).to_numpy()
@@ -141,7 +157,8 @@ def in_blocks(
 
 def ranked_hits(packed: DataFrame, k: int, score_type: str) -> DataFrame:
     """Merge the blocks' hits into rows of ``query_id``, ``rank``, ``vec_id`` and ``score``."""
-    return map_batches(packed.repartition("query_id"), partial(_merge, k), result_schema(score_type))
+    by_query = packed.repartition("query_id").sortWithinPartitions("query_id")
+    return map_batches(by_query, partial(_merge, k), result_schema(score_type))
 
 
 def result_schema(score_type: str) -> str:
@@ -149,11 +166,13 @@ def result_schema(score_type: str) -> str:
 
 
 def _merge(k: int, batches: Batches) -> Batches:
-    so_far = []
+    """Rank batches that are ordered by query. Only the last query of each is held back, as the next may continue it."""
+    unfinished = []
     for batch in batches:
         queries = np.repeat(batch["query_id"].to_numpy(), batch["items"].value_lengths().to_numpy())
         hits = Hits(queries, batch["items"].flatten().to_numpy(), batch["scores"].flatten().to_numpy())
-        so_far = [hits.best(k, *so_far)]
-    for hits in so_far:
-        columns = [hits.queries, hits.ranks(), hits.items, hits.scores]
-        yield pa.record_batch(columns, ["query_id", "rank", "vec_id", "score"])
+        hits = hits.best(k, *unfinished)
+        is_last = hits.queries == queries[-1]
+        unfinished = [hits.take(is_last)]
+        yield hits.take(~is_last).ranked()
+    yield from (hits.ranked() for hits in unfinished)

@@ -13,6 +13,7 @@ from stallwatch.llm import exact_search
 from stallwatch.llm.approximate_search import IndexSettings, Probe, build_index
 from stallwatch.llm.centroids import CentroidGraph, balanced_centroids, nearest_centroids
 from stallwatch.llm.exact_search import quantize, top_inner_products
+from stallwatch.llm.vectors import contenders, packed_schema, ranked_hits
 from tests.support import assert_same_rows
 
 ODD_ROWS = [
@@ -98,6 +99,21 @@ def test_the_bounds_spare_most_products(matrix, monkeypatch):
     assert len(completed) < len(items) / 16
 
 
+def test_copies_that_no_query_can_find_are_set_aside_before_they_meet(spark):
+    copies = [(n, [1.0, 2.0]) for n in range(100)]
+    kept = contenders(table(spark, [*copies, *copies, (100, [2.0, 1.0])]), 3)
+    assert "Partial" in kept._jdf.queryExecution().executedPlan().toString().rpartition("WindowGroupLimit")[2]
+    assert sorted(row.vec_id for row in kept.collect()) == [0, 1, 2, 3, 100]
+
+
+def test_the_hits_of_a_query_are_merged_across_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    blocks = [(query, [item, 9], [query * item, -1]) for item in range(5) for query in range(20)]
+    found = ranked_hits(spark.createDataFrame(blocks, packed_schema("long")), 2, "long")
+    best = [(query, rank, 5 - rank, query * (5 - rank)) for query in range(1, 20) for rank in (1, 2)]
+    assert_same_rows(found, [(0, 1, 0, 0), (0, 2, 1, 0), *best])
+
+
 def test_clusters_are_balanced_however_lopsided_the_points():
     rng = np.random.default_rng(3)
     points = np.vstack([rng.normal(0, 0.1, (3_000, 8)), rng.normal(5, 3, (1_000, 8))]).astype(np.float32)
