@@ -7,10 +7,16 @@ The groups are exact, yet the pairs within one are never listed:
 3. The others are indexed by :mod:`~stallwatch.llm.signatures`, and each is verified against the most promising holder
    of each of its signatures. That joins a group of near copies in linear work.
 4. Where a signature's holders still lie in several groups, all pairs that could link two of those are verified.
+
+Where the links themselves are wanted, :func:`jaccard_join` verifies all candidates of the same index.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +31,43 @@ from stallwatch.scratch import freeing_shuffles, materialize, temporary
 _HOLDERS_PER_SHARE = 256
 
 
+class SimilarityGraph(NamedTuple):
+    """Documents in classes of equal shingle sets, and the links between classes.
+
+    Attributes:
+        members: each row's ``doc_id``, ``n_shingles`` and ``class_id``.
+        links: ``class_id``, a higher ``other_class_id``, their ``n_common`` shingles and their ``jaccard`` similarity.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarityGraph:
+    """Every link between different shingle sets, once. Copies share a class and are never expanded into pairs.
+
+    A class is named by its lowest ``doc_id``, with a hash standing in for an id that is null or repeated. A text that
+    is null or has no words has no link and shares its class only with repeats of its row. Other columns are left out.
+
+    The work grows with the links, so use :func:`near_duplicate_groups` where the groups are all that matters.
+    """
+    with _shingled(_with_nodes(docs.select("doc_id", "text"), _ambiguous_ids(docs)), similarity) as (rows, sets):
+        with temporary(sets.mapInArrow(similarity.postings, POSTINGS), "postings") as postings:
+            candidates = _pairs_across_groups(_contested(postings.withColumn("group", F.col("node"))))
+            # Two signatures may bring up the same pair in opposite orders.
+            upward = candidates.withColumns({"node": F.least("node", "other"), "other": F.greatest("node", "other")})
+            links = _verified(upward.distinct(), sets, similarity).select(
+                F.col("node").alias("class_id"),
+                F.col("other").alias("other_class_id"),
+                F.col("common").cast("long").alias("n_common"),
+                (F.col("common") / F.col("either")).alias("jaccard"),
+            )
+            links = materialize(links, "links")
+        classes = _distinct_sets(rows).select("set_digest", F.col("node").alias("first"))
+        members = lookup(rows, classes, "set_digest", "left").withColumn("class_id", F.coalesce("first", "node"))
+        return SimilarityGraph(materialize(members.select("doc_id", "n_shingles", "class_id"), "members"), links)
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row its integer ``doc_id``, ``n_shingles``, and ``component_id``: the lowest id that links reach.
 
@@ -64,19 +107,27 @@ def _with_nodes(docs: DataFrame, ambiguous: DataFrame) -> DataFrame:
     return lookup(rows, ambiguous, "doc_id", "left").withColumn("node", node)
 
 
-def _members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``doc_id``, ``node``, ``n_shingles``, and the node that names its ``group``."""
+@contextmanager
+def _shingled(nodes: DataFrame, similarity: Similarity) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The summary of each row's set, and the tokens of the distinct sets that share enough to have a partner."""
     summaries = with_set_summaries(nodes.select("doc_id", "node", "text"), similarity.width).drop("text")
     with freeing_shuffles(nodes.sparkSession), temporary(summaries, "summaries") as rows:
         [(total_shingles,)] = rows.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).collect()
-        worded = rows.where(F.col("n_shingles") > 0)
-        distinct = worded.groupBy("set_digest").agg(
-            F.min("node").alias("node"), F.max("n_shingles").cast("int").alias("size")
-        )
-        sets = shared_tokens(nodes, distinct.select("node", "size"), similarity.width, total_shingles)
+        sets = shared_tokens(nodes, _distinct_sets(rows).select("node", "size"), similarity.width, total_shingles)
         with temporary(sets.where(_reaches(F.size("tokens"), F.col("size"), similarity)), "sets") as linkable:
-            roots = _link(linkable, similarity)
-        groups = _in_groups(distinct, roots).select("set_digest", "group")
+            yield rows, linkable
+
+
+def _distinct_sets(summaries: DataFrame) -> DataFrame:
+    """Each non-empty ``set_digest`` with its lowest ``node`` and its ``size``."""
+    worded = summaries.where(F.col("n_shingles") > 0)
+    return worded.groupBy("set_digest").agg(F.min("node").alias("node"), F.max("n_shingles").cast("int").alias("size"))
+
+
+def _members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's ``doc_id``, ``node``, ``n_shingles``, and the node that names its ``group``."""
+    with _shingled(nodes, similarity) as (rows, sets):
+        groups = _in_groups(_distinct_sets(rows), _link(sets, similarity)).select("set_digest", "group")
         members = lookup(rows, groups, "set_digest", "left").withColumn("group", F.coalesce("group", "node"))
         return materialize(members.drop("set_digest"), "members")
 
@@ -84,10 +135,10 @@ def _members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 def _link(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The lowest linked node, as ``root``, of every other ``node``."""
     with temporary(sets.mapInArrow(similarity.postings, POSTINGS), "postings") as postings:
-        roots = connected_components(_verified(_pairs_with_pivots(postings), sets, similarity))
-        with temporary(_contested(postings, roots), "contested") as contested:
+        roots = connected_components(_verified(_pairs_with_pivots(postings), sets, similarity).select("node", "other"))
+        with temporary(_contested(_in_groups(postings, roots)), "contested") as contested:
             further = _verified(_pairs_across_groups(contested), sets, similarity)
-            return connected_components(roots.union(further))
+            return connected_components(roots.union(further.select("node", "other")))
 
 
 def _pairs_with_pivots(postings: DataFrame) -> DataFrame:
@@ -98,9 +149,8 @@ def _pairs_with_pivots(postings: DataFrame) -> DataFrame:
     return _distinct_pairs(paired.where(F.col("node") != F.col("other.node")))
 
 
-def _contested(postings: DataFrame, roots: DataFrame) -> DataFrame:
+def _contested(grouped: DataFrame) -> DataFrame:
     """The postings of signatures that several groups hold, with the number of holders and the largest such group."""
-    grouped = _in_groups(postings, roots)
     held = grouped.groupBy("signature", "group").count()
     signatures = held.groupBy("signature").agg(
         F.count("*").alias("groups"),
@@ -129,11 +179,15 @@ def _distinct_pairs(paired: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that are links. Shingles that nobody shares cannot be in an intersection, so tokens suffice."""
+    """The pairs that are links, with the number of shingles that are ``common`` to both and that ``either`` has.
+
+    Shingles that nobody shares cannot be in an intersection, so tokens suffice.
+    """
     both = lookup(lookup(pairs, sets.toDF("other", "other_size", "other_tokens"), "other"), sets, "node")
     common = F.size(F.array_intersect("tokens", "other_tokens"))
-    linked = both.where(_reaches(common, F.col("size") + F.col("other_size") - common, similarity))
-    return linked.select("node", "other")
+    either = F.col("size") + F.col("other_size") - common
+    linked = both.where(_reaches(common, either, similarity))
+    return linked.select("node", "other", common.alias("common"), either.alias("either"))
 
 
 def _reaches(part: Column, whole: Column, similarity: Similarity) -> Column:

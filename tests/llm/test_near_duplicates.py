@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stallwatch.llm import near_duplicates, shingles
-from stallwatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from stallwatch.llm.near_duplicates import drop_near_duplicates, jaccard_join, near_duplicate_groups
 from stallwatch.llm.shingles import first_token_with, shingle_sets
 from stallwatch.llm.signatures import Similarity
 from tests.llm.corpora import ODD_TEXTS, numbered, words
@@ -104,6 +104,30 @@ def test_links_that_no_pivot_finds_are_found_across_groups(spark, monkeypatch):
     assert_same_rows(near_duplicate_groups(numbered(spark, texts)), plain_groups(texts, Similarity()))
 
 
+def test_the_join_gives_every_link_between_different_sets_once(spark, monkeypatch):
+    rng = random.Random(5)
+    originals = [words(rng, length) for length in (3, 30, 60, 120)]
+    texts = [" ".join(edited(rng, rng.choice(originals), rng.randrange(4))) for _ in range(200)] + ODD_TEXTS * 2
+    sets = [plain_set(text, 5) for text in texts]
+    classes = [sets.index(own) if own else n for n, own in enumerate(sets)]
+    overlaps = [(i, j, len(sets[i] & sets[j]), len(sets[i] | sets[j])) for i, j in combinations(sorted({*classes}), 2)]
+    expected = [(i, j, common, common / either) for i, j, common, either in overlaps if 4 * common >= 3 * either > 0]
+
+    monkeypatch.setattr(near_duplicates, "_HOLDERS_PER_SHARE", 7)
+    members, links = jaccard_join(numbered(spark, texts).withColumn("class_id", F.lit("clash")))
+    assert len(expected) > 500
+    assert_same_rows(links, expected)
+    assert_same_rows(members, [(n, len(sets[n]), first) for n, first in enumerate(classes)])
+
+
+def test_the_join_names_classes_whose_ids_are_null_or_repeated(spark):
+    rows = [(5, "a b c"), (5, "a b c"), (None, "a b c d"), (5, None)]
+    members, links = jaccard_join(spark.createDataFrame(rows, "doc_id long, text string"), Similarity(width=1))
+    class_of = {row.n_shingles: row.class_id for row in members.collect()}
+    assert len(set(class_of.values())) == 3
+    assert_same_rows(links, [(*sorted([class_of[3], class_of[4]]), 3, 0.75)])
+
+
 def test_a_shingle_that_every_document_has_is_spread_over_all_buckets(spark):
     texts = numbered(spark, [f"all rights are hereby reserved {n}" for n in range(2_000)]).toDF("node", "text")
     hot = spark.sparkContext.broadcast(shingles._hot_shingles(texts, 5))
@@ -147,3 +171,4 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(numbered(spark, [])).collect() == []
+    assert [table.collect() for table in jaccard_join(numbered(spark, []))] == [[], []]
