@@ -14,12 +14,12 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.llm.centroids import CentroidGraph, balanced_centroids
@@ -37,6 +37,7 @@ from stallwatch.llm.vectors import (
 )
 from stallwatch.llm.workers import Batches, as_lists, map_batches, offsets_of, with_computed
 from stallwatch.scratch import materialize
+from stallwatch.sources.release import Release
 
 log = logging.getLogger(__name__)
 
@@ -103,6 +104,40 @@ class VectorIndex:
     vectors: DataFrame
     router: Router | None
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> VectorIndex:
+        """Open what :meth:`save` wrote. Only the graph, of ``max_lists`` centroids at most, is read into memory."""
+        release = Release.at(spark, path)
+        if "graph" not in release:
+            return cls(release["vectors"], None)
+        nodes = release["graph"].toArrow().sort_by("cell")
+        graph = CentroidGraph(*(np.stack(nodes[name].to_numpy()) for name in ("centroid", "neighbours")))
+        settings = IndexSettings(**release.notes["settings"])
+        return cls(release["vectors"], Router(graph, release.notes["longest"], settings))
+
+    def save(self, output_dir: str, name: str = "index") -> str:
+        """Publish the index for other applications, in place of an earlier one of that name. Returns its path."""
+        spark, notes = self.vectors.sparkSession, {}
+        release = Release(spark, output_dir, name)
+        release.write("vectors", self.vectors)
+        if self.router:
+            centroids, neighbours = self.router.graph.centroids, self.router.graph.neighbours
+            nodes = {"cell": range(len(centroids)), "centroid": list(centroids), "neighbours": list(neighbours)}
+            release.write("graph", spark.createDataFrame(pa.table(nodes)))
+            notes = {"longest": self.router.longest, "settings": asdict(self.router.settings)}
+        release.publish(**notes)
+        return release.path
+
+    def extended(self, vectors: DataFrame) -> VectorIndex:
+        """This index with more vectors posted to its lists, or a new one if it has none. Odd rows are left out.
+
+        The centroids stay, so rebuild once the new vectors are many or unlike the old: searches would read ever more
+        lists to keep their recall.
+        """
+        if not self.router:
+            return build_index(vectors)
+        return VectorIndex(self.vectors.unionByName(_posted(self._usable(vectors), self.router)), self.router)
+
     def tune(self, queries: DataFrame, k: int, recall: float = 0.96, trials: int = 256) -> tuple[Probe, float]:
         """The narrowest probe that reaches ``recall`` on up to ``trials`` of the queries, and the recall measured.
 
@@ -181,8 +216,11 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     points = np.unique(_item_points(ids_and_matrix(sample)[1], longest), axis=0)
     lists = min(math.ceil(count / settings.list_size), settings.max_lists, len(points))
     router = Router(CentroidGraph.build(balanced_centroids(points, lists)), longest, settings)
-    posted = with_computed(vectors, F.col("embedding"), router.post, "cells array<int>")
-    return VectorIndex(materialize(posted, "index"), router)
+    return VectorIndex(_posted(vectors, router), router)
+
+
+def _posted(vectors: DataFrame, router: Router) -> DataFrame:
+    return materialize(with_computed(vectors, F.col("embedding"), router.post, "cells array<int>"), "index")
 
 
 def _widening_probes(all_lists: int) -> Iterator[Probe]:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwatch.llm import exact_search
-from stallwatch.llm.approximate_search import IndexSettings, Probe, build_index
+from stallwatch.llm.approximate_search import IndexSettings, Probe, VectorIndex, build_index
 from stallwatch.llm.centroids import CentroidGraph, balanced_centroids, nearest_centroids
 from stallwatch.llm.exact_search import quantize, top_inner_products
 from stallwatch.llm.vectors import contenders, packed_schema, ranked_hits
@@ -152,6 +152,19 @@ def test_a_query_whose_lists_are_too_short_reads_them_all(spark, index, matrix):
     assert_same_rows(found, plain_search(matrix, 1_000, 2_000))
 
 
+def test_a_saved_index_answers_alike(spark, index, matrix, tmp_path):
+    loaded = VectorIndex.load(spark, index.save(str(tmp_path)))
+    queries, probe = table(spark, matrix).where("vec_id % 100 = 0"), Probe(4, 1.2)
+    assert loaded.router.settings == index.router.settings
+    assert_same_rows(loaded.search(queries, 3, probe), index.search(queries, 3, probe))
+
+
+def test_vectors_added_to_an_index_are_found(spark, tmp_path):
+    empty = VectorIndex.load(spark, build_index(table(spark, [])).save(str(tmp_path)))
+    grown = empty.extended(table(spark, ODD_ROWS[:3])).extended(table(spark, ODD_ROWS[3:]))
+    assert_same_rows(grown.search(table(spark, ODD_ROWS[:1]), 9), [(1, 1, 2, 2), (1, 2, 3, -1), (1, 3, 4, -1)])
+
+
 def test_odd_rows(spark):
     vectors = table(spark, ODD_ROWS, "float")
     queries = vectors.where("vec_id = 1 OR vec_id > 5")
