@@ -30,6 +30,6 @@ def keep_lookups(store: Store, market: Marketplace, *names: str) -> Marketplace:
 
 
 def look_up(store: Store, orders: DataFrame) -> dict[str, DataFrame]:
-    """The rows of all kept relations that concern these orders, to build a :class:`Marketplace` of them on."""
+    """At least the rows of all kept relations that concern these orders, to be joined with them."""
     kept = [name for name in _KEYS if name in store]
-    return for_each_name(store.spark, kept, lambda name: store.read(name, orders.select(_KEYS[name])))
+    return for_each_name(store.spark, kept, lambda name: store.candidates(name, orders.select(_KEYS[name])))

@@ -17,6 +17,7 @@ from stallwatch.jobs.lookups import keep_lookups, look_up
 from stallwatch.jobs.order_updates import ORDERS, apply_updates, start_orders
 from stallwatch.operators.changes import UNCHANGED, is_deletion, net_change, row_changes, with_change_type
 from stallwatch.operators.combine import stack
+from stallwatch.operators.facts import FACT_COLUMNS
 from stallwatch.operators.sellers import SELLER_TALLIES, add_up
 from stallwatch.plans.marketplace import Marketplace
 from stallwatch.scratch import temporary
@@ -37,8 +38,8 @@ def start_facts(store: Store, market: Marketplace) -> None:
     stars = store.replace(_STARTING_STARS, _stars(market.raw["order_reviews"]), "order_id")
     store.replace(_LATER_STARS, stars.limit(0), "order_id")
     market = keep_lookups(store, market, "categorised_subtotals", "customers").using(stg_reviews=_scores(stars))
-    facts = store.replace(STARTING_FACTS, market.int_order_facts, "order_id")
-    store.replace(FACTS, facts.withColumn("change_type", F.lit(UNCHANGED)), "order_id")
+    store.replace(FACTS, market.int_order_facts.withColumn("change_type", F.lit(UNCHANGED)), "order_id")
+    store.branch(STARTING_FACTS, FACTS, FACT_COLUMNS)
 
 
 def refresh_facts(store: Store, updates: DataFrame, later_reviews: DataFrame) -> None:
@@ -53,10 +54,10 @@ def refresh_facts(store: Store, updates: DataFrame, later_reviews: DataFrame) ->
         if ids.isEmpty():
             return
         store.overwrite(_LATER_STARS, reviewed.select("order_id"), reviewed.where(~is_deletion()))
-        scores = _scores(stack(store.read(name, ids) for name in (_STARTING_STARS, _LATER_STARS)))
+        scores = _scores(stack(store.candidates(name, ids) for name in (_STARTING_STARS, _LATER_STARS)))
         with temporary(store.read(ORDERS, ids), "orders") as orders:
             facts = Marketplace({"market_orders": orders}, stg_reviews=scores, **look_up(store, orders)).int_order_facts
-            store.overwrite(FACTS, ids, with_change_type(store.read(STARTING_FACTS, ids), facts, ["order_id"]))
+            store.overwrite(FACTS, ids, with_change_type(store.candidates(STARTING_FACTS, ids), facts, ["order_id"]))
     store.publish()
 
 

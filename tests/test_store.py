@@ -7,7 +7,7 @@ import pytest
 
 from stallwatch import Release, Store
 from stallwatch.sources.store import BUCKETS_SETTING
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_bytes
 
 
 @pytest.fixture
@@ -72,6 +72,48 @@ def test_a_few_keys_read_and_replace_only_their_buckets(spark, tmp_path, rows):
     assert (len(locations), len(store.unused_locations())) == (16, 1)
 
 
+def test_keys_in_every_bucket_shuffle_little_more_than_their_own_rows(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    store, table = Store(spark, tmp_path), spark.range(40_000).selectExpr("md5(string(id)) AS id", "id AS value")
+    whole = shuffled_bytes(spark, lambda: store.replace("t", table, bucket_by="id"))
+    changed = table.where("value < 800").selectExpr("id", "-value AS value")
+    assert shuffled_bytes(spark, lambda: store.upsert("t", changed, ["id"])) < whole / 5
+    assert shuffled_bytes(spark, lambda: assert_same_rows(store.read("t", changed.select("id")), changed)) < whole / 5
+    assert_same_rows(store["t"], table.where("value >= 800").union(changed))
+
+
+def test_reads_and_writes_stay_exact_when_the_keys_overfill_the_sieve(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr("stallwatch.operators.sieve._WORDS", 1)
+    kept, changed = [(str(n), 1) for n in range(40, 200)] * 2, [(None, 2), *((str(n), 2) for n in range(40))]
+    store = Store(spark, tmp_path)
+    store.replace("t", rows(*kept, *((key, 1) for key, _ in changed)), bucket_by="id")
+    store.upsert("t", rows(*changed), ["id"])
+    assert store.candidates("t", rows(*changed).select("id")).count() > len(changed)
+    assert_same_rows(store.read("t", rows(*changed).select("id")), changed)
+    assert_same_rows(store["t"], kept + changed)
+
+
+def test_files_do_not_pile_up_in_a_bucket_that_changes_often(spark, tmp_path, rows, configure):
+    configure({BUCKETS_SETTING: 1})
+    for n in range(7):
+        store = Store(spark, tmp_path)
+        store.upsert("t", rows((str(n), n)), ["id"])
+        store.publish()
+        assert len(store["t"].inputFiles()) <= 4
+    assert_same_rows(store["t"], [(str(n), n) for n in range(7)])
+
+
+def test_a_branch_shares_files_and_outlasts_changes_to_its_source(spark, tmp_path, rows):
+    store = Store(spark, tmp_path)
+    store.replace("t", rows(("x", 1)), bucket_by="id")
+    store.branch("ids", "t", ["id"])
+    assert store.locations("ids") == store.locations("t")
+    store.overwrite("t", rows(("x", 1), ("y", 2)).select("id"), rows(("y", 2)))
+    store.publish()
+    assert_same_rows(Store(spark, tmp_path)["ids"], [("x",)])
+    assert store.unused_locations() == []
+
+
 def test_a_release_is_replaced_whole_under_the_same_names(spark, tmp_path, rows):
     release = Release(spark, tmp_path, "figures")
     release.write_all({"a": rows(("x", 1)), "b": rows(("y", 1))})
