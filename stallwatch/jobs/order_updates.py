@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.operators.changes import VERSION, latest_versions, newer_than
+from stallwatch.operators.sieve import sift
+from stallwatch.plans.marketplace import Marketplace
+from stallwatch.scratch import materialize
 from stallwatch.sources.schemas import MARKET_ORDERS, ORDER_UPDATES
 from stallwatch.sources.store import Store
 from stallwatch.sources.tables import fingerprint
@@ -75,5 +79,25 @@ def corrected_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
     return orders.join(versions, "order_id", "left_anti").unionByName(versions)
 
 
+def corrected_market(market: Marketplace, updates: DataFrame) -> Marketplace:
+    """The marketplace over the :func:`corrected_orders`. ``market`` should have its facts and subtotals at hand.
+
+    Updates leave the lines alone, and an order's facts depend on no other order. Only the facts of updated orders are
+    therefore built again. The seller layers and the marts follow from all orders.
+    """
+    orders, subtotals = market.raw["market_orders"], market.categorised_subtotals
+    versions = materialize(latest_versions(updates).select(*orders.columns), "versions")
+    ids = versions.select("order_id")
+    updated = Marketplace(
+        {"market_orders": versions, "order_reviews": sift(market.raw["order_reviews"], ids).candidates},
+        categorised_subtotals=sift(subtotals, ids).candidates,
+        customers=sift(market.customers, versions.select("customer_id")).candidates,
+    )
+    candidates, others = sift(market.int_order_facts, ids)
+    facts = others.unionByName(candidates.join(ids, "order_id", "left_anti")).unionByName(updated.int_order_facts)
+    raw = ChainMap({"market_orders": corrected_orders(orders, updates)}, market.raw)
+    return Marketplace(raw, market.thresholds, categorised_subtotals=subtotals, int_order_facts=facts)
+
+
 def _with_carried(store: Store, updates: DataFrame) -> DataFrame:
     return updates.unionByName(store[_CARRIED]) if _CARRIED in store else updates

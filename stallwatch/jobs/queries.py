@@ -96,11 +96,11 @@ def refresh_report_tables(
 
 def compare_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish snapshots without and with the order updates, and return what differs between them, column by column."""
-    raw, folder = read_tables(spark, data_dir), output_folder(spark, output_dir)
-    corrected = {"market_orders": order_updates.corrected_orders(raw["market_orders"], raw["order_updates"])}
+    market, folder = Marketplace.open(spark, data_dir).sharing_attribution(), output_folder(spark, output_dir)
     old, new, differences = (Release(spark, folder, name) for name in ("old", "new", "differences"))
-    snapshot.export_snapshot(Marketplace(raw), old)
-    snapshot.export_snapshot(Marketplace(ChainMap(corrected, raw)), new)
+    snapshot.export_snapshot(market, old)
+    published = market.using(int_order_facts=old["int_order_facts"])
+    snapshot.export_snapshot(order_updates.corrected_market(published, market.raw["order_updates"]), new)
     return comparison.compare(old, new, differences)
 
 

@@ -23,6 +23,7 @@ from tests.support import (
     interrupt,
     load_with_python,
     run_sql,
+    shuffled_bytes,
     sql_rows,
     without_bad_keys,
 )
@@ -156,6 +157,21 @@ def test_snapshots_are_compared_row_by_row(spark, awkward_dir, updated_dir, tmp_
     assert_same_rows(found, expected)
 
 
+def test_comparing_snapshots_shuffles_less_than_exporting_two(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rng = random.Random(1)
+    ids = [rng.randbytes(16).hex() for _ in range(10_000)]
+    folder = write_tables(
+        tmp_path,
+        market_orders=list(map(order, ids)),
+        order_items=[line(one, rng.choice("ABC")) for one in ids],
+        order_reviews=[review(one, rng.randint(1, 5)) for one in ids],
+        order_updates=[update(n, "12-01", order(one, delivered="01-20")) for n, one in enumerate(ids[:100])],
+    )
+    exported = shuffled_bytes(spark, lambda: queries.export_report_snapshot(spark, folder).collect())
+    assert shuffled_bytes(spark, lambda: queries.compare_snapshots(spark, folder).collect()) < 1.8 * exported
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_updates_may_come_in_any_order_and_more_than_once(spark, tmp_path, seed):
     updates = [
