@@ -40,7 +40,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose score reaches the threshold of their language. Null and wordless texts stay."""
     labels = read_table(spark, sf_dir, "labels")
     network = learn_toxicity(docs, labels)
-    thresholds = calibrate_thresholds(score_toxicity(docs.join(labels, "doc_id", "left_semi"), network), labels)
+    # Scores meet the labels, not texts: picking out the labelled texts first would shuffle the whole corpus.
+    thresholds = calibrate_thresholds(score_toxicity(docs, network), labels)
     flagged = flag_toxic(score_toxicity(_wrapped(docs, "lang", "text"), network), thresholds)
     return flagged.where(~F.col("is_toxic")).select("doc.*")
 

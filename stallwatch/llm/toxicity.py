@@ -59,6 +59,6 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int
 
 def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Add the ``threshold`` of each row's ``lang``, or the default, and ``is_toxic``: whether the score reaches it."""
-    matched = lookup(scored.drop("threshold"), thresholds, "lang", "left")
+    matched = lookup(scored.drop("threshold"), F.broadcast(thresholds), "lang", "left")
     limited = matched.withColumn("threshold", F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)))
     return limited.withColumn("is_toxic", F.col("toxicity") >= F.col("threshold"))

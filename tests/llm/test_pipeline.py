@@ -9,7 +9,7 @@ import corpus_pipeline
 from stallwatch.llm.tables import read_table
 from stallwatch.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, insulting, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_bytes
 
 CLEAN, TOXIC, NEAR_COPY, UNLABELLED_LANGUAGE, ODD = range(120), range(120, 180), 200, 201, range(300, 307)
 EXTRAS = ("doc", "lang_score", "toxicity", "threshold", "node", "size", "copies")
@@ -61,6 +61,16 @@ def test_a_whole_run_repeats_the_stages(spark, corpus_dir, outputs):
     assert_same_rows(corpus_pipeline.run(spark, corpus_dir), outputs["bpe"])
 
 
+def test_toxicity_shuffles_no_corpus_when_the_labels_are_too_many_to_broadcast(spark, corpus_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rng = random.Random(2)
+    rows = [(n, prose(rng, 400, "aa"), "aa") for n in range(1_000, 2_000)]
+    unlabelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs = read_table(spark, corpus_dir, "documents").select(*unlabelled.columns).union(unlabelled)
+    moved = shuffled_bytes(spark, lambda: materialize(corpus_pipeline.drop_toxic(spark, docs, corpus_dir), "stage"))
+    assert 0 < moved < sum(len(text) for _, text, _ in rows) / 10
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_an_empty_table_passes_through(spark, corpus_dir, stage):
     assert stage(spark, read_table(spark, corpus_dir, "documents").limit(0), corpus_dir).collect() == []
